@@ -1,0 +1,16 @@
+"""Running independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run ``actions`` in threads and return their results. If any fails, raise once all have ended."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
