@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What a word is made of: Unicode letters and decimal digits.
-WORD_CHARACTERS = r"\p{L}\p{Nd}"
+WORD_CHARACTER = r"\p{javaLetterOrDigit}"
 
 
 def standard_name(name: Column) -> Column:
@@ -23,13 +23,13 @@ def spelling_normal_form(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of letters and digits in ``text``, in order."""
-    return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]++"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
 def whole_term_pattern(term: Column) -> Column:
     """A regular expression that finds ``term`` literally, with no letter or digit next to it."""
     escaped = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
-    return F.concat(F.lit(rf"(?:\A|[^{WORD_CHARACTERS}])"), escaped, F.lit(f"(?![{WORD_CHARACTERS}])"))
+    return F.concat(F.lit(rf"(?:\A|[^{WORD_CHARACTER}])"), escaped, F.lit(f"(?!{WORD_CHARACTER})"))
 
 
 def contains_term(text: Column, term: Column) -> Column:
@@ -38,5 +38,8 @@ def contains_term(text: Column, term: Column) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    """The distinct sentences and lines of ``text``."""
-    return F.array_distinct(F.split(text, r"\s(?<=[.!?]\s|\n)\s*+"))
+    """The sentences and lines of ``text``, without the marks between them."""
+    for mark in ".!?":
+        text = F.replace(text, F.lit(f"{mark} "), F.lit("\n"))
+    # Splitting on one plain character is several times faster than on a pattern.
+    return F.split(text, "\n")

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewright.functions.text import WORD_CHARACTERS, sentences
+from wagewright.functions.text import WORD_CHARACTER, sentences
 from wagewright.operators.features import select_text_column
 from wagewright.operators.joins import lookup_join
 from wagewright.schema import literal, quote
 from wagewright.sources.folders import checkpoint
 
 # A word keeps inner and trailing signs, as in '.net', 'drag-and-drop' and 'c++'. Other signs stand alone.
-_RUN = f"[{WORD_CHARACTERS}\\p{{M}}]++"
+_RUN = f"[{WORD_CHARACTER}\\p{{M}}]++"
 _WORD = rf"\.?{_RUN}(?:[-./&'’]{_RUN})*+[+#]*+"
 _ONLY_WORDS = rf"\A{_WORD}(?: {_WORD})*+\z"
 
@@ -41,7 +41,7 @@ def discover_skills(
 
     Evidence counts different phrases, not postings, so a much-copied text sways nothing.
     """
-    known = terms.select(_term_phrase(F.col("term")).alias("phrase"), "skill").distinct()
+    known = checkpoint(terms.groupBy(_term_phrase(F.col("term")).alias("phrase")).agg(F.min("skill").alias("skill")))
     corpus = checkpoint(_distinct_sentences(postings))
     starts = corpus.selectExpr("*", "posexplode_outer(tokens) AS (at, token)").where("at >= 2")
     starts = starts.withColumn("before", F.expr("get(tokens, at - 2) || ' ' || get(tokens, at - 1)"))
@@ -50,23 +50,23 @@ def discover_skills(
     spans = starts.selectExpr("*", "posexplode_outer(rest) AS (length, after)").where("length > 0")
     spans = spans.selectExpr(*_WORDING, "array_join(slice(rest, 1, length), ' ') AS phrase", "mentions")
     skills_seen = lookup_join(spans, known, ["phrase"]).groupBy(*_WORDING).agg(F.count_distinct("skill").alias("skills"))
-    wordings = skills_seen.where(F.col("skills") >= min_skills).select(*_WORDING)
+    wordings = checkpoint(skills_seen.where(F.col("skills") >= min_skills).select(*_WORDING))
 
     fillers = (
         lookup_join(spans, wordings, _WORDING)
         .groupBy(*_WORDING, "phrase")
         .agg(F.expr(f"sum(mentions) FILTER (WHERE phrase RLIKE {literal(_ONLY_WORDS)}) AS mentions"))
         .where("mentions IS NOT NULL")
-        .join(known.groupBy("phrase").agg(F.min("skill").alias("listed_as")), "phrase", "left")
+        .join(known, "phrase", "left")
     )
     return _rank_candidates(checkpoint(fillers), min_precision, min_wordings)
 
 
 def _rank_candidates(fillers: DataFrame, min_precision: float, min_wordings: int) -> DataFrame:
-    precisions = fillers.groupBy(*_WORDING).agg(F.expr("count(listed_as) / count(*) AS precision"))
-    trusted = precisions.where(F.col("precision") >= min_precision)
+    precisions = fillers.groupBy(*_WORDING).agg(F.expr("count(skill) / count(*) AS precision"))
+    trusted = checkpoint(precisions.where(F.col("precision") >= min_precision))
     return (
-        lookup_join(fillers.where("listed_as IS NULL"), trusted, _WORDING)
+        lookup_join(fillers.where("skill IS NULL"), trusted, _WORDING)
         .groupBy("phrase")
         .agg(
             F.expr("round(1 - exp(sum(ln(1 - precision))), 9) AS score"),

@@ -8,7 +8,8 @@ The model is a table that a person can read, with two kinds of entries:
   knowledge of SQL is needed'. It has no skill, and its weight is the share that is confirmed.
 
 A job's score for a skill is its best cue, times the weight of any veto in that cue's sentence. Training
-and tagging are counts and joins, so neither the vocabulary nor the number of skills is limited.
+and tagging are counts and joins, so neither the vocabulary nor the number of skills is limited. Postings
+repeat their sentences heavily, so both take each different sentence apart only once.
 """
 
 from __future__ import annotations
@@ -18,17 +19,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagewright.functions.text import WORD_CHARACTERS, sentences
+from wagewright.functions.identity import FINGERPRINT, fingerprint
+from wagewright.functions.text import WORD_CHARACTER, sentences
 from wagewright.models.holdout import is_held_out
 from wagewright.operators.joins import lookup_join
 from wagewright.sources.folders import checkpoint, stage
 
 # Trailing signs keep C, C++ and C# apart.
-_WORD = f"[{WORD_CHARACTERS}]++[+#]*+"
+_WORD = f"{WORD_CHARACTER}+[+#]*"
 
 # A share counts as high or low only if it stays so when moved by this many standard errors.
 _CAUTION = 1.64
 
+# A job with more text than this weighs as much in training as one with this many characters.
+_FULL_WEIGHT_LENGTH = 1000
+
 
 class SkillTags(NamedTuple):
     """The ``tags`` of all jobs, the ``model`` behind them, and one row of held-out ``accuracy``."""
@@ -43,64 +48,83 @@ def tag_skills(postings: DataFrame, labels: DataFrame, min_score: float = 0.5) -
 
     ``labels`` has one row per ``job_id`` with its array of ``skills``.
     """
-    texts = postings.select("job_id", "job_description").dropna()
+    texts = postings.select("job_id", "job_description").where("job_id IS NOT NULL AND job_description IS NOT NULL")
     labels = labels.select("job_id", F.array_distinct(F.array_compact("skills")).alias("skills"))
-    model = train_tagger(texts, labels.where(~is_held_out()), min_score)
+    labelled = checkpoint(labels.join(_training_weights(texts), "job_id"))
+    model = _train(texts, labelled.where(~is_held_out()), min_score)
     tags = stage(apply_tagger(texts, model, min_score), "skill-tags")
-    held_out = labels.where(is_held_out()).join(texts.select("job_id").distinct(), "job_id")
-    return SkillTags(tags, model, _accuracy(tags, held_out))
-
-
-def train_tagger(texts: DataFrame, labels: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The model (``phrase``, ``skill``, ``weight``) learned from the jobs in both ``texts`` and ``labels``."""
-    labelled = stage(_sentences(texts.distinct().join(labels, "job_id"), "skills"), "labelled-sentences")
-    cues = checkpoint(_cues(labelled, min_score))
-    return checkpoint(cues.unionByName(_vetoes(labelled, cues, min_score), allowMissingColumns=True))
+    return SkillTags(tags, model, _accuracy(tags.where(is_held_out()), labelled.where(is_held_out())))
 
 
 def apply_tagger(texts: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
     """One row per ``job_id`` and ``skill`` found in its descriptions, with a ``score`` of up to 1."""
-    evidence = lookup_join(_phrases(_sentences(texts)), model, ["phrase"])
-    per_sentence = evidence.groupBy("job_id", "sentence").agg(
-        F.expr("collect_set(struct(skill, weight)) FILTER (WHERE skill IS NOT NULL) AS cues"),
-        F.expr("min(if(skill IS NULL, weight, 1D)) AS veto"),
+    split = _sentences(texts, "job_id")
+    split = split.withColumn(FINGERPRINT, fingerprint(split, ["sentence"]))
+    evidence = lookup_join(_phrases(split.drop("job_id").distinct(), FINGERPRINT), model, ["phrase"])
+    sentence_tags = (
+        evidence.groupBy(FINGERPRINT, "skill")
+        .agg(F.max("weight").alias("cue"), F.expr("min(if(skill IS NULL, weight, 1D)) AS veto"))
+        .withColumn("score", F.col("cue") * F.min("veto").over(Window.partitionBy(FINGERPRINT)))
+        .where(F.col("skill").isNotNull() & (F.col("score") >= min_score))
+        .select(FINGERPRINT, "skill", "score")
     )
-    scored = per_sentence.select("job_id", "veto", F.inline("cues"))
-    best = scored.groupBy("job_id", "skill").agg(F.expr("max(weight * veto) AS score"))
-    return best.where(F.col("score") >= min_score)
+    tagged = lookup_join(split.drop("sentence"), checkpoint(sentence_tags), [FINGERPRINT])
+    return tagged.groupBy("job_id", "skill").agg(F.max("score").alias("score"))
 
 
-def _sentences(texts: DataFrame, *carried: str) -> DataFrame:
-    """One row per sentence, with a hash that tells it from the job's others, and its ``words``."""
-    split = texts.select("job_id", *carried, F.explode(sentences(F.lower("job_description"))).alias("text"))
-    found = F.regexp_extract_all("text", F.lit(_WORD), 0)
-    return split.select("job_id", *carried, F.xxhash64("text").alias("sentence"), found.alias("words"))
+def _training_weights(texts: DataFrame) -> DataFrame:
+    """The weight of each of a job's descriptions, such that no job outweighs the others by sheer volume."""
+    versions = texts.selectExpr("job_id", "xxhash64(job_description)", "length(job_description) AS length").distinct()
+    weight = f"1 / greatest(count(*), sum(length) / {_FULL_WEIGHT_LENGTH}) AS weight"
+    return versions.groupBy("job_id").agg(F.expr(weight))
 
 
-def _phrases(split: DataFrame, *carried: str) -> DataFrame:
-    """Every run of one to three words in each sentence."""
-    pair = "word || ' ' || get(words, at + 1)"
-    runs = f"explode(array(word, {pair}, {pair} || ' ' || get(words, at + 2))) AS phrase"
-    positioned = split.selectExpr("*", "posexplode_outer(words) AS (at, word)")
-    return positioned.selectExpr("job_id", "sentence", *carried, runs).where("phrase IS NOT NULL")
+def _train(texts: DataFrame, labelled: DataFrame, min_score: float) -> DataFrame:
+    """The model: ``phrase``, ``skill`` and ``weight``."""
+    examples = _sentences(lookup_join(texts, labelled, ["job_id"]).distinct(), "skills", "weight")
+    # The weight of the jobs that hold each sentence and carry each skill. The null skill stands for any job.
+    support = checkpoint(
+        examples.selectExpr("sentence", "weight", "explode(concat(array(NULL), skills)) AS label")
+        .groupBy("sentence", "label")
+        .agg(F.sum("weight").alias("jobs"))
+    )
+    cues = checkpoint(_cues(support, min_score))
+    return checkpoint(cues.unionByName(_vetoes(support, cues, min_score), allowMissingColumns=True))
 
 
-def _cues(labelled: DataFrame, min_weight: float) -> DataFrame:
-    job_phrases = _phrases(labelled, "skills").drop("sentence").distinct()
-    # The null skill counts all jobs with the phrase.
-    pairs = job_phrases.selectExpr("phrase", "explode(concat(array(NULL), skills)) AS skill")
-    counts = pairs.groupBy("phrase", "skill").agg(F.count("*").alias("jobs"))
+def _cues(support: DataFrame, min_weight: float) -> DataFrame:
+    counts = _phrases(support, "label", "jobs").groupBy("phrase", "label").agg(F.sum("jobs").alias("jobs"))
     all_jobs = F.max("jobs").over(Window.partitionBy("phrase"))
-    weighted = counts.select("phrase", "skill", _wilson_bound(F.col("jobs"), all_jobs, -_CAUTION).alias("weight"))
+    weight = _wilson_bound(F.col("jobs"), all_jobs, -_CAUTION)
+    weighted = counts.select("phrase", F.col("label").alias("skill"), weight.alias("weight"))
     return weighted.where(F.col("skill").isNotNull() & (F.col("weight") >= min_weight))
 
 
-def _vetoes(labelled: DataFrame, cues: DataFrame, max_weight: float) -> DataFrame:
-    hits = lookup_join(_phrases(labelled, "skills"), cues, ["phrase"])
-    cued = hits.groupBy("job_id", "sentence").agg(F.expr("bool_or(array_contains(skills, skill)) AS confirmed"))
-    context = cued.join(labelled, ["job_id", "sentence"]).selectExpr("confirmed", "explode(array_distinct(words)) AS phrase")
-    weighted = context.groupBy("phrase").agg(_wilson_bound(F.count_if("confirmed"), F.count("*"), _CAUTION).alias("weight"))
-    return weighted.where(F.col("weight") < max_weight)
+def _vetoes(support: DataFrame, cues: DataFrame, max_weight: float) -> DataFrame:
+    cued = (
+        lookup_join(_phrases(support, "sentence", "label", "jobs"), cues, ["phrase"])
+        .groupBy("sentence")
+        .agg(F.max("jobs").alias("jobs"), F.expr("max(if(label = skill, jobs, 0D)) AS confirmed"))
+    )
+    context = cued.select("jobs", "confirmed", F.explode(F.array_distinct(_words())).alias("phrase"))
+    weight = _wilson_bound(F.sum("confirmed"), F.sum("jobs"), _CAUTION)
+    return context.groupBy("phrase").agg(weight.alias("weight")).where(F.col("weight") < max_weight)
+
+
+def _sentences(texts: DataFrame, *carried: str) -> DataFrame:
+    return texts.select(*carried, F.explode(sentences(F.col("job_description"))).alias("sentence"))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("sentence"), F.lit(_WORD), 0)
+
+
+def _phrases(rows: DataFrame, *carried: str) -> DataFrame:
+    """Every run of one to three words in each row's ``sentence``."""
+    pair = "word || ' ' || get(words, at + 1)"
+    runs = f"explode(array(word, {pair}, {pair} || ' ' || get(words, at + 2))) AS phrase"
+    positioned = rows.withColumn("words", _words()).selectExpr("*", "posexplode_outer(words) AS (at, word)")
+    return positioned.selectExpr(*carried, runs).where("phrase IS NOT NULL")
 
 
 def _wilson_bound(hits: Column, trials: Column, z: float) -> Column:

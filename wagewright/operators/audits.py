@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewright.functions.defects import missing_salary
@@ -77,10 +77,11 @@ def category_spelling_variants(raw: DataFrame) -> DataFrame:
         .withColumn("normal_form", spelling_normal_form(F.col("job_category")))
         .where(F.col("normal_form") != "")
     )
-    forms = spellings.groupBy("normal_form").agg(
-        F.count("agency_count").alias("spellings"),
-        F.expr("min_by(job_category, struct(-row_count, job_category)) AS usual_spelling"),
-    )
-    return spellings.join(forms.where(F.col("spellings") > 1), "normal_form").select(
-        "job_category", "normal_form", "row_count", "agency_count", "usual_spelling"
+    # The window holds one row per spelling, however many postings use it.
+    form = Window.partitionBy("normal_form")
+    usual = F.expr("min_by(job_category, struct(-row_count, job_category))").over(form)
+    return (
+        spellings.withColumns({"usual_spelling": usual, "spellings": F.count("*").over(form)})
+        .where(F.col("spellings") > 1)
+        .select("job_category", "normal_form", "row_count", "agency_count", "usual_spelling")
     )

@@ -13,6 +13,8 @@ from wagewright.schema import POSTING_SCHEMA, literal, quote
 FILE_PROBLEMS = ("empty", "bad_header")
 RECORD_PROBLEMS = ("wrong_length", "bad_value")
 
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+
 
 def header_names(files: DataFrame) -> DataFrame:
     """Every header field of every file with its standard name, and whether that collides with another."""
@@ -28,19 +30,22 @@ def header_names(files: DataFrame) -> DataFrame:
     return named.withColumn("collides", F.count("*").over(same_name) > 1)
 
 
-def check_records(files: DataFrame, schema: StructType = POSTING_SCHEMA) -> DataFrame:
+def check_records(
+    files: DataFrame, schema: StructType = POSTING_SCHEMA, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """Split files into records and judge each against the declared ``schema``. Nothing here can fail a load.
 
     Every file gives a row with ``record_number`` 0 for its header, whose ``problem`` is 'empty',
     'bad_header' or null. A file with a right header also gives one row per record, whose ``problem`` is
     'wrong_length', 'bad_value' (with the ``bad_columns``) or null. ``fields`` holds the unquoted values.
-    The other columns of ``files`` are carried along.
+    The other columns of ``files`` are carried along. Records of large files are spread over all tasks as
+    soon as they are found; those of the others need no shuffle.
     """
-    carried = [quote(name) for name in files.columns if name != "csv_text"]
-    text, header = F.col("csv_text"), csv_text.first_record(F.col("csv_text"))
-    judged = files.select("*", header.alias("header")).withColumn("file_problem", _header_problem(schema))
-    wanted = F.when(F.col("file_problem").isNull(), csv_text.records(text)).otherwise(F.array("header"))
-    records = judged.select(*carried, "file_problem", F.posexplode(wanted).alias("record_number", "record"))
+    carried = [quote(name) for name in files.columns if name not in ("csv_text", "file_size")]
+    # A folder's listing knows the sizes, and filtering on those opens no file twice.
+    is_large = (F.col("file_size") if "file_size" in files.columns else F.octet_length("csv_text")) > large_file_bytes
+    spread = _split_files(files.where(is_large), carried, schema).repartition(*carried, "record_number")
+    records = _split_files(files.where(~is_large), carried, schema).union(spread)
     # Spark would inline a plain column into each filter on it and split the record again every time.
     split = records.select("*", F.explode(F.array(csv_text.fields(F.col("record")))).alias("fields"))
 
@@ -84,6 +89,14 @@ def load_audit(checked: DataFrame) -> DataFrame:
     )
 
 
+def _split_files(files: DataFrame, carried: list[str], schema: StructType) -> DataFrame:
+    """One row per raw record of each accepted file, and one for the header of each refused file."""
+    text = F.col("csv_text")
+    judged = files.withColumn("header", csv_text.first_record(text)).withColumn("file_problem", _header_problem(schema))
+    wanted = F.when(F.col("file_problem").isNull(), csv_text.records(text)).otherwise(F.array("header"))
+    return judged.select(*carried, "file_problem", F.posexplode(wanted).alias("record_number", "record"))
+
+
 def _header_problem(schema: StructType) -> Column:
     header = F.col("header")
     names = F.transform(csv_text.fields(header), lambda name: F.lower(standard_name(name)))

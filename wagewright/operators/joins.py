@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -39,11 +39,10 @@ def lookup_join(
 ) -> DataFrame:
     """Inner-join many, possibly skewed ``rows`` to a ``lookup`` with few rows per key.
 
-    The lookup is computed once and measured. A small one is broadcast. Of a large one, only the entries
-    for the ``hot_keys`` most frequent keys are; the other rows are shuffled, and none of their keys can
-    hold more than one row in ``hot_keys``.
+    The lookup is measured first, so checkpoint one that is expensive to compute. A small one is broadcast.
+    Of a large one, only the entries for the ``hot_keys`` most frequent keys are; the other rows are
+    shuffled, and none of their keys can hold more than one row in ``hot_keys``.
     """
-    lookup = checkpoint(lookup)
     if fits_broadcast(lookup, max_broadcast_bytes):
         return null_safe_join(rows, F.broadcast(lookup), keys)
 
@@ -54,12 +53,13 @@ def lookup_join(
     return null_safe_join(rows, hot_lookup, keys).unionByName(null_safe_join(other_rows, lookup, keys))
 
 
-def narrow_history(history: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Leave out stored rows that cannot match ``batch`` on the fixed-width ``key``, if that is cheap.
+def history_filter(batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """A filter that leaves out stored rows which cannot match ``batch`` on the fixed-width ``key``.
 
-    The keys of a batch of up to ``max_keys`` rows are broadcast, so the join that follows scans the
-    history without shuffling it. For a larger batch the history is returned whole.
+    The keys of a batch of up to ``max_keys`` rows are broadcast, so a join that follows scans the history
+    without shuffling it. For a larger batch the filter lets everything through. Runs a job to count.
     """
     if batch.count() > max_keys:
-        return history
-    return history.join(F.broadcast(batch.select(key)), key, "left_semi")
+        return lambda history: history
+    keys = F.broadcast(batch.select(key))
+    return lambda history: history.join(keys, history[key] == keys[key], "left_semi")

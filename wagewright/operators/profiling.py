@@ -7,18 +7,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
     DataType,
     DoubleType,
     FloatType,
     IntegerType,
     LongType,
-    MapType,
     NumericType,
     StringType,
     StructField,
-    StructType,
 )
 
 from wagewright.functions.numbers import percentage
@@ -118,8 +114,8 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     Null counts as a value.
     """
     names = df.columns if columns is None else key_columns(df, columns)
-    per_column = F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("column_name")
-    counts = _unique_counts(df, names).select(per_column, "unique_counts")
+    per_column = f"explode(CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)) AS column_name"
+    counts = _unique_counts(df, names).selectExpr(per_column, "unique_counts")
     return counts.selectExpr("column_name", "coalesce(unique_counts[column_name], 0) AS unique_count")
 
 
@@ -185,25 +181,23 @@ def stack_columns(df: DataFrame, names: Sequence[str], *carried: str) -> DataFra
     """One row per row of ``df`` and named column: ``column_name`` and, as text, ``column_value``."""
     if not names:
         return df.selectExpr("'' AS column_name", "'' AS column_value", *carried).where("false")
-    cells = ", ".join(f"{literal(name)}, {as_text(df.schema[name])}" for name in names)
+    cells = ", ".join(f"{literal(name)}, string({quote(name)})" for name in names)
     return df.selectExpr(f"stack({len(names)}, {cells}) AS (column_name, column_value)", *carried)
 
 
-def as_text(field: StructField) -> str:
-    """SQL for a column's values as text, equal exactly where the values are."""
-    name = quote(field.name)
-    if isinstance(field.dataType, (FloatType, DoubleType)):
-        # Adding zero turns -0.0 into 0.0.
-        return f"string({name} + CAST(0 AS {field.dataType.simpleString()}))"
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return f"to_json({name})"
-    return f"hex({name})" if isinstance(field.dataType, BinaryType) else f"string({name})"
-
-
 def _unique_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row with a map from column name to number of distinct values; empty for an empty table."""
-    counts = stack_columns(df, names).distinct().groupBy("column_name").agg(F.count("*").alias("unique_count"))
-    return counts.selectExpr("map_from_entries(collect_list(struct(column_name, unique_count))) AS unique_counts")
+    if not names:
+        return df.sparkSession.range(1).selectExpr("CAST(map() AS MAP<STRING, BIGINT>) AS unique_counts")
+    # All columns are stacked into one shuffle, with a slot per type so that no value has to be converted.
+    types = list(dict.fromkeys(df.schema[name].dataType for name in names))
+    cells = [
+        ", ".join([str(at), *[quote(name) if df.schema[name].dataType == slot else "NULL" for slot in types]])
+        for at, name in enumerate(names)
+    ]
+    counts = df.selectExpr(f"stack({len(names)}, {', '.join(cells)})").distinct().groupBy("col0").count()
+    entry = f"struct(array({', '.join(map(literal, names))})[col0], count)"
+    return counts.selectExpr(f"map_from_entries(collect_list({entry})) AS unique_counts")
 
 
 def _summary(field: StructField) -> str:

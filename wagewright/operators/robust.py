@@ -64,7 +64,7 @@ def salary_outliers(postings: DataFrame, by: Sequence[str] = BY_CATEGORY, reach:
 
     Appends ``q1``, ``q3`` and ``side`` ('low' or 'high'). Reads ``postings`` twice.
     """
-    quartiles = salary_quartiles(postings, by).drop("job_count")
+    quartiles = checkpoint(salary_quartiles(postings, by).drop("job_count"))
     margin = f"{float(reach)}D * (q3 - q1)"
     side = f"CASE WHEN {MIDPOINT} < q1 - {margin} THEN 'low' WHEN {MIDPOINT} > q3 + {margin} THEN 'high' END"
     return lookup_join(postings, quartiles, by).withColumn("side", F.expr(side)).where("side IS NOT NULL")

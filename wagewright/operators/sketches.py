@@ -27,10 +27,14 @@ def approx_distinct_counts(df: DataFrame, precision_bits: int = 15) -> DataFrame
 
     Uses HyperLogLog with ``2 ** precision_bits`` registers; the default has a standard error of 0.6%.
     """
-    counts = ", ".join(f"count({quote(name)})" for name in df.columns)
     # Hashing first lets one kind of sketch serve every type, and gives null a value of its own.
-    sketches = ", ".join(f"hll_sketch_agg(xxhash64({hashable(field)}), {precision_bits})" for field in df.schema)
-    partial = df.groupBy(_merge_group()).agg(
+    hashed = df.selectExpr(
+        *[f"xxhash64({hashable(field)}) AS hash_{at}" for at, field in enumerate(df.schema)],
+        *[f"isnotnull({quote(name)}) AS filled_{at}" for at, name in enumerate(df.columns)],
+    )
+    counts = ", ".join(f"count_if(filled_{at})" for at in range(len(df.columns)))
+    sketches = ", ".join(f"hll_sketch_agg(hash_{at}, {precision_bits})" for at in range(len(df.columns)))
+    partial = hashed.groupBy(_merge_group()).agg(
         F.expr(f"array({counts}) AS counts"), F.expr(f"array({sketches}) AS sketches")
     )
     figures = ", ".join(

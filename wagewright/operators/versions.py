@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wagewright.functions.dates import delivery_date
 from wagewright.operators.cleaning import filter_valid_salary, tidy_values
-from wagewright.operators.joins import narrow_history
 from wagewright.operators.running import MAX_GROUP_ROWS, running_max
 from wagewright.schema import ARRIVAL_SCHEMA, POSTING_KEY, SALARY_FROM, SALARY_TO, find_column
 
@@ -35,7 +34,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def newer_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``delivered`` versions that insert a posting or replace its one ``stored`` version."""
-    known = narrow_history(stored, delivered, "job_id").select(*POSTING_KEY, _precedence().alias("_stored"))
+    known = stored.select(*POSTING_KEY, _precedence().alias("_stored"))
     candidates = latest_versions(delivered).join(known, list(POSTING_KEY), "left")
     return candidates.where(F.col("_stored").isNull() | (_precedence() > F.col("_stored"))).select(*delivered.columns)
 

@@ -11,7 +11,7 @@ from wagewright.operators.cleaning import standardize_names
 from wagewright.plans.explore import explore_table
 from wagewright.plans.kpi_report import KpiJob
 from wagewright.plans.process import ProcessingReport, process_postings_table
-from wagewright.plans.together import run_together
+from wagewright.together import run_together
 from wagewright.sources.exports import write_csv, write_parquet
 from wagewright.sources.folders import join_path
 from wagewright.sources.tables import scan_table

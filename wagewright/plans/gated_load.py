@@ -12,8 +12,8 @@ from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators.cleaning import filter_valid_salary, tidy_values
 from wagewright.operators.deliveries import MAX_INVALID_PCT, judge_deliveries
 from wagewright.operators.features import add_features
-from wagewright.operators.joins import narrow_history
-from wagewright.plans.together import run_together
+from wagewright.operators.joins import history_filter
+from wagewright.together import run_together
 from wagewright.schema import posting_columns, quote
 from wagewright.sources.exports import read_parquet, write_parquet
 from wagewright.sources.folders import checkpoint, finished_subfolders, join_path
@@ -84,7 +84,7 @@ class GatedStore:
         first_seen = first_seen.select("*", identity)
         if not self._loads():
             return first_seen
-        known = narrow_history(self._read("published").select(FINGERPRINT), rows.select(identity), FINGERPRINT)
+        known = self._read("published").select(FINGERPRINT).transform(history_filter(rows.select(identity), FINGERPRINT))
         return first_seen.join(known, FINGERPRINT, "left_anti")
 
     def _loads(self) -> list[str]:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewright.operators.features import add_features
+from wagewright.operators.joins import history_filter
 from wagewright.operators.kpis import measures
 from wagewright.operators.versions import PRECEDENCE, latest_versions, newer_versions, usable_versions
-from wagewright.plans.together import run_together
+from wagewright.together import run_together
 from wagewright.schema import MIDPOINT, POSTING_KEY
 from wagewright.sources.exports import write_parquet
 from wagewright.sources.folders import join_path
@@ -84,4 +85,5 @@ def _merge_versions(table: VersionedTable, versions: DataFrame) -> None:
     if table.latest_version() < 0:
         table.replace(latest_versions(versions))
     else:
-        table.upsert(newer_versions(versions, table.read()))
+        stored = table.read(key_filter=history_filter(versions, "job_id"))
+        table.upsert(newer_versions(versions, stored))

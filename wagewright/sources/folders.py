@@ -24,7 +24,7 @@ def join_path(folder: str | PathLike, *names: str) -> str:
 
 def escape_glob(path: str | PathLike) -> str:
     """Make a path match only itself where Hadoop expects a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(path))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -39,11 +39,11 @@ def land_files(files: DataFrame, folder: str) -> None:
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.csv`` file: its ``file_id`` if it is named by one, ``file_name`` and ``csv_text``.
+    """One row per ``.csv`` file: its ``file_id`` (if named by one), ``file_name``, ``file_size`` and ``csv_text``.
 
     Quoted line breaks make a CSV file unsplittable, so each is read whole and must stay under 2 GB.
     """
     texts = spark.read.schema("csv_text string").text(folder, wholetext=True, pathGlobFilter="*.csv")
     file_name = F.col("_metadata.file_name")
     file_id = F.regexp_extract(file_name, r"\A(-?\d+)\.csv\z", 1).try_cast("bigint")
-    return texts.select(file_id.alias("file_id"), file_name, "csv_text")
+    return texts.select(file_id.alias("file_id"), file_name, "_metadata.file_size", "csv_text")

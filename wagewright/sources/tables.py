@@ -6,8 +6,10 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wagewright.schema import literal
@@ -36,7 +38,10 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Make a small table from Python rows. The schema is required, so that no rows are enough."""
-    return spark.createDataFrame([tuple(row) for row in rows], schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Handed over as Arrow, the rows become part of the plan and reading them starts no Python worker.
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def save_table(df: DataFrame, name: str) -> None:

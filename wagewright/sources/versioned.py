@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,22 +39,32 @@ class VersionedTable:
         """The number of the last complete version; -1 before the first."""
         return max((version for version, _ in self._layers()), default=-1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, at most one per key, as ``version`` (by default the next one)."""
-        version = self._write(rows, version, _CHANGES)
-        if len(self._layers()) > self._max_changes:
-            write_parquet(self.read(), self._path(version, _SNAPSHOT))
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Insert or replace ``rows``, at most one per key, as ``version`` (by default the next one).
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table, as ``version`` (by default the next one)."""
-        self._write(rows, version, _SNAPSHOT)
+        Repeating the latest version writes nothing and returns False.
+        """
+        written = self._write(rows, version, _CHANGES)
+        layers = self._layers()
+        if len(layers) > self._max_changes:
+            write_parquet(self.read(), self._path(layers[-1][0], _SNAPSHOT))
+        return written
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest. Raises FileNotFoundError if it has none."""
+    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Like ``upsert``, but ``rows`` become the whole table."""
+        return self._write(rows, version, _SNAPSHOT)
+
+    def read(
+        self, version: int | None = None, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table as of ``version``, by default the latest. Raises FileNotFoundError if it has none.
+
+        ``key_filter`` picks rows by their key from each folder, before the folders are merged.
+        """
         layers = self._layers(version)
         if not layers:
             raise FileNotFoundError(f"No complete version of the table in {self._folder}")
-        base, *changes = [self._read_layer(*layer) for layer in layers]
+        base, *changes = [key_filter(self._read_layer(*layer)) for layer in layers]
         if not changes:
             return base
 
@@ -65,15 +75,15 @@ class VersionedTable:
             changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return unchanged.unionByName(changed.drop("_layer", "_age"))
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
-        following = self.latest_version() + 1
-        if version is None:
-            version = following
-        elif version < following:
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> bool:
+        latest = self.latest_version()
+        version = latest + 1 if version is None else version
+        if version < latest:
             raise ValueError(f"The table in {self._folder} is already past version {version}")
-        write_parquet(rows, self._path(version, kind))
-        self._schema = self._schema or rows.schema
-        return version
+        if version > latest:
+            write_parquet(rows, self._path(version, kind))
+            self._schema = self._schema or rows.schema
+        return version > latest
 
     def _layers(self, version: int | None = None) -> list[tuple[int, str]]:
         """Version and kind of the folders that make up ``version``, from its last snapshot on."""

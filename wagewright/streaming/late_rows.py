@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators.deliveries import arrival_periods
 from wagewright.schema import FEED_SCHEMA, POSTING_SCHEMA, posting_columns, quote
-from wagewright.sources.exports import read_parquet
-from wagewright.sources.folders import create_folder, join_path
-from wagewright.streaming.runner import append_to_store, read_feed
+from wagewright.sources.exports import read_parquet, write_parquet
+from wagewright.sources.folders import finished_subfolders, join_path
+from wagewright.streaming.runner import read_feed, start_appending, wait_for
 
 MAX_DELAY_DAYS = 14
 
@@ -32,18 +32,23 @@ class BoundedDeduplicator:
     def catch_up(self, feed: DataFrame) -> StreamingQuery:
         """Handle the new files of the streaming ``feed``. Returns the ended query, whose progress shows its state."""
         in_time = F.coalesce(self._arrival() < self._deadline(), F.lit(False))
-        append_to_store(feed.where(~in_time), self._path("late"), self._path("late_checkpoint"))
-        return append_to_store(self._once_each(feed.where(in_time)), self._path("kept"), self._path("kept_checkpoint"))
+        late = start_appending(feed.where(~in_time), self._path("late"), self._path("late_checkpoint"))
+        kept = start_appending(self._once_each(feed.where(in_time)), self._path("kept"), self._path("kept_checkpoint"))
+        wait_for(kept, late)
+        return kept
 
     def replay(self, backlog: DataFrame, periods: int = 2) -> None:
-        """Work off a stored, unordered feed: land it period by period in order of arrival, catching up after each."""
-        landing = self._path("landing")
-        create_folder(self._spark, landing)
-        # Rows within a period are in no order, so each period must be a single batch.
-        feed = read_feed(self._spark, landing, backlog.schema, max_batch_bytes=None)
-        for rows in arrival_periods(backlog, periods).values() or [backlog]:
-            rows.write.mode("append").parquet(landing)
-            self.catch_up(feed)
+        """Work off a stored, unordered feed: land it period by period in order of arrival, and stream each.
+
+        A period is landed only once, so a replay that stopped can be run again.
+        """
+        landed = finished_subfolders(self._spark, self._path("landing"))
+        for first_day, rows in (arrival_periods(backlog, periods) or {"none": backlog}).items():
+            name = f"{first_day}.parquet"
+            if name not in landed:
+                write_parquet(rows, self._path("landing", name))
+            # Rows within a period are in no order, so it must be a single batch.
+            self.catch_up(read_feed(self._spark, self._path("landing", name), backlog.schema, max_batch_bytes=None))
 
     def kept(self) -> DataFrame:
         """One of each posting that arrived in time, unchanged."""
@@ -69,8 +74,8 @@ class BoundedDeduplicator:
         """The start of the first day on which the row would be late."""
         return _midnight(F.unix_date("process_date") + self._max_delay_days + 1)
 
-    def _path(self, name: str) -> str:
-        return join_path(self._folder, name)
+    def _path(self, *names: str) -> str:
+        return join_path(self._folder, *names)
 
 
 def _midnight(day_number: Column) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wagewright.functions.dates import delivery_date
 from wagewright.functions.defects import ROW_DEFECTS, row_defects
 from wagewright.functions.identity import FINGERPRINT, fingerprint
-from wagewright.operators.joins import narrow_history
+from wagewright.operators.joins import history_filter
 from wagewright.operators.processing import COPIES, count_copies
-from wagewright.plans.together import run_together
+from wagewright.together import run_together
 from wagewright.schema import posting_columns
-from wagewright.sources.folders import checkpoint, join_path
+from wagewright.sources.folders import join_path
 from wagewright.sources.versioned import VersionedTable
 from wagewright.streaming.runner import for_each_batch
 
@@ -32,17 +32,21 @@ def quality_metrics(feed: DataFrame, folder: str) -> DataFrame:
     first_seen = VersionedTable(spark, join_path(folder, "first_seen"), [FINGERPRINT])
 
     def update(rows: DataFrame, batch: int) -> None:
-        arrivals = checkpoint(count_copies(rows))
-        firsts = _earlier_first_arrivals(arrivals, first_seen.read(batch - 1) if batch else None)
-        changes = _metric_changes(arrivals, firsts)
-        if batch:
-            changes = changes.unionByName(metrics.read(batch - 1))
-        totals = changes.groupBy("delivery_date").agg(*[F.sum(name).alias(name) for name in METRICS])
-        run_together(
-            spark,
-            lambda: first_seen.latest_version() == batch or first_seen.upsert(firsts.drop("former_day"), batch),
-            lambda: metrics.latest_version() == batch or metrics.replace(totals, batch),
-        )
+        arrivals = count_copies(rows).persist()
+        try:
+            known = first_seen.read(batch - 1, history_filter(arrivals, FINGERPRINT)) if batch else None
+            firsts = _earlier_first_arrivals(arrivals, known)
+            changes = _metric_changes(arrivals, firsts)
+            if batch:
+                changes = changes.unionByName(metrics.read(batch - 1))
+            totals = changes.groupBy("delivery_date").agg(*[F.sum(name).alias(name) for name in METRICS])
+            run_together(
+                spark,
+                lambda: first_seen.upsert(firsts.drop("former_day"), batch),
+                lambda: metrics.replace(totals, batch),
+            )
+        finally:
+            arrivals.unpersist()
 
     identity = fingerprint(feed, posting_columns(feed)).alias(FINGERPRINT)
     for_each_batch(feed.select(identity, delivery_date(), *row_defects(feed)), update, join_path(folder, "checkpoint"))
@@ -56,7 +60,7 @@ def _earlier_first_arrivals(arrivals: DataFrame, known: DataFrame | None) -> Dat
     firsts = arrivals.groupBy(FINGERPRINT).agg(F.min("delivery_date").alias("first_day"))
     if known is None:
         return firsts.withColumn("former_day", F.lit(None).cast("date"))
-    former = narrow_history(known, arrivals, FINGERPRINT).withColumnRenamed("first_day", "former_day")
+    former = known.withColumnRenamed("first_day", "former_day")
     return firsts.join(former, FINGERPRINT, "left").where("former_day IS NULL OR first_day < former_day")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wagewright.operators.processing import process_postings
 from wagewright.sources.exports import read_parquet
 from wagewright.sources.folders import join_path
-from wagewright.streaming.runner import append_to_store, postings_of
+from wagewright.streaming.runner import postings_of, start_appending, wait_for
 
 
 def incremental_refresh(feed: DataFrame, folder: str) -> DataFrame:
@@ -17,5 +17,5 @@ def incremental_refresh(feed: DataFrame, folder: str) -> DataFrame:
     posting. For bounded state, see ``wagewright.streaming.late_rows``.
     """
     processed, store = process_postings(postings_of(feed)), join_path(folder, "postings")
-    append_to_store(processed, store, join_path(folder, "checkpoint"))
+    wait_for(start_appending(processed, store, join_path(folder, "checkpoint")))
     return read_parquet(feed.sparkSession, store, processed.schema)

@@ -39,7 +39,7 @@ def read_feed(
     reader = spark.readStream.schema(schema)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    # Spark streams a single file only if it is named by a pattern.
+    # Spark streams a single file only if a pattern names it, so the last name is put in braces.
     parent, slash, name = escape_glob(str(path).rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else str(path))
 
@@ -49,39 +49,42 @@ def postings_of(feed: DataFrame) -> DataFrame:
     return feed.drop(*ARRIVAL_COLUMNS)
 
 
-def append_to_store(rows: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream to a Parquet folder. Spark's sink log makes each row appear exactly once."""
-    return _catch_up(rows.sparkSession, rows.writeStream.format("parquet").option("path", store), checkpoint)
+def start_appending(rows: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+    """Start appending a stream to a Parquet folder. Spark's sink log makes each row appear exactly once."""
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", store), checkpoint)
 
 
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Pass each batch of new or changed rows to ``handle``. After a stop, the last one comes again."""
-    return _catch_up(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    wait_for(_start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint))
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all queries have caught up. If one fails, stop the others and raise."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def maintain_table(aggregate: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate, writing only changed groups, and return its rows."""
 
     def store_changes(changed: DataFrame, batch: int) -> None:
-        if batch == table.latest_version():
-            # Already stored just before a stop. It must still be computed, to rebuild Spark's state.
+        if not table.upsert(changed, batch):
+            # The batch was stored just before a stop. It must still be computed, to rebuild Spark's state.
             changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
 
     for_each_batch(aggregate, store_changes, checkpoint)
     return table.read() if table.latest_version() >= 0 else aggregate.sparkSession.createDataFrame([], aggregate.schema)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     # A query copies the session's settings when it starts.
     with _defaults(spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 @contextmanager
