@@ -19,8 +19,8 @@ from wagewright.sources.tables import literal_table
 
 FIRST_DAY = date(2024, 11, 1)
 
-_TEXTS = [None, "", " ", "a", " a ", "A", "\ta", "a ", "Unknown", "NULL", "\\N", 'say "hi", \\', "x\r\ny", "x\ry\n"]
-_TEXTS += ["#7", "007", "é", "é", "\U0001f333", "～", '"', "﻿a"]
+_TEXTS = [None, "", " ", "a", " a ", "A", "\ta", "a\xa0", "Unknown", "NULL", "\\N", 'say "hi", \\', "x\r\ny", "x\ry\n"]
+_TEXTS += ["#7", "007", "é", "e\u0301", "\U0001f333", "\uff5e", '"', "\ufeffa"]
 _PAY = [None, math.nan, 0.0, -0.0, -1.0, -60000.0, 24.04, 28.85, 40000.0, 49999.0, 50000.0, 60000.0, 80000.0]
 _PAY += [100000.0, 120000.0, 160000.0, 999999.0]
 _DATES = [None, "", "  ", "n/a", "2023-02-30", "2024-02-29", "2023-02-29", "0000-00-00", "2023-4-7", "2023", "2023-04-17x"]
@@ -28,14 +28,14 @@ _DATES += [" 2023-04-17 ", "2023-04-17T", "2023-12-31T23:59:59-08:00", "2024-01-
 _DATES += ["04/17/2023", "4/17/2023", "31/12/2023", "04/17/2024 10:00", "17-APR-2023", "2022-04-03", "2020-06-01"]
 _DATES += ["2042-01-05", "2024-04-30", "2023-01-01", "2022-12-31 and\nmore"]
 _WORDS = ["Python", "JavaScript", "java", "maintain", "laws", "(C++)", "C#,", "ASP.NET", ".NET", "Power BI", "power  bi"]
-_WORDS += ["Spark SQL", "NoSQL", "A.I.", "machine learning", "MACHINE LEARNING", "翻訳", "éjava", "java_", "java²", "++"]
+_WORDS += ["Spark SQL", "NoSQL", "A.I.", "machine\xa0learning", "MACHINE LEARNING", "翻訳", "éjava", "java_", "java²", "++"]
 _WORDS += ["\U0001d400java", "\U0001d400c++", "TRADUCCIÓN", "cloud\n", "rectangular", "T-SQL", "aXi."]
 _CHOICES = {
-    "agency": [None, "", "Unknown", "Parks", " Parks", "PARKS", "Water", "\U0001f333", "～"],
+    "agency": [None, "", "Unknown", "Parks", " Parks", "PARKS", "Water", "\U0001f333", "\uff5e"],
     "posting_type": [None, "Internal", "External", " External ", "Unknown"],
     "number_of_positions": [None, 1, 2, 2**31 - 1],
     "business_title": _TEXTS,
-    "job_category": [None, " ", "IT & Data", "IT & Data", "IT & Data ", "it and data", "IT &\tData", "Health", "Law"],
+    "job_category": [None, " ", "IT & Data", "IT & Data", "IT & Data ", "it and data", "IT\xa0&\tData", "Health", "Law"],
     "career_level": [None, "Trainee", "Executive "],
     "salary_range_from": _PAY,
     "salary_range_to": _PAY,

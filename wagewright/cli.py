@@ -6,7 +6,6 @@ import argparse
 import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -69,12 +68,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function in ``wagewright.queries`` that takes ``(spark, data_dir)``, by name."""
+    """The public functions of the query modules, by name."""
     found = {}
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                found[name] = function
+    for topic in queries.TOPICS:
+        module = importlib.import_module(f"{queries.__name__}.{topic}")
+        functions = inspect.getmembers(module, inspect.isfunction)
+        found |= {name: f for name, f in functions if f.__module__ == module.__name__ and not name.startswith("_")}
     return dict(sorted(found.items()))
 
 

@@ -18,7 +18,7 @@ from wagewright.schema import literal
 # An unclosed quote runs to the end of the text; a quote that does not open a field is plain text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BEFORE_RECORD = r"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)"
+_BEFORE_RECORD = r"\G(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\z)"
 _RECORD = rf"{_BEFORE_RECORD}({_FIELD}(?:,{_FIELD})*+)"
 
 _SHAPES = (

@@ -18,7 +18,7 @@ def standard_name(name: Column) -> Column:
 def spelling_normal_form(text: Column) -> Column:
     """Lower case, 'and' for '&' and single spaces: what the spellings of one name have in common."""
     worded = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
-    return F.trim(F.regexp_replace(worded, r"[ \t\n\r ]+", " "))
+    return F.trim(F.regexp_replace(worded, r"[ \t\n\r\xA0]+", " "))
 
 
 def words(text: Column) -> Column:

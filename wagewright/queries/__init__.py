@@ -7,3 +7,21 @@ store something do so in a fresh folder under ``spark.checkpoint.dir``; call the
 A constant ending in ``_SQL`` states the result of the query beside it in DuckDB SQL. The tests hold
 the two against each other.
 """
+
+# The modules that hold queries.
+TOPICS = (
+    "profiles",
+    "quality",
+    "cleaning",
+    "features",
+    "kpis",
+    "skills",
+    "trends",
+    "robust",
+    "comparisons",
+    "models",
+    "stores",
+    "csv_files",
+    "refreshes",
+    "streams",
+)

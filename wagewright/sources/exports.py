@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. The fixed line separator keeps the reader from rewriting CRLF inside values.
+# RFC 4180 quoting. The fixed line separator keeps the reader from rewriting CRLF inside values, and naming
+# the escape of the escape keeps the writer from dropping NUL, which is its default.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
