@@ -24,27 +24,27 @@ def skewed(spark, rows):
     return literal_table(spark, rows, "key string, position int, value int").repartition(5)
 
 
-@pytest.mark.parametrize("max_group_rows", [20, 1000])
-def test_running_totals_and_maxima(skewed, rows, max_group_rows):
+@pytest.mark.parametrize("slices", [1, 20])
+def test_running_totals_and_maxima(skewed, rows, slices):
     seen, before = defaultdict(list), {}
     for key, position, value in rows:
         before[position] = list(seen[key])
         seen[key].append(value)
-    totals = running.running_total(skewed, ["key"], ["position"], F.col("value"), max_group_rows)
+    totals = running.running_total(skewed, ["key"], ["position"], F.col("value"), slices)
     assert_same_rows(totals, [(*row, sum(before[row[1]]), sum(seen[row[0]])) for row in rows])
-    maxima = running.running_max(skewed, ["key"], ["position"], F.col("value"), max_group_rows)
+    maxima = running.running_max(skewed, ["key"], ["position"], F.col("value"), slices)
     assert_same_rows(maxima, [(*row, max(before[row[1]], default=None)) for row in rows])
 
 
 def test_ranking_a_whole_table_in_slices(skewed, rows):
-    ranked = running.rank_rows(skewed, [], [F.desc("value"), F.asc("position")], "place", max_group_rows=30)
+    ranked = running.rank_rows(skewed, [], [F.desc("value"), F.asc("position")], "place", slices=14)
     ordered = sorted(rows, key=lambda row: (-row[2], row[1]))
     assert_same_rows(ranked, [(*row, place) for place, row in enumerate(ordered, start=1)])
 
 
 def test_many_small_groups_fit_although_the_table_does_not(skewed):
-    assert running.groups_fit(skewed, ["position"], 1)
-    assert not running.groups_fit(skewed, ["key"], 100)
+    assert running.slices_needed(skewed, ["position"], max_group_rows=1) == 1
+    assert running.slices_needed(skewed, ["key"], max_group_rows=100) > 1
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])

@@ -29,7 +29,9 @@ def words(text: Column) -> Column:
 def whole_term_pattern(term: Column) -> Column:
     """A regular expression that finds ``term`` literally, with no letter or digit next to it."""
     escaped = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
-    return F.concat(F.lit(rf"(?:\A|[^{WORD_CHARACTER}])"), escaped, F.lit(f"(?!{WORD_CHARACTER})"))
+    # Starting with the literal lets the search skip ahead. The look back spans up to two UTF-16 units,
+    # because that is what one letter can take.
+    return F.concat(escaped, F.lit(f"(?<!{WORD_CHARACTER}{{1,2}}"), escaped, F.lit(f")(?!{WORD_CHARACTER})"))
 
 
 def contains_term(text: Column, term: Column) -> Column:

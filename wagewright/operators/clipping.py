@@ -1,22 +1,25 @@
 """Sigma clipping: the mean pay of a group after removing outliers again and again until none is left."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagewright.operators.joins import lookup_join
 from wagewright.operators.robust import BY_CATEGORY, FREQUENCY, pay_histogram
-from wagewright.operators.running import groups_fit
+from wagewright.operators.running import slices_needed
 from wagewright.schema import MIDPOINT, quote
 from wagewright.sources.folders import checkpoint
 
-# A group with up to this many distinct midpoints, a few megabytes, is finished inside one task.
-MAX_TASK_VALUES = 500_000
+# A group with up to this many distinct midpoints, some tens of megabytes, is finished inside one task.
+MAX_TASK_VALUES = 1_000_000
 
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _SLACK = 1 + 1e-12
@@ -38,7 +41,7 @@ def clipped_mean_salary(
         raise ValueError("Clipping needs a grouping column and a limit of at least one deviation")
     reach = deviations * _SLACK
     histogram = pay_histogram(postings, by)
-    if groups_fit(histogram, by, max_task_values):
+    if slices_needed(histogram, by, max_task_values) == 1:
         return _clip_in_tasks(histogram, by, reach)
 
     spreads = checkpoint(_spreads(histogram, by))
@@ -49,26 +52,25 @@ def clipped_mean_salary(
 
 
 def _clip_in_tasks(histogram: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
-    def clip(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float]:
+    def clip(group: pa.Table) -> pa.Table:
+        values, counts = group[MIDPOINT].to_numpy(), group[FREQUENCY].to_numpy()
+        job_count = counts.sum()
         for passes in count():
-            rows = counts.sum()
             mean = np.average(values, weights=counts)
             squares = (values - mean) ** 2
-            outside = squares * (rows - 1) > reach**2 * (squares * counts).sum()
+            outside = squares * (counts.sum() - 1) > reach**2 * (squares * counts).sum()
             if not outside.any():
-                return rows, passes, mean
+                break
             values, counts = values[~outside], counts[~outside]
+        return pa.table(
+            {name: group[name][:1] for name in by}
+            | {"job_count": [job_count], "kept_count": [counts.sum()]}
+            | {"rounds": pa.array([passes], pa.int32()), "clipped_mean": [mean]}
+        )
 
-    @F.pandas_udf("kept_count bigint, rounds int, clipped_mean double")
-    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, counts), columns=["kept_count", "rounds", "clipped_mean"])
-
-    keys = [quote(name) for name in by]
-    gathered = histogram.groupBy(*keys).agg(
-        F.sum(FREQUENCY).alias("job_count"), F.collect_list(F.struct(MIDPOINT, FREQUENCY)).alias("bars")
-    )
-    clipped = gathered.withColumn("clipped", clip_each(f"bars.{MIDPOINT}", f"bars.{FREQUENCY}"))
-    return clipped.select(*keys, "job_count", "clipped.*")
+    keys = histogram.select(*map(quote, by)).schema.toNullable()
+    figures = StructType.fromDDL("job_count bigint, kept_count bigint, rounds int, clipped_mean double")
+    return histogram.groupBy(*map(quote, by)).applyInArrow(clip, StructType(keys.fields + figures.fields))
 
 
 def _clip_across_tasks(histogram: DataFrame, spreads: DataFrame, by: Sequence[str], reach: float) -> DataFrame:

@@ -4,7 +4,8 @@ A window function sorts each group in one task. These operators measure the grou
 plain window only if all are small. Otherwise the rows are range-partitioned into slices, each slice is
 windowed on its own, and a subtotal per slice carries the result from one to the next.
 
-The input is read more than once, so checkpoint it if it is expensive to compute.
+Measuring reads the input, so checkpoint an expensive one, or pass ``slices`` from ``slices_needed`` on
+a cheaper table with the same groups.
 """
 
 from __future__ import annotations
@@ -19,61 +20,51 @@ from wagewright.operators.joins import null_safe_join
 from wagewright.schema import quote
 from wagewright.sources.folders import checkpoint
 
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 250_000
 
+_MAX_SLICE_ROWS = 2_000_000
 _SLICE = "_slice"
 
 
-def groups_fit(df: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
-    """Whether no group of ``df`` has more than ``max_rows`` rows. Runs a job."""
-    if df.count() <= max_rows:
-        return True
-    sizes = df.groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > max_rows).isEmpty()
+def slices_needed(df: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> int:
+    """1 if no group has more than ``max_group_rows`` rows; else enough slices to occupy the cluster. Runs a job."""
+    row_count = df.count()
+    sizes = df.groupBy(*map(quote, keys)).agg(F.expr("count(*) AS _rows"))
+    if row_count <= max_group_rows or sizes.where(f"_rows > {max_group_rows}").isEmpty():
+        return 1
+    return max(math.ceil(row_count / _MAX_SLICE_ROWS), df.sparkSession.sparkContext.defaultParallelism, 2)
 
 
 def running_total(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    weight: Column,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], weight: Column, slices: int | None = None
 ) -> DataFrame:
     """Append ``total_before``, the summed ``weight`` of the group's earlier rows, and ``group_total``."""
 
     def add(*terms: Column) -> Column:
         return sum(F.coalesce(term, F.lit(0)) for term in terms)
 
-    totals = _accumulate(df, keys, order, weight, F.sum, add, max_group_rows)
+    totals = _accumulate(df, keys, order, weight, F.sum, add, slices or slices_needed(df, keys))
     return totals.withColumnsRenamed({"_before": "total_before", "_whole": "group_total"})
 
 
 def running_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    value: Column,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column, slices: int | None = None
 ) -> DataFrame:
     """Append ``max_before``, the greatest ``value`` of the group's earlier rows; null for its first."""
 
     def greatest(*terms: Column) -> Column:
         return F.greatest(*terms, F.lit(None))
 
-    maxima = _accumulate(df, keys, order, value, F.max, greatest, max_group_rows)
+    maxima = _accumulate(df, keys, order, value, F.max, greatest, slices or slices_needed(df, keys))
     return maxima.withColumnRenamed("_before", "max_before").drop("_whole")
 
 
 def rank_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    name: str,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str, slices: int | None = None
 ) -> DataFrame:
     """Append ``name``, the position of each row in its group, counted from 1."""
-    counted = running_total(df, keys, order, F.lit(1), max_group_rows)
-    return counted.select(*map(quote, df.columns), (F.col("total_before") + 1).alias(name))
+    counted = running_total(df, keys, order, F.lit(1), slices)
+    return counted.selectExpr(*map(quote, df.columns), f"total_before + 1 AS {quote(name)}")
 
 
 def _accumulate(
@@ -83,20 +74,19 @@ def _accumulate(
     value: Column,
     aggregate: Callable[[Column | str], Column],
     combine: Callable[..., Column],
-    max_group_rows: int,
+    slices: int,
 ) -> DataFrame:
     """Append ``_before`` and ``_whole``: ``aggregate(value)`` over the earlier rows and the whole group.
 
     ``combine`` merges partial aggregates, any of which may be null.
     """
     group = [quote(key) for key in keys]
-    if groups_fit(df, keys, max_group_rows):
+    if slices == 1:
         before = aggregate(value).over(_earlier_rows(group, order))
         whole = aggregate(value).over(Window.partitionBy(*group))
         return df.withColumns({"_before": combine(before), "_whole": whole})
 
     # The range bounds come from sampling, so the slices must be fixed before they are read twice.
-    slices = max(math.ceil(df.count() / max_group_rows), df.sparkSession.sparkContext.defaultParallelism)
     sliced = checkpoint(df.repartitionByRange(slices, *group, *order).withColumn(_SLICE, F.spark_partition_id()))
     subtotals = sliced.groupBy(*group, _SLICE).agg(aggregate(value).alias("_subtotal"))
     carried = subtotals.select(

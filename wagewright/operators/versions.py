@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagewright.functions.dates import delivery_date
 from wagewright.operators.cleaning import filter_valid_salary, tidy_values
-from wagewright.operators.running import MAX_GROUP_ROWS, running_max
+from wagewright.operators.running import MAX_GROUP_ROWS, running_max, slices_needed
 from wagewright.schema import ARRIVAL_SCHEMA, POSTING_KEY, SALARY_FROM, SALARY_TO, find_column
 
 # The greater value of each, in turn, makes a version the newer one. Null is least, so a row from the
@@ -47,11 +47,14 @@ def refresh_change_report(extract: DataFrame, feed: DataFrame, max_group_rows: i
     """
     # Undated versions get a day before every real one, which leaves null to mean 'no earlier row'.
     version_day = F.expr("coalesce(bigint(unix_date(posting_updated)), -9999999999) AS version_day")
-    stored = usable_versions(extract).groupBy(*POSTING_KEY).agg(F.max(version_day).alias("version_day"))
     arrivals = usable_versions(feed).select(*POSTING_KEY, *ARRIVAL_SCHEMA.names, version_day)
-    history = arrivals.unionByName(stored, allowMissingColumns=True)
+    stored = usable_versions(extract).groupBy(*POSTING_KEY).agg(F.max(version_day).alias("version_day"))
+    revisited = stored.join(arrivals.select(*POSTING_KEY).distinct(), list(POSTING_KEY))
+    history = arrivals.unionByName(revisited, allowMissingColumns=True)
 
-    judged = running_max(history, POSTING_KEY, ["arrived_at", "record_id"], F.col("version_day"), max_group_rows)
+    # The extract adds one row per posting at most, so only the feed can make a group large.
+    slices = slices_needed(arrivals, POSTING_KEY, max_group_rows)
+    judged = running_max(history, POSTING_KEY, ["arrived_at", "record_id"], F.col("version_day"), slices)
     outcome = "CASE WHEN max_before IS NULL THEN 'inserted' WHEN max_before > version_day THEN 'stale' ELSE 'updated' END"
     outcomes = judged.select(delivery_date(), F.expr(f"{outcome} AS outcome"))
     received = feed.select(delivery_date(), F.lit("received").alias("outcome"))

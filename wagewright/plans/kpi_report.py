@@ -9,7 +9,7 @@ from wagewright.functions.numbers import comparable
 from wagewright.operators import kpis, skills
 from wagewright.operators.features import MATCHED_SKILLS, matched_skills
 from wagewright.operators.processing import processed_columns
-from wagewright.operators.running import rank_rows
+from wagewright.operators.running import rank_rows, slices_needed
 from wagewright.schema import quote
 from wagewright.sources.folders import checkpoint, stage
 
@@ -58,7 +58,7 @@ class KpiJob:
             .union(entries("agency_top_pay", "agency", salary="max_salary", score="max_salary"))
             .union(entries("skill_pay", "skill").where(skills.is_reportable("salary")))
         )
-        ranked = rank_rows(listed, ["kpi"], best_first, "kpi_rank")
+        ranked = rank_rows(listed, ["kpi"], best_first, "kpi_rank", slices_needed(pay, ["subject"]))
         return ranked.selectExpr("kpi", "label", "int(kpi_rank) AS kpi_rank", "job_count", "salary")
 
     def _pay_per_label(self) -> DataFrame:

@@ -43,7 +43,8 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Quoted line breaks make a CSV file unsplittable, so each is read whole and must stay under 2 GB.
     """
-    texts = spark.read.schema("csv_text string").text(folder, wholetext=True, pathGlobFilter="*.csv")
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv")
     file_name = F.col("_metadata.file_name")
     file_id = F.regexp_extract(file_name, r"\A(-?\d+)\.csv\z", 1).try_cast("bigint")
-    return texts.select(file_id.alias("file_id"), file_name, "_metadata.file_size", "csv_text")
+    text = F.col("content").cast("string")
+    return files.select(file_id.alias("file_id"), file_name, "_metadata.file_size", text.alias("csv_text"))
