@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators import joins, running, versions
+from wagewright.operators.processing import thin_out_copies
 from wagewright.queries.inputs import raw_feed, raw_postings
 from wagewright.queries.refreshes import REFRESH_CHANGE_REPORT_SQL
 from wagewright.sources.tables import literal_table
@@ -64,3 +66,11 @@ def test_history_filter_applies_only_to_a_small_batch(spark):
 def test_change_report_with_a_posting_split_across_tasks(spark, awkward_data):
     report = versions.refresh_change_report(raw_postings(spark, awkward_data), raw_feed(spark, awkward_data), 25)
     assert_matches_sql(report, REFRESH_CHANGE_REPORT_SQL, awkward_data)
+
+
+def test_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    values = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS value")
+    thinned = thin_out_copies(values.withColumn(FINGERPRINT, fingerprint(values)))
+    distinct, flood = thinned.selectExpr("count(DISTINCT value)", "count_if(value IS NULL)").first()
+    assert distinct == 40_000
+    assert 1 <= flood <= 10

@@ -56,12 +56,23 @@ def test_table_can_be_saved_again_after_a_stop_and_with_other_columns(spark):
     assert spark.catalog.getTable(name).tableType == "MANAGED"
 
 
-def test_table_can_be_saved_where_a_forgetful_catalog_left_its_folder(spark):
-    warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
-    spark.range(9).write.parquet(str(Path(warehouse, "forgotten")))
+def test_table_is_saved_beside_a_folder_that_the_catalog_has_forgotten(spark):
+    folder = str(Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path, "forgotten"))
+    spark.range(9).write.parquet(folder)
     for count in (2, 1):
         save_table(spark.range(count), "forgotten")
         assert spark.table("forgotten").count() == count
+    assert spark.read.parquet(folder).count() == 9
+
+
+@pytest.mark.parametrize("write", [exports.write_parquet, exports.write_csv])
+def test_export_replaces_a_stopped_export_but_no_other_files(spark, tmp_path, write):
+    write(spark.range(3), str(tmp_path / "export"))
+    (tmp_path / "export" / "_SUCCESS").unlink()
+    write(spark.range(3), str(tmp_path / "export"))
+    with pytest.raises(FileExistsError, match="export"):
+        write(spark.range(3), str(tmp_path))
+    assert (tmp_path / "export" / "_SUCCESS").exists()
 
 
 def test_processing_job_standardizes_names_prunes_and_reports(spark):

@@ -9,7 +9,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from wagewright.queries import streams
 from wagewright.queries.inputs import raw_feed
 from wagewright.streaming import kpis, quality, refresh
-from wagewright.streaming.late_rows import BoundedDeduplicator
+from wagewright.streaming.late_rows import BoundedDeduplicator, OutOfOrderFeed
 from wagewright.streaming.runner import read_feed
 
 JOBS = {
@@ -88,3 +88,12 @@ def test_replay_can_be_repeated_after_a_stop(spark, awkward_data, tmp_path):
     deduplicator.replay(feed, periods=3)
     assert_matches_sql(deduplicator.kept(), streams.STREAM_DEDUP_WITH_LATE_ROWS_SQL, awkward_data)
     assert_same_rows(deduplicator.late(), feed.where("process_date IS NULL OR datediff(arrived_at, process_date) > 14"))
+
+
+def test_feed_far_out_of_order_is_not_passed_over_in_silence(spark, tmp_path):
+    deduplicator, inbox = BoundedDeduplicator(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    made_up.write_rows(inbox / "a.parquet", [made_up.arrival(1, 40, process_date=made_up.FIRST_DAY + timedelta(40))])
+    deduplicator.catch_up(read_feed(spark, str(inbox)))
+    made_up.write_rows(inbox / "b.parquet", [made_up.arrival(2, 0)])
+    with pytest.raises(OutOfOrderFeed):
+        deduplicator.catch_up(read_feed(spark, str(inbox)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagewright.functions.text import WORD_CHARACTER, sentences
 from wagewright.operators.features import select_text_column
 from wagewright.operators.joins import lookup_join
-from wagewright.schema import literal, quote
+from wagewright.schema import quote
 from wagewright.sources.folders import checkpoint
 
 # A word keeps inner and trailing signs, as in '.net', 'drag-and-drop' and 'c++'. Other signs stand alone.
@@ -41,25 +41,47 @@ def discover_skills(
 
     Evidence counts different phrases, not postings, so a much-copied text sways nothing.
     """
-    known = checkpoint(terms.groupBy(_term_phrase(F.col("term")).alias("phrase")).agg(F.min("skill").alias("skill")))
-    corpus = checkpoint(_distinct_sentences(postings))
-    starts = corpus.selectExpr("*", "posexplode_outer(tokens) AS (at, token)").where("at >= 2")
-    starts = starts.withColumn("before", F.expr("get(tokens, at - 2) || ' ' || get(tokens, at - 1)"))
-    starts = starts.selectExpr("before", "mentions", f"slice(tokens, at + 1, {max_words + 1}) AS rest")
-
-    spans = starts.selectExpr("*", "posexplode_outer(rest) AS (length, after)").where("length > 0")
-    spans = spans.selectExpr(*_WORDING, "array_join(slice(rest, 1, length), ' ') AS phrase", "mentions")
-    skills_seen = lookup_join(spans, known, ["phrase"]).groupBy(*_WORDING).agg(F.count_distinct("skill").alias("skills"))
-    wordings = checkpoint(skills_seen.where(F.col("skills") >= min_skills).select(*_WORDING))
-
-    fillers = (
-        lookup_join(spans, wordings, _WORDING)
-        .groupBy(*_WORDING, "phrase")
-        .agg(F.expr(f"sum(mentions) FILTER (WHERE phrase RLIKE {literal(_ONLY_WORDS)}) AS mentions"))
-        .where("mentions IS NOT NULL")
-        .join(known, "phrase", "left")
+    listed = terms.select(F.array_join(_tokens(F.col("term")), " ").alias("phrase"), "skill").where("phrase != ''")
+    known = checkpoint(listed.groupBy("phrase").agg(F.min("skill").alias("skill")))
+    gaps = _gaps(checkpoint(_distinct_sentences(postings)), max_words)
+    wordings = checkpoint(_wordings(gaps, known, min_skills))
+    fillers = checkpoint(_fillers(gaps, wordings).join(known, "phrase", "left"))
+    return _rank_candidates(fillers, min_precision, min_wordings)
+
+
+def _gaps(corpus: DataFrame, max_words: int) -> DataFrame:
+    """Every place where a phrase could start: the two tokens ``before`` it, its ``first`` and the ``rest``."""
+    positions = corpus.selectExpr("*", "posexplode_outer(tokens) AS (at, first)").where("first != ''")
+    return positions.selectExpr(
+        "get(tokens, at - 2) || ' ' || get(tokens, at - 1) AS before",
+        "first",
+        f"slice(tokens, at + 1, {max_words + 1}) AS rest",
+        "mentions",
+    )
+
+
+def _wordings(gaps: DataFrame, known: DataFrame, min_skills: int) -> DataFrame:
+    """The wordings that surround the listed terms of at least ``min_skills`` skills."""
+    terms = known.selectExpr("split(phrase, ' ') AS term", "skill").selectExpr("term[0] AS first", "*")
+    return (
+        lookup_join(gaps, terms, ["first"])
+        .where("size(rest) > size(term) AND slice(rest, 1, size(term)) = term")
+        .groupBy("before", F.expr("get(rest, size(term)) AS after"))
+        .agg(F.count_distinct("skill").alias("skills"))
+        .where(F.col("skills") >= min_skills)
+        .select(*_WORDING)
+    )
+
+
+def _fillers(gaps: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each phrase of plain words that stands in a wording, with the number of its ``mentions`` there."""
+    phrase = "array_join(slice(rest, 1, int(greatest(array_position(rest, after) - 1, 0))), ' ') AS phrase"
+    return (
+        lookup_join(gaps, wordings, ["before"])
+        .groupBy(*_WORDING, F.expr(phrase))
+        .agg(F.sum("mentions").alias("mentions"))
+        .where(F.col("phrase").rlike(_ONLY_WORDS))
     )
-    return _rank_candidates(checkpoint(fillers), min_precision, min_wordings)
 
 
 def _rank_candidates(fillers: DataFrame, min_precision: float, min_wordings: int) -> DataFrame:
@@ -81,16 +103,12 @@ def _rank_candidates(fillers: DataFrame, min_precision: float, min_wordings: int
 
 def _distinct_sentences(postings: DataFrame) -> DataFrame:
     """Each different sentence once, as ``tokens`` between empty ones that mark its start and end."""
-    text = F.lower(F.col(quote(select_text_column(postings))))
+    text = F.col(quote(select_text_column(postings)))
     counts = postings.select(F.explode(sentences(text)).alias("sentence")).groupBy("sentence").count()
     tokens = F.concat(F.expr("array('', '')"), _tokens(F.col("sentence")), F.expr("array('')"))
     return counts.select(tokens.alias("tokens"), F.col("count").alias("mentions"))
 
 
 def _tokens(text: Column) -> Column:
-    """Words and single signs, without the full stop that ends a sentence or an abbreviation."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"{_WORD}|\P{{IsWhite_Space}}"), 0), ".")
-
-
-def _term_phrase(term: Column) -> Column:
-    return F.array_join(_tokens(F.lower(term)), " ")
+    """Lower-cased words and single signs, without the full stop that ends a sentence or an abbreviation."""
+    return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(rf"{_WORD}|\P{{IsWhite_Space}}"), 0), ".")

@@ -2,19 +2,22 @@
 
 Removing copies compares whole rows, so done plainly it shuffles every description even for a report
 on two columns. ``processed_columns`` and ``distinct_rows`` compare fingerprints instead and move only
-the columns asked for, about a twentieth of the bytes.
+the columns asked for, about a tenth of the bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators.cleaning import clean_postings, filter_valid_salary, tidy_values
 from wagewright.operators.features import FEATURES, add_features
+from wagewright.schema import quote
 
 COPIES = "copies"
 
@@ -55,8 +58,7 @@ def distinct_rows(df: DataFrame, *columns: str | Column, compare: Sequence[str]
 
 def count_copies(fingerprinted: DataFrame) -> DataFrame:
     """Collapse equal fingerprinted rows into one that counts its ``copies``."""
-    every_column = [fingerprinted[position] for position in range(len(fingerprinted.columns))]
-    return fingerprinted.groupBy(*every_column).agg(F.count("*").alias(COPIES))
+    return fingerprinted.groupBy(*map(quote, fingerprinted.columns)).agg(F.count("*").alias(COPIES))
 
 
 def fingerprint_paid_rows(raw: DataFrame) -> DataFrame:
@@ -64,8 +66,26 @@ def fingerprint_paid_rows(raw: DataFrame) -> DataFrame:
     return filter_valid_salary(raw).withColumn(FINGERPRINT, fingerprint(raw))
 
 
+def thin_out_copies(fingerprinted: DataFrame) -> DataFrame:
+    """Keep one row per fingerprint within each Arrow batch of a task, without a shuffle.
+
+    Unlike a batch query, a stream shuffles every row before it removes duplicates, so a flood of one
+    posting would land on a single task. This cuts such a flood to one row in several thousand.
+    """
+
+    def keep_first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            high, low = batch[FINGERPRINT].flatten()
+            numbered = pa.table({"high": high, "low": low, "row": np.arange(len(batch))})
+            firsts = numbered.group_by(["high", "low"], use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return fingerprinted.mapInArrow(keep_first_copies, fingerprinted.schema)
+
+
 def _once_each(rows: DataFrame) -> DataFrame:
-    # A stream remembers its keys for good, so it keys on the fingerprint alone. A batch groups on all
-    # columns, which Spark does in a hash table; carrying strings beside the key would make it sort.
-    unique = rows.dropDuplicates([FINGERPRINT]) if rows.isStreaming else rows.distinct()
-    return unique.drop(FINGERPRINT)
+    if rows.isStreaming:
+        # The key is what a stream remembers for good, so it is the fingerprint alone.
+        return thin_out_copies(rows).dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
+    # Spark groups on all columns in a hash table; carrying strings beside the key would make it sort.
+    return rows.distinct().drop(FINGERPRINT)

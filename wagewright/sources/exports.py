@@ -1,4 +1,7 @@
-"""Parquet and CSV exports that replace their predecessor and read back unchanged."""
+"""Parquet and CSV exports that replace their predecessor and read back unchanged.
+
+A folder that holds anything but an earlier export is refused, so a mistyped path costs no files.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wagewright.sources.folders import require_replaceable
+
 # RFC 4180 quoting. The fixed line separator keeps the reader from rewriting CRLF inside values, and naming
 # the escape of the escape keeps the writer from dropping NUL, which is its default.
 _CSV_DIALECT = {
@@ -34,6 +39,7 @@ def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
     Rows are not shuffled by those columns: that would hand a dominant value to a single task.
     """
+    require_replaceable(df.sparkSession, folder)
     df.write.options(**_REPLACE_AND_MARK).parquet(folder, "overwrite", list(partition_by) or None)
 
 
@@ -48,6 +54,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     Null is written as an empty field and empty text as ``""``, so no text is reserved to mean null.
     Files with quoted line breaks cannot be split by readers, so each holds at most a million rows.
     """
+    require_replaceable(df.sparkSession, folder)
     writer = df.write.options(**_CSV_DIALECT, **_REPLACE_AND_MARK, maxRecordsPerFile=1_000_000)
     writer.csv(folder, "overwrite", nullValue="", emptyValue='""')
 

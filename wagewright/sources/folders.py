@@ -78,8 +78,17 @@ def create_folder(spark: SparkSession, folder: str) -> str:
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders of ``folder`` that a Spark write has completed."""
     file_system, markers = _hadoop_path(spark, join_path(escape_glob(folder), "*", "_SUCCESS"))
-    found = file_system.globStatus(markers) or []
-    return sorted(found[at].getPath().getParent().getName() for at in range(len(found)))
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise FileExistsError unless ``folder`` is absent, empty, or the output of an earlier Spark write."""
+    file_system, path = _hadoop_path(spark, folder)
+    if not file_system.exists(path) or file_system.exists(path.suffix("/_SUCCESS")):
+        return
+    for name in (entry.getPath().getName() for entry in file_system.listStatus(path)):
+        if not re.fullmatch(r"\.?part-.*|_temporary|\.spark-staging-.*|\._SUCCESS\.crc|[^=]+=.*", name):
+            raise FileExistsError(f"Not replacing {folder}: it holds {name}, which no Spark write put there")
 
 
 def _hadoop_path(spark: SparkSession, location: str | PathLike) -> tuple[JavaObject, JavaObject]:

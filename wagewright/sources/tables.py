@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from wagewright.schema import literal
 from wagewright.sources.folders import join_path, new_work_folder, qualified_path
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the Parquet file or folder of table ``name``."""
@@ -57,8 +60,11 @@ def save_table(df: DataFrame, name: str) -> None:
         if error.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
         # A catalog without a metastore forgets its tables between sessions, while their folders stay.
-        # Spark lets the table return to its folder only as an external table.
-        definition.saveAsTable(name, path=error.getMessageParameters()["location"].strip("'"))
+        # Files that the catalog does not vouch for are left alone, and the table gets a folder beside them.
+        occupied = error.getMessageParameters()["location"].strip("'")
+        folder = f"{occupied}-{uuid.uuid4().hex}"
+        log.warning("%s is not empty; saving %s as an external table in %s", occupied, name, folder)
+        definition.saveAsTable(name, path=folder)
     df.write.insertInto(name, overwrite=True)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators.deliveries import arrival_periods
+from wagewright.operators.processing import thin_out_copies
 from wagewright.schema import FEED_SCHEMA, POSTING_SCHEMA, posting_columns, quote
 from wagewright.sources.exports import read_parquet, write_parquet
 from wagewright.sources.folders import finished_subfolders, join_path
@@ -16,12 +17,16 @@ from wagewright.streaming.runner import read_feed, start_appending, wait_for
 MAX_DELAY_DAYS = 14
 
 
+class OutOfOrderFeed(RuntimeError):
+    """Rows that arrived in time were read too late to be compared with their copies, and were not kept."""
+
+
 class BoundedDeduplicator:
     """Keeps one of each posting that arrives in time, and sets late rows aside, copies included.
 
     A row is late if it has no ``process_date``, or arrives more than ``max_delay_days`` calendar days after
     it. All copies of a posting share that deadline, so the posting is forgotten once arrivals have passed
-    it. The feed must come in order of arrival, give or take a day.
+    it. The feed must come in order of arrival, give or take a day; a run that finds otherwise raises.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = MAX_DELAY_DAYS):
@@ -35,6 +40,9 @@ class BoundedDeduplicator:
         late = start_appending(feed.where(~in_time), self._path("late"), self._path("late_checkpoint"))
         kept = start_appending(self._once_each(feed.where(in_time)), self._path("kept"), self._path("kept_checkpoint"))
         wait_for(kept, late)
+        overtaken = sum(state.numRowsDroppedByWatermark for batch in kept.recentProgress for state in batch.stateOperators)
+        if overtaken:
+            raise OutOfOrderFeed(f"{overtaken} or more rows were read after later arrivals had passed their deadline")
         return kept
 
     def replay(self, backlog: DataFrame, periods: int = 2) -> None:
@@ -60,11 +68,12 @@ class BoundedDeduplicator:
 
     def _once_each(self, rows: DataFrame) -> DataFrame:
         columns = posting_columns(rows)
-        clocked = rows.withColumn("_clock", self._arrival()).withWatermark("_clock", "1 day")
+        thinned = thin_out_copies(rows.withColumn(FINGERPRINT, fingerprint(rows, columns)))
+        clocked = thinned.withColumn("_clock", self._arrival()).withWatermark("_clock", "1 day")
         # Arrivals drive the watermark, so a mistyped future process_date cannot advance it. Like a time
         # window, the deadline inherits the clock's event-time mark, and state expires on the deadline.
         deadline = self._deadline().alias("_deadline", metadata=clocked.schema["_clock"].metadata)
-        keyed = clocked.select(*map(quote, columns), fingerprint(rows, columns).alias(FINGERPRINT), deadline)
+        keyed = clocked.select(*map(quote, columns), FINGERPRINT, deadline)
         return keyed.dropDuplicates([FINGERPRINT, "_deadline"]).drop(FINGERPRINT, "_deadline")
 
     def _arrival(self) -> Column:
