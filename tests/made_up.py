@@ -19,29 +19,40 @@ from wagewright.sources.tables import literal_table
 
 FIRST_DAY = date(2024, 11, 1)
 
-_TEXTS = [None, "", " ", "a", " a ", "A", "\ta", "a\xa0", "Unknown", "NULL", "\\N", 'say "hi", \\', "x\r\ny", "x\ry\n"]
-_TEXTS += ["#7", "007", "é", "e\u0301", "\U0001f333", "\uff5e", '"', "\ufeffa"]
-_PAY = [None, math.nan, 0.0, -0.0, -1.0, -60000.0, 24.04, 28.85, 40000.0, 49999.0, 50000.0, 60000.0, 80000.0]
-_PAY += [100000.0, 120000.0, 160000.0, 999999.0]
-_DATES = [None, "", "  ", "n/a", "2023-02-30", "2024-02-29", "2023-02-29", "0000-00-00", "2023-4-7", "2023", "2023-04-17x"]
-_DATES += [" 2023-04-17 ", "2023-04-17T", "2023-12-31T23:59:59-08:00", "2024-01-01 09:30:00", "2024-01-01\n", "\t2024-01-01"]
-_DATES += ["04/17/2023", "4/17/2023", "31/12/2023", "04/17/2024 10:00", "17-APR-2023", "2022-04-03", "2020-06-01"]
-_DATES += ["2042-01-05", "2024-04-30", "2023-01-01", "2022-12-31 and\nmore"]
-_WORDS = ["Python", "JavaScript", "java", "maintain", "laws", "(C++)", "C#,", "ASP.NET", ".NET", "Power BI", "power  bi"]
-_WORDS += ["Spark SQL", "NoSQL", "A.I.", "machine\xa0learning", "MACHINE LEARNING", "翻訳", "éjava", "java_", "java²", "++"]
-_WORDS += ["\U0001d400java", "\U0001d400c++", "TRADUCCIÓN", "cloud\n", "rectangular", "T-SQL", "aXi."]
+_TEXTS = [
+    None, "", " ", "a", " a ", "A", "\ta", "a\xa0", "Unknown", "NULL", "\\N", 'say "hi", \\', "x\r\ny",
+    "x\ry\n", "#7", "007", "é", "e\u0301", "\U0001f333", "\uff5e", '"', "\ufeffa",
+]
+_PAY = [
+    None, math.nan, 0.0, -0.0, -1.0, -60000.0, 24.04, 28.85, 40000.0, 49999.0, 50000.0, 60000.0, 80000.0,
+    100000.0, 120000.0, 160000.0, 999999.0,
+]
+_DATES = [
+    None, "", "  ", "n/a", "2023-02-30", "2024-02-29", "2023-02-29", "0000-00-00", "2023-4-7", "2023",
+    "2023-04-17x", " 2023-04-17 ", "2023-04-17T", "2023-12-31T23:59:59-08:00", "2024-01-01 09:30:00",
+    "2024-01-01\n", "\t2024-01-01", "04/17/2023", "4/17/2023", "31/12/2023", "04/17/2024 10:00", "17-APR-2023",
+    "2022-04-03", "2020-06-01", "2042-01-05", "2024-04-30", "2023-01-01", "2022-12-31 and\nmore",
+]
+_WORDS = [
+    "Python", "JavaScript", "java", "maintain", "laws", "(C++)", "C#,", "ASP.NET", ".NET", "Power BI",
+    "power  bi", "Spark SQL", "NoSQL", "A.I.", "machine\xa0learning", "MACHINE LEARNING", "翻訳", "éjava",
+    "java_", "java²", "++", "\U0001d400java", "\U0001d400c++", "TRADUCCIÓN", "cloud\n", "rectangular", "T-SQL",
+    "aXi.",
+]
+_DEGREES = ["PhD", "Doctoral or Master", "baccalaureate", "HIGH SCHOOL", "Associate"]
+_SPELLINGS = ["IT & Data", "IT & Data", "IT & Data ", "it and data", "IT\xa0&\tData"]
 _CHOICES = {
     "agency": [None, "", "Unknown", "Parks", " Parks", "PARKS", "Water", "\U0001f333", "\uff5e"],
     "posting_type": [None, "Internal", "External", " External ", "Unknown"],
     "number_of_positions": [None, 1, 2, 2**31 - 1],
     "business_title": _TEXTS,
-    "job_category": [None, " ", "IT & Data", "IT & Data", "IT & Data ", "it and data", "IT\xa0&\tData", "Health", "Law"],
+    "job_category": [None, " ", *_SPELLINGS, "Health", "Law"],
     "career_level": [None, "Trainee", "Executive "],
     "salary_range_from": _PAY,
     "salary_range_to": _PAY,
     "salary_frequency": [None, "Annual", "Hourly", " Daily", "hourly"],
     "work_location": [None, "1 Main St", "1 Main St ", "2 High St"],
-    "minimum_qual_requirements": [None, "PhD", "Doctoral or Master", "baccalaureate", "HIGH SCHOOL", "Associate", *_TEXTS],
+    "minimum_qual_requirements": [None, *_DEGREES, *_TEXTS],
     "additional_information": _TEXTS,
     "hours_shift": [None, None, "nights"],
     "posting_date": _DATES,
@@ -49,15 +60,19 @@ _CHOICES = {
     "posting_updated": [None, date(2024, 1, 1), date(2024, 6, 1), date(2024, 11, 5)],
 }
 
-TERMS = [("Java", "Java"), ("java", "Java"), ("C++", "C++"), (".NET", "C#"), ("C#", "C#"), ("Spark SQL", "Spark")]
-TERMS += [("Spark SQL", "SQL"), ("SQL", "SQL"), ("SQL", "SQL"), ("A.I.", "AI"), ("翻訳", "Translation"), ("++", "Plus")]
-TERMS += [("traducción", "Translation"), ("Power BI", "Power BI"), ("", "Nothing"), ("  ", "Nothing"), (" java", "Padded")]
+TERMS = [
+    ("Java", "Java"), ("java", "Java"), ("C++", "C++"), (".NET", "C#"), ("C#", "C#"), ("Spark SQL", "Spark"),
+    ("Spark SQL", "SQL"), ("SQL", "SQL"), ("SQL", "SQL"), ("A.I.", "AI"), ("翻訳", "Translation"), ("++", "Plus"),
+    ("traducción", "Translation"), ("Power BI", "Power BI"), ("", "Nothing"), ("  ", "Nothing"),
+    (" java", "Padded"),
+]
 
 
 def posting(**values) -> dict:
     """A plain, valid posting, changed by ``values``."""
-    plain = {"job_id": 1, "posting_type": "External", "agency": "Parks", "job_category": "Law", "process_date": FIRST_DAY}
-    return dict.fromkeys(POSTING_SCHEMA.names) | plain | {"salary_range_from": 10.0, "salary_range_to": 20.0} | values
+    names = {"job_id": 1, "posting_type": "External", "agency": "Parks", "job_category": "Law"}
+    figures = {"salary_range_from": 10.0, "salary_range_to": 20.0, "process_date": FIRST_DAY}
+    return dict.fromkeys(POSTING_SCHEMA.names) | names | figures | values
 
 
 def arrival(record_id: int, day: int, **values) -> dict:
@@ -82,7 +97,8 @@ def awkward_postings(count: int, seed: int) -> list[dict]:
     draw = random.Random(seed)
     rows = []
     while len(rows) < count * 2 // 3:
-        row = posting(job_id=draw.choice([None, -5, *range(1, 60)]), **{name: draw.choice(c) for name, c in _CHOICES.items()})
+        job_id = draw.choice([None, -5, *range(1, 60)])
+        row = posting(job_id=job_id, **{name: draw.choice(values) for name, values in _CHOICES.items()})
         row["job_description"] = draw.choice([None] + [" ".join(draw.sample(_WORDS, 4))] * 9)
         row["work_location_1"] = row["work_location"]
         row["process_date"] = draw.choice([None, date(2042, 1, 1)] + [FIRST_DAY + timedelta(draw.randrange(40))] * 8)

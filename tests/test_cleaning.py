@@ -1,5 +1,6 @@
 import math
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ BOUNDS = "salary_range_from double, salary_range_to double"
 
 def test_cleaning_drops_copies_fills_bounds_and_keeps_names_and_types(spark):
     rows = [("Law", "Clerk", 41000, 52000)] * 2 + [("Parks", "Ranger", None, 48000), ("Water", None, 90000, None)]
-    raw = literal_table(spark, rows, "Job_Category string, `Title.1` string, Salary_Range_From long, Salary_Range_To long")
+    schema = "Job_Category string, `Title.1` string, Salary_Range_From long, Salary_Range_To long"
+    raw = literal_table(spark, rows, schema)
     cleaned = cleaning.clean_postings(raw)
     assert cleaned.dtypes == raw.dtypes
-    assert_same_rows(cleaned, [("Law", "Clerk", 41000, 52000), ("Parks", "Ranger", 0, 48000), ("Water", "Unknown", 90000, 0)])
+    expected = [("Law", "Clerk", 41000, 52000), ("Parks", "Ranger", 0, 48000), ("Water", "Unknown", 90000, 0)]
+    assert_same_rows(cleaned, expected)
 
 
 def test_rows_made_equal_by_filling_or_trimming_all_stay(spark):
@@ -41,13 +44,13 @@ def test_only_plain_spaces_are_trimmed_and_blank_text_is_not_filled(spark):
 
 
 def test_decimal_salaries_stay_decimal(spark):
-    raw = literal_table(spark, [(None, Decimal("10.50"))], "salary_range_from decimal(9,2), salary_range_to decimal(9,2)")
+    raw = literal_table(spark, [(None, Decimal("10.50"))], BOUNDS.replace("double", "decimal(9,2)"))
     assert_same_rows(cleaning.clean_postings(raw), [(Decimal(0), Decimal("10.50"))])
 
 
 def test_the_single_steps_compose_to_the_whole(spark):
     raw = made_up.table(spark, made_up.awkward_postings(150, seed=3))
-    stepwise = cleaning.drop_duplicate_rows(raw).transform(cleaning.fill_salaries).transform(cleaning.filter_valid_salary)
+    stepwise = cleaning.filter_valid_salary(cleaning.fill_salaries(cleaning.drop_duplicate_rows(raw)))
     assert_same_rows(cleaning.trim_strings(cleaning.fill_strings(stepwise)), cleaning.clean_postings(raw))
 
 
@@ -74,10 +77,10 @@ def test_narrow_processing_gives_the_rows_of_full_processing(spark):
 @pytest.mark.parametrize(
     ("schema", "rows"),
     [
-        ("a string, b string", [(None, "x"), ("x", None), ("", "x"), ("x", ""), ("xy", "z"), ("x", "yz"), (None, None)]),
+        ("a string, b string", list(product([None, "", "x", "xy", "yz", "z"], repeat=2))),
         ("a double, b int", [(0.0, 0), (-0.0, 0), (math.nan, None), (-math.nan, None), (None, 0), (0.0, None)]),
         ("a array<int>, b struct<x:int,y:int>", [([1, None], None), ([None, 1], None), ([], {"x": 1}), ([], {"y": 1})]),
-        (", ".join(f"c{at} int" for at in range(70)), [[1 if at == one else None for at in range(70)] for one in range(70)]),
+        (", ".join(f"c{at} int" for at in range(70)), [[None] * at + [1] + [None] * (69 - at) for at in range(70)]),
     ],
     ids=["texts", "numbers", "nested", "wide"],
 )

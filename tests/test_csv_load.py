@@ -28,7 +28,8 @@ def split(text: str) -> list[list[str]]:
     csv.field_size_limit(10**7)
     # A lone carriage return is text here, but a line end to the csv module, so it is masked meanwhile.
     masked = re.sub(r"\r(?!\n)", "\x01", text.removeprefix("\ufeff"))
-    return [[field.replace("\x01", "\r") for field in row] for row in csv.reader(io.StringIO(masked, newline="")) if row]
+    rows = csv.reader(io.StringIO(masked, newline=""))
+    return [[field.replace("\x01", "\r") for field in row] for row in rows if row]
 
 
 def convert(field: str, kind: str):
@@ -46,7 +47,7 @@ def convert(field: str, kind: str):
 
 def load_by_hand(files, schema):
     """The good records, and the problems as (file_id, record_number, problem)."""
-    good, problems = [], []
+    good, problems, kinds = [], [], [column.dataType.simpleString() for column in schema]
     for file_id, text in files:
         header, *records = split(text) or [None]
         if header is None or [name.strip().replace(" ", "_").lower() for name in header] != schema.names:
@@ -57,7 +58,7 @@ def load_by_hand(files, schema):
                 problems.append((file_id, number, "wrong_length"))
                 continue
             try:
-                good.append((file_id, *[convert(f, column.dataType.simpleString()) for f, column in zip(fields, schema)]))
+                good.append((file_id, *map(convert, fields, kinds)))
             except ValueError:
                 problems.append((file_id, number, "bad_value"))
     return good, problems
@@ -85,11 +86,13 @@ def odd_files():
     draw = random.Random(1)
     headers = [HEADER] * 8 + ["\ufeff" + HEADER, "\ufeff\r\n\n" + HEADER, ' JOB ID ,"the_note",\tpay,day']
     headers += [HEADER + ",", "Job  ID,The Note,Pay,Day", 'a b,A_B,"c,\n""d""",,', " ", '""', "\n\ufeff" + HEADER]
+    quoted = ['"x,y"', '"x\r\ny\n\n"', '"say ""hi"""', '"a"b', '""""']
+    unreal_days = ["2023-02-29", "2024-1-5", "0000-01-01", "2024-01-05T"]
     values = [
         ["1", "1", "", '""', '"2"', "-3", "+4", "007", "2147483648", "1.0", " 1", "1\r", "٣"],
-        ["", "NULL", " a ", "\\", '"x,y"', '"x\r\ny\n\n"', '"say ""hi"""', '24" wide', ' "a', '"a"b', "a\rb", '""""', "#\0"],
+        ["", "NULL", " a ", "\\", '24" wide', ' "a', "a\rb", "#\0", *quoted],
         ["1.5", "1.5", "", "-.5", "5.", "1e3", "NaN", "$5", '"1,000"', "1d", "."],
-        ["2024-02-29", "2024-02-29", "", '"2024-01-05"', '"2024-01-05', "2023-02-29", "2024-1-5", "0000-01-01", "2024-01-05T"],
+        ["2024-02-29", "2024-02-29", "", '"2024-01-05"', '"2024-01-05', *unreal_days],
     ]
     texts = ["", "\ufeff", "\n\r\n", HEADER, HEADER + '\n1,"' + 'a, ""b"" ' * 30000 + '",,']
     for _ in range(250):
@@ -136,12 +139,14 @@ def test_quarantine_shows_the_file_the_record_and_the_columns_at_fault(spark, tm
 
 def test_queries_over_the_delivered_files(spark, medium_data):
     files = read_table(spark, medium_data, "posting_files").select("file_id", "csv_text").collect()
-    good, _ = load_by_hand(files, POSTING_SCHEMA)
+    good, problems = load_by_hand(files, POSTING_SCHEMA)
     raw = literal_table(spark, [row[1:] for row in good], POSTING_SCHEMA)
     read = csv_files.read_csv_postings(spark, medium_data)
     assert read.dtypes == [("file_id", "bigint"), *raw.dtypes]
     assert_same_rows(read, good)
     assert_same_rows(csv_files.csv_load_audit(spark, medium_data), audit_by_hand(files, POSTING_SCHEMA))
+    refused = csv_files.csv_quarantine(spark, medium_data)
+    assert_same_rows(refused.select("file_id", "record_number", "problem"), problems)
     assert_same_rows(csv_files.standardize_names(spark, medium_data), names_by_hand(files))
     assert_same_rows(csv_files.csv_to_processed_store(spark, medium_data), process_postings(raw))
 

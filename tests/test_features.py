@@ -11,7 +11,8 @@ from wagewright.sources.tables import literal_table
 
 
 def test_features_without_their_source_column_are_left_out(spark):
-    raw = literal_table(spark, [("Surveyor", 56000, 74000)], "Business_Title string, Salary_Range_From long, Salary_Range_To long")
+    schema = "Business_Title string, Salary_Range_From long, Salary_Range_To long"
+    raw = literal_table(spark, [("Gardener", 56000, 74000)], schema)
     added = features.add_features(raw).drop(*raw.columns)
     assert added.dtypes == [
         ("salary_midpoint", "double"),
@@ -56,13 +57,15 @@ def test_dates_are_parsed_strictly_in_any_time_zone(spark):
         ("12/30/2011", date(2011, 12, 30), "month_first"),
         ("7-Apr-2023", date(2023, 4, 7), "named"),
         *[(text, None, "missing") for text in (None, "", "  ")],
-        *[(text, None, "unparsed") for text in ("2020-02-30", "02/30/2020", "3/5/2020", "2020", "2020-3-5", "0000-01-01")],
-        *[(text, None, "unparsed") for text in ("2020-03-15\n", "2020-03-150", "03/15/2020 ?", "07-ABC-2023", "٢٠٢٠-03-15")],
+        *[(text, None, "unparsed") for text in ("2020-02-30", "02/30/2020", "0000-01-01", "07-ABC-2023")],
+        *[(text, None, "unparsed") for text in ("3/5/2020", "2020", "2020-3-5", "٢٠٢٠-03-15")],
+        *[(text, None, "unparsed") for text in ("2020-03-15\n", "2020-03-150", "03/15/2020 ?")],
     ]
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
     raw = literal_table(session, [row[:1] for row in expected], "posting_date string")
-    assert_same_rows(features.parse_mixed_dates(raw, formats={**dates.FURTHER_FORMATS, "named": "d-MMM-yyyy"}), expected)
+    formats = {**dates.FURTHER_FORMATS, "named": "d-MMM-yyyy"}
+    assert_same_rows(features.parse_mixed_dates(raw, formats=formats), expected)
 
 
 @pytest.mark.parametrize(("kind", "value"), [("date", date(2021, 7, 4)), ("timestamp_ntz", datetime(2021, 7, 4, 23))])

@@ -23,7 +23,11 @@ def paying(amount: float, **values) -> dict:
 
 
 def test_kpis_of_three_postings(spark):
-    rows = [("Law", "Clerk", 40, 60, "Courts"), ("Law", "Counsel", 90, 110, "Courts"), ("Trades", "Welder", 50, 55, "Docks")]
+    rows = [
+        ("Law", "Clerk", 40, 60, "Courts"),
+        ("Law", "Counsel", 90, 110, "Courts"),
+        ("Trades", "Welder", 50, 55, "Docks"),
+    ]
     postings = add_features(literal_table(spark, rows, SCHEMA))
     assert_same_rows(kpis.top_categories(postings), [("Law", 2), ("Trades", 1)], ordered=True)
     assert_same_rows(
@@ -41,7 +45,8 @@ def test_kpis_of_three_postings(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ties_are_broken_alike_under_any_partitioning(spark, partitions):
     rows = [(name, title, 1, 9, "Docks") for name in "kjihgfedcba" for title in ("b", "a", None)]
-    postings = add_features(literal_table(spark, [*rows, (None, "a", 1, None, "Docks")], SCHEMA)).repartition(partitions)
+    rows.append((None, "a", 1, None, "Docks"))
+    postings = add_features(literal_table(spark, rows, SCHEMA)).repartition(partitions)
     assert [row[0] for row in kpis.top_categories(postings).collect()] == list("abcdefghij")
     assert_same_rows(kpis.top_job_per_agency(postings), [("Docks", "a", "a", 1, 9, 5.0)])
 

@@ -24,12 +24,16 @@ def test_skill_premiums_solve_the_full_least_squares_problem(spark, request, dat
     data_dir = request.getfixturevalue(data)
     rows = processed(spark, data_dir, "job_description", "job_category", "salary_midpoint").collect()
     categories = sorted({row.job_category for row in rows})
-    design = [[skill.lower() in text.lower() for skill in SKILLS] + [own == name for name in categories] for text, own, _ in rows]
+    design = [
+        [skill.lower() in text.lower() for skill in SKILLS] + [category == name for name in categories]
+        for text, category, _ in rows
+    ]
     penalty = np.eye(len(SKILLS), len(SKILLS) + len(categories)).tolist()
     solution = np.linalg.lstsq(np.array(design + penalty), [row[2] for row in rows] + [0] * len(SKILLS))[0]
 
     found = skills.adjusted_skill_premium(spark, data_dir).collect()
-    assert [row[:2] for row in found] == [(skill, sum(flags[at] for flags in design)) for at, skill in enumerate(SKILLS)]
+    mentions = [(skill, sum(flags[at] for flags in design)) for at, skill in enumerate(SKILLS)]
+    assert [row[:2] for row in found] == mentions
     assert [row.premium for row in found] == pytest.approx(solution[: len(SKILLS)], rel=1e-7, abs=1e-5)
 
 
@@ -53,7 +57,8 @@ def test_pay_model_ignores_ids_and_held_out_pay_and_always_predicts(spark, awkwa
     assert all(row.held_out == (row.job_id is not None and row.job_id % 5 == 0) for row in predictions.collect())
 
     raised = F.expr("if(job_id % 5 = 0, salary_range_to * 3, salary_range_to)")
-    changed = estimate_salaries(raw.withColumns({"salary_range_to": raised, "job_id": F.col("job_id") + 500})).predictions
+    altered = raw.withColumns({"salary_range_to": raised, "job_id": F.col("job_id") + 500})
+    changed = estimate_salaries(altered).predictions
     assert sorted(row.predicted_salary for row in changed.collect()) == pytest.approx(
         sorted(row.predicted_salary for row in predictions.collect())
     )
@@ -62,7 +67,8 @@ def test_pay_model_ignores_ids_and_held_out_pay_and_always_predicts(spark, awkwa
 @pytest.mark.parametrize(("trained_on", "expected"), [([], None), ([1], 15.0)])
 def test_pay_model_with_next_to_nothing_to_learn_from(spark, trained_on, expected):
     rows = [made_up.posting(job_id=job) for job in [*trained_on, 5]] + [made_up.posting(salary_range_to=math.inf)]
-    assert {row.predicted_salary for row in estimate_salaries(made_up.table(spark, rows)).predictions.collect()} == {expected}
+    predictions = estimate_salaries(made_up.table(spark, rows)).predictions
+    assert {row.predicted_salary for row in predictions.collect()} == {expected}
 
 
 def test_tagger_is_accurate_on_held_out_jobs(spark, medium_data):
@@ -96,7 +102,8 @@ def test_tagger_learns_paraphrases_and_negation_from_training_jobs_only(spark):
         (20, None, ["Held out"]),
     ]
     texts = [row[:2] for row in training + unseen] + [(15, "pod fleets"), (15, "Ledgers"), (None, "Ledgers"), (25, "")]
-    labels = literal_table(spark, [(job, listed) for job, _, listed in training + unseen], "job_id long, skills array<string>")
+    labelled = [(job, listed) for job, _, listed in training + unseen]
+    labels = literal_table(spark, labelled, "job_id long, skills array<string>")
     found = defaultdict(set)
     for job, skill, _ in tag_skills(literal_table(spark, texts, TEXTS), labels).tags.collect():
         if job % 5 == 0:

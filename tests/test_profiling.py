@@ -79,12 +79,14 @@ def test_redundant_columns_are_found_exactly(spark):
     assert pruned.table.columns == ["a", "shuffled", "wider", "nearly"]
     assert_same_rows(
         pruned.decisions.where("verdict != 'kept'"),
-        [("copy", "copy", "a"), ("again", "copy", "a")] + [(name, "constant", None) for name in ("nan", "nan_too", "nothing")],
+        [(name, "copy", "a") for name in ("copy", "again")]
+        + [(name, "constant", None) for name in ("nan", "nan_too", "nothing")],
     )
 
 
 def test_quality_limits_are_inclusive_and_adjustable(spark):
-    raw = made_up.table(spark, [made_up.posting(job_id=at, salary_range_to=None if at < 29 else 1.0) for at in range(100)])
+    rows = [made_up.posting(job_id=at, salary_range_to=None if at < 29 else 1.0) for at in range(100)]
+    raw = made_up.table(spark, rows)
     for limit, passed in ((29, True), (28.99, False)):
         checks = quality.quality_checks(raw, {"missing_salary": limit})
         assert_same_rows(checks.where("failed_rows > 0"), [("missing_salary", 29, 29.0, float(limit), passed)])
@@ -107,7 +109,8 @@ def test_anomaly_needs_strictly_more_than_the_allowed_excess(spark):
 def test_estimated_distinct_counts_are_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
     exact = dict(profiles.distinct_counts(spark, data_dir).collect())
-    filled = {row.column_name: row.row_count - row.null_count for row in profiles.null_profile(spark, data_dir).collect()}
+    nulls = profiles.null_profile(spark, data_dir).collect()
+    filled = {row.column_name: row.row_count - row.null_count for row in nulls}
     estimates = profiles.approx_distinct_counts(spark, data_dir).collect()
     assert {name: values for name, values, _ in estimates} == filled
     for name, _, estimate in estimates:

@@ -26,8 +26,13 @@ def failing(df):
 def test_csv_export_reads_back_any_text(spark, tmp_path):
     draw = random.Random(1)
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "a", "#", "\0", "\ufeff", "\U0001f333", "\uffff"]
-    texts = [None, "", "NULL", "\\N", "007", "x" * 100_000] + ["".join(draw.choices(pieces, k=n % 5)) for n in range(3000)]
-    others = [(math.nan, date(1, 1, 1), None), (-math.inf, None, datetime(2024, 1, 1, 0, 0, 0, 1)), (0.1 + 0.2, date.max, None)]
+    texts = [None, "", "NULL", "\\N", "007", "x" * 100_000]
+    texts += ["".join(draw.choices(pieces, k=n % 5)) for n in range(3000)]
+    others = [
+        (math.nan, date(1, 1, 1), None),
+        (-math.inf, None, datetime(2024, 1, 1, 0, 0, 0, 1)),
+        (0.1 + 0.2, date.max, None),
+    ]
     rows = [(text, *draw.choice(others), draw.choice(texts)) for text in texts] + [(None,) * 5]
     df = literal_table(spark, rows, "first string, number double, day date, time timestamp_ntz, last string")
     exports.write_csv(df.limit(5), str(tmp_path))
@@ -110,7 +115,8 @@ def test_full_run_replaces_all_its_outputs(spark, tmp_path):
     assert_same_rows(stored("postings_parquet"), saved)
     assert_same_rows(exports.read_csv(spark, str(tmp_path / "postings_csv"), saved.schema), saved)
     assert_same_rows(stored("summary"), summary.as_table(spark))
-    assert_same_rows(stored("kpis/category_pay").select("job_category", "job_count"), saved.groupBy("job_category").count())
+    category_counts = stored("kpis/category_pay").select("job_category", "job_count")
+    assert_same_rows(category_counts, saved.groupBy("job_category").count())
     assert stored("profile/columns").first().row_count == 90
     assert (len(list(tmp_path.glob("profile/*/_SUCCESS"))), len(list(tmp_path.glob("kpis/*/_SUCCESS")))) == (4, 5)
 
@@ -140,6 +146,7 @@ def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
 
 def test_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert folders.shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert folders.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

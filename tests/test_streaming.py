@@ -62,7 +62,11 @@ def test_session_settings_are_left_as_they_were(spark, empty_data):
 def test_posting_is_remembered_until_its_deadline_and_then_forgotten(spark, tmp_path):
     far = date(2042, 1, 1)
     deliveries = [
-        [made_up.arrival(1, 0), made_up.arrival(2, 0, job_id=2, process_date=far), made_up.arrival(3, 0, process_date=None)],
+        [
+            made_up.arrival(1, 0),
+            made_up.arrival(2, 0, job_id=2, process_date=far),
+            made_up.arrival(3, 0, process_date=None),
+        ],
         [made_up.arrival(4, 3, job_id=3)],
         [made_up.arrival(5, 3), made_up.arrival(6, 4), made_up.arrival(7, 4, job_id=4)],
         [made_up.arrival(8, 30, job_id=5, process_date=made_up.FIRST_DAY + timedelta(30))],

@@ -68,6 +68,26 @@ def missing_salary_pattern(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS)
     )
 
 
+def missing_salary_association(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Pearson's chi-square test of whether missing salaries depend on each key column.
+
+    If they do not, ``chi_square`` is close to ``degrees_of_freedom``. On a large table even a slight
+    dependence shows, so ``cramers_v`` gives its strength from 0 to 1. Both are null if no salary is
+    missing, or all are.
+    """
+    variance = "expected_rows * (1 - expected_rows / row_count)"
+    chi_square = f"sum(try_divide(pow(missing_rows - expected_rows, 2), {variance}))"
+    return (
+        missing_salary_pattern(raw, columns)
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"{chi_square} AS chi_square"),
+            F.expr("count(*) - 1 AS degrees_of_freedom"),
+            F.expr(f"sqrt({chi_square} / sum(row_count)) AS cramers_v"),
+        )
+    )
+
+
 def category_spelling_variants(raw: DataFrame) -> DataFrame:
     """The job categories written in several ways, each spelling beside the most used one."""
     per_agency = raw.groupBy("job_category", "agency").agg(F.count("*").alias("row_count"))

@@ -10,7 +10,7 @@ from wagewright.functions.numbers import percent_above, percentage
 from wagewright.functions.salary import periods_per_year
 from wagewright.operators.kpis import measures, qualification_column
 from wagewright.operators.robust import FREQUENCY, histogram_median
-from wagewright.schema import MIDPOINT
+from wagewright.schema import MIDPOINT, SALARY_FROM, SALARY_TO
 from wagewright.sources.folders import checkpoint
 
 DEGREE_RANK = "degree_rank"
@@ -64,6 +64,22 @@ def annualized_salary_by_category(postings: DataFrame) -> DataFrame:
     )
 
 
+def zero_fill_bias(postings: DataFrame) -> DataFrame:
+    """How far each category's mean is pulled down by postings that state only one salary bound.
+
+    Cleaning fills the other bound with 0, which halves their midpoint. ``avg_stated_salary`` takes the
+    stated bound as their pay instead, and ``bias_pct`` is the reported mean's distance from that.
+    """
+    one_bound = F.least(SALARY_FROM, SALARY_TO) <= 0
+    stated = F.when(one_bound, F.greatest(SALARY_FROM, SALARY_TO)).otherwise(F.col(MIDPOINT))
+    pay = postings.groupBy("job_category").agg(
+        *measures("job_count", "avg_salary"),
+        F.count_if(one_bound).alias("one_bound_count"),
+        F.avg(stated).alias("avg_stated_salary"),
+    )
+    return pay.withColumn("bias_pct", percent_above("avg_salary", "avg_stated_salary"))
+
+
 def salary_level_mix(postings: DataFrame) -> DataFrame:
     """How each category's postings divide into salary levels, with high-pay counts and range widths."""
     levels = postings.groupBy("job_category", "salary_level").agg(

@@ -49,27 +49,18 @@ def check_records(
     # Spark would inline a plain column into each filter on it and split the record again every time.
     split = records.select("*", F.explode(F.array(csv_text.fields(F.col("record")))).alias("fields"))
 
-    misfits = [
-        f"if(fields[{at}] != '' AND isnull({csv_text.typed_value(f'fields[{at}]', field.dataType)}), {literal(field.name)}, NULL)"
-        for at, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
-    ]
-    is_full_record = f"record_number > 0 AND size(fields) = {len(schema)}"
-    bad_columns = f"if({is_full_record}, concat_ws(',', {', '.join(misfits) or 'NULL'}), '') AS bad_columns"
     problem = (
         "CASE WHEN record_number = 0 THEN file_problem"
         f" WHEN size(fields) != {len(schema)} THEN 'wrong_length'"
         " WHEN bad_columns != '' THEN 'bad_value' END AS problem"
     )
-    checked = split.selectExpr("*", bad_columns)
+    checked = split.withColumn("bad_columns", _bad_columns(schema))
     return checked.selectExpr(*carried, "record_number", problem, "bad_columns", "record", "fields")
 
 
 def good_records(checked: DataFrame, schema: StructType = POSTING_SCHEMA) -> DataFrame:
     """``file_id`` and the typed columns of the records without a problem. Empty fields become null."""
-    values = [
-        f"{csv_text.typed_value(f'fields[{at}]', field.dataType)} AS {quote(field.name)}" for at, field in enumerate(schema)
-    ]
+    values = [f"{_typed_field(schema, at)} AS {quote(name)}" for at, name in enumerate(schema.names)]
     return checked.where("record_number > 0 AND problem IS NULL").selectExpr("file_id", *values)
 
 
@@ -102,3 +93,18 @@ def _header_problem(schema: StructType) -> Column:
     names = F.transform(csv_text.fields(header), lambda name: F.lower(standard_name(name)))
     expected = F.expr(f"array({', '.join(literal(name.lower()) for name in schema.names)})")
     return F.when(header == "", "empty").when(names != expected, "bad_header")
+
+
+def _bad_columns(schema: StructType) -> Column:
+    """The names, joined by commas, of the columns whose field is filled but does not fit their type."""
+    misfits = [
+        f"if(fields[{at}] != '' AND isnull({_typed_field(schema, at)}), {literal(column.name)}, NULL)"
+        for at, column in enumerate(schema)
+        if not isinstance(column.dataType, StringType)
+    ]
+    is_full_record = f"record_number > 0 AND size(fields) = {len(schema)}"
+    return F.expr(f"if({is_full_record}, concat_ws(',', {', '.join(misfits) or 'NULL'}), '')")
+
+
+def _typed_field(schema: StructType, at: int) -> str:
+    return csv_text.typed_value(f"fields[{at}]", schema[at].dataType)

@@ -7,7 +7,7 @@ fetch a few figures per column, never rows.
 from __future__ import annotations
 
 from collections.abc import Collection
-from itertools import combinations
+from itertools import combinations, compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,15 @@ class Pruned(NamedTuple):
     decisions: DataFrame
 
 
+class _Suspicion(NamedTuple):
+    """A verdict on a column that holds if the SQL aggregate ``proof`` is true."""
+
+    column: str
+    verdict: str
+    copy_of: str | None
+    proof: str
+
+
 def is_sparse(null_count: int, row_count: int, max_null_pct: float = MAX_NULL_PCT) -> bool:
     """Whether strictly more than ``max_null_pct`` percent of the rows are null; never for no rows."""
     return null_count * 100 > max_null_pct * row_count
@@ -45,10 +54,9 @@ def drop_sparse_columns(df: DataFrame, max_null_pct: float = MAX_NULL_PCT) -> Pr
         (row.column_name, row.null_count, row.null_pct, is_sparse(row.null_count, row.row_count, max_null_pct))
         for row in null_profile(df).collect()
     ]
-    return Pruned(
-        without_columns(df, {name for name, _, _, dropped in decisions if dropped}),
-        literal_table(df.sparkSession, decisions, "column_name string, null_count bigint, null_pct double, dropped boolean"),
-    )
+    sparse = {name for name, _, _, dropped in decisions if dropped}
+    schema = "column_name string, null_count bigint, null_pct double, dropped boolean"
+    return Pruned(without_columns(df, sparse), literal_table(df.sparkSession, decisions, schema))
 
 
 def drop_redundant_columns(df: DataFrame) -> Pruned:
@@ -57,25 +65,35 @@ def drop_redundant_columns(df: DataFrame) -> Pruned:
     A first pass takes a cheap signature of every column, which rules out nearly all of them. A second
     reads only the remaining suspects and compares their values exactly, null equal to null.
     """
-    fields = df.schema.fields
-    row_count, *signatures = df.selectExpr("count(*)", *map(_signature, fields)).first()
-    signed = list(zip(fields, signatures)) if row_count else []
-
-    tests = {(field.name, "constant", None): _is_constant(field) for field, mark in signed if mark.low == mark.high}
-    for (earlier, earlier_mark), (later, later_mark) in combinations(signed, 2):
+    suspicions = _suspicions(df)
+    proofs = df.selectExpr(*[suspicion.proof for suspicion in suspicions]).first() if suspicions else ()
+    redundant = {}
+    for suspicion in compress(suspicions, proofs):
+        redundant.setdefault(suspicion.column, (suspicion.verdict, suspicion.copy_of))
+
+    decisions = [(name, *redundant.get(name, ("kept", None))) for name in df.columns]
+    schema = "column_name string, verdict string, copy_of string"
+    return Pruned(without_columns(df, redundant), literal_table(df.sparkSession, decisions, schema))
+
+
+def _suspicions(df: DataFrame) -> list[_Suspicion]:
+    """What the signatures cannot rule out: first the constants, then copies of the earliest columns."""
+    row_count, *signatures = df.selectExpr("count(*)", *map(_signature, df.schema)).first()
+    if row_count == 0:
+        return []
+    signed = list(zip(df.schema, signatures))
+    constants = [
+        _Suspicion(field.name, "constant", None, _is_constant(field))
+        for field, signature in signed
+        if signature.low == signature.high
+    ]
+    copies = [
+        _Suspicion(later.name, "copy", earlier.name, f"bool_and({hashable(earlier)} <=> {hashable(later)})")
+        for (earlier, signature), (later, later_signature) in combinations(signed, 2)
         # Columns of nulls are constant for sure, and need not be compared with each other.
-        if earlier.dataType == later.dataType and earlier_mark == later_mark and later_mark.filled:
-            tests[later.name, "copy", earlier.name] = f"bool_and({hashable(earlier)} <=> {hashable(later)})"
-
-    findings = {}
-    for finding, holds in zip(tests, df.selectExpr(*tests.values()).first() if tests else ()):
-        if holds:
-            findings.setdefault(finding[0], finding)
-    decisions = [findings.get(name, (name, "kept", None)) for name in df.columns]
-    return Pruned(
-        without_columns(df, findings),
-        literal_table(df.sparkSession, decisions, "column_name string, verdict string, copy_of string"),
-    )
+        if earlier.dataType == later.dataType and signature == later_signature and signature.filled
+    ]
+    return constants + copies
 
 
 def _signature(field: StructField) -> str:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.functions.numbers import percent_above, percentage
-from wagewright.functions.skills import SKILLS
-from wagewright.operators.features import matched_skills
+from wagewright.functions.skills import SKILLS, skills_in
+from wagewright.operators.features import matched_skills, select_text_column
 from wagewright.operators.kpis import best_paid_first, measures
+from wagewright.operators.processing import processed_columns
 from wagewright.schema import MIDPOINT, literal
 
 # A skill is reported only if more postings than this mention it.
@@ -22,14 +23,14 @@ def skill_pay(postings: DataFrame, skills: Sequence[str] = SKILLS, whole_words:
     return _pay_per_skill(postings, [], skills, whole_words).where(F.col("skill").isNotNull())
 
 
-def is_reportable(mean: str = "avg_salary", rare: int = RARE_SKILL_POSTINGS) -> Column:
+def is_reportable(rare: int = RARE_SKILL_POSTINGS) -> Column:
     """Whether a skill has more than ``rare`` postings and a mean other than 0."""
-    return (F.col("job_count") > rare) & (F.col(mean) != 0)
+    return (F.col("job_count") > rare) & (F.col("avg_salary") != 0)
 
 
 def reportable_skills(pay: DataFrame, rare: int = RARE_SKILL_POSTINGS) -> DataFrame:
     """Keep the skills that are common enough to report, best paid first."""
-    return pay.where(is_reportable(rare=rare)).orderBy(*best_paid_first("skill"))
+    return pay.where(is_reportable(rare)).orderBy(*best_paid_first("skill"))
 
 
 def salary_by_skill(
@@ -61,6 +62,24 @@ def skill_demand_trend(postings: DataFrame, skills: Sequence[str] = SKILLS, whol
     return yearly.select("posting_year", "skill", "job_count", share, "avg_salary")
 
 
+def skill_match_audit(raw: DataFrame, skills: Sequence[str] = SKILLS) -> DataFrame:
+    """How many of each skill's matches lie inside other words, and the skill's pay with and without them.
+
+    Takes raw postings and cleans them on the way, so that texts are matched where they are read.
+    """
+    text = select_text_column(raw)
+    matches = skills_in(text, skills).alias("anywhere"), skills_in(text, skills, whole_words=True).alias("as_word")
+    per_mention = "transform(anywhere, skill -> struct(skill, array_contains(as_word, skill)))"
+    postings = processed_columns(raw, MIDPOINT, *matches)
+    mentions = postings.selectExpr(MIDPOINT, f"inline({per_mention}) AS (skill, whole)")
+    return mentions.groupBy("skill").agg(
+        *measures("job_count", "avg_salary"),
+        F.expr("count_if(whole) AS whole_word_count"),
+        F.expr(f"avg({MIDPOINT}) FILTER (WHERE whole) AS whole_word_salary"),
+        F.expr("100D * count_if(NOT whole) / count(*) AS inside_word_pct"),
+    )
+
+
 def _pay_per_skill(postings: DataFrame, keys: list[str], skills: Sequence[str], whole_words: bool) -> DataFrame:
     """Pay per group and skill. The row with a null skill covers all postings of the group."""
     mentions = F.concat(F.array(F.lit(None)), matched_skills(postings, skills, whole_words=whole_words))

@@ -55,8 +55,8 @@ def refresh_change_report(extract: DataFrame, feed: DataFrame, max_group_rows: i
     # The extract adds one row per posting at most, so only the feed can make a group large.
     slices = slices_needed(arrivals, POSTING_KEY, max_group_rows)
     judged = running_max(history, POSTING_KEY, ["arrived_at", "record_id"], F.col("version_day"), slices)
-    outcome = "CASE WHEN max_before IS NULL THEN 'inserted' WHEN max_before > version_day THEN 'stale' ELSE 'updated' END"
-    outcomes = judged.select(delivery_date(), F.expr(f"{outcome} AS outcome"))
+    outcome = F.expr("CASE WHEN max_before IS NULL THEN 'inserted' WHEN max_before > version_day THEN 'stale' END")
+    outcomes = judged.select(delivery_date(), F.coalesce(outcome, F.lit("updated")).alias("outcome"))
     received = feed.select(delivery_date(), F.lit("received").alias("outcome"))
     counts = (
         received.unionByName(outcomes)

@@ -38,32 +38,26 @@ class GatedStore:
         A delivery is judged once, so while a day's rows are still arriving, load ``through`` the day before.
         """
         earlier_loads = self._loads()
-        name = f"load-{len(earlier_loads):08d}"
-        pending = feed.select("*", delivery_date())
-        if through:
-            pending = pending.where(F.col("delivery_date") <= through)
-        # Verdicts have one row per calendar day, which bounds the broadcasts.
-        if earlier_loads:
-            pending = pending.join(F.broadcast(self.verdicts()), "delivery_date", "left_anti")
-        pending = pending.drop("delivery_date")
+        pending = self._pending(feed, through)
         verdicts = checkpoint(judge_deliveries(pending, self._max_invalid_pct))
         if earlier_loads and verdicts.isEmpty():
             return
 
+        # Verdicts have one row per calendar day, which bounds every broadcast in this class.
         judged = pending.select("*", delivery_date()).join(F.broadcast(verdicts), "delivery_date")
         fresh = self._unpublished(filter_valid_salary(judged.where("accepted")), posting_columns(feed))
         published = add_features(tidy_values(fresh))
         reason = F.format_string("%d of %d rows have no positive salary bound", "invalid_rows", "row_count")
-        refused = judged.where("NOT accepted").select(*map(quote, feed.columns), "delivery_date", reason.alias("reason"))
+        refused = judged.where("NOT accepted").withColumn("reason", reason).drop(*verdicts.columns[1:])
+
+        load = f"load-{len(earlier_loads):08d}"
         run_together(
             self._spark,
-            lambda: write_parquet(published, self._path("published", name)),
-            lambda: write_parquet(refused, self._path("quarantine", name)),
+            lambda: write_parquet(published, self._path("published", load)),
+            lambda: write_parquet(refused, self._path("quarantine", load)),
         )
-
-        counts = read_parquet(self._spark, self._path("published", name), published.schema).groupBy("delivery_date").count()
-        ledger = verdicts.join(F.broadcast(counts), "delivery_date", "left")
-        write_parquet(ledger.selectExpr(*verdicts.columns, "coalesce(count, 0) AS published_rows"), self._path("verdicts", name))
+        written = read_parquet(self._spark, self._path("published", load), published.schema)
+        write_parquet(_with_published_rows(verdicts, written), self._path("verdicts", load))
 
     def verdicts(self) -> DataFrame:
         """One row per delivery: its rows, invalid rows, whether it was accepted, and the rows it added."""
@@ -77,6 +71,15 @@ class GatedStore:
         """Every raw row of the refused deliveries, with the ``reason``."""
         return self._read("quarantine")
 
+    def _pending(self, feed: DataFrame, through: date | None) -> DataFrame:
+        """The rows of the deliveries that are due and have no verdict yet."""
+        dated = feed.select("*", delivery_date())
+        if through:
+            dated = dated.where(F.col("delivery_date") <= through)
+        if self._loads():
+            dated = dated.join(F.broadcast(self.verdicts()), "delivery_date", "left_anti")
+        return dated.drop("delivery_date")
+
     def _unpublished(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Each distinct row that the store lacks, under the first day that delivered it."""
         identity = fingerprint(rows, columns).alias(FINGERPRINT)
@@ -84,8 +87,8 @@ class GatedStore:
         first_seen = first_seen.select("*", identity)
         if not self._loads():
             return first_seen
-        known = self._read("published").select(FINGERPRINT).transform(history_filter(rows.select(identity), FINGERPRINT))
-        return first_seen.join(known, FINGERPRINT, "left_anti")
+        could_match = history_filter(rows.select(identity), FINGERPRINT)
+        return first_seen.join(could_match(self._read("published")), FINGERPRINT, "left_anti")
 
     def _loads(self) -> list[str]:
         return finished_subfolders(self._spark, join_path(self._folder, "verdicts"))
@@ -98,3 +101,8 @@ class GatedStore:
 
     def _path(self, output: str, load: str) -> str:
         return join_path(self._folder, output, load)
+
+
+def _with_published_rows(verdicts: DataFrame, published: DataFrame) -> DataFrame:
+    counts = published.groupBy("delivery_date").agg(F.count("*").alias("published_rows"))
+    return verdicts.join(F.broadcast(counts), "delivery_date", "left").fillna({"published_rows": 0})

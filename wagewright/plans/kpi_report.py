@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.functions.numbers import comparable
@@ -42,36 +44,35 @@ class KpiJob:
         The salary is the mean midpoint, but for agencies their greatest upper bound.
         """
         pay = checkpoint(self._pay_per_label())
-
-        def entries(kpi: str, subject: str, salary: str = "avg_salary", score: str | None = None) -> DataFrame:
-            rows = pay.where(F.col("subject") == subject)
-            ranked_by = F.col(score).cast("double") if score else comparable(salary)
-            return rows.select(
-                F.lit(kpi).alias("kpi"), "label", "job_count", F.col(salary).alias("salary"), ranked_by.alias("score")
-            )
-
-        best_first = [F.desc("score"), F.asc("label")]
-        listed = (
-            entries("category_count", "category", score="job_count").orderBy(*best_first).limit(kpis.TOP_CATEGORIES)
-            .union(entries("category_pay", "category"))
-            .union(entries("qualification_pay", "qualification").orderBy(*best_first).limit(kpis.TOP_QUALIFICATIONS))
-            .union(entries("agency_top_pay", "agency", salary="max_salary", score="max_salary"))
-            .union(entries("skill_pay", "skill").where(skills.is_reportable("salary")))
-        )
-        ranked = rank_rows(listed, ["kpi"], best_first, "kpi_rank", slices_needed(pay, ["subject"]))
+        categories, qualifications, agencies, named_skills = (pay.where(f"subject = {at}") for at in range(4))
+        mean, top = F.col("avg_salary"), F.col("max_salary")
+        parts = [
+            _entries("category_count", categories, mean, F.col("job_count"), kpis.TOP_CATEGORIES),
+            _entries("category_pay", categories, mean, comparable(mean)),
+            _entries("qualification_pay", qualifications, mean, comparable(mean), kpis.TOP_QUALIFICATIONS),
+            _entries("agency_top_pay", agencies, top, top),
+            _entries("skill_pay", named_skills.where(skills.is_reportable()), mean, comparable(mean)),
+        ]
+        entries = reduce(DataFrame.unionByName, parts)
+        ranked = rank_rows(entries, ["kpi"], _best_first(), "kpi_rank", slices_needed(pay, ["subject"]))
         return ranked.selectExpr("kpi", "label", "int(kpi_rank) AS kpi_rank", "job_count", "salary")
 
     def _pay_per_label(self) -> DataFrame:
-        """The figures of every category, qualification, agency and skill, from a single aggregation."""
-        columns = {
-            "category": "job_category",
-            "qualification": quote(kpis.qualification_column(self._postings)),
-            "agency": "agency",
-        }
-        labels = f"posexplode(concat(array({', '.join(columns.values())}), {MATCHED_SKILLS})) AS (at, label)"
-        subject = " ".join(f"WHEN {at} THEN '{name}'" for at, name in enumerate(columns))
+        """One aggregation for all subjects: 0 for categories, 1 qualifications, 2 agencies and 3 skills."""
+        qualification = quote(kpis.qualification_column(self._postings))
+        labels = f"concat(array(job_category, {qualification}, agency), {MATCHED_SKILLS})"
         return (
-            self._postings.selectExpr(labels, *kpis.PAY_COLUMNS)
-            .groupBy(F.expr(f"CASE at {subject} ELSE 'skill' END AS subject"), "label")
+            self._postings.selectExpr(f"posexplode({labels}) AS (at, label)", *kpis.PAY_COLUMNS)
+            .groupBy(F.expr("least(at, 3) AS subject"), "label")
             .agg(*kpis.measures("job_count", "avg_salary", "max_salary"))
         )
+
+
+def _entries(kpi: str, pay: DataFrame, salary: Column, score: Column, best: int | None = None) -> DataFrame:
+    """One KPI's rows of the report, or only the ``best`` by ``score``."""
+    rows = pay.select(F.lit(kpi).alias("kpi"), "label", "job_count", salary.alias("salary"), score.alias("score"))
+    return rows if best is None else rows.orderBy(*_best_first()).limit(best)
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("label")]

@@ -76,7 +76,8 @@ def drop_redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _earliest_equal_sql(name: str) -> str:
-    earlier = [other for other in NAMES[: NAMES.index(name)] if POSTING_SCHEMA[other].dataType == POSTING_SCHEMA[name].dataType]
+    own_type = POSTING_SCHEMA[name].dataType
+    earlier = [other for other in NAMES[: NAMES.index(name)] if POSTING_SCHEMA[other].dataType == own_type]
     tests = [f"CASE WHEN bool_and({other} IS NOT DISTINCT FROM {name}) THEN '{other}' END" for other in earlier]
     return f"coalesce({', '.join([*tests, 'NULL::VARCHAR'])})"
 

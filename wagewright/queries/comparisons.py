@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import comparisons
+from wagewright.operators.kpis import PAY_COLUMNS
 from wagewright.operators.processing import processed_columns
 from wagewright.queries.inputs import processed, raw_postings
 from wagewright.queries.sql_parts import COUNT_AND_MEAN, WITH_PROCESSED
@@ -69,6 +70,20 @@ SELECT job_category, count(*) AS job_count,
 FROM processed GROUP BY 1"""
 
 
+def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much filling a missing salary bound with 0 lowers each category's mean."""
+    return comparisons.zero_fill_bias(processed(spark, data_dir, "job_category", *PAY_COLUMNS))
+
+
+ZERO_FILL_BIAS_SQL = f"""{WITH_PROCESSED}
+SELECT job_category, {COUNT_AND_MEAN},
+       count(*) FILTER (salary_range_from <= 0 OR salary_range_to <= 0) AS one_bound_count,
+       avg(CASE WHEN salary_range_from <= 0 THEN salary_range_to WHEN salary_range_to <= 0 THEN salary_range_from
+                ELSE salary_midpoint END) AS avg_stated_salary,
+       100 * (avg_salary / avg_stated_salary - 1) AS bias_pct
+FROM processed GROUP BY 1"""
+
+
 def salary_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category broken down by salary level."""
     columns = ("job_category", "salary_level", "is_high_salary", "salary_range_width")

@@ -21,6 +21,11 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.load_audit(csv_records.check_records(_files(spark, data_dir)))
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused files and bad records with what is wrong in each, to send back to whoever exported them."""
+    return csv_records.refused_records(csv_records.check_records(_files(spark, data_dir)))
+
+
 def read_csv_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered files and read them as typed raw postings, quarantining what is broken."""
     folder = new_work_folder(spark, "csv-read")

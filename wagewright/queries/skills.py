@@ -13,6 +13,8 @@ from wagewright.queries.sql_parts import COUNT_AND_MEAN, SKILL_LIST, SKILL_MENTI
 from wagewright.schema import MIDPOINT
 from wagewright.sources.tables import read_table
 
+_WORD_START, _WORD_END = r"'(^|[^\pL\p{Nd}])'", r"'($|[^\pL\p{Nd}])'"
+
 
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest-paid of the technical skills named in job descriptions."""
@@ -55,17 +57,33 @@ SELECT posting_year, skill, count(*) FILTER (hit) AS job_count, 100 * job_count
 FROM tested GROUP BY 1, 2"""
 
 
+def skill_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each skill's demand and pay rests on matches inside other words, as AI in 'maintain'."""
+    return skills.skill_match_audit(raw_postings(spark, data_dir))
+
+
+SKILL_MATCH_AUDIT_SQL = f"""{WITH_PROCESSED}
+SELECT skill, {COUNT_AND_MEAN}, count(*) FILTER (whole) AS whole_word_count,
+       avg(salary_midpoint) FILTER (whole) AS whole_word_salary,
+       100 * (job_count - whole_word_count) / job_count AS inside_word_pct
+FROM (SELECT *, regexp_matches(lower(job_description), {_WORD_START} || lower(skill) || {_WORD_END}) AS whole
+      FROM {SKILL_MENTIONS})
+GROUP BY 1"""
+
+
 def salary_by_listed_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay per skill of the maintained term list, matched as whole words to avoid false hits."""
     return terms.salary_by_listed_skill(raw_postings(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
 
 
-SALARY_BY_LISTED_SKILL_SQL = rf"""{WITH_PROCESSED},
-texts AS MATERIALIZED (SELECT row_number() OVER () AS posting, lower(job_description) AS text, salary_midpoint FROM processed),
-candidates AS MATERIALIZED (SELECT * FROM texts JOIN skill_terms ON contains(text, lower(term)) AND trim(term, ' ') <> ''),
+SALARY_BY_LISTED_SKILL_SQL = f"""{WITH_PROCESSED},
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS posting, lower(job_description) AS text, salary_midpoint FROM processed),
+candidates AS MATERIALIZED (
+    SELECT * FROM texts JOIN skill_terms ON contains(text, lower(term)) AND trim(term, ' ') <> ''),
 matches AS (
     SELECT DISTINCT posting, skill, salary_midpoint FROM candidates
-    WHERE regexp_matches(text, '(^|[^\pL\p{{Nd}}])' || regexp_escape(lower(term)) || '($|[^\pL\p{{Nd}}])'))
+    WHERE regexp_matches(text, {_WORD_START} || regexp_escape(lower(term)) || {_WORD_END}))
 SELECT skill, {COUNT_AND_MEAN} FROM matches GROUP BY 1 HAVING job_count > 5"""
 
 

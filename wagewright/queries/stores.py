@@ -8,12 +8,12 @@ from wagewright.operators.processing import process_postings
 from wagewright.plans import process
 from wagewright.plans.full_run import run_full_analysis
 from wagewright.queries.inputs import raw_postings
-from wagewright.queries.sql_parts import NAMES, WITH_PROCESSED
+from wagewright.queries.sql_parts import BOUNDS, NAMES, TEXT_NAMES, WITH_PROCESSED
 from wagewright.sources import exports, tables
 from wagewright.sources.folders import new_work_folder
 
 # The columns that can still be null after processing.
-_UNFILLED = ("job_id", "number_of_positions", "post_until", "posting_month", "posting_updated", "posting_year", "process_date")
+_UNFILLED = [name for name in NAMES if name not in (*TEXT_NAMES, *BOUNDS)] + ["posting_year", "posting_month"]
 _SPARSE_NAMES = ", ".join(f"CASE WHEN 2 * count({name}) < count(*) THEN '{name}' END" for name in _UNFILLED)
 _WITH_SPARSE = f"""{WITH_PROCESSED},
 sparse AS (SELECT count(*) AS final_rows, list_sort(list_distinct([{_SPARSE_NAMES}])) AS names FROM processed)"""

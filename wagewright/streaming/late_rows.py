@@ -40,8 +40,8 @@ class BoundedDeduplicator:
         late = start_appending(feed.where(~in_time), self._path("late"), self._path("late_checkpoint"))
         kept = start_appending(self._once_each(feed.where(in_time)), self._path("kept"), self._path("kept_checkpoint"))
         wait_for(kept, late)
-        overtaken = sum(state.numRowsDroppedByWatermark for batch in kept.recentProgress for state in batch.stateOperators)
-        if overtaken:
+        states = [state for batch in kept.recentProgress for state in batch.stateOperators]
+        if overtaken := sum(state.numRowsDroppedByWatermark for state in states):
             raise OutOfOrderFeed(f"{overtaken} or more rows were read after later arrivals had passed their deadline")
         return kept
 
