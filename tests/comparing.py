@@ -18,7 +18,7 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, ordered: bool = F
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if name in sql:
                 # Copied in, because Parquet statistics ignore NaN and DuckDB filters on them.
                 connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(path)])
         relation = connection.sql(sql)

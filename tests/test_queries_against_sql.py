@@ -1,12 +1,14 @@
 """Every query that has an SQL statement beside it gives the same result as that statement in DuckDB."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from wagewright.cli import named_queries
 from wagewright.queries import stores
+from wagewright.together import run_together
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -33,8 +35,9 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir, ordered=name in ORDERED)
+def test_query_matches_its_sql(spark, name, small_data, awkward_data, empty_data):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir, ordered=name in ORDERED)
+
+    run_together(spark, *[partial(check, data_dir) for data_dir in (small_data, awkward_data, empty_data)])

@@ -16,6 +16,8 @@ _LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     # Jobs share most of their generated code, so it pays to keep more of it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A local disk renames atomically, and the default manager starts a subprocess for each rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
