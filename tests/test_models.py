@@ -1,3 +1,5 @@
+"""The models against exact solutions and held-out data. The descriptions here are made up for the test."""
+
 import math
 import statistics
 from collections import defaultdict

@@ -99,3 +99,11 @@ def test_half_invalid_is_accepted_and_refused_rows_may_come_again(spark, tmp_pat
     store = GatedStore(spark, str(tmp_path))
     store.load(made_up.table(spark, rows, FEED_SCHEMA))
     assert_same_rows(store.verdicts(), [(date(2024, 11, 1), 3, 2, False, 0), (date(2024, 11, 2), 2, 1, True, 1)])
+
+
+def test_rows_that_come_after_their_verdict_are_reported(spark, tmp_path, caplog):
+    store, rows = GatedStore(spark, str(tmp_path)), [made_up.arrival(at, 0, job_id=at) for at in range(3)]
+    store.load(made_up.table(spark, rows[:1], FEED_SCHEMA))
+    store.load(made_up.table(spark, rows, FEED_SCHEMA))
+    assert "2 rows of 2024-11-01 came after its verdict" in caplog.text
+    assert store.published().count() == 1

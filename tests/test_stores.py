@@ -24,6 +24,7 @@ def failing(df):
 
 
 def test_csv_export_reads_back_any_text(spark, tmp_path):
+    # The garbled texts are made up for the test.
     draw = random.Random(1)
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "a", "#", "\0", "\ufeff", "\U0001f333", "\uffff"]
     texts = [None, "", "NULL", "\\N", "007", "x" * 100_000]
@@ -140,6 +141,8 @@ def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
     assert_same_rows(open_table().read(), states[-1].items())
     with pytest.raises(ValueError, match="already past"):
         open_table().upsert(rows, version=3)
+    with pytest.raises(ValueError, match="value:int, value:string"):
+        open_table().upsert(rows.withColumn("value", F.lit("five")))
     open_table().replace(rows)
     assert_same_rows(open_table().read(), [("a", 5)])
 

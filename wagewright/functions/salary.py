@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -59,8 +58,8 @@ def has_pay() -> Column:
 
     Spark ranks NaN above infinity. Ruling it out by comparison keeps the predicate pushable to Parquet.
     """
-    low, high = F.col(SALARY_FROM), F.col(SALARY_TO)
-    return ((low > 0) & (low <= math.inf)) | ((high > 0) & (high <= math.inf))
+    tests = [f"{bound} > 0 AND {bound} <= double('Infinity')" for bound in (SALARY_FROM, SALARY_TO)]
+    return F.expr(" OR ".join(tests))
 
 
 def lacks_pay() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from wagewright.operators.cleaning import filter_valid_salary, tidy_values
 from wagewright.operators.deliveries import MAX_INVALID_PCT, judge_deliveries
 from wagewright.operators.features import add_features
 from wagewright.operators.joins import history_filter
-from wagewright.together import run_together
 from wagewright.schema import posting_columns, quote
 from wagewright.sources.exports import read_parquet, write_parquet
 from wagewright.sources.folders import checkpoint, finished_subfolders, join_path
+from wagewright.together import run_together
+
+log = logging.getLogger(__name__)
 
 
 class GatedStore:
@@ -25,6 +28,8 @@ class GatedStore:
     A load takes all deliveries that have no verdict yet, together. It writes one numbered subfolder each
     of ``published``, ``quarantine`` and, last, ``verdicts``. Only a load whose verdicts are written counts;
     one that stops earlier is done again under the same number, so nothing is published twice.
+
+    Verdicts are broadcast freely: they have one row per calendar day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_invalid_pct: float = MAX_INVALID_PCT):
@@ -36,15 +41,18 @@ class GatedStore:
         """Judge the new deliveries of ``feed``, then publish or quarantine each.
 
         A delivery is judged once, so while a day's rows are still arriving, load ``through`` the day before.
+        Rows that turn up after their day's verdict are not loaded, and a warning names the day.
         """
         earlier_loads = self._loads()
-        pending = self._pending(feed, through)
-        verdicts = checkpoint(judge_deliveries(pending, self._max_invalid_pct))
-        if earlier_loads and verdicts.isEmpty():
-            return
+        verdicts = checkpoint(judge_deliveries(feed, self._max_invalid_pct))
+        if through:
+            verdicts = verdicts.where(F.col("delivery_date") <= through)
+        if earlier_loads:
+            verdicts = self._unrecorded(verdicts)
+            if verdicts.isEmpty():
+                return
 
-        # Verdicts have one row per calendar day, which bounds every broadcast in this class.
-        judged = pending.select("*", delivery_date()).join(F.broadcast(verdicts), "delivery_date")
+        judged = feed.select("*", delivery_date()).join(F.broadcast(verdicts), "delivery_date")
         fresh = self._unpublished(filter_valid_salary(judged.where("accepted")), posting_columns(feed))
         published = add_features(tidy_values(fresh))
         reason = F.format_string("%d of %d rows have no positive salary bound", "invalid_rows", "row_count")
@@ -71,14 +79,13 @@ class GatedStore:
         """Every raw row of the refused deliveries, with the ``reason``."""
         return self._read("quarantine")
 
-    def _pending(self, feed: DataFrame, through: date | None) -> DataFrame:
-        """The rows of the deliveries that are due and have no verdict yet."""
-        dated = feed.select("*", delivery_date())
-        if through:
-            dated = dated.where(F.col("delivery_date") <= through)
-        if self._loads():
-            dated = dated.join(F.broadcast(self.verdicts()), "delivery_date", "left_anti")
-        return dated.drop("delivery_date")
+    def _unrecorded(self, verdicts: DataFrame) -> DataFrame:
+        """The verdicts on days that the ledger lacks."""
+        recorded = self.verdicts().select("delivery_date", F.col("row_count").alias("recorded_rows"))
+        compared = verdicts.join(F.broadcast(recorded), "delivery_date", "left")
+        for day in compared.where("row_count > recorded_rows").collect():
+            log.warning("%d rows of %s came after its verdict", day.row_count - day.recorded_rows, day.delivery_date)
+        return compared.where("recorded_rows IS NULL").drop("recorded_rows")
 
     def _unpublished(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Each distinct row that the store lacks, under the first day that delivered it."""

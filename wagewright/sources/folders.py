@@ -92,5 +92,5 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 
 def _hadoop_path(spark: SparkSession, location: str | PathLike) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

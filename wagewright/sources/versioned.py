@@ -42,8 +42,11 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace ``rows``, at most one per key, as ``version`` (by default the next one).
 
-        Repeating the latest version writes nothing and returns False.
+        Repeating the latest version writes nothing and returns False. Rows with other columns or types
+        than the stored ones raise ValueError, because the table could not be read after them.
         """
+        if stored := self._layers():
+            _require_same_columns(self._schema or self._read_layer(*stored[0]).schema, rows.schema)
         written = self._write(rows, version, _CHANGES)
         layers = self._layers()
         if len(layers) > self._max_changes:
@@ -82,7 +85,8 @@ class VersionedTable:
             raise ValueError(f"The table in {self._folder} is already past version {version}")
         if version > latest:
             write_parquet(rows, self._path(version, kind))
-            self._schema = self._schema or rows.schema
+            if kind == _SNAPSHOT or latest < 0:
+                self._schema = rows.schema
         return version > latest
 
     def _layers(self, version: int | None = None) -> list[tuple[int, str]]:
@@ -101,3 +105,11 @@ class VersionedTable:
 
     def _path(self, version: int, kind: str) -> str:
         return join_path(self._folder, f"{version:010d}-{kind}")
+
+
+def _require_same_columns(stored: StructType, given: StructType) -> None:
+    def columns(schema: StructType) -> set[str]:
+        return {field.simpleString().lower() for field in schema}
+
+    if differing := columns(stored) ^ columns(given):
+        raise ValueError(f"The rows and the stored table differ in: {', '.join(sorted(differing))}")

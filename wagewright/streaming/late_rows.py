@@ -77,16 +77,16 @@ class BoundedDeduplicator:
         return keyed.dropDuplicates([FINGERPRINT, "_deadline"]).drop(FINGERPRINT, "_deadline")
 
     def _arrival(self) -> Column:
-        return _midnight(F.unix_date(F.col("arrived_at").cast("date")))
+        return _midnight("date(arrived_at)")
 
     def _deadline(self) -> Column:
         """The start of the first day on which the row would be late."""
-        return _midnight(F.unix_date("process_date") + self._max_delay_days + 1)
+        return _midnight(f"process_date + {self._max_delay_days + 1}")
 
     def _path(self, *names: str) -> str:
         return join_path(self._folder, *names)
 
 
-def _midnight(day_number: Column) -> Column:
-    """A calendar day as an instant that does not depend on the session's time zone."""
-    return F.timestamp_seconds(day_number.cast("bigint") * 86400)
+def _midnight(day: str) -> Column:
+    """The day that the SQL ``day`` gives, as an instant that does not depend on the session's time zone."""
+    return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")

@@ -7,6 +7,7 @@ the next.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -27,6 +28,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(
@@ -83,7 +85,7 @@ def maintain_table(aggregate: DataFrame, table: VersionedTable, checkpoint: str)
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     # A query copies the session's settings when it starts.
-    with _defaults(spark, _STATE_SETTINGS):
+    with _SETTINGS_LOCK, _defaults(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
