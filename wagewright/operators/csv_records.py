@@ -15,6 +15,8 @@ RECORD_PROBLEMS = ("wrong_length", "bad_value")
 
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
+_IS_GOOD_RECORD = "record_number > 0 AND problem IS NULL"
+
 
 def header_names(files: DataFrame) -> DataFrame:
     """Every header field of every file with its standard name, and whether that collides with another."""
@@ -37,7 +39,9 @@ def check_records(
 
     Every file gives a row with ``record_number`` 0 for its header, whose ``problem`` is 'empty',
     'bad_header' or null. A file with a right header also gives one row per record, whose ``problem`` is
-    'wrong_length', 'bad_value' (with the ``bad_columns``) or null. ``fields`` holds the unquoted values.
+    'wrong_length', 'bad_value' (with the ``bad_columns``) or null. A row with a problem keeps its raw
+    ``record``, and a good record has its values in ``typed``.
+
     The other columns of ``files`` are carried along. Records of large files are spread over all tasks as
     soon as they are found; those of the others need no shuffle.
     """
@@ -54,19 +58,26 @@ def check_records(
         f" WHEN size(fields) != {len(schema)} THEN 'wrong_length'"
         " WHEN bad_columns != '' THEN 'bad_value' END AS problem"
     )
-    checked = split.withColumn("bad_columns", _bad_columns(schema))
-    return checked.selectExpr(*carried, "record_number", problem, "bad_columns", "record", "fields")
+    values = ", ".join(f"{_typed_field(schema, at)} AS {quote(name)}" for at, name in enumerate(schema.names))
+    checked = split.withColumn("bad_columns", _bad_columns(schema)).selectExpr("*", problem)
+    return checked.selectExpr(
+        *carried,
+        "record_number",
+        "problem",
+        "bad_columns",
+        "if(problem IS NULL, NULL, record) AS record",
+        f"if({_IS_GOOD_RECORD}, struct({values}), NULL) AS typed",
+    )
 
 
-def good_records(checked: DataFrame, schema: StructType = POSTING_SCHEMA) -> DataFrame:
-    """``file_id`` and the typed columns of the records without a problem. Empty fields become null."""
-    values = [f"{_typed_field(schema, at)} AS {quote(name)}" for at, name in enumerate(schema.names)]
-    return checked.where("record_number > 0 AND problem IS NULL").selectExpr("file_id", *values)
+def good_records(checked: DataFrame) -> DataFrame:
+    """``file_id`` and the typed columns of the records without a problem. Empty fields are null."""
+    return checked.where(_IS_GOOD_RECORD).select("file_id", "typed.*")
 
 
 def refused_records(checked: DataFrame) -> DataFrame:
     """The refused files, each by its header, and the bad records, with their raw text and ``problem``."""
-    return checked.where("problem IS NOT NULL").drop("fields")
+    return checked.where("problem IS NOT NULL").drop("typed")
 
 
 def load_audit(checked: DataFrame) -> DataFrame:
@@ -76,7 +87,7 @@ def load_audit(checked: DataFrame) -> DataFrame:
         F.expr(f"CASE {status} ELSE 'accepted' END AS status"),
         F.expr("count_if(record_number > 0) AS record_count"),
         *[F.expr(f"count_if(problem = '{name}') AS {name}") for name in RECORD_PROBLEMS],
-        F.expr("count_if(record_number > 0 AND problem IS NULL) AS good_records"),
+        F.expr(f"count_if({_IS_GOOD_RECORD}) AS good_records"),
     )
 
 

@@ -9,6 +9,7 @@ from wagewright.operators.csv_records import check_records, good_records, refuse
 from wagewright.operators.processing import process_postings
 from wagewright.schema import POSTING_SCHEMA
 from wagewright.sources.exports import read_parquet, write_parquet
+from wagewright.sources.folders import stage
 from wagewright.sources.landing import read_landed_files
 
 
@@ -18,10 +19,11 @@ def read_csv_postings(
     """The good records of the files in ``landing``, typed by the declared ``schema``, with their ``file_id``.
 
     Refused files and bad records replace the contents of ``quarantine``, each with its file and problem.
+    The files are opened and parsed only once, into a table in the shared folder that feeds both outputs.
     """
-    checked = check_records(read_landed_files(spark, landing), schema)
+    checked = stage(check_records(read_landed_files(spark, landing), schema), "csv-records")
     write_parquet(refused_records(checked), quarantine)
-    return good_records(checked, schema)
+    return good_records(checked)
 
 
 def csv_to_processed_store(spark: SparkSession, landing: str, store: str, quarantine: str) -> DataFrame:
