@@ -30,8 +30,10 @@ def stop_before_writing(monkeypatch, module, part: str):
 def test_periods_cover_the_feed_once(spark, awkward_data):
     feed = raw_feed(spark, awkward_data)
     periods = arrival_periods(feed, 3)
-    assert list(periods) == ["2024-11-01", "2024-11-16", "2024-12-01"]
+    assert list(periods) == ["2024-11-01", "2024-11-05", "2024-11-17"]
     assert sum(rows.count() for rows in periods.values()) == feed.count()
+    assert len(arrival_periods(feed, 2, max_deliveries=3)) == 4
+    assert len(arrival_periods(feed, 99)) == 11
 
 
 def test_merging_backwards_and_twice_changes_nothing(spark, awkward_data, tmp_path):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,23 +25,19 @@ def judge_deliveries(feed: DataFrame, max_invalid_pct: float = MAX_INVALID_PCT)
     return counts.withColumn("accepted", F.col("invalid_rows") * 100 <= F.col("row_count") * max_invalid_pct)
 
 
-def arrival_periods(feed: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Cut the feed into at most ``count`` equally long runs of days, oldest first, named by their first day.
+def arrival_periods(feed: DataFrame, count: int, max_deliveries: int = 31) -> dict[str, DataFrame]:
+    """Cut the feed into ``count`` runs of deliveries, oldest first, each named by its first day.
 
-    For working off a backlog in several refreshes. Each period is a range of ``arrived_at``, which
-    Parquet readers use to skip the files of the others.
+    For working off a backlog in several refreshes. There are more runs if one would exceed
+    ``max_deliveries``, and fewer if there are not enough deliveries. Each is a range of ``arrived_at``,
+    which Parquet readers use to skip the files of the others.
     """
-    first, last = feed.select(delivery_date()).agg(F.min("delivery_date"), F.max("delivery_date")).first()
-    if first is None:
-        return {}
-    days = (last - first).days + 1
-    starts = sorted({first + timedelta(days * period // count) for period in range(count)})
+    days = sorted(day for (day,) in feed.select(delivery_date()).distinct().collect())
+    count = min(len(days), max(count, math.ceil(len(days) / max_deliveries)))
+    starts = [days[len(days) * period // count].isoformat() for period in range(count)]
 
-    arrival, arrival_type = F.col("arrived_at"), feed.schema["arrived_at"].dataType
     periods = {}
-    for start, following in zip(starts, [*starts[1:], None]):
-        rows = feed.where(arrival >= F.lit(start.isoformat()).cast(arrival_type))
-        if following:
-            rows = rows.where(arrival < F.lit(following.isoformat()).cast(arrival_type))
-        periods[start.isoformat()] = rows
+    for start, following in zip_longest(starts, starts[1:]):
+        rows = feed.where(F.col("arrived_at") >= start)
+        periods[start] = rows.where(F.col("arrived_at") < following) if following else rows
     return periods

@@ -48,12 +48,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def save_table(df: DataFrame, name: str) -> None:
-    """Create or overwrite the managed Parquet table ``name``, whatever columns it had before.
+    """Create or overwrite the managed table ``name``, whatever columns it had before.
 
     The table is registered empty and then filled. A run that stops while writing thus leaves a table
     that the next run can overwrite, not a folder of stray files that blocks its creation.
     """
-    definition = df.where("false").write.format("parquet").mode("overwrite")
+    definition = df.where("false").write.mode("overwrite")
     try:
         definition.saveAsTable(name)
     except PySparkException as error:
