@@ -16,12 +16,12 @@ from wagewright import queries
 from wagewright.operators.cleaning import standardize_names
 from wagewright.plans.csv_load import csv_to_processed_store
 from wagewright.plans.explore import explore_table
-from wagewright.plans.full_run import run_full_analysis, write_results
+from wagewright.plans.full_run import run_full_analysis
 from wagewright.plans.gated_load import GatedStore
 from wagewright.plans.kpi_report import KpiJob
 from wagewright.plans.process import process_postings_table
 from wagewright.plans.refresh import CategoryPayStore, PostingStore
-from wagewright.sources.exports import write_parquet
+from wagewright.sources.exports import write_parquet, write_results
 from wagewright.sources.tables import catalog_view, scan_table
 from wagewright.streaming import kpis as streaming_kpis
 from wagewright.streaming.late_rows import BoundedDeduplicator
@@ -91,7 +91,7 @@ def process(spark: SparkSession, source: str, target: str) -> None:
 
 def kpis(spark: SparkSession, source: str, output: str | None) -> None:
     """Compute the five KPIs and their ranked report."""
-    job = KpiJob(_read(spark, source), staged=True)
+    job = KpiJob(_read(spark, source))
     _deliver(spark, {**job.results(), "report": job.report()}, output)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewright.schema import SALARY_FROM, SALARY_TO, quote, salary_columns, string_columns
+from wagewright.schema import SALARY_FROM, SALARY_TO, quote, require_salary_bounds, string_columns
 
 ROW_DEFECTS = ("missing_salary", "zero_salary", "padded_text")
 
@@ -29,6 +29,6 @@ def padded_text(df: DataFrame) -> Column:
 
 def row_defects(df: DataFrame) -> list[Column]:
     """One never-null boolean for each name in ``ROW_DEFECTS``."""
-    salary_columns(df)
+    require_salary_bounds(df)
     tests = (missing_salary(), zero_salary(), padded_text(df))
     return [test.alias(name) for name, test in zip(ROW_DEFECTS, tests)]

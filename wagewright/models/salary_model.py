@@ -21,7 +21,7 @@ from wagewright.models.holdout import is_held_out
 from wagewright.operators.comparisons import required_degree
 from wagewright.operators.features import matched_skills
 from wagewright.operators.processing import distinct_rows
-from wagewright.schema import SALARY_FROM, SALARY_TO, find_column, salary_columns
+from wagewright.schema import SALARY_FROM, SALARY_TO, find_column, require_salary_bounds
 from wagewright.sources.folders import stage
 
 # Columns whose whole value is a trait.
@@ -52,7 +52,7 @@ def estimate_salaries(raw: DataFrame, coefficients: int = 600, ridge: float = 1.
     training rows. Predictions stay within the range of pay seen in training, and are null only if
     there is nothing to learn from. The baseline always predicts the (sketched) training median.
     """
-    salary_columns(raw)
+    require_salary_bounds(raw)
     columns = ("job_id", "business_title", _actual_salary(), is_held_out().alias("held_out"), _traits(raw))
     postings = stage(distinct_rows(raw, *columns).select(*_KNOWN, "traits"), "salary-traits")
     training = postings.where("actual_salary IS NOT NULL AND NOT held_out")

@@ -15,7 +15,7 @@ from wagewright.functions.text import spelling_normal_form
 from wagewright.operators.cleaning import tidy_text, tidy_values
 from wagewright.operators.processing import COPIES, count_copies, distinct_rows
 from wagewright.operators.profiling import KEY_COLUMNS, key_columns, stack_columns
-from wagewright.schema import POSTING_KEY, salary_columns
+from wagewright.schema import POSTING_KEY, require_salary_bounds
 
 
 def cleaning_audit(raw: DataFrame, by: Sequence[str] = ("agency",)) -> DataFrame:
@@ -23,7 +23,7 @@ def cleaning_audit(raw: DataFrame, by: Sequence[str] = ("agency",)) -> DataFrame
 
     With no ``by`` columns, one row audits the whole table.
     """
-    salary_columns(raw)
+    require_salary_bounds(raw)
     rows = distinct_rows(raw, *map(tidy_text, by), lacks_pay().alias("invalid"))
     return rows.groupBy(*by).agg(
         F.expr(f"coalesce(sum({COPIES}), 0) AS input_rows"),
@@ -55,7 +55,7 @@ def repeated_posting_keys(raw: DataFrame) -> DataFrame:
 
 def missing_salary_pattern(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Rows without a salary per value of each key column, beside the number chance alone would give."""
-    salary_columns(raw)
+    require_salary_bounds(raw)
     flagged = raw.withColumn("_missing", missing_salary())
     overall_rate = flagged.selectExpr("avg(int(_missing))").scalar()
     return (

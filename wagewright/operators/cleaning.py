@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wagewright.functions.salary import has_pay
-from wagewright.schema import literal, quote, salary_columns, string_columns
+from wagewright.schema import literal, quote, require_salary_bounds, string_columns
 
 # What a missing text becomes.
 UNKNOWN = "Unknown"
@@ -44,7 +44,7 @@ def fill_salaries(df: DataFrame, value: float = 0) -> DataFrame:
 
 def filter_valid_salary(df: DataFrame) -> DataFrame:
     """Keep the rows in which at least one salary bound is a positive number."""
-    salary_columns(df)
+    require_salary_bounds(df)
     return df.where(has_pay())
 
 
@@ -85,7 +85,7 @@ def _tidy_text(name: str) -> str:
 
 def _filled_bounds(df: DataFrame, value: float) -> dict[str, str]:
     filled = {}
-    for name in salary_columns(df):
+    for name in require_salary_bounds(df):
         data_type = df.schema[name].dataType
         filler = f"CAST({value} AS {data_type.simpleString()})"
         filled[name] = f"coalesce({quote(name)}, {filler})"

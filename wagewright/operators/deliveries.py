@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagewright.functions.dates import delivery_date
 from wagewright.functions.salary import lacks_pay
-from wagewright.schema import salary_columns
+from wagewright.schema import require_salary_bounds
 
 # A delivery is refused if more than this percentage of its rows has no pay.
 MAX_INVALID_PCT = 50
@@ -18,7 +18,7 @@ MAX_INVALID_PCT = 50
 
 def judge_deliveries(feed: DataFrame, max_invalid_pct: float = MAX_INVALID_PCT) -> DataFrame:
     """Each delivery's rows, its rows without pay, and whether it is ``accepted``."""
-    salary_columns(feed)
+    require_salary_bounds(feed)
     counts = feed.groupBy(delivery_date()).agg(
         F.count("*").alias("row_count"), F.count_if(lacks_pay()).alias("invalid_rows")
     )

@@ -17,7 +17,7 @@ from wagewright.schema import (
     literal,
     quote,
     require_columns,
-    salary_columns,
+    require_salary_bounds,
     string_columns,
 )
 
@@ -46,7 +46,7 @@ def add_features(df: DataFrame, features: Collection[str] = FEATURES) -> DataFra
     unknown = set(features) - set(FEATURES)
     if unknown:
         raise ValueError(f"Unknown feature(s): {', '.join(sorted(unknown))}")
-    salary_columns(df)
+    require_salary_bounds(df)
     low, high = F.col(SALARY_FROM), F.col(SALARY_TO)
     midpoint = salary.midpoint(low, high)
     recipes = {

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wagewright.operators.cleaning import standardize_names
 from wagewright.plans.explore import explore_table
 from wagewright.plans.kpi_report import KpiJob
 from wagewright.plans.process import ProcessingReport, process_postings_table
-from wagewright.together import run_together
-from wagewright.sources.exports import write_csv, write_parquet
+from wagewright.schema import require_salary_bounds
+from wagewright.sources.exports import write_csv, write_parquet, write_results
 from wagewright.sources.folders import join_path
 from wagewright.sources.tables import scan_table
+from wagewright.together import run_together
 
 
 def run_full_analysis(spark: SparkSession, source_table: str, target_table: str, output: str) -> ProcessingReport:
@@ -24,7 +22,9 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
     before sparse columns are dropped, the final rows as ``postings_parquet`` and ``postings_csv``, and
     last the ``summary``. A rerun, also after a stop, replaces each of them.
     """
-    kpis = KpiJob(standardize_names(scan_table(spark, source_table)), staged=True)
+    raw = standardize_names(scan_table(spark, source_table))
+    # A table that cannot be processed should fail before any earlier output is replaced.
+    require_salary_bounds(raw)
 
     def save_and_export() -> ProcessingReport:
         report = process_postings_table(spark, source_table, target_table)
@@ -41,12 +41,7 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
         spark,
         save_and_export,
         lambda: write_results(spark, explore_table(spark, source_table)._asdict(), join_path(output, "profile")),
-        lambda: write_results(spark, kpis.results(), join_path(output, "kpis")),
+        lambda: write_results(spark, KpiJob(raw).results(), join_path(output, "kpis")),
     )
     write_parquet(summary.as_table(spark), join_path(output, "summary"))
     return summary
-
-
-def write_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each result as Parquet to the subfolder of its name."""
-    run_together(spark, *[partial(write_parquet, df, join_path(folder, name)) for name, df in results.items()])

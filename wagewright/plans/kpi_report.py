@@ -13,20 +13,28 @@ from wagewright.operators.features import MATCHED_SKILLS, matched_skills
 from wagewright.operators.processing import processed_columns
 from wagewright.operators.running import rank_rows, slices_needed
 from wagewright.schema import quote
+from wagewright.sources.exports import write_results
 from wagewright.sources.folders import checkpoint, stage
+from wagewright.together import run_together
+
+
+def run_kpi_job(raw: DataFrame, output: str) -> DataFrame:
+    """Write each KPI to its own subfolder of ``output``, and return the ranked report of all five."""
+    spark, job = raw.sparkSession, KpiJob(raw)
+    report, _ = run_together(spark, job.report, lambda: write_results(spark, job.results(), output))
+    return report
 
 
 class KpiJob:
     """The five KPIs of a raw table, as one ranked report or as separate results.
 
-    All come from the same cleaned rows, cut down to the few columns they need. With ``staged``, those
-    are written to the shared folder first, which pays off as soon as more than one result is used.
+    Creating the job cleans the table once and writes the few columns that the KPIs need to the shared
+    folder. All results come from those rows.
     """
 
-    def __init__(self, raw: DataFrame, staged: bool = False):
+    def __init__(self, raw: DataFrame):
         columns = ("agency", kpis.qualification_column(raw), *kpis.TOP_JOB_COLUMNS, matched_skills(raw))
-        postings = processed_columns(raw, *columns)
-        self._postings = stage(postings, "kpi-postings") if staged else postings
+        self._postings = stage(processed_columns(raw, *columns), "kpi-postings")
 
     def results(self) -> dict[str, DataFrame]:
         """Each KPI with all its figures, in its own order."""

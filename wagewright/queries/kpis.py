@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import kpis
 from wagewright.operators.processing import processed_columns, processed_with_copies
-from wagewright.plans.kpi_report import KpiJob
+from wagewright.plans.kpi_report import run_kpi_job
 from wagewright.queries.inputs import processed, raw_postings
 from wagewright.queries.sql_parts import COUNT_AND_MEAN, PAY_RANGE, SKILL_MENTIONS, WITH_PROCESSED
 from wagewright.schema import MIDPOINT
+from wagewright.sources.folders import new_work_folder
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ TOP_PAYING_AGENCIES_SQL = f"{TOP_JOB_PER_AGENCY_SQL} LIMIT 15"
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five headline KPIs in one ranked table."""
-    return KpiJob(raw_postings(spark, data_dir)).report()
+    """Run the KPI job: store each of the five KPIs as its own sorted result, and return them as one ranked table."""
+    return run_kpi_job(raw_postings(spark, data_dir), new_work_folder(spark, "kpis"))
 
 
 KPI_REPORT_SQL = f"""{WITH_PROCESSED},

@@ -11,13 +11,18 @@ from wagewright.plans.explore import explore_table
 from wagewright.queries.inputs import raw_postings
 from wagewright.queries.sql_parts import COLUMNS, KEY_NAMES, NAMES, TEXT_NAMES, union_all
 from wagewright.schema import POSTING_SCHEMA
+from wagewright.sources.exports import read_parquet, write_results
+from wagewright.sources.folders import join_path, new_work_folder
 from wagewright.sources.tables import catalog_view, read_table
 
 
 def explore_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration job's overview: each column's type and nulls, and the table's shape and duplicates."""
+    """Run the exploration job and store its four parts. Returns the overview of columns, nulls and duplicates."""
     with catalog_view(read_table(spark, data_dir, "job_postings")) as table:
-        return explore_table(spark, table).columns
+        exploration = explore_table(spark, table)
+    folder = new_work_folder(spark, "exploration")
+    write_results(spark, exploration._asdict(), folder)
+    return read_parquet(spark, join_path(folder, "columns"), exploration.columns.schema)
 
 
 _KINDS = {"string": "categorical", "int": "numerical", "bigint": "numerical", "double": "numerical", "date": "other"}

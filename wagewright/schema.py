@@ -97,7 +97,7 @@ def require_columns(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
-def salary_columns(df: DataFrame) -> list[str]:
+def require_salary_bounds(df: DataFrame) -> list[str]:
     """The lower and upper salary bound. Raises ValueError unless both exist and are numeric."""
     bounds = require_columns(df, SALARY_FROM, SALARY_TO)
     for name in bounds:

@@ -6,12 +6,14 @@ A folder that holds anything but an earlier export is refused, so a mistyped pat
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wagewright.sources.folders import require_replaceable
+from wagewright.sources.folders import join_path, require_replaceable
+from wagewright.together import run_together
 
 # RFC 4180 quoting. The fixed line separator keeps the reader from rewriting CRLF inside values, and naming
 # the escape of the escape keeps the writer from dropping NUL, which is its default.
@@ -43,6 +45,11 @@ def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
     df.write.options(**_REPLACE_AND_MARK).parquet(folder, "overwrite", list(partition_by) or None)
 
 
+def write_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each result as Parquet to the subfolder of its name, all at the same time."""
+    run_together(spark, *[partial(write_parquet, df, join_path(folder, name)) for name, df in results.items()])
+
+
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back with the types and column order of ``schema``, even if it has no rows."""
     return spark.read.schema(schema).parquet(folder).to(schema.toNullable())
