@@ -75,10 +75,12 @@ def _wordings(gaps: DataFrame, known: DataFrame, min_skills: int) -> DataFrame:
 
 def _fillers(gaps: DataFrame, wordings: DataFrame) -> DataFrame:
     """Each phrase of plain words that stands in a wording, with the number of its ``mentions`` there."""
-    phrase = "array_join(slice(rest, 1, int(greatest(array_position(rest, after) - 1, 0))), ' ') AS phrase"
+    # Few places follow the opening of a wording, and only there are phrases of every length tried.
+    opened = lookup_join(gaps, wordings.select("before").distinct(), ["before"])
+    spans = opened.selectExpr("*", "posexplode_outer(rest) AS (length, after)")
     return (
-        lookup_join(gaps, wordings, ["before"])
-        .groupBy(*_WORDING, F.expr(phrase))
+        lookup_join(spans, wordings, _WORDING)
+        .groupBy(*_WORDING, F.expr("array_join(slice(rest, 1, length), ' ') AS phrase"))
         .agg(F.sum("mentions").alias("mentions"))
         .where(F.col("phrase").rlike(_ONLY_WORDS))
     )

@@ -101,10 +101,13 @@ def _cues(support: DataFrame, min_weight: float) -> DataFrame:
 
 
 def _vetoes(support: DataFrame, cues: DataFrame, max_weight: float) -> DataFrame:
+    # Sentences are grouped by fingerprint: a very long one would otherwise be hashed once per cue in it.
+    support = support.withColumn(FINGERPRINT, fingerprint(support, ["sentence"]))
     cued = (
-        lookup_join(_phrases(support, "sentence", "label", "jobs"), cues, ["phrase"])
-        .groupBy("sentence")
-        .agg(F.max("jobs").alias("jobs"), F.expr("max(if(label = skill, jobs, 0D)) AS confirmed"))
+        lookup_join(_phrases(support, FINGERPRINT, "label", "jobs"), cues, ["phrase"])
+        .groupBy(FINGERPRINT)
+        .agg(F.expr("max(if(label = skill, jobs, 0D)) AS confirmed"))
+        .join(support.where("label IS NULL"), FINGERPRINT)
     )
     context = cued.select("jobs", "confirmed", F.explode(F.array_distinct(_words())).alias("phrase"))
     weight = _wilson_bound(F.sum("confirmed"), F.sum("jobs"), _CAUTION)

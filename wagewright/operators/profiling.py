@@ -1,4 +1,4 @@
-"""Exact profiles of any table. However many columns it has, each takes one pass over the data."""
+"""Exact profiles of any table. However many columns it has, the number of passes stays the same."""
 
 from __future__ import annotations
 
@@ -38,12 +38,6 @@ def key_columns(df: DataFrame, wanted: Sequence[str] = KEY_COLUMNS) -> list[str]
     return [name for key in dict.fromkeys(map(plain, wanted)) for name in df.columns if plain(name) == key]
 
 
-def rows_from(records: Iterable[Mapping[str, object]]) -> Column:
-    """Turn one wide row into many: each record maps the output columns to SQL over that row."""
-    structs = [", ".join(f"{literal(name)}, {sql}" for name, sql in record.items()) for record in records]
-    return F.expr(f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))")
-
-
 def table_shape(df: DataFrame) -> DataFrame:
     """The number of rows and columns."""
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
@@ -82,7 +76,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 def null_profile(df: DataFrame) -> DataFrame:
     """Each column's ``null_count``, the table's ``row_count``, and ``null_pct``, 0 for an empty table."""
     nulls = ", ".join(f"count_if(isnull({quote(name)}))" for name in df.columns)
-    per_column = rows_from(
+    per_column = _rows_from(
         {"column_name": literal(name), "null_count": f"nulls[{position}]", "row_count": "row_count"}
         for position, name in enumerate(df.columns)
     )
@@ -103,6 +97,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and extremes of numeric columns; count and extremes of text columns."""
     fields = [field for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
     if not fields:
+        # No rows, but the usual columns.
         return describe_columns(df.select(F.lit(0))).where("false")
     summaries = ", ".join(_summary(field) for field in fields)
     return df.selectExpr(f"array({summaries}) AS summaries").select(F.inline_outer("summaries"))
@@ -152,7 +147,7 @@ def column_profile(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFram
         "coalesce(sum(all_rows - distinct_rows), 0) AS duplicate_rows",
     ).withColumn("unique_counts", _unique_counts(df, keys).scalar())
 
-    per_column = rows_from(
+    per_column = _rows_from(
         {
             "column_name": literal(field.name),
             "column_position": position,
@@ -185,6 +180,12 @@ def stack_columns(df: DataFrame, names: Sequence[str], *carried: str) -> DataFra
     return df.selectExpr(f"stack({len(names)}, {cells}) AS (column_name, column_value)", *carried)
 
 
+def _rows_from(records: Iterable[Mapping[str, object]]) -> Column:
+    """Turn one wide row into many: each record maps the output columns to SQL over that row."""
+    structs = [", ".join(f"{literal(name)}, {sql}" for name, sql in record.items()) for record in records]
+    return F.expr(f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))")
+
+
 def _unique_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row with a map from column name to number of distinct values; empty for an empty table."""
     if not names:
