@@ -82,34 +82,34 @@ def _training_weights(texts: DataFrame) -> DataFrame:
 def _train(texts: DataFrame, labelled: DataFrame, min_score: float) -> DataFrame:
     """The model: ``phrase``, ``skill`` and ``weight``."""
     examples = _sentences(lookup_join(texts, labelled, ["job_id"]).distinct(), "skills", "weight")
-    # The weight of the jobs that hold each sentence and carry each skill. The null skill stands for any job.
+    # One row per sentence: the weight of the jobs that hold it, and of those among them with each skill.
     support = checkpoint(
-        examples.selectExpr("sentence", "weight", "explode(concat(array(NULL), skills)) AS label")
-        .groupBy("sentence", "label")
+        examples.selectExpr("sentence", "weight", "explode(concat(array(NULL), skills)) AS skill")
+        .groupBy("sentence", "skill")
         .agg(F.sum("weight").alias("jobs"))
+        .groupBy("sentence")
+        .agg(F.max("jobs").alias("jobs"), F.collect_list(F.struct("skill", "jobs")).alias("by_skill"))
     )
     cues = checkpoint(_cues(support, min_score))
-    return checkpoint(cues.unionByName(_vetoes(support, cues, min_score), allowMissingColumns=True))
+    return cues.unionByName(checkpoint(_vetoes(support, cues, min_score)), allowMissingColumns=True)
 
 
 def _cues(support: DataFrame, min_weight: float) -> DataFrame:
-    counts = _phrases(support, "label", "jobs").groupBy("phrase", "label").agg(F.sum("jobs").alias("jobs"))
+    pairs = _phrases(support, "by_skill").select("phrase", F.inline_outer("by_skill"))
+    counts = pairs.groupBy("phrase", "skill").agg(F.sum("jobs").alias("jobs"))
+    # The null skill stands for any job, so its count is the greatest.
     all_jobs = F.max("jobs").over(Window.partitionBy("phrase"))
-    weight = _wilson_bound(F.col("jobs"), all_jobs, -_CAUTION)
-    weighted = counts.select("phrase", F.col("label").alias("skill"), weight.alias("weight"))
+    weighted = counts.select("phrase", "skill", _wilson_bound(F.col("jobs"), all_jobs, -_CAUTION).alias("weight"))
     return weighted.where(F.col("skill").isNotNull() & (F.col("weight") >= min_weight))
 
 
 def _vetoes(support: DataFrame, cues: DataFrame, max_weight: float) -> DataFrame:
     # Sentences are grouped by fingerprint: a very long one would otherwise be hashed once per cue in it.
     support = support.withColumn(FINGERPRINT, fingerprint(support, ["sentence"]))
-    cued = (
-        lookup_join(_phrases(support, FINGERPRINT, "label", "jobs"), cues, ["phrase"])
-        .groupBy(FINGERPRINT)
-        .agg(F.expr("max(if(label = skill, jobs, 0D)) AS confirmed"))
-        .join(support.where("label IS NULL"), FINGERPRINT)
-    )
-    context = cued.select("jobs", "confirmed", F.explode(F.array_distinct(_words())).alias("phrase"))
+    hits = lookup_join(_phrases(support, FINGERPRINT), cues, ["phrase"])
+    cued = support.join(hits.groupBy(FINGERPRINT).agg(F.collect_set("skill").alias("cued")), FINGERPRINT)
+    confirmed = F.expr("array_max(transform(by_skill, label -> if(array_contains(cued, label.skill), label.jobs, 0)))")
+    context = cued.withColumn("confirmed", confirmed).withColumn("phrase", F.explode(F.array_distinct(_words())))
     weight = _wilson_bound(F.sum("confirmed"), F.sum("jobs"), _CAUTION)
     return context.groupBy("phrase").agg(weight.alias("weight")).where(F.col("weight") < max_weight)
 

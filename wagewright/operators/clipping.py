@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wagewright.operators.joins import lookup_join
@@ -20,6 +21,7 @@ from wagewright.sources.folders import checkpoint
 
 # A group with up to this many distinct midpoints, some tens of megabytes, is finished inside one task.
 MAX_TASK_VALUES = 1_000_000
+_BUNDLE_VALUES = 20_000
 
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _SLACK = 1 + 1e-12
@@ -52,25 +54,31 @@ def clipped_mean_salary(
 
 
 def _clip_in_tasks(histogram: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        values, counts = group[MIDPOINT].to_numpy(), group[FREQUENCY].to_numpy()
+    """Groups are handed to Python in bundles, since most are tiny and each handover takes milliseconds."""
+    keys = histogram.select(*map(quote, by)).schema.toNullable()
+    figures = StructType.fromDDL("job_count bigint, kept_count bigint, rounds int, clipped_mean double")
+    figure_types = to_arrow_schema(figures).types
+
+    def clip(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, int, float]:
         job_count = counts.sum()
         for passes in count():
             mean = np.average(values, weights=counts)
             squares = (values - mean) ** 2
             outside = squares * (counts.sum() - 1) > reach**2 * (squares * counts).sum()
             if not outside.any():
-                break
+                return job_count, counts.sum(), passes, mean
             values, counts = values[~outside], counts[~outside]
-        return pa.table(
-            {name: group[name][:1] for name in by}
-            | {"job_count": [job_count], "kept_count": [counts.sum()]}
-            | {"rounds": pa.array([passes], pa.int32()), "clipped_mean": [mean]}
-        )
 
-    keys = histogram.select(*map(quote, by)).schema.toNullable()
-    figures = StructType.fromDDL("job_count bigint, kept_count bigint, rounds int, clipped_mean double")
-    return histogram.groupBy(*map(quote, by)).applyInArrow(clip, StructType(keys.fields + figures.fields))
+    def clip_bundle(bundle: pa.Table) -> pa.Table:
+        groups = bundle.group_by(list(by), use_threads=False).aggregate([(MIDPOINT, "list"), (FREQUENCY, "list")])
+        bars = zip(groups[f"{MIDPOINT}_list"], groups[f"{FREQUENCY}_list"])
+        clipped = [clip(values.values.to_numpy(), counts.values.to_numpy()) for values, counts in bars]
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*clipped), figure_types)]
+        return pa.table([groups[name] for name in by] + columns, names=keys.names + figures.names)
+
+    bundles = histogram.count() // _BUNDLE_VALUES + 1
+    bundled = histogram.groupBy(F.pmod(F.xxhash64(*map(quote, by)), F.lit(bundles)).alias("_bundle"))
+    return bundled.applyInArrow(clip_bundle, StructType(keys.fields + figures.fields))
 
 
 def _clip_across_tasks(histogram: DataFrame, spreads: DataFrame, by: Sequence[str], reach: float) -> DataFrame:

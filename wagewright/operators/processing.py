@@ -21,6 +21,9 @@ from wagewright.schema import quote
 
 COPIES = "copies"
 
+# An Arrow batch in which no row occurs more often than this is not worth thinning out.
+_HARMLESS_COPIES = 8
+
 
 def process_postings(raw: DataFrame) -> DataFrame:
     """The cleaned postings with all their columns and features."""
@@ -67,18 +70,21 @@ def fingerprint_paid_rows(raw: DataFrame) -> DataFrame:
 
 
 def thin_out_copies(fingerprinted: DataFrame) -> DataFrame:
-    """Keep one row per fingerprint within each Arrow batch of a task, without a shuffle.
+    """Drop copies within those Arrow batches of a task that hold many, without a shuffle.
 
     Unlike a batch query, a stream shuffles every row before it removes duplicates, so a flood of one
-    posting would land on a single task. This cuts such a flood to one row in several thousand.
+    posting would land on a single task. This cuts it to at most a few rows per batch of ten thousand.
     """
 
     def keep_first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             high, low = batch[FINGERPRINT].flatten()
-            numbered = pa.table({"high": high, "low": low, "row": np.arange(len(batch))})
-            firsts = numbered.group_by(["high", "low"], use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+            _, copies = np.unique(np.from_dlpack(high), return_counts=True)
+            if copies.max(initial=0) > _HARMLESS_COPIES:
+                numbered = pa.table({"high": high, "low": low, "row": np.arange(len(batch))})
+                firsts = numbered.group_by(["high", "low"], use_threads=False).aggregate([("row", "min")])
+                batch = batch.take(firsts["row_min"].combine_chunks())
+            yield batch
 
     return fingerprinted.mapInArrow(keep_first_copies, fingerprinted.schema)
 
