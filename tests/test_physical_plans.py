@@ -71,6 +71,7 @@ def test_cleaning_features_and_kpis_start_no_job(spark, small_data):
     raw, tracker = raw_postings(spark, small_data), spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("building", "building plans")
     postings = process_postings(raw)
-    kpis.salary_by_category(postings), kpis.top_job_per_agency(postings), skills.salary_by_skill(postings)
+    for report in (kpis.salary_by_category, kpis.top_job_per_agency, skills.salary_by_skill):
+        report(postings)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert tracker.getJobIdsForGroup("building") == []

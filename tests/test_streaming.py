@@ -22,6 +22,14 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every restart opens one state store per shuffle partition, so these tests use few."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    return session
+
+
 def forget_last_commit(checkpoint):
     """Leave the checkpoint as a stop between writing a batch's output and recording that would."""
     last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
