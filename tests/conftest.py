@@ -29,11 +29,11 @@ def medium_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_data(spark, tmp_path_factory) -> str:
+def awkward_data(tmp_path_factory) -> str:
     postings, feed = made_up.awkward_postings(900, seed=1), made_up.awkward_feed(900, seed=2)
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), postings, feed, made_up.TERMS)
 
 
 @pytest.fixture(scope="session")
-def empty_data(spark, tmp_path_factory) -> str:
+def empty_data(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), [], [], [])

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wagewright.schema import FEED_SCHEMA, POSTING_SCHEMA
 from wagewright.sources.tables import literal_table
@@ -60,6 +60,7 @@ _CHOICES = {
     "posting_updated": [None, date(2024, 1, 1), date(2024, 6, 1), date(2024, 11, 5)],
 }
 
+TERM_SCHEMA = StructType().add("term", StringType()).add("skill", StringType())
 TERMS = [
     ("Java", "Java"), ("java", "Java"), ("C++", "C++"), (".NET", "C#"), ("C#", "C#"), ("Spark SQL", "Spark"),
     ("Spark SQL", "SQL"), ("SQL", "SQL"), ("SQL", "SQL"), ("A.I.", "AI"), ("翻訳", "Translation"), ("++", "Plus"),
@@ -127,5 +128,5 @@ def write_tables(folder: Path, postings: list[dict], feed: list[dict], terms: li
     write_rows(folder / "job_postings.parquet", postings, POSTING_SCHEMA)
     write_rows(folder / "posting_feed.parquet", feed)
     listed = [{"term": term, "skill": skill} for term, skill in terms]
-    write_rows(folder / "skill_terms.parquet", listed, StructType.fromDDL("term string, skill string"))
+    write_rows(folder / "skill_terms.parquet", listed, TERM_SCHEMA)
     return str(folder)
