@@ -61,6 +61,10 @@ def test_absent_or_textual_salary_column_is_named(spark):
         cleaning.clean_postings(literal_table(spark, [], "salary_range_from string, salary_range_to double"))
 
 
+def test_filling_alone_leaves_a_table_without_both_bounds_unchanged(spark):
+    assert_same_rows(cleaning.fill_salaries(literal_table(spark, [(None,)], "salary_range_from double")), [(None,)])
+
+
 def test_names_are_standardized_and_collisions_refused(spark):
     raw = literal_table(spark, [], "` Job  Category\t` int, `a.b` int, `Full-Time/Part-Time x` int")
     assert cleaning.standardize_names(raw).columns == ["Job__Category", "a.b", "Full-Time/Part-Time_x"]

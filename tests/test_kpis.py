@@ -5,7 +5,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_same_rows
 from wagewright.operators import comparisons, kpis, skills, terms, trends
-from wagewright.operators.features import add_features
+from wagewright.operators.features import add_features, matched_skills
 from wagewright.operators.processing import process_postings
 from wagewright.plans.kpi_report import KpiJob
 from wagewright.queries import skills as skill_queries
@@ -69,6 +69,12 @@ def test_skill_needs_more_than_five_postings_and_a_mean_other_than_zero(spark):
     assert_same_rows(skills.salary_by_skill(processed(spark, rows)), [("React", 9.0, 6)])
 
 
+def test_skills_can_be_matched_in_another_column(spark):
+    postings = processed(spark, [paying(9, job_description="Docker", preferred_skills="Tableau")] * 6)
+    matched = postings.select("*", matched_skills(postings, text_column="preferred_skills"))
+    assert_same_rows(skills.salary_by_skill(matched), [("Tableau", 9.0, 6)])
+
+
 def test_separate_kpis_agree_with_the_ranked_report(spark, small_data):
     job = KpiJob(read_table(spark, small_data, "job_postings"))
     report = job.report().orderBy("kpi_rank").collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wagewright.functions.salary import has_pay
-from wagewright.schema import literal, quote, require_salary_bounds, string_columns
+from wagewright.schema import SALARY_FROM, SALARY_TO, find_column, literal, quote, require_salary_bounds, string_columns
 
 # What a missing text becomes.
 UNKNOWN = "Unknown"
@@ -35,10 +35,12 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def fill_salaries(df: DataFrame, value: float = 0) -> DataFrame:
-    """Replace null and NaN salary bounds by ``value``.
+    """Replace null and NaN salary bounds by ``value``. A table without both bounds is left as it is.
 
     With the default, a posting that gives only one bound ends up with half of it as its midpoint.
     """
+    if not (find_column(df, SALARY_FROM) and find_column(df, SALARY_TO)):
+        return df
     return _replace_columns(df, _filled_bounds(df, value))
 
 

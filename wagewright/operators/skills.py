@@ -1,4 +1,8 @@
-"""Demand and pay per skill, from processed postings."""
+"""Demand and pay per skill, from processed postings.
+
+Skills are looked for in the first description, skill or requirement column. To search another, add
+``features.matched_skills(postings, text_column=...)`` to the postings first.
+"""
 
 from __future__ import annotations
 
