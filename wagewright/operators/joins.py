@@ -30,6 +30,14 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     return (size or 0) <= max_bytes
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it measures at most ``max_bytes``. Runs a job, so store a costly one first.
+
+    A larger one is joined by a shuffle, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from os import PathLike
 
 from py4j.java_gateway import JavaObject
@@ -75,6 +76,13 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def write_small_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or replace one file, on any file system that the session reaches."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(content)
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders of ``folder`` that a Spark write has completed."""
     file_system, markers = _hadoop_path(spark, join_path(escape_glob(folder), "*", "_SUCCESS"))
