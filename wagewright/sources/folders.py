@@ -69,11 +69,17 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def folder_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute, percent-encoded URI."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def create_folder(spark: SparkSession, folder: str) -> str:
-    """Create ``folder`` unless it exists, and return its percent-encoded URI."""
+    """Create ``folder`` unless it exists, and return its URI."""
     file_system, path = _hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return folder_uri(spark, folder)
 
 
 def write_small_file(spark: SparkSession, location: str, content: bytes) -> None:
