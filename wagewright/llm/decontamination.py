@@ -43,6 +43,7 @@ class LeakSearch:
       all words of a shorter item, must be found in order.
     * ``min_item_words``: shorter items cannot be told from ordinary text and are not searched for.
     * ``excerpt_words``: a longer item is cut into equal excerpts, any of which is a leak.
+    * ``closing_words``: how many of an item's last words stand for its answer if it is given none.
     * ``block_passages``: the benchmark passages that share a space. A larger benchmark is searched block by
       block, so accuracy and memory do not depend on its size; time grows with it.
     """
@@ -50,7 +51,7 @@ class LeakSearch:
     passage_words: int = 32
     rank: int = 128
     power_iterations: int = 0
-    min_cosine: float = 0.4
+    min_cosine: float = 0.45
     min_share: float = 0.6
     min_share_with_answer: float = 0.45
     min_common_words: int = 8
@@ -61,7 +62,7 @@ class LeakSearch:
 
 
 class Excerpt(NamedTuple):
-    """A benchmark item, or a stretch of a long one, and its answer, as hashed words."""
+    """A benchmark item, or a stretch of a long one, and its answer, as hashed words or as terms."""
 
     item_id: int | None
     words: np.ndarray
@@ -113,13 +114,17 @@ def drop_contaminated(
     return join_findings(docs, leaks.select(*ROW_KEY), "left_anti", id_column, text_column)
 
 
-def common_subsequence(sought: np.ndarray, weights: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """For each row of ``regions``, the greatest total weight of terms of ``sought`` that it holds in order."""
-    best = np.zeros((len(regions), regions.shape[1] + 1), weights.dtype)
-    for term, weight in zip(sought, weights):
-        extended = (regions == term) * (best[:, :-1] + weight)
-        np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1, out=best[:, 1:])
-    return best[:, -1]
+def common_subsequence(matches: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight and the length of the heaviest subsequence that each region has in common with a text.
+
+    ``matches[i, r, j]`` says that word ``i`` of the text, of integer ``weights[i]``, is word ``j`` of region ``r``.
+    """
+    best = np.zeros((matches.shape[1], matches.shape[2] + 1), np.int64)
+    # One number holds both figures: the weight as its quotient by this base, the length as its remainder.
+    base = len(weights) + 1
+    for matched, gain in zip(matches, weights * base + 1):
+        np.maximum.accumulate(np.maximum(best[:, 1:], matched * (best[:, :-1] + gain)), axis=1, out=best[:, 1:])
+    return np.divmod(best[:, -1], base)
 
 
 class BenchmarkIndex:
@@ -130,7 +135,7 @@ class BenchmarkIndex:
         hashes = [words for excerpt in excerpts for words in (excerpt.words, excerpt.answer)]
         vocabulary = Vocabulary(np.unique(np.concatenate(hashes)))
         terms = np.split(positions_in(vocabulary.words, np.concatenate(hashes)), np.cumsum(list(map(len, hashes))))
-        self._excerpts = [Excerpt(e.item_id, words, answer) for e, words, answer in zip(excerpts, terms[::2], terms[1::2])]
+        self._excerpts = list(map(Excerpt, [excerpt.item_id for excerpt in excerpts], terms[::2], terms[1::2]))
 
         words = np.concatenate(hashes[::2]), offsets_of(list(map(len, hashes[::2])))
         halves, row_offsets = vocabulary.lay_out(*words, self._stride, min_rows=2)
@@ -149,11 +154,12 @@ class BenchmarkIndex:
         words = hash_words(texts)
         halves, row_offsets = self._space.vocabulary.lay_out(words.hashes, words.offsets, self._stride, min_rows=2)
         candidates = self._candidates(halves, row_offsets)
-        for group in np.split(candidates, run_starts(candidates[:, 0]))[1:]:
+        bounds = row_offsets[:, None] * self._stride
+        cuts = np.union1d(run_starts(candidates[:, 0]), np.arange(0, len(candidates), _PASSAGES_AT_ONCE))
+        for group in np.split(candidates, cuts)[1:]:
             excerpt, rows, starts = self._excerpts[group[0, 0]], group[:, 1], group[:, 2] * self._stride
             margin = self._search.passage_words + len(excerpt.words) // 4
             places = starts[:, None] + np.arange(-margin, len(excerpt.words) + margin + len(excerpt.answer))
-            bounds = row_offsets[:, None] * self._stride
             inside = (places >= bounds[rows]) & (places < bounds[rows + 1])
             regions = np.where(inside, halves.take(places, mode="clip"), -1)
             for position, share, has_answer in self._check(excerpt, regions):
@@ -176,16 +182,17 @@ class BenchmarkIndex:
 
     def _check(self, excerpt: Excerpt, regions: np.ndarray) -> Iterator[tuple[int, float, bool]]:
         """The position, share and answer check of the ``regions`` that leak the excerpt."""
-        search, weights = self._search, self._space.idf[excerpt.words].astype(np.float64)
+        search, weights = self._search, np.rint(1000 * (1 + self._space.idf[excerpt.words])).astype(np.int64)
+        matches = excerpt.words[:, None, None] == regions
         # A subsequence cannot weigh more than the words present in any order, which are quicker to find.
-        present = (regions[:, None, :] == excerpt.words[:, None]).any(axis=2) @ weights / weights.sum()
+        present = weights @ matches.any(axis=2) / weights.sum()
         positions = np.flatnonzero(present >= min(search.min_share, search.min_share_with_answer))
         if not len(positions):
             return
-        regions = regions[positions]
-        shares = common_subsequence(excerpt.words, weights, regions) / weights.sum()
-        lengths = common_subsequence(excerpt.words, np.ones(len(weights), np.int32), regions)
-        answered = (sliding_window_view(regions, len(excerpt.answer), axis=1) == excerpt.answer).all(axis=2).any(axis=1)
+        common_weights, lengths = common_subsequence(matches[:, positions], weights)
+        shares = common_weights / weights.sum()
+        runs = sliding_window_view(regions[positions], len(excerpt.answer), axis=1)
+        answered = (runs == excerpt.answer).all(axis=2).any(axis=1)
         leaks = (shares >= search.min_share) | (answered & (shares >= search.min_share_with_answer))
         leaks &= lengths >= min(search.min_common_words, len(weights))
         yield from zip(positions[leaks], shares[leaks].tolist(), answered[leaks].tolist())

@@ -136,7 +136,8 @@ def randomized_svd(
     image = multiply_gram(basis)
     values, vectors = np.linalg.eigh(basis.T @ image)
     real = values > 1e-6 * values.max()
-    directions, singular_values, _ = np.linalg.svd(image @ vectors[:, real] / np.sqrt(values[real]), full_matrices=False)
+    gram_root = image @ vectors[:, real] / np.sqrt(values[real])
+    directions, singular_values, _ = np.linalg.svd(gram_root, full_matrices=False)
     return directions, singular_values
 
 
@@ -159,7 +160,7 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary, width: int)
 
     counts = sum_over_tasks(corpus.select("text"), count_terms)
     holders, total = counts[:-1], int(counts[-1])
-    return np.append(np.log((total + 1) / (holders + 1)) + 1, 0).astype(np.float32), total
+    return np.append(np.log((total + 2) / (holders + 1)), 0).astype(np.float32), total
 
 
 def _is_first_of_kind(ordered: np.ndarray) -> np.ndarray:
