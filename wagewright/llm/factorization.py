@@ -18,11 +18,11 @@ class Training:
     """How a machine is fitted. The penalties are priors: they weigh less as the examples grow in number."""
 
     factors: int = 4
-    steps: int = 600
-    batch_rows: int = 4096
+    steps: int = 400
+    batch_rows: int = 2048
     learning_rate: float = 0.15
-    weight_penalty: float = 0.3
-    factor_penalty: float = 0.6
+    weight_penalty: float = 0.25
+    factor_penalty: float = 0.8
     seed: int = 0
 
 

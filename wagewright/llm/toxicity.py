@@ -27,6 +27,10 @@ MAX_EXAMPLES = 200_000
 MAX_TERMS = 4096
 
 _STEM_BYTES = 6
+# The G statistic that chance exceeds once in a hundred times. The best few terms are kept even below it,
+# since a term may matter only beside another.
+_SIGNIFICANT = 6.63
+_ALWAYS_KEPT = 256
 
 
 @dataclass(frozen=True)
@@ -140,9 +144,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         return sum(F.when(seen > 0, seen * F.log(seen / (rows * share))).otherwise(0) for seen, share in cells)
 
     holders, toxic_holders = F.col("holders"), F.col("toxic")
-    dependence = evidence(holders, toxic_holders) + evidence(total - holders, toxic - toxic_holders)
-    best = counts.where(holders > 1).orderBy(dependence.desc(), "term").limit(max_terms).select("term")
-    return best.toArrow()["term"].to_numpy().view(np.uint32)
+    g = 2 * (evidence(holders, toxic_holders) + evidence(total - holders, toxic - toxic_holders))
+    best = counts.where(holders > 1).withColumn("g", g).orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
+    significant = np.count_nonzero(best["g"].to_numpy() >= _SIGNIFICANT)
+    return best["term"].to_numpy().view(np.uint32)[: max(significant, _ALWAYS_KEPT)]
 
 
 def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
