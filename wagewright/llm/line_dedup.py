@@ -147,8 +147,9 @@ class LineIndex:
         loads = references.groupBy("shard").agg(F.ceil(F.count("*") / group_rows).alias("salts"))
         salts = broadcast_if_small(stage(loads, "shard-loads"))
         columns = self.references.columns
-        probes = references.join(salts, "shard").selectExpr("shard", "pmod(xxhash64(doc_id, low), salts) salt", *columns)
-        filters = self.filters.join(salts, "shard").selectExpr("shard", "explode(sequence(0L, salts - 1)) salt", "slots")
+        one_salt, every_salt = "pmod(xxhash64(doc_id, low), salts) AS salt", "explode(sequence(0L, salts - 1)) AS salt"
+        probes = references.join(salts, "shard").selectExpr("shard", one_salt, *columns)
+        filters = self.filters.join(salts, "shard").selectExpr("shard", every_salt, "slots")
 
         def admit(lines: pa.Table, stored: pa.Table) -> pa.Table:
             if not stored.num_rows:

@@ -150,7 +150,8 @@ def _read_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if wire_type == 0:
             value, position = _read_varint(message, position)
         else:
-            size, start = _read_varint(message, position) if wire_type == 2 else ({1: 8, 5: 4}.get(wire_type), position)
+            fixed_size = {1: 8, 5: 4}.get(wire_type)
+            size, start = _read_varint(message, position) if wire_type == 2 else (fixed_size, position)
             if size is None or start + size > len(message):
                 raise ValueError("Not a protocol buffer message")
             value, position = message[start : start + size], start + size

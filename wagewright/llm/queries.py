@@ -42,7 +42,8 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the secrets of each kind, a digest of those found by pattern, and all as ``kind:start:end``."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), vocabulary_path(RANK_FILE, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, vocabulary_path(RANK_FILE, tokenizer_dir))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -93,7 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its lines, how many repeat those of an earlier document, and a digest of the others."""
     docs = read_table(spark, data_dir, "documents")
-    return LineIndex.build(docs).report(docs).selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) kept_sha256")
+    report = LineIndex.build(docs).report(docs)
+    return report.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 DEDUPLICATED_LINES_SQL = r"""

@@ -103,7 +103,8 @@ def write_token_records(
     ordered = texts.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
     map_batches(ordered, write_partition, _INDEX_SCHEMA).write.parquet(join_path(folder, "index"))
 
-    files = read_index(spark, folder).groupBy("file").agg(F.count("*").alias("records"), F.sum("n_tokens").alias("tokens"))
+    sizes = [F.count("*").alias("records"), F.sum("n_tokens").alias("tokens")]
+    files = read_index(spark, folder).groupBy("file").agg(*sizes)
     placed = running_total(files.withColumn("corpus", F.lit(0)), ["corpus"], ["file"], F.col("tokens"))
     placed.selectExpr("file", "records", "tokens", "total_before AS start").write.parquet(join_path(folder, "manifest"))
 

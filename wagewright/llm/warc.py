@@ -98,8 +98,8 @@ def _revisits(captures: DataFrame) -> DataFrame:
     """All captures but the first of each digest, with the id and URL of that first one."""
     counted = stage(captures.groupBy(*captures.columns).agg(F.count("*").alias("copies")), "captures")
     first = F.expr("min(struct(isnull(page_id), page_id, isnull(url), url, record_id)) AS first")
-    payloads = counted.groupBy("digest").agg(first, F.sum("copies").alias("captures"))
-    repeated = payloads.where("captures > 1").selectExpr("digest", "first.record_id AS refers_to", "first.url AS first_url")
+    payloads = counted.groupBy("digest").agg(first, F.sum("copies").alias("captures")).where("captures > 1")
+    repeated = payloads.selectExpr("digest", "first.record_id AS refers_to", "first.url AS first_url")
     later_copies = F.expr("copies - int(record_id = refers_to)")
     return (
         counted.join(stage(repeated, "repeated-payloads"), "digest")
