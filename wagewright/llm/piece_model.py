@@ -87,6 +87,9 @@ class PieceModel:
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizer_steps()))
         splitters = [pre_tokenizers.Metaspace(METASPACE, prepend_scheme="never", split=False)]
+        if self.is_unigram and self.byte_fallback:
+            # A text that spells the name of a byte piece must not be taken for that byte.
+            splitters.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
         if symbols := sorted(self._texts(Kind.USER_DEFINED), key=len, reverse=True):
             splitters.append(pre_tokenizers.Split(Regex("|".join(map(re.escape, symbols))), "isolated"))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splitters)
@@ -97,25 +100,22 @@ class PieceModel:
         if self.character_map:
             yield normalizers.Precompiled(self.character_map)
         if self.collapse_spaces:
-            yield normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), "")
+            yield normalizers.Replace(Regex(r"(?<![ ▁])[ ▁]++\z|\A +|(?<= ) +"), "")
         if self.dummy_prefix:
             yield normalizers.Prepend(METASPACE)
 
     def _decoder_steps(self) -> Iterator[decoders.Decoder]:
         for kind, surface in ((Kind.CONTROL, ""), (Kind.UNKNOWN, self.unknown_surface)):
             if texts := self._texts(kind):
-                yield decoders.Replace(Regex(rf"\A(?:{'|'.join(map(re.escape, texts))})\z"), surface)
+                yield decoders.Replace(Regex(rf"\A(?:{'|'.join(map(re.escape, texts))}) ?\z"), surface)
         yield from (decoders.Replace(METASPACE, " "), decoders.ByteFallback(), decoders.Fuse())
         if self.dummy_prefix:
             yield decoders.Strip(" ", left=1)
 
     def _unigram(self) -> models.Model:
-        # The names of byte and control pieces must lose to any other way of spelling them.
-        lowest = min(piece.score for piece in self.pieces) - 1
-        scores = [
-            (text, score if kind in (Kind.NORMAL, Kind.USER_DEFINED) else lowest * len(text))
-            for text, score, kind in self.pieces
-        ]
+        # No space survives the metaspace step, so a piece whose name ends in one matches no text.
+        hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
+        scores = [(f"{text} " if kind in hidden else text, score) for text, score, kind in self.pieces]
         return models.Unigram(scores, [piece.kind for piece in self.pieces].index(Kind.UNKNOWN), self.byte_fallback)
 
     def _bpe(self) -> models.Model:
