@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from wagewright.llm.documents import id_and_text
 from wagewright.llm.piece_model import METASPACE, Kind, PieceModel
 from wagewright.llm.tasks import Batches, cut_bytes, map_batches, slices_by_size, text_bytes, text_slices
-from wagewright.llm.word_cache import WordCache, encode_packed, limit_threads, unpack_ids
+from wagewright.llm.word_cache import WordCache, encode_texts, encode_words, limit_threads, unpack_ids
 from wagewright.schema import quote
 
 THREADS = 2
@@ -85,7 +85,8 @@ class PieceCodec:
         model = PieceModel.parse(serialized_model)
         self._tokenizer = model.to_tokenizer()
         self._original = SentencePieceProcessor(model_proto=serialized_model)
-        self._packed_ids = WordCache(self._encode) if model.is_wordwise else partial(encode_packed, self._encode)
+        self._apply = encode_words if model.is_wordwise else encode_texts
+        self._packed_ids = WordCache(self._verified_ids) if model.is_wordwise else self._verified_ids
         self._kinds = np.array([piece.kind for piece in model.pieces])
 
         # Each id has a second surface, for the start of a text, without the space that encoding put there.
@@ -116,11 +117,15 @@ class PieceCodec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        """The rebuilt tokenizer's ids, or a mark followed by the original's where those differ."""
-        rebuilt = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        original = self._original.encode(texts, num_threads=1)
-        return [ids if ids == expected else [_DISAGREEMENT, *expected] for ids, expected in zip(rebuilt, original)]
+    def _verified_ids(self, texts: pa.Array) -> pa.Array:
+        """The rebuilt tokenizer's packed ids, or a mark followed by the original's where those differ."""
+        rebuilt = self._apply(self._rebuilt_ids, texts)
+        original = self._apply(partial(self._original.encode, num_threads=1), texts)
+        marked = pc.binary_replace_slice(original, 0, 0, np.int32(_DISAGREEMENT).tobytes())
+        return pc.if_else(pc.equal(rebuilt, original), rebuilt, marked)
+
+    def _rebuilt_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _codec_for_tasks(spark: SparkSession, model_path: str, threads: int) -> Callable[[], PieceCodec]:

@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from wagewright.llm.documents import keyed_texts
 from wagewright.llm.files import open_location
 from wagewright.llm.tasks import Batches, cut_bytes, map_batches, offsets_of, text_slices
-from wagewright.llm.word_cache import WordCache, encode_packed, limit_threads, unpack_ids
+from wagewright.llm.word_cache import WordCache, encode_texts, encode_words, limit_threads, unpack_ids
 from wagewright.operators.joins import broadcast_if_small
 from wagewright.operators.running import running_total
 from wagewright.sources.folders import create_folder, folder_uri, join_path
@@ -253,7 +253,9 @@ def _encoder(definition: str, run: uuid.UUID) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordCache(encode) if _is_wordwise(json.loads(definition)) else partial(encode_packed, encode)
+    if _is_wordwise(json.loads(definition)):
+        return WordCache(partial(encode_words, encode))
+    return partial(encode_texts, encode)
 
 
 def _is_wordwise(definition: dict) -> bool:

@@ -7,33 +7,35 @@ up most of any corpus, and looking one up is two orders of magnitude faster than
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wagewright.llm.tasks import cut_bytes, offsets_of, slices_by_size, text_bytes
+from wagewright.llm.tasks import cut_bytes, slices_by_size, text_bytes
 
 CACHE_BYTES = 64 * 1024 * 1024
 
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
-_ENCODED_AT_ONCE = 64 * 1024
+_ENCODED_AT_ONCE = 256 * 1024
+_WORDS_PER_RUN = 40
+_SEPARATOR = "\x01"
 _SPACE = ord(" ")
 # SentencePiece reads this character as one more space, and runs of spaces are never cut.
 _LAST_BYTE_OF_METASPACE = "▁".encode()[-1]
 
 
 class WordCache:
-    """Gives the ids of ``encode`` for whole texts, calling it only on words that it does not remember.
+    """Gives the packed ids of ``encode`` for whole texts, calling it only on words that it does not remember.
 
-    Right only if ``encode(a + " " + b)`` is ``encode(a)`` followed by ``encode(b)`` whenever neither is empty
+    Right only if the ids of ``a + " " + b`` are those of ``a`` followed by those of ``b`` whenever neither is empty
     and ``a`` does not end in a space. When full, the cache forgets its newer half, which holds the rarer words.
     """
 
-    def __init__(self, encode: Encode, max_bytes: int = CACHE_BYTES) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
@@ -54,7 +56,7 @@ class WordCache:
 
         new_words = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new_words))
-        new_ids = encode_packed(self._encode, pc.binary_replace_slice(new_words, 0, 1, b"").cast(pa.large_string()))
+        new_ids = self._encode(pc.binary_replace_slice(new_words, 0, 1, b"").cast(pa.large_string()))
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(slots)
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
@@ -62,14 +64,28 @@ class WordCache:
         return ids
 
 
-def encode_packed(encode: Encode, texts: pa.Array) -> pa.Array:
-    """The ids of each text packed as 32-bit integers, without a cache. Tokenizers get a bounded batch at a time."""
-    packed = [pa.array([], pa.large_binary())]
-    for batch in slices_by_size(texts, pc.binary_length(texts).to_numpy(), _ENCODED_AT_ONCE):
-        sequences = encode(batch.to_numpy(zero_copy_only=False).tolist())
-        ids = np.fromiter(chain.from_iterable(sequences), np.int32)
-        packed.append(cut_bytes(ids, ids.itemsize * offsets_of(list(map(len, sequences)))))
-    return pa.concat_arrays(packed)
+def encode_texts(encode: Encode, texts: pa.Array) -> pa.Array:
+    """The ids of each text, packed as 32-bit integers."""
+    return pa.array([_pack(ids) for batch in _bounded_batches(texts) for ids in encode(batch)], pa.large_binary())
+
+
+def encode_words(encode: Encode, words: pa.Array) -> pa.Array:
+    """``encode_texts`` for a tokenizer that suits ``WordCache``, without its overhead for every short text.
+
+    Runs of words are joined by a rare separator, at whose ids the result is cut again. The words of a run that
+    cannot be joined, or does not come apart cleanly, are encoded one by one.
+    """
+    separator = _pack(encode([_SEPARATOR])[0])
+    if not separator:
+        return encode_texts(encode, words)
+    packed = []
+    for batch in _bounded_batches(words):
+        runs = [batch[start : start + _WORDS_PER_RUN] for start in range(0, len(batch), _WORDS_PER_RUN)]
+        for run, ids in zip(runs, encode([f" {_SEPARATOR} ".join(run) for run in runs])):
+            parts = _pack(ids).split(separator)
+            clean = all(word[-1:] not in " ▁" and len(part) % 4 == 0 for word, part in zip(run, parts))
+            packed += parts if clean and len(parts) == len(run) else map(_pack, encode(run))
+    return pa.array(packed, pa.large_binary())
 
 
 def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +99,16 @@ def limit_threads(threads: int) -> None:
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
 
 
+def _pack(ids: Sequence[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def _bounded_batches(texts: pa.Array) -> Iterator[list[str]]:
+    """Tokenizers take hundreds of bytes of memory for each one they are given at once."""
+    for batch in slices_by_size(texts, pc.binary_length(texts).to_numpy(), _ENCODED_AT_ONCE):
+        yield batch.to_numpy(zero_copy_only=False).tolist()
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the space before it, and the position of every text's first word."""
     data, offsets = text_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
