@@ -20,6 +20,8 @@ from wagewright.llm.words import hash_words, positions_in
 
 _OTHER_WORD_BUCKETS = 1 << 18
 _ROWS_IN_CACHE = 256
+# Smooths the IDF: in a corpus of a few passages, one occurrence must not make a word look common.
+_UNSEEN_PASSAGES = 1000
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary, width: int)
 
     counts = sum_over_tasks(corpus.select("text"), count_terms)
     holders, total = counts[:-1], int(counts[-1])
-    return np.append(np.log((total + 2) / (holders + 1)), 0).astype(np.float32), total
+    return np.append(np.log((total + _UNSEEN_PASSAGES) / (holders + 1)), 0).astype(np.float32), total
 
 
 def _is_first_of_kind(ordered: np.ndarray) -> np.ndarray:
