@@ -127,8 +127,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
 
     def read(record_type: str, payloads: bool) -> DataFrame:
-        records = warc.read_warc(spark, folder, payloads, extra_headers=[warc.PAGE_ID_HEADER])
-        return records.where(F.col("record_type") == record_type).withColumn("page_id", F.expr("bigint(page_id)"))
+        records = warc.read_warc(spark, folder, F.col("record_type") == record_type, payloads, [warc.PAGE_ID_HEADER])
+        return records.withColumn("page_id", F.col("page_id").cast("bigint"))
 
     size, digest = F.octet_length("payload").cast("bigint"), warc.base32_of_hex(F.sha1("payload"))
     measured = ["page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "record_id"]

@@ -31,19 +31,27 @@ _UNFINISHED = ".open"
 _BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, extra_headers: Sequence[str] = ()) -> DataFrame:
-    """The records of a WARC file, or of all such files under a folder. See ``warc_source`` for the options.
-
-    A missing header is null, and a folder without archives has no rows. A damaged file raises an error that
-    names it. Filter pushdown for Python data sources is switched on in the session.
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    extra_headers: Sequence[str] = (),
+) -> DataFrame:
+    """The records that satisfy ``where`` in a WARC file, or in all such files under a folder.
+
+    Conditions on header columns are decided before a payload is read; see ``warc_source`` for the columns and
+    options. A missing header is null, and a folder without archives has no rows. A damaged file raises an error
+    that names it. Filter pushdown for Python data sources is switched on in the session.
     """
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     options = {"extra_headers": ",".join(extra_headers), "min_partitions": spark.sparkContext.defaultParallelism}
     records = spark.read.load(folder_uri(spark, path), WarcDataSource.name(), payloads=payloads, **options)
-    # Spark reuses a loaded source's last pushed filters for a query that has none, so every query gets one.
-    return records.where("content_length IS NOT NULL")
+    # Spark 4.1 gives all scans of one loaded Python source the filters that were pushed last. No later filter
+    # can move past this non-deterministic one, so the result is right however often it is reused.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(
