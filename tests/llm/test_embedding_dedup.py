@@ -52,14 +52,22 @@ def test_tables_keep_their_recall_and_their_cell_size_as_the_input_grows(vectors
     assert np.mean(sharing) * vectors < 4 * 128
 
 
-def test_crowd_of_near_copies_is_counted_exactly_across_tiles(spark):
+@pytest.mark.parametrize("cell_rows", [8, 10_000], ids=["as crowds", "one by one"])
+def test_near_copies_are_counted_exactly_across_tiles(spark, cell_rows):
+    def around(centre, count, cosine):
+        return turned(np.tile(centre, (count, 1)), cosine, draw)
+
     draw = np.random.default_rng(3)
     lone = unit(draw.normal(size=(200, 32)))
-    crowd, chain = turned(np.tile(lone[0], (150, 1)), 0.995, draw), [lone[1]]
+    crowd, chain = around(lone[0], 150, 0.999), [lone[1]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.965, draw))
-    vectors = draw.permutation(np.vstack([lone, crowd, crowd[:40], 3 * crowd[:5], chain, turned(lone[2:], 0.899, draw)]))
-    found = embedding_groups(documents(spark, enumerate(vectors.tolist()), VECTORS), recall=0.99999, tile_rows=40)
+    # These link with all of the crowd, or with only some of it.
+    others = [around(lone[0], 20, 0.98), around(lone[0], 20, 0.901), around(turned(lone[0], 0.902, draw), 90, 0.999)]
+    vectors = np.vstack([lone, crowd, crowd[:40], 3 * crowd[:5], *others, chain, turned(lone[2:], 0.899, draw)])
+    vectors = draw.permutation(vectors)
+    table = documents(spark, enumerate(vectors.tolist()), VECTORS)
+    found = embedding_groups(table, recall=1 - 1e-8, cell_rows=cell_rows, tile_rows=40)
     assert_same_rows(found, groups_by_hand(vectors))
 
 

@@ -70,7 +70,7 @@ def test_reader_packs_files_and_takes_only_header_filters(tmp_path):
     assert reader.pushFilters([EqualTo(("record_type",), "response"), on_payload]) == [on_payload]
 
 
-def test_pushed_filters_agree_with_spark_and_do_not_outlive_their_query(spark, tmp_path):
+def test_pushed_filters_agree_with_spark_and_do_not_outlive_their_query(spark, tmp_path, capsys):
     headers = [{"WARC-Type": kind, "WARC-Target-URI": uri} for kind in ("request", "response") for uri in (None, "a", "b")]
     (tmp_path / "a.warc").write_bytes(b"".join(encode_record(fields, b"x" * at) for at, fields in enumerate(headers)))
     records = read_warc(spark, str(tmp_path)).select("record_type", "target_uri", "content_length")
@@ -78,7 +78,8 @@ def test_pushed_filters_agree_with_spark_and_do_not_outlive_their_query(spark, t
     for condition in ["record_type = 'response' AND target_uri NOT IN ('a', 'c')", "content_length BETWEEN 1 AND 3"]:
         pushed = read_warc(spark, str(tmp_path), condition).select(records.columns)
         assert_same_rows(pushed, copied.where(condition))
-        assert re.search(r"PushedFilters: \[\w", pushed._jdf.queryExecution().executedPlan().toString())
+        pushed.explain("formatted")
+        assert re.search(r"PushedFilters: \[\w", capsys.readouterr().out)
     assert records.where("target_uri = 'a'").count() == 2
     assert records.count() == 6
     both = records.where("record_type = 'request'").union(records.where("target_uri LIKE 'a%'"))

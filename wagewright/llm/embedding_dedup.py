@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewright.llm.components import TASK_EDGES, component_ids, smallest_reachable
-from wagewright.llm.lattice import LatticeHash, reaches
-from wagewright.llm.tasks import Batches, map_batches
+from wagewright.llm.components import TASK_EDGES, component_ids
+from wagewright.llm.cosine_links import CROWD_MEMBERS, FINDINGS, as_matrix, find_crowds, link_across, link_in_cell
+from wagewright.llm.lattice import LatticeHash
+from wagewright.llm.tasks import Batches, map_batches, run_starts
 from wagewright.llm.tiles import compare_in_tiles
+from wagewright.operators.joins import broadcast_if_small
 from wagewright.schema import quote
 from wagewright.sources.folders import stage
 
@@ -23,8 +26,6 @@ CELL_ROWS = 128
 PROBES = 3
 TILE_ROWS = 4096
 
-_PROBES_AT_ONCE = 128
-
 
 def embedding_groups(
     vectors: DataFrame,
@@ -48,7 +49,8 @@ def embedding_groups(
     vectors of different lengths never link. Repeated rows link with each other and get the same result. A null
     id never names a group, unless the group has no other.
 
-    Equal vectors are searched once, and pairs never leave the task that verifies them: it reports a count and
+    Equal vectors are searched once, and so is a crowd of near copies, whose members are compared one by one only
+    with vectors about the threshold away. Pairs never leave the task that verifies them: it reports a count and
     one spanning edge per vector.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
@@ -59,15 +61,15 @@ def embedding_groups(
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
     lattice = LatticeHash.sized_for(nodes.count(), threshold, recall, cell_rows, probes)
-    verify = partial(_verify, lattice, threshold)
-    found = compare_in_tiles(_probes(nodes, lattice), verify, "node bigint, root bigint, links bigint", tile_rows)
-    found = stage(found, "vector-links")
-
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = nodes.join(degrees, "node", "left").selectExpr(
-        "node", "first_id", "identity", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
-    groups = component_ids(counted, found.selectExpr("node AS a", "root AS b"), task_edges)
+    located = stage(_locate(nodes.select("node", "copies", "vector"), lattice), "vector-cells")
+    members = stage(_crowd_members(located, threshold, crowded_rows=4 * cell_rows), "crowd-members")
+    verify = partial(link_in_cell, lattice, threshold)
+    found = stage(compare_in_tiles(_probes(located, members, lattice), verify, FINDINGS, tile_rows), "vector-links")
+    shared, undecided = found.where("links IS NOT NULL"), found.where("links IS NULL")
+    own = _settle(undecided, _with_leaders(located, members), threshold, tile_rows)
+
+    edges = shared.union(own).select("node", "root").union(members.select("node", "leader")).toDF("a", "b")
+    groups = component_ids(_count_links(nodes, members, shared, own), edges, task_edges)
     linkable = rows.join(groups, "identity").select("vec_id", "n_links", "component_id")
     unusable = rows.where("identity IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linkable.union(unusable).withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -86,79 +88,75 @@ def _identified(vectors: DataFrame, id_column: str, vector_column: str) -> DataF
     return selected.selectExpr("*", identity)
 
 
-def _probes(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """Every distinct vector once for each cell that it lies in or probes."""
+def _locate(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
+    """Append ``cells``: table by table, the cell that each vector lies in and those that it probes."""
 
     def add_cells(batches: Batches) -> Batches:
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"])
             for length in pc.unique(lengths):
                 alike = batch.filter(pc.equal(lengths, length))
-                matrix, norms = _as_matrix(alike["vector"])
+                matrix, norms = as_matrix(alike["vector"])
                 units = matrix / norms[:, None]
                 cells = np.hstack([lattice.cells(units, table) for table in range(lattice.tables)])
                 offsets = np.arange(len(cells) + 1) * cells.shape[1]
                 yield alike.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
-    carried = nodes.select("node", "copies", "vector")
-    located = stage(map_batches(carried, add_cells, f"{carried.schema.toDDL()}, cells array<bigint>"), "vector-cells")
-    per_table = lattice.probes + 1
-    return located.selectExpr(*carried.columns, "posexplode(cells) AS (position, bucket)").selectExpr(
-        "bucket", *carried.columns, f"int(position div {per_table}) AS table", f"position % {per_table} = 0 AS home"
-    )
-
+    return map_batches(nodes, add_cells, f"{nodes.schema.toDDL()}, cells array<bigint>")
 
-def _verify(
-    lattice: LatticeHash, threshold: float, tile: pa.RecordBatch, probes: np.ndarray, entries: np.ndarray
-) -> pa.RecordBatch | None:
-    """For each vector that gains links in this tile: how many, copies included, and a node it is connected to."""
-    nodes, copies, table = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["table"][0].as_py()
-    matrix, norms = _as_matrix(tile["vector"])
-    stored = matrix[entries].T
-    close = np.zeros((len(probes), len(entries)), bool)
-    for part in _parts(len(probes)):
-        close[part] = matrix[probes[part]] @ stored / np.outer(norms[probes[part]], norms[entries]) >= threshold
-    close &= probes[:, None] != entries
-    if not close.any():
-        return None
-
-    linked = np.union1d(probes[close.any(axis=1)], entries[close.any(axis=0)])
-    cells = np.zeros((table + 1, len(nodes), lattice.probes + 1), np.int64)
-    cells[:, linked] = [lattice.cells(matrix[linked] / norms[linked, None], earlier) for earlier in range(table + 1)]
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for part in _parts(len(probes)):
-        probe, entry = np.nonzero(close[part])
-        a, b = _first_meetings(cells, nodes, probes[part][probe], entries[entry])
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        roots = smallest_reachable(len(nodes), roots[a], roots[b])[roots]
-    gained = links > 0
-    return pa.record_batch({"node": nodes[gained], "root": nodes[roots[gained]], "links": links[gained]})
-
-
-def _first_meetings(cells: np.ndarray, nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of the pairs in which ``a`` probed the cell of ``b`` in the last table of ``cells``, those to count here.
-
-    A pair counts in the first table where it meets. If each finds the other there, the smaller node counts it.
-    """
-    for earlier in cells[:-1]:
-        of_a, of_b = earlier[a], earlier[b]
-        unmet = ~(reaches(of_a, of_b) | reaches(of_b, of_a))
-        a, b = a[unmet], b[unmet]
-    counts_here = (nodes[a] < nodes[b]) | ~reaches(cells[-1][b], cells[-1][a])
-    return a[counts_here], b[counts_here]
 
+def _crowd_members(located: DataFrame, threshold: float, crowded_rows: int) -> DataFrame:
+    """The crowds in those cells of the first table that hold over ``crowded_rows``. A huge one is found in parts."""
 
-def _as_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors as rows of doubles, and their norms.
-
-    Each is scaled by a power of two, which changes no cosine, so that its squares neither overflow nor vanish.
-    """
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    matrix = np.ldexp(matrix, -exponents)
-    return matrix, np.linalg.norm(matrix, axis=1)
+    def gather(batches: Batches) -> Batches:
+        for batch in batches:
+            for start, end in pairwise([*run_starts(batch["cell"].to_numpy()), len(batch)]):
+                yield from find_crowds(threshold, batch[start:end])
+
+    homes = located.selectExpr("cells[0] AS cell", "node", "copies", "vector")
+    crowded = homes.groupBy("cell").count().where(F.col("count") > crowded_rows).select("cell")
+    residents, order = homes.join(broadcast_if_small(crowded), "cell", "left_semi"), ["cell", F.xxhash64("vector")]
+    return map_batches(residents.repartitionByRange(*order).sortWithinPartitions(*order), gather, CROWD_MEMBERS)
+
+
+def _probes(located: DataFrame, members: DataFrame, lattice: LatticeHash) -> DataFrame:
+    """Every vector, and for a crowd only its leader, once for each cell that it lies in or probes."""
+    crowds = members.groupBy("leader").agg(F.sum("copies"), F.max("angle")).toDF("node", "crowd", "widest")
+    searched = (
+        located.join(broadcast_if_small(members.where("node != leader").select("node")), "node", "left_anti")
+        .join(broadcast_if_small(crowds), "node", "left")
+        .selectExpr("node", "vector", "coalesce(crowd, copies) AS copies", "coalesce(widest, 0) AS radius", "cells")
+    )
+    per_table = lattice.probes + 1
+    visits = searched.selectExpr("*", "posexplode(cells) AS (position, bucket)")
+    visits = visits.selectExpr("*", f"int(position div {per_table}) AS table", f"position % {per_table} = 0 AS home")
+    return visits.drop("cells", "position")
+
+
+def _settle(undecided: DataFrame, vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The findings between the ``vectors`` that the two leaders of each ``undecided`` pair stand for."""
+    if undecided.isEmpty():
+        return undecided
+    pairs = stage(undecided.withColumn("bucket", F.monotonically_increasing_id()), "undecided-pairs")
+    sides = pairs.selectExpr("bucket", "stack(2, node, true, root, false) AS (leader, visiting)")
+    rows = sides.join(vectors, "leader").withColumn("home", ~F.col("visiting")).drop("leader", "cells")
+    return stage(compare_in_tiles(rows, partial(link_across, threshold), FINDINGS, tile_rows), "settled-links")
+
+
+def _count_links(nodes: DataFrame, members: DataFrame, shared: DataFrame, own: DataFrame) -> DataFrame:
+    """Each node's ``n_links``: to its own copies, its crowd, what its leader links in ``shared``, and its ``own``."""
+    of_leaders = shared.select("node", "links").union(members.select("leader", "copies")).toDF("leader", "links")
+    # A member's copies are counted with its crowd already.
+    of_nodes = own.select("node", "links").union(members.selectExpr("node", "-copies"))
+    return (
+        _with_leaders(nodes, members)
+        .join(of_nodes.groupBy("node").agg(F.sum("links").alias("own")), "node", "left")
+        .join(of_leaders.groupBy("leader").agg(F.sum("links").alias("shared")), "leader", "left")
+        .selectExpr("node", "first_id", "identity", "copies - 1 + coalesce(own, 0) + coalesce(shared, 0) AS n_links")
+    )
 
 
-def _parts(count: int) -> list[slice]:
-    return [slice(start, start + _PROBES_AT_ONCE) for start in range(0, count, _PROBES_AT_ONCE)]
+def _with_leaders(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Append each node's ``leader``, which outside a crowd is the node itself."""
+    joined = nodes.join(members.select("node", "leader"), "node", "left")
+    return joined.withColumn("leader", F.coalesce("leader", "node"))
