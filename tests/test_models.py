@@ -14,13 +14,25 @@ from wagewright.functions.skills import SKILLS
 from wagewright.models.salary_model import estimate_salaries
 from wagewright.models.skill_discovery import discover_skills
 from wagewright.models.skill_tagger import tag_skills
+from wagewright.operators import joins
 from wagewright.queries import models, skills
 from wagewright.queries.inputs import processed, raw_postings
 from wagewright.sources.tables import literal_table, read_table
+from wagewright.together import run_together
 
 TEXTS = "job_id long, job_description string"
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_route(request, spark, monkeypatch):
+    """Run a test as it is, and again as if no lookup were small enough to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_skill_premiums_solve_the_full_least_squares_problem(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -66,6 +78,15 @@ def test_pay_model_ignores_ids_and_held_out_pay_and_always_predicts(spark, awkwa
     )
 
 
+def test_rare_agency_moves_its_prediction_among_many_commoner_traits(spark):
+    usual = [made_up.posting(job_id=5 * at + 1, agency=f"Agency {at % 700}") for at in range(700 * 6)]
+    generous = {"agency": "Rare", "salary_range_from": 40.0, "salary_range_to": 80.0}
+    rare = [made_up.posting(job_id=job, **generous) for job in (2, 7, 12, 17, 22, 5)]
+    predictions = estimate_salaries(made_up.table(spark, [*usual, *rare, made_up.posting(job_id=10)])).predictions
+    predicted = {row.job_id: row.predicted_salary for row in predictions.where("held_out").collect()}
+    assert predicted[5] > 35 and predicted[10] == pytest.approx(15, rel=0.05)
+
+
 @pytest.mark.parametrize(("trained_on", "expected"), [([], None), ([1], 15.0)])
 def test_pay_model_with_next_to_nothing_to_learn_from(spark, trained_on, expected):
     rows = [made_up.posting(job_id=job) for job in [*trained_on, 5]] + [made_up.posting(salary_range_to=math.inf)]
@@ -87,7 +108,21 @@ def test_tagger_is_accurate_on_held_out_jobs(spark, medium_data):
     assert all(0 <= row.score <= 1 for row in tags)
 
 
-def test_tagger_learns_paraphrases_and_negation_from_training_jobs_only(spark):
+def test_tagger_stays_accurate_when_every_description_is_long(spark, medium_data):
+    filler = ". " + " " * 10_000 + "The office is open on weekdays. " * 320
+    padded = raw_postings(spark, medium_data).withColumn("job_description", F.concat("job_description", F.lit(filler)))
+    assert tag_skills(padded, read_table(spark, medium_data, "skill_labels")).accuracy.first().f1 > 0.85
+
+
+def test_model_queries_agree_with_their_accuracy_reports(spark, small_data):
+    queries = (models.skill_tagger, models.skill_tagger_accuracy, models.salary_prediction_error)
+    tags, (accuracy,), (errors,) = run_together(spark, *[lambda q=q: q(spark, small_data).collect() for q in queries])
+    labelled = {row.job_id for row in read_table(spark, small_data, "skill_labels").collect()}
+    assert accuracy.tagged_pairs == sum(row.job_id % 5 == 0 and row.job_id in labelled for row in tags) > 0
+    assert errors.model_error < errors.baseline_error
+
+
+def test_tagger_learns_paraphrases_and_negation_from_training_jobs_only(spark, either_route):
     examples = [
         ("Routine work. You will tend pod fleets.", ["Kubernetes", None, "Kubernetes"]),
         ("Routine work. You will tend pod fleets!", ["Kubernetes"]),
@@ -123,7 +158,7 @@ def test_discovery_recovers_terms_taken_off_the_list(spark, medium_data):
     assert len(found) < 60
 
 
-def test_discovery_needs_several_trusted_wordings(spark):
+def test_discovery_needs_several_trusted_wordings(spark, either_route):
     wordings = ["Skill with {} is a plus.", "We train you in {}.", "{} helps a lot."]
     texts = [wording.format(name) for wording in wordings for name in ("SQL", "C#", "Java", "arc welding")]
     texts += ["Skill with people is a plus."] * 50 + ["We like SQL here.", "We like lunch here.", None, "", "..."]
@@ -132,6 +167,15 @@ def test_discovery_needs_several_trusted_wordings(spark):
     assert_same_rows(found.select("phrase", "wording_count", "mention_count"), [("arc welding", 3, 3)])
 
 
+def test_long_terms_work_as_seeds_and_can_be_discovered(spark):
+    listed, unlisted = (" ".join(f"{stem}{at}" for at in range(12)) for stem in ("known", "new"))
+    wordings = ["Skill with {} is a plus.", "We train you in {}."]
+    texts = [wording.format(name) for wording in wordings for name in ("SQL", "Java", listed, unlisted)]
+    terms = literal_table(spark, [("SQL", "SQL"), ("Java", "Java"), (listed, "Long")], "term string, skill string")
+    found = discover_skills(literal_table(spark, enumerate(texts), TEXTS), terms)
+    assert_same_rows(found.select("phrase", "example"), [(unlisted, f"you in {unlisted}")])
+
+
 def test_nothing_is_discovered_or_predicted_without_postings(spark, empty_data):
     assert models.discover_skills(spark, empty_data).collect() == []
     assert models.salary_prediction(spark, empty_data).collect() == []

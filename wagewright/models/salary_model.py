@@ -3,6 +3,9 @@
 Pay is multiplicative: a senior post pays so many percent more, an hourly rate is a fixed fraction of a
 yearly one. So the model is a ridge regression of log pay on the posting's traits, such as its career
 level, year, required degree and the words of its title.
+
+Every trait has an effect. Common traits overlap heavily, so theirs are solved together. The long tail of
+small agencies and unusual words then shares out what is left unexplained, in a table of any size.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ from wagewright.functions.text import words
 from wagewright.models.holdout import is_held_out
 from wagewright.operators.comparisons import required_degree
 from wagewright.operators.features import matched_skills
+from wagewright.operators.joins import lookup_join
 from wagewright.operators.processing import distinct_rows
-from wagewright.schema import SALARY_FROM, SALARY_TO, find_column, require_salary_bounds
-from wagewright.sources.folders import stage
+from wagewright.schema import SALARY_FROM, SALARY_TO, find_column, literal, require_salary_bounds
+from wagewright.sources.folders import checkpoint, stage
 
 # Columns whose whole value is a trait.
 CATEGORICAL_TRAITS = (
@@ -36,6 +40,7 @@ CATEGORICAL_TRAITS = (
 )
 
 _KNOWN = ("job_id", "business_title", "actual_salary", "held_out")
+_IS_TRAINING = "actual_salary IS NOT NULL AND NOT held_out"
 
 
 class SalaryEstimates(NamedTuple):
@@ -45,27 +50,32 @@ class SalaryEstimates(NamedTuple):
     errors: DataFrame
 
 
-def estimate_salaries(raw: DataFrame, coefficients: int = 600, ridge: float = 1.0) -> SalaryEstimates:
+def estimate_salaries(raw: DataFrame, solved_together: int = 600, ridge: float = 1.0) -> SalaryEstimates:
     """Learn pay from the distinct raw postings that state it and are not held out, and predict it for all.
 
-    The model has a coefficient for each of the most common traits and is solved in one pass over all
-    training rows. Predictions stay within the range of pay seen in training, and are null only if
-    there is nothing to learn from. The baseline always predicts the (sketched) training median.
+    The ``solved_together`` most common traits take one pass over all training rows, and all the others a second.
+    Predictions stay within the range of pay seen in training, and are null only if there is nothing to
+    learn from. The baseline always predicts the (sketched) training median.
     """
     require_salary_bounds(raw)
     columns = ("job_id", "business_title", _actual_salary(), is_held_out().alias("held_out"), _traits(raw))
-    postings = stage(distinct_rows(raw, *columns).select(*_KNOWN, "traits"), "salary-traits")
-    training = postings.where("actual_salary IS NOT NULL AND NOT held_out")
+    numbered = distinct_rows(raw, *columns).select(*_KNOWN, "traits", F.monotonically_increasing_id().alias("row"))
+    postings = stage(numbered, "salary-traits")
+    training = postings.where(_IS_TRAINING)
     rows, lowest, highest, median = training.selectExpr(
         "count(*)", "min(actual_salary)", "max(actual_salary)", "percentile_approx(actual_salary, 0.5)"
     ).first()
 
     if rows and lowest < highest:
-        encoder = _trait_encoder(training, coefficients)
+        common = _most_common_traits(training, solved_together)
+        encoder = CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features", binary=True)
         regression = LinearRegression(solver="normal", regParam=ridge / rows, standardization=False)
         model = regression.fit(encoder.transform(training).withColumn("label", F.log("actual_salary")))
+        rare = f"filter(traits, trait -> trait NOT IN ({', '.join(map(literal, common))})) AS rare_traits"
+        rough = model.transform(encoder.transform(postings)).selectExpr(*_KNOWN, "row", "prediction", rare)
+        refined = _add_rare_effects(stage(rough, "rough-salaries"), ridge)
         log_pay = F.greatest(F.least("prediction", F.lit(math.log(highest))), F.lit(math.log(lowest)))
-        predicted = model.transform(encoder.transform(postings)).withColumn("predicted_salary", F.exp(log_pay))
+        predicted = refined.withColumn("predicted_salary", F.exp(log_pay))
     else:
         predicted = postings.withColumn("predicted_salary", F.lit(lowest).cast("double"))
 
@@ -88,10 +98,22 @@ def _traits(raw: DataFrame) -> Column:
     return F.concat(F.array(*traits), F.array_distinct(title_words), matched_skills(raw)).alias("traits")
 
 
-def _trait_encoder(training: DataFrame, size: int) -> CountVectorizerModel:
+def _most_common_traits(training: DataFrame, count: int) -> list[str]:
     counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(size)]
-    return CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features", binary=True)
+    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(count)]
+
+
+def _add_rare_effects(rough: DataFrame, ridge: float) -> DataFrame:
+    """Move each ``prediction`` by the smoothed mean residual of each of the posting's ``rare_traits``.
+
+    A posting's rare traits share its residual, so traits that always come together do not count it twice.
+    """
+    uses = rough.selectExpr("*", "explode(rare_traits) AS trait")
+    effect = F.sum(F.log("actual_salary") - F.col("prediction")) / (F.sum(F.size("rare_traits")) + ridge)
+    effects = checkpoint(uses.where(_IS_TRAINING).groupBy("trait").agg(effect.alias("effect")))
+    applied = lookup_join(uses.select("row", "trait"), effects, ["trait"])
+    shifted = rough.join(applied.groupBy("row").agg(F.sum("effect").alias("shift")), "row", "left")
+    return shifted.withColumn("prediction", F.expr("prediction + coalesce(shift, 0)"))
 
 
 def _held_out_errors(predictions: DataFrame, training_rows: int, median: float | None) -> DataFrame:

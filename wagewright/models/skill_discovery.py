@@ -14,7 +14,7 @@ from wagewright.functions.text import WORD_CHARACTER, sentences
 from wagewright.operators.features import select_text_column
 from wagewright.operators.joins import lookup_join
 from wagewright.schema import quote
-from wagewright.sources.folders import checkpoint
+from wagewright.sources.folders import checkpoint, stage
 
 # A word keeps inner and trailing signs, as in '.net', 'drag-and-drop' and 'c++'. Other signs stand alone.
 _RUN = f"[{WORD_CHARACTER}\\p{{M}}]++"
@@ -22,17 +22,18 @@ _WORD = rf"\.?{_RUN}(?:[-./&'’]{_RUN})*+[+#]*+"
 _ONLY_WORDS = rf"\A{_WORD}(?: {_WORD})*+\z"
 
 _WORDING = ["before", "after"]
+# Stands before and after a sentence. No text can yield it as one token.
+_EDGE = "<>"
 
 
 def discover_skills(
     postings: DataFrame,
     terms: DataFrame,
-    max_words: int = 8,
     min_skills: int = 3,
     min_precision: float = 0.2,
     min_wordings: int = 2,
 ) -> DataFrame:
-    """Candidate terms of up to ``max_words`` words that ``terms`` lacks, most certain first.
+    """Candidate terms, of any length, that ``terms`` lacks, most certain first.
 
     A wording is the two tokens before a gap and the one after it. It is trusted if listed terms of
     ``min_skills`` skills stand in it and make up ``min_precision`` of the phrases that do. A phrase is
@@ -43,52 +44,58 @@ def discover_skills(
     """
     listed = terms.select(F.array_join(_tokens(F.col("term")), " ").alias("phrase"), "skill").where("phrase != ''")
     known = checkpoint(listed.groupBy("phrase").agg(F.min("skill").alias("skill")))
-    gaps = _gaps(checkpoint(_distinct_sentences(postings)), max_words)
-    wordings = checkpoint(_wordings(gaps, known, min_skills))
-    fillers = checkpoint(_fillers(gaps, wordings).join(known, "phrase", "left"))
+    corpus = stage(_distinct_sentences(postings), "sentences")
+    wordings = checkpoint(_wordings(corpus, known, min_skills))
+    fillers = checkpoint(_fillers(corpus, wordings).join(known, "phrase", "left"))
     return _rank_candidates(fillers, min_precision, min_wordings)
 
 
-def _gaps(corpus: DataFrame, max_words: int) -> DataFrame:
-    """Every place where a phrase could start: the two tokens ``before`` it, its ``first`` and the ``rest``."""
-    positions = corpus.selectExpr("*", "posexplode_outer(tokens) AS (at, first)").where("first != ''")
-    return positions.selectExpr(
-        "get(tokens, at - 2) || ' ' || get(tokens, at - 1) AS before",
-        "first",
-        f"slice(tokens, at + 1, {max_words + 1}) AS rest",
-        "mentions",
-    )
-
-
-def _wordings(gaps: DataFrame, known: DataFrame, min_skills: int) -> DataFrame:
+def _wordings(corpus: DataFrame, known: DataFrame, min_skills: int) -> DataFrame:
     """The wordings that surround the listed terms of at least ``min_skills`` skills."""
     terms = known.selectExpr("split(phrase, ' ') AS term", "skill").selectExpr("term[0] AS first", "*")
+    starts = lookup_join(corpus.selectExpr("sentence", "posexplode(tokens) AS (at, first)"), terms, ["first"])
+    before, after = "get(tokens, at - 2) || ' ' || get(tokens, at - 1)", "get(tokens, at + size(term))"
     return (
-        lookup_join(gaps, terms, ["first"])
-        .where("size(rest) > size(term) AND slice(rest, 1, size(term)) = term")
-        .groupBy("before", F.expr("get(rest, size(term)) AS after"))
+        _beside_sentence(starts.drop("first"), corpus)
+        .where("slice(tokens, at + 1, size(term)) = term")
+        .groupBy(F.expr(before).alias("before"), F.expr(after).alias("after"))
         .agg(F.count_distinct("skill").alias("skills"))
         .where(F.col("skills") >= min_skills)
         .select(*_WORDING)
     )
 
 
-def _fillers(gaps: DataFrame, wordings: DataFrame) -> DataFrame:
-    """Each phrase of plain words that stands in a wording, with the number of its ``mentions`` there."""
-    # Few places follow the opening of a wording, and only there are phrases of every length tried.
-    opened = lookup_join(gaps, wordings.select("before").distinct(), ["before"])
-    spans = opened.selectExpr("*", "posexplode_outer(rest) AS (length, after)")
+def _fillers(corpus: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each phrase of plain words that stands in a wording, with the number of its ``mentions`` there.
+
+    A phrase runs from an opening to the next closing token, unless the same opening comes again first.
+    So a wording reads a sentence once, however long that is.
+    """
+    pairs = "array_distinct(transform(tokens, (token, at) -> token || ' ' || get(tokens, at + 1)))"
+    opened = lookup_join(corpus.selectExpr("sentence", f"explode({pairs}) AS before"), wordings, ["before"])
+    cut_after_openings = r"split(replace(' ' || array_join(tokens, ' ') || ' ', opening, opening || '\n '), '\n')"
     return (
-        lookup_join(spans, wordings, _WORDING)
-        .groupBy(*_WORDING, F.expr("array_join(slice(rest, 1, length), ' ') AS phrase"))
+        _beside_sentence(opened, corpus)
+        .selectExpr("*", "' ' || before || ' ' AS opening", "' ' || after || ' ' AS closing")
+        .selectExpr("*", f"posexplode({cut_after_openings}) AS (openings_passed, rest)")
+        .where("openings_passed > 0 AND contains(rest, closing)")
+        .groupBy(*_WORDING, F.expr("trim(substring_index(rest, closing, 1)) AS phrase"))
         .agg(F.sum("mentions").alias("mentions"))
         .where(F.col("phrase").rlike(_ONLY_WORDS))
     )
 
 
+def _beside_sentence(findings: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Give findings their sentence's columns. They travel together, so that its tokens move only once."""
+    details = F.struct(*[name for name in findings.columns if name != "sentence"])
+    gathered = findings.groupBy("sentence").agg(F.collect_list(details).alias("findings"))
+    return corpus.join(gathered, "sentence").select("tokens", "mentions", F.inline("findings"))
+
+
 def _rank_candidates(fillers: DataFrame, min_precision: float, min_wordings: int) -> DataFrame:
     precisions = fillers.groupBy(*_WORDING).agg(F.expr("count(skill) / count(*) AS precision"))
     trusted = checkpoint(precisions.where(F.col("precision") >= min_precision))
+    example = f"trim(replace(concat_ws(' ', before, phrase, after), '{_EDGE}'))"
     return (
         lookup_join(fillers.where("skill IS NULL"), trusted, _WORDING)
         .groupBy("phrase")
@@ -96,7 +103,7 @@ def _rank_candidates(fillers: DataFrame, min_precision: float, min_wordings: int
             F.expr("round(1 - exp(sum(ln(1 - precision))), 9) AS score"),
             F.count("*").alias("wording_count"),
             F.sum("mentions").alias("mention_count"),
-            F.expr("max_by(trim(concat_ws(' ', before, phrase, after)), struct(mentions, before, after)) AS example"),
+            F.expr(f"max_by({example}, struct(mentions, before, after)) AS example"),
         )
         .where(F.col("wording_count") >= min_wordings)
         .orderBy(F.desc("score"), F.desc("mention_count"), "phrase")
@@ -104,11 +111,11 @@ def _rank_candidates(fillers: DataFrame, min_precision: float, min_wordings: int
 
 
 def _distinct_sentences(postings: DataFrame) -> DataFrame:
-    """Each different sentence once, as ``tokens`` between empty ones that mark its start and end."""
+    """Each different ``sentence`` once, numbered, as ``tokens`` between marks for its start and end."""
     text = F.col(quote(select_text_column(postings)))
     counts = postings.select(F.explode(sentences(text)).alias("sentence")).groupBy("sentence").count()
-    tokens = F.concat(F.expr("array('', '')"), _tokens(F.col("sentence")), F.expr("array('')"))
-    return counts.select(tokens.alias("tokens"), F.col("count").alias("mentions"))
+    tokens = F.concat(F.lit([_EDGE, _EDGE]), _tokens(F.col("sentence")), F.lit([_EDGE]))
+    return counts.select(F.monotonically_increasing_id(), tokens, "count").toDF("sentence", "tokens", "mentions")
 
 
 def _tokens(text: Column) -> Column:

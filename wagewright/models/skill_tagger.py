@@ -8,8 +8,9 @@ The model is a table that a person can read, with two kinds of entries:
   knowledge of SQL is needed'. It has no skill, and its weight is the share that is confirmed.
 
 A job's score for a skill is its best cue, times the weight of any veto in that cue's sentence. Training
-and tagging are counts and joins, so neither the vocabulary nor the number of skills is limited. Postings
-repeat their sentences heavily, so both take each different sentence apart only once.
+and tagging are counts and joins, so neither the vocabulary nor the number of skills is limited. A job counts
+once for each phrase it holds, however long its text and however many its versions. Postings repeat their
+sentences heavily, so each different sentence is split into words, and scored, only once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from wagewright.functions.text import WORD_CHARACTER, sentences
 from wagewright.models.holdout import is_held_out
 from wagewright.operators.joins import lookup_join
 from wagewright.sources.folders import checkpoint, stage
+from wagewright.together import run_together
 
 # Trailing signs keep C, C++ and C# apart.
 _WORD = f"{WORD_CHARACTER}+[+#]*"
@@ -31,9 +33,6 @@ _WORD = f"{WORD_CHARACTER}+[+#]*"
 # A share counts as high or low only if it stays so when moved by this many standard errors.
 _CAUTION = 1.64
 
-# A job with more text than this weighs as much in training as one with this many characters.
-_FULL_WEIGHT_LENGTH = 1000
-
 
 class SkillTags(NamedTuple):
     """The ``tags`` of all jobs, the ``model`` behind them, and one row of held-out ``accuracy``."""
@@ -43,24 +42,46 @@ class SkillTags(NamedTuple):
     accuracy: DataFrame
 
 
+class _Corpus(NamedTuple):
+    """The ``words`` of all different ``sentences`` by their fingerprint, and which ``job_id`` ``uses`` which."""
+
+    sentences: DataFrame
+    uses: DataFrame
+
+
 def tag_skills(postings: DataFrame, labels: DataFrame, min_score: float = 0.5) -> SkillTags:
     """Learn from the labelled jobs that are not held out, and tag every job that has a description.
 
     ``labels`` has one row per ``job_id`` with its array of ``skills``.
     """
-    texts = postings.select("job_id", "job_description").where("job_id IS NOT NULL AND job_description IS NOT NULL")
+    corpus = _split(postings)
     labels = labels.select("job_id", F.array_distinct(F.array_compact("skills")).alias("skills"))
-    labelled = checkpoint(labels.join(_training_weights(texts), "job_id"))
-    model = _train(texts, labelled.where(~is_held_out()), min_score)
-    tags = stage(apply_tagger(texts, model, min_score), "skill-tags")
-    return SkillTags(tags, model, _accuracy(tags.where(is_held_out()), labelled.where(is_held_out())))
+    model = _train(corpus, labels.where(~is_held_out()), min_score)
+    tags = stage(_tag(corpus, model, min_score), "skill-tags")
+    measurable = labels.where(is_held_out()).join(corpus.uses.select("job_id").distinct(), "job_id")
+    return SkillTags(tags, model, _accuracy(tags.where(is_held_out()), measurable))
 
 
-def apply_tagger(texts: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
+def apply_tagger(postings: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
     """One row per ``job_id`` and ``skill`` found in its descriptions, with a ``score`` of up to 1."""
-    split = _sentences(texts, "job_id")
+    return _tag(_split(postings), model, min_score)
+
+
+def _split(postings: DataFrame) -> _Corpus:
+    identified = postings.where("job_id IS NOT NULL")
+    split = identified.select("job_id", F.explode(sentences(F.col("job_description"))).alias("sentence"))
     split = split.withColumn(FINGERPRINT, fingerprint(split, ["sentence"]))
-    evidence = lookup_join(_phrases(split.drop("job_id").distinct(), FINGERPRINT), model, ["phrase"])
+    words = F.regexp_extract_all(F.lower("sentence"), F.lit(_WORD), 0).alias("words")
+    stored = run_together(
+        postings.sparkSession,
+        lambda: stage(split.drop("job_id").distinct().select(FINGERPRINT, words), "sentences"),
+        lambda: stage(split.drop("sentence").distinct(), "sentence-uses"),
+    )
+    return _Corpus(*stored)
+
+
+def _tag(corpus: _Corpus, model: DataFrame, min_score: float) -> DataFrame:
+    evidence = lookup_join(_phrases(corpus.sentences, FINGERPRINT), model, ["phrase"])
     sentence_tags = (
         evidence.groupBy(FINGERPRINT, "skill")
         .agg(F.max("weight").alias("cue"), F.expr("min(if(skill IS NULL, weight, 1D)) AS veto"))
@@ -68,65 +89,41 @@ def apply_tagger(texts: DataFrame, model: DataFrame, min_score: float = 0.5) ->
         .where(F.col("skill").isNotNull() & (F.col("score") >= min_score))
         .select(FINGERPRINT, "skill", "score")
     )
-    tagged = lookup_join(split.drop("sentence"), checkpoint(sentence_tags), [FINGERPRINT])
+    tagged = lookup_join(corpus.uses, checkpoint(sentence_tags), [FINGERPRINT])
     return tagged.groupBy("job_id", "skill").agg(F.max("score").alias("score"))
 
 
-def _training_weights(texts: DataFrame) -> DataFrame:
-    """The weight of each of a job's descriptions, such that no job outweighs the others by sheer volume."""
-    versions = texts.selectExpr("job_id", "xxhash64(job_description)", "length(job_description) AS length").distinct()
-    weight = f"1 / greatest(count(*), sum(length) / {_FULL_WEIGHT_LENGTH}) AS weight"
-    return versions.groupBy("job_id").agg(F.expr(weight))
-
-
-def _train(texts: DataFrame, labelled: DataFrame, min_score: float) -> DataFrame:
+def _train(corpus: _Corpus, labels: DataFrame, min_score: float) -> DataFrame:
     """The model: ``phrase``, ``skill`` and ``weight``."""
-    examples = _sentences(lookup_join(texts, labelled, ["job_id"]).distinct(), "skills", "weight")
-    # One row per sentence: the weight of the jobs that hold it, and of those among them with each skill.
-    support = checkpoint(
-        examples.selectExpr("sentence", "weight", "explode(concat(array(NULL), skills)) AS skill")
-        .groupBy("sentence", "skill")
-        .agg(F.sum("weight").alias("jobs"))
-        .groupBy("sentence")
-        .agg(F.max("jobs").alias("jobs"), F.collect_list(F.struct("skill", "jobs")).alias("by_skill"))
-    )
-    cues = checkpoint(_cues(support, min_score))
-    return cues.unionByName(checkpoint(_vetoes(support, cues, min_score)), allowMissingColumns=True)
+    examples = stage(corpus.uses.join(labels, "job_id").join(corpus.sentences, FINGERPRINT), "labelled-sentences")
+    cues = checkpoint(_cues(examples, labels, min_score))
+    return cues.unionByName(checkpoint(_vetoes(examples, cues, min_score)), allowMissingColumns=True)
 
 
-def _cues(support: DataFrame, min_weight: float) -> DataFrame:
-    pairs = _phrases(support, "by_skill").select("phrase", F.inline_outer("by_skill"))
-    counts = pairs.groupBy("phrase", "skill").agg(F.sum("jobs").alias("jobs"))
+def _cues(examples: DataFrame, labels: DataFrame, min_weight: float) -> DataFrame:
+    holders = _phrases(examples, "job_id").distinct().join(labels, "job_id")
+    pairs = holders.selectExpr("phrase", "explode(concat(array(NULL), skills)) AS skill")
+    counts = pairs.groupBy("phrase", "skill").agg(F.count("*").alias("jobs"))
     # The null skill stands for any job, so its count is the greatest.
     all_jobs = F.max("jobs").over(Window.partitionBy("phrase"))
     weighted = counts.select("phrase", "skill", _wilson_bound(F.col("jobs"), all_jobs, -_CAUTION).alias("weight"))
     return weighted.where(F.col("skill").isNotNull() & (F.col("weight") >= min_weight))
 
 
-def _vetoes(support: DataFrame, cues: DataFrame, max_weight: float) -> DataFrame:
-    # Sentences are grouped by fingerprint: a very long one would otherwise be hashed once per cue in it.
-    support = support.withColumn(FINGERPRINT, fingerprint(support, ["sentence"]))
-    hits = lookup_join(_phrases(support, FINGERPRINT), cues, ["phrase"])
-    cued = support.join(hits.groupBy(FINGERPRINT).agg(F.collect_set("skill").alias("cued")), FINGERPRINT)
-    confirmed = F.expr("array_max(transform(by_skill, label -> if(array_contains(cued, label.skill), label.jobs, 0)))")
-    context = cued.withColumn("confirmed", confirmed).withColumn("phrase", F.explode(F.array_distinct(_words())))
-    weight = _wilson_bound(F.sum("confirmed"), F.sum("jobs"), _CAUTION)
-    return context.groupBy("phrase").agg(weight.alias("weight")).where(F.col("weight") < max_weight)
-
-
-def _sentences(texts: DataFrame, *carried: str) -> DataFrame:
-    return texts.select(*carried, F.explode(sentences(F.col("job_description"))).alias("sentence"))
-
-
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("sentence"), F.lit(_WORD), 0)
+def _vetoes(examples: DataFrame, cues: DataFrame, max_weight: float) -> DataFrame:
+    hits = lookup_join(_phrases(examples.select(FINGERPRINT, "words").distinct(), FINGERPRINT), cues, ["phrase"])
+    cued = checkpoint(hits.groupBy(FINGERPRINT).agg(F.collect_set("skill").alias("cued")))
+    context = lookup_join(examples, cued, [FINGERPRINT]).withColumn("phrase", F.explode(F.array_distinct("words")))
+    per_job = context.groupBy("phrase", "job_id").agg(F.expr("avg(int(arrays_overlap(cued, skills))) AS confirmed"))
+    weight = _wilson_bound(F.sum("confirmed"), F.count("*"), _CAUTION)
+    return per_job.groupBy("phrase").agg(weight.alias("weight")).where(F.col("weight") < max_weight)
 
 
 def _phrases(rows: DataFrame, *carried: str) -> DataFrame:
-    """Every run of one to three words in each row's ``sentence``."""
+    """Every run of one to three of each row's ``words``."""
     pair = "word || ' ' || get(words, at + 1)"
     runs = f"explode(array(word, {pair}, {pair} || ' ' || get(words, at + 2))) AS phrase"
-    positioned = rows.withColumn("words", _words()).selectExpr("*", "posexplode_outer(words) AS (at, word)")
+    positioned = rows.selectExpr("*", "posexplode_outer(words) AS (at, word)")
     return positioned.selectExpr(*carried, runs).where("phrase IS NOT NULL")
 
 
