@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,10 @@ from wagewright.functions.text import spelling_normal_form
 from wagewright.operators.cleaning import tidy_text, tidy_values
 from wagewright.operators.processing import COPIES, count_copies, distinct_rows
 from wagewright.operators.profiling import KEY_COLUMNS, key_columns, stack_columns
-from wagewright.schema import POSTING_KEY, require_salary_bounds
+from wagewright.schema import POSTING_KEY, find_column, quote, require_salary_bounds
+from wagewright.sources.tables import literal_table
+
+_MIN_EXPECTED_JOBS = 5
 
 
 def cleaning_audit(raw: DataFrame, by: Sequence[str] = ("agency",)) -> DataFrame:
@@ -68,24 +72,35 @@ def missing_salary_pattern(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS)
     )
 
 
-def missing_salary_association(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
-    """Pearson's chi-square test of whether missing salaries depend on each key column.
+def missing_salary_association(
+    raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS, significance: float = 0.001
+) -> DataFrame:
+    """Pearson's chi-square test of whether missing salaries depend on each key column, with a ``verdict``.
 
-    If they do not, ``chi_square`` is close to ``degrees_of_freedom``. On a large table even a slight
-    dependence shows, so ``cramers_v`` gives its strength from 0 to 1. Both are null if no salary is
-    missing, or all are.
+    Copies and revisions of a job are no independent evidence, so each job counts once, in its latest version,
+    and rows without a ``job_id`` are left out. Values too rare to expect five jobs both with and without a
+    salary are pooled. The verdict is 'dependence' if ``p_value`` is below ``significance``, else 'no dependence',
+    or 'untestable' with nothing to compare. On a large table even a slight dependence shows, so ``cramers_v``
+    gives its strength from 0 to 1, with Bergsma's correction for bias.
     """
-    variance = "expected_rows * (1 - expected_rows / row_count)"
-    chi_square = f"sum(try_divide(pow(missing_rows - expected_rows, 2), {variance}))"
-    return (
-        missing_salary_pattern(raw, columns)
-        .groupBy("column_name")
-        .agg(
-            F.expr(f"{chi_square} AS chi_square"),
-            F.expr("count(*) - 1 AS degrees_of_freedom"),
-            F.expr(f"sqrt({chi_square} / sum(row_count)) AS cramers_v"),
-        )
-    )
+    keys = key_columns(raw, columns)
+    per_value = missing_salary_pattern(_latest_version_of_each_job(raw, keys), keys)
+    common = F.expr("least(expected_rows, row_count - expected_rows)") >= _MIN_EXPECTED_JOBS
+    sums = [F.sum(name).alias(name) for name in ("row_count", "missing_rows", "expected_rows")]
+    cells = per_value.groupBy("column_name", F.when(common, F.col("column_value"))).agg(*sums)
+    term = F.expr("try_divide(pow(missing_rows - expected_rows, 2), expected_rows * (1 - expected_rows / row_count))")
+    totals = cells.groupBy("column_name").agg(F.sum("row_count"), F.sum(F.when(common, term)), F.count_if(common) - 1)
+
+    tests = []
+    for name, jobs, chi_square, freedom in sorted(totals.collect()):
+        if freedom < 1:
+            tests.append((name, jobs, None, 0, None, None, "untestable"))
+            continue
+        p_value, strength = _chi_square_tail(chi_square, freedom), _cramers_v(chi_square, freedom, jobs)
+        verdict = "dependence" if p_value < significance else "no dependence"
+        tests.append((name, jobs, chi_square, freedom, p_value, strength, verdict))
+    figures = "job_count bigint, chi_square double, degrees_of_freedom bigint, p_value double, cramers_v double"
+    return literal_table(raw.sparkSession, tests, f"column_name string, {figures}, verdict string")
 
 
 def category_spelling_variants(raw: DataFrame) -> DataFrame:
@@ -105,3 +120,26 @@ def category_spelling_variants(raw: DataFrame) -> DataFrame:
         .where(F.col("spellings") > 1)
         .select("job_category", "normal_form", "row_count", "agency_count", "usual_spelling")
     )
+
+
+def _latest_version_of_each_job(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` and the salary bounds of one row per job. Equally new rows are chosen between by a hash."""
+    values = F.struct(*map(quote, [*columns, *require_salary_bounds(raw)]))
+    dates = [name for name in ("posting_updated", "process_date") if find_column(raw, name)]
+    latest = F.max_by(values, F.struct(*dates, F.xxhash64("job_id", values))).alias("latest")
+    return raw.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(latest).select("latest.*")
+
+
+def _chi_square_tail(chi_square: float, freedom: int) -> float:
+    """The chance of a chi-square at least this large, by the finite series that whole degrees of freedom have."""
+    half = chi_square / 2
+    if half == 0:
+        return 1.0
+    powers = (degrees / 2 for degrees in range(freedom % 2, freedom, 2))
+    series = math.fsum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return min(series + freedom % 2 * math.erfc(math.sqrt(half)), 1.0)
+
+
+def _cramers_v(chi_square: float, freedom: int, jobs: int) -> float:
+    beyond_chance = max(chi_square / jobs - freedom / (jobs - 1), 0)
+    return math.sqrt(beyond_chance / (1 - 1 / (jobs - 1)))

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewright.functions import degrees
+from wagewright.functions.defects import missing_salary
+from wagewright.functions.identity import FINGERPRINT
 from wagewright.functions.numbers import percent_above, percentage
 from wagewright.functions.salary import periods_per_year
-from wagewright.operators.kpis import measures, qualification_column
+from wagewright.operators.cleaning import tidy_values
+from wagewright.operators.features import add_features
+from wagewright.operators.kpis import PAY_COLUMNS, measures, qualification_column
+from wagewright.operators.processing import fingerprint_paid_rows
 from wagewright.operators.robust import FREQUENCY, histogram_median
 from wagewright.schema import MIDPOINT, SALARY_FROM, SALARY_TO
 from wagewright.sources.folders import checkpoint
@@ -64,13 +69,18 @@ def annualized_salary_by_category(postings: DataFrame) -> DataFrame:
     )
 
 
-def zero_fill_bias(postings: DataFrame) -> DataFrame:
+def zero_fill_bias(raw: DataFrame) -> DataFrame:
     """How far each category's mean is pulled down by postings that state only one salary bound.
 
     Cleaning fills the other bound with 0, which halves their midpoint. ``avg_stated_salary`` takes the
     stated bound as their pay instead, and ``bias_pct`` is the reported mean's distance from that.
+
+    Takes raw postings, because after cleaning a filled bound looks like a stated 0.
     """
-    one_bound = F.least(SALARY_FROM, SALARY_TO) <= 0
+    flagged = fingerprint_paid_rows(raw).withColumn("_one_bound", missing_salary())
+    one_bound = F.col("_one_bound")
+    cleaned = add_features(tidy_values(flagged), [MIDPOINT])
+    postings = cleaned.select(FINGERPRINT, "job_category", *PAY_COLUMNS, one_bound).distinct()
     stated = F.when(one_bound, F.greatest(SALARY_FROM, SALARY_TO)).otherwise(F.col(MIDPOINT))
     pay = postings.groupBy("job_category").agg(
         *measures("job_count", "avg_salary"),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import comparisons
-from wagewright.operators.kpis import PAY_COLUMNS
 from wagewright.operators.processing import processed_columns
 from wagewright.queries.inputs import processed, raw_postings
-from wagewright.queries.sql_parts import COUNT_AND_MEAN, WITH_PROCESSED
+from wagewright.queries.sql_parts import COUNT_AND_MEAN, DEFECTS, HAS_PAY, TIDIED, WITH_PROCESSED
 from wagewright.schema import MIDPOINT
 
 _WITH_DEGREES = f"""{WITH_PROCESSED},
@@ -72,16 +71,17 @@ FROM processed GROUP BY 1"""
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much filling a missing salary bound with 0 lowers each category's mean."""
-    return comparisons.zero_fill_bias(processed(spark, data_dir, "job_category", *PAY_COLUMNS))
+    return comparisons.zero_fill_bias(raw_postings(spark, data_dir))
 
 
-ZERO_FILL_BIAS_SQL = f"""{WITH_PROCESSED}
-SELECT job_category, {COUNT_AND_MEAN},
-       count(*) FILTER (salary_range_from <= 0 OR salary_range_to <= 0) AS one_bound_count,
-       avg(CASE WHEN salary_range_from <= 0 THEN salary_range_to WHEN salary_range_to <= 0 THEN salary_range_from
-                ELSE salary_midpoint END) AS avg_stated_salary,
-       100 * (avg_salary / avg_stated_salary - 1) AS bias_pct
-FROM processed GROUP BY 1"""
+ZERO_FILL_BIAS_SQL = f"""
+WITH flagged AS (SELECT DISTINCT *, {DEFECTS["missing_salary"]} AS one_bound FROM job_postings WHERE {HAS_PAY}),
+summed AS (SELECT *, salary_range_from + salary_range_to AS both_bounds FROM (SELECT {TIDIED} FROM flagged))
+SELECT job_category, count(*) AS job_count, avg(both_bounds / 2) AS avg_salary,
+       count(*) FILTER (one_bound) AS one_bound_count,
+       avg(CASE WHEN one_bound THEN both_bounds ELSE both_bounds / 2 END) AS avg_stated_salary,
+       100 * (avg_salary / nullif(avg_stated_salary, 0) - 1) AS bias_pct
+FROM summed GROUP BY 1"""
 
 
 def salary_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:

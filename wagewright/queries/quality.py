@@ -89,17 +89,10 @@ MISSING_SALARY_PATTERN_SQL = union_all(
 
 
 def missing_salary_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly missing salaries depend on each key column, by a chi-square test."""
+    """Whether, and how strongly, missing salaries depend on each key column, by a chi-square test over jobs."""
     return audits.missing_salary_association(raw_postings(spark, data_dir))
 
 
-MISSING_SALARY_ASSOCIATION_SQL = f"""
-SELECT column_name,
-       sum(gap * gap / nullif(expected_rows, 0) + gap * gap / nullif(row_count - expected_rows, 0)) AS chi_square,
-       count(*) - 1 AS degrees_of_freedom, sqrt(chi_square / sum(row_count)) AS cramers_v
-FROM (SELECT *, missing_rows - expected_rows AS gap FROM ({MISSING_SALARY_PATTERN_SQL})) GROUP BY 1"""
-
-
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether categories are standard across agencies: those that are spelled in several ways."""
     return audits.category_spelling_variants(raw_postings(spark, data_dir))
