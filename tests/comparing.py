@@ -37,6 +37,21 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def final_plan(df) -> str:
+    """The plan as it was executed, without the initial plans that adaptive execution also prints."""
+    df.collect()
+    kept, skip_from = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skip_from is not None and depth <= skip_from:
+            skip_from = None
+        if skip_from is None and "== Initial Plan ==" in line:
+            skip_from = depth
+        if skip_from is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def _as_tuples(rows: DataFrame | Iterable) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 

@@ -1,17 +1,19 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, final_plan
 from wagewright.operators.deliveries import arrival_periods
 from wagewright.operators.features import FEATURES
+from wagewright.operators.versions import usable_versions
 from wagewright.plans import gated_load
 from wagewright.plans.gated_load import GatedStore
-from wagewright.plans.refresh import CategoryPayStore, PostingStore
+from wagewright.plans.refresh import CategoryPayStore, PostingStore, newer_versions
 from wagewright.queries import refreshes
 from wagewright.queries.inputs import raw_feed, raw_postings
-from wagewright.schema import FEED_SCHEMA
+from wagewright.schema import FEED_SCHEMA, POSTING_KEY
 from wagewright.sources import versioned
 
 
@@ -55,7 +57,7 @@ def test_stopped_refresh_leaves_the_last_version_readable(spark, tmp_path):
     store.merge(made_up.table(spark, [made_up.posting(agency="Old")]), "extract")
     revision = made_up.table(spark, [made_up.arrival(7, 0, agency="New")], FEED_SCHEMA)
     store.merge(revision, "monday")
-    (tmp_path / "postings" / "0000000001-changes" / "_SUCCESS").unlink()
+    next(tmp_path.glob("postings/0000000001-changes-*/_SUCCESS")).unlink()
     assert_same_rows(store.current().select("record_id", "agency"), [(None, "Old")])
     store.merge(revision, "monday")
     assert_same_rows(store.current().select("record_id", "agency"), [(7, "New")])
@@ -103,9 +105,41 @@ def test_half_invalid_is_accepted_and_refused_rows_may_come_again(spark, tmp_pat
     assert_same_rows(store.verdicts(), [(date(2024, 11, 1), 3, 2, False, 0), (date(2024, 11, 2), 2, 1, True, 1)])
 
 
-def test_rows_that_come_after_their_verdict_are_reported(spark, tmp_path, caplog):
-    store, rows = GatedStore(spark, str(tmp_path)), [made_up.arrival(at, 0, job_id=at) for at in range(3)]
-    store.load(made_up.table(spark, rows[:1], FEED_SCHEMA))
-    store.load(made_up.table(spark, rows, FEED_SCHEMA))
-    assert "2 rows of 2024-11-01 came after its verdict" in caplog.text
-    assert store.published().count() == 1
+@pytest.mark.parametrize("resends_earlier_rows", [False, True])
+def test_days_loaded_in_parts_equal_one_load(spark, tmp_path, resends_earlier_rows):
+    unpaid = {"salary_range_from": None, "salary_range_to": None}
+    first = [(0, {"job_id": 9}), (1, {}), (2, unpaid), (3, {}), (3, {"job_id": 2}), (4, {"job_id": 3})]
+    # Day 1 turns bad and day 2 good, which changes what day 3 adds. Day 4 simply grows.
+    second = [(1, unpaid), (1, unpaid), (2, {"job_id": 2}), (4, {"job_id": 4}), (4, {"job_id": 9})]
+    rows = [made_up.arrival(at, day, **values) for at, (day, values) in enumerate(first + second)]
+    store = GatedStore(spark, str(tmp_path))
+    store.load(made_up.table(spark, rows[: len(first)], FEED_SCHEMA))
+    store.load(made_up.table(spark, rows if resends_earlier_rows else rows[len(first) :], FEED_SCHEMA))
+
+    day = F.datediff("delivery_date", F.lit(made_up.FIRST_DAY))
+    verdicts = [(0, 1, 0, True, 1), (1, 3, 2, False, 0), (2, 2, 1, True, 1), (3, 2, 0, True, 1), (4, 3, 0, True, 2)]
+    assert_same_rows(store.verdicts().withColumn("delivery_date", day), verdicts)
+    assert_same_rows(store.published().select(day, "job_id"), [(0, 9), (2, 2), (3, 1), (4, 3), (4, 4)])
+    assert_same_rows(store.quarantined().select("record_id"), [(1,), (6,), (7,)])
+
+
+def test_stored_postings_are_not_shuffled_by_a_merge_or_a_read(spark, tmp_path):
+    def nodes_above_scans(plan):
+        path = []
+        for line in plan.splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            path = [*(step for step in path if step[0] < depth), (depth, line)]
+            if "FileScan" in line:
+                yield from (node for _, node in path)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = PostingStore(session, str(tmp_path))
+    for day in range(3):
+        delivery = made_up.table(session, [made_up.arrival(job, day, job_id=job + day) for job in range(9)], FEED_SCHEMA)
+        store.merge(delivery, f"day-{day}")
+        session.conf.set("spark.sql.shuffle.partitions", 5)
+    table = versioned.VersionedTable(session, str(tmp_path / "postings"), POSTING_KEY)
+    for rows in (store.current(), newer_versions(usable_versions(delivery), table)):
+        nodes = list(nodes_above_scans(final_plan(rows)))
+        assert nodes and not any("Exchange" in node for node in nodes), "\n".join(nodes)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, final_plan
 from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators import joins, running, versions
 from wagewright.operators.processing import thin_out_copies
@@ -53,14 +53,18 @@ def test_many_small_groups_fit_although_the_table_does_not(skewed):
 def test_lookup_join_with_and_without_a_broadcast(spark, skewed, rows, max_broadcast_bytes):
     entries = [("hot", 1), ("hot", 2), (None, 3), ("z", 4), ("unused", 5)]
     lookup = literal_table(spark, entries, "key string, found int")
-    joined = joins.lookup_join(skewed, lookup, ["key"], max_broadcast_bytes, hot_keys=1)
+    joined = joins.lookup_join(skewed, lookup, ["key"], max_broadcast_bytes)
     assert_same_rows(joined, [(*row, found) for row in rows for key, found in entries if key == row[0]])
 
 
-def test_history_filter_applies_only_to_a_small_batch(spark):
-    history, batch = spark.range(10), spark.range(3)
-    assert joins.history_filter(batch, "id", max_keys=3)(history).count() == 3
-    assert joins.history_filter(batch, "id", max_keys=2)(history).count() == 10
+def test_large_lookup_computes_the_rows_once_and_splits_a_dominant_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "4k")
+    rows = session.range(60_000, numPartitions=6).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
+    plan = final_plan(joins.lookup_join(rows, session.range(50).toDF("key"), ["key"], max_broadcast_bytes=0))
+    assert plan.count("Range (0, 60000") == 1 and "skew=true" in plan and "Broadcast" not in plan
 
 
 def test_change_report_with_a_posting_split_across_tasks(spark, awkward_data):

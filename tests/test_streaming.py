@@ -3,13 +3,16 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.stopping import forget_last_commit
 from wagewright.queries import streams
 from wagewright.queries.inputs import raw_feed
+from wagewright.schema import FEED_SCHEMA
 from wagewright.streaming import kpis, quality, refresh
-from wagewright.streaming.late_rows import BoundedDeduplicator, OutOfOrderFeed
+from wagewright.streaming.late_rows import BoundedDeduplicator
 from wagewright.streaming.runner import read_feed
 
 JOBS = {
@@ -30,13 +33,6 @@ def spark(spark):
     return session
 
 
-def forget_last_commit(checkpoint):
-    """Leave the checkpoint as a stop between writing a batch's output and recording that would."""
-    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (checkpoint / "commits" / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_result_survives_unordered_batches_and_a_stop(spark, awkward_data, tmp_path, job):
     rows, inbox, folder = made_up.awkward_feed(900, seed=2), tmp_path / "inbox", tmp_path / "job"
@@ -83,29 +79,40 @@ def test_posting_is_remembered_until_its_deadline_and_then_forgotten(spark, tmp_
     deduplicator, remembered = BoundedDeduplicator(spark, str(tmp_path / "job"), max_delay_days=3), []
     for at, rows in enumerate(deliveries):
         made_up.write_rows(tmp_path / "inbox" / f"{at}.parquet", rows)
-        query = deduplicator.catch_up(read_feed(spark, str(tmp_path / "inbox")))
-        remembered.append(query.lastProgress.stateOperators[0].numRowsTotal)
-        forget_last_commit(tmp_path / "job" / "kept_checkpoint")
-        forget_last_commit(tmp_path / "job" / "late_checkpoint")
+        deduplicator.catch_up(read_feed(spark, str(tmp_path / "inbox")))
+        remembered.append(deduplicator.remembered().count())
+        forget_last_commit(tmp_path / "job" / "checkpoint")
 
-    assert remembered == [2, 3, 3, 2, 1]
+    assert remembered == [2, 3, 1, 2, 1]
     assert_same_rows(deduplicator.kept().select("job_id"), [(1,), (2,), (3,), (5,)])
     assert_same_rows(deduplicator.late().select("record_id"), [(3,), (6,), (7,)])
 
 
-def test_replay_can_be_repeated_after_a_stop(spark, awkward_data, tmp_path):
-    feed, deduplicator = raw_feed(spark, awkward_data), BoundedDeduplicator(spark, str(tmp_path))
-    deduplicator.replay(feed, periods=3)
-    forget_last_commit(tmp_path / "late_checkpoint")
-    deduplicator.replay(feed, periods=3)
-    assert_matches_sql(deduplicator.kept(), streams.STREAM_DEDUP_WITH_LATE_ROWS_SQL, awkward_data)
-    assert_same_rows(deduplicator.late(), feed.where("process_date IS NULL OR datediff(arrived_at, process_date) > 14"))
-
-
-def test_feed_far_out_of_order_is_not_passed_over_in_silence(spark, tmp_path):
+def test_feed_read_backwards_loses_and_repeats_nothing_and_keeps_its_state_bounded(spark, awkward_data, tmp_path):
+    rows = sorted(made_up.awkward_feed(900, seed=2), key=lambda row: row["arrived_at"], reverse=True)
     deduplicator, inbox = BoundedDeduplicator(spark, str(tmp_path / "job")), tmp_path / "inbox"
-    made_up.write_rows(inbox / "a.parquet", [made_up.arrival(1, 40, process_date=made_up.FIRST_DAY + timedelta(40))])
-    deduplicator.catch_up(read_feed(spark, str(inbox)))
-    made_up.write_rows(inbox / "b.parquet", [made_up.arrival(2, 0)])
-    with pytest.raises(OutOfOrderFeed):
+    for start in (0, 300, 600):
+        made_up.write_rows(inbox / f"{start}.parquet", rows[start : start + 300])
         deduplicator.catch_up(read_feed(spark, str(inbox)))
+
+    assert_matches_sql(deduplicator.kept(), streams.STREAM_DEDUP_WITH_LATE_ROWS_SQL, awkward_data)
+    late = raw_feed(spark, awkward_data).where("process_date IS NULL OR datediff(arrived_at, process_date) > 14")
+    assert_same_rows(deduplicator.late(), late)
+    still_open = deduplicator.kept().where(f"datediff('{rows[0]['arrived_at']}', process_date) <= 14")
+    assert deduplicator.remembered().count() == still_open.count() < deduplicator.kept().count() / 2
+
+
+def test_feed_with_spaced_names_gives_the_same_store(spark, awkward_data, tmp_path):
+    spaced = StructType([StructField(field.name.replace("_", " ").title(), field.dataType) for field in FEED_SCHEMA])
+    rows, inbox = made_up.awkward_feed(900, seed=2), tmp_path / "inbox"
+    made_up.write_rows(inbox / "a.parquet", [dict(zip(spaced.names, row.values())) for row in rows[:500]], spaced)
+    made_up.write_rows(inbox / "b.parquet", rows[500:])
+    stored = refresh.incremental_refresh(read_feed(spark, str(inbox)), str(tmp_path / "job"))
+    assert_matches_sql(stored, streams.INCREMENTAL_REFRESH_SQL, awkward_data)
+
+
+def test_file_without_a_salary_column_stops_the_run(spark, tmp_path):
+    unpaid = StructType([field for field in FEED_SCHEMA if field.name != "salary_range_to"])
+    made_up.write_rows(tmp_path / "inbox" / "unpaid.parquet", [made_up.arrival(1, 0)], unpaid)
+    with pytest.raises(Exception, match="unpaid.parquet lacks the required column salary_range_to"):
+        refresh.incremental_refresh(read_feed(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))

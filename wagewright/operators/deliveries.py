@@ -17,10 +17,12 @@ MAX_INVALID_PCT = 50
 
 
 def judge_deliveries(feed: DataFrame, max_invalid_pct: float = MAX_INVALID_PCT) -> DataFrame:
-    """Each delivery's rows, its rows without pay, and whether it is ``accepted``."""
+    """Each delivery's rows, its rows without pay, a ``checksum`` of its record ids, and whether it is ``accepted``."""
     require_salary_bounds(feed)
     counts = feed.groupBy(delivery_date()).agg(
-        F.count("*").alias("row_count"), F.count_if(lacks_pay()).alias("invalid_rows")
+        F.count("*").alias("row_count"),
+        F.count_if(lacks_pay()).alias("invalid_rows"),
+        F.bit_xor(F.xxhash64("record_id")).alias("checksum"),
     )
     return counts.withColumn("accepted", F.col("invalid_rows") * 100 <= F.col("row_count") * max_invalid_pct)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,11 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.schema import quote
-from wagewright.sources.folders import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_BROADCAST_KEYS = 2_000_000
-HOT_KEYS = 2_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,35 +36,11 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    hot_keys: int = HOT_KEYS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner-join many, possibly skewed ``rows`` to a ``lookup`` with few rows per key.
+    """Inner-join many, possibly skewed ``rows`` to a stored ``lookup``, computing the rows once.
 
-    The lookup is measured first, so checkpoint one that is expensive to compute. A small one is broadcast.
-    Of a large one, only the entries for the ``hot_keys`` most frequent keys are; the other rows are
-    shuffled, and none of their keys can hold more than one row in ``hot_keys``.
+    A lookup that measures small is broadcast. With a larger one both sides are shuffled, and adaptive
+    execution splits the rows of a dominant key among several tasks.
     """
-    if fits_broadcast(lookup, max_broadcast_bytes):
-        return null_safe_join(rows, F.broadcast(lookup), keys)
-
-    frequencies = rows.groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_rows")).limit(hot_keys).drop("_rows")))
-    hot_lookup = F.broadcast(null_safe_join(lookup, hot, keys, "left_semi"))
-    other_rows = null_safe_join(rows, hot, keys, "left_anti")
-    return null_safe_join(rows, hot_lookup, keys).unionByName(null_safe_join(other_rows, lookup, keys))
-
-
-def history_filter(batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
-    """A filter that leaves out stored rows which cannot match ``batch`` on the fixed-width ``key``.
-
-    The keys of a batch of up to ``max_keys`` rows are broadcast, so a join that follows scans the history
-    without shuffling it. For a larger batch the filter lets everything through. Runs a job to count.
-    """
-    if batch.count() > max_keys:
-        return lambda history: history
-    keys = F.broadcast(batch.select(key))
-    return lambda history: history.join(keys, history[key] == keys[key], "left_semi")
+    return null_safe_join(rows, broadcast_if_small(lookup, max_broadcast_bytes), keys)

@@ -19,7 +19,7 @@ from wagewright.operators.cleaning import clean_postings, filter_valid_salary, t
 from wagewright.operators.features import FEATURES, add_features
 from wagewright.schema import quote
 
-COPIES = "copies"
+COPIES = "_copies"
 
 # An Arrow batch in which no row occurs more often than this is not worth thinning out.
 _HARMLESS_COPIES = 8
@@ -27,8 +27,6 @@ _HARMLESS_COPIES = 8
 
 def process_postings(raw: DataFrame) -> DataFrame:
     """The cleaned postings with all their columns and features."""
-    if raw.isStreaming:
-        return add_features(tidy_values(_once_each(fingerprint_paid_rows(raw))))
     return add_features(clean_postings(raw))
 
 
@@ -51,7 +49,7 @@ def processed_with_copies(raw: DataFrame, features: Sequence[str] = FEATURES) ->
 
 
 def distinct_rows(df: DataFrame, *columns: str | Column, compare: Sequence[str] | None = None) -> DataFrame:
-    """One row per distinct row of ``df``, holding ``columns`` and the number of its ``copies``.
+    """One row per distinct row of ``df``, holding ``columns`` and its number of ``COPIES``.
 
     Rows are compared on ``compare`` (by default every column) and on ``columns``.
     """
@@ -59,9 +57,9 @@ def distinct_rows(df: DataFrame, *columns: str | Column, compare: Sequence[str]
     return count_copies(narrow)
 
 
-def count_copies(fingerprinted: DataFrame) -> DataFrame:
-    """Collapse equal fingerprinted rows into one that counts its ``copies``."""
-    return fingerprinted.groupBy(*map(quote, fingerprinted.columns)).agg(F.count("*").alias(COPIES))
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Collapse equal rows into one that counts its ``COPIES``."""
+    return rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias(COPIES))
 
 
 def fingerprint_paid_rows(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Testing every term against every text would grow with the product of the two. But where a term occurs
 as whole words, each of its words is a word of the text. So texts are split into words and joined to
-the terms on the term's longest word, and only those few candidates are checked in full.
+the terms on the term's longest word, and only those few candidates are checked in full. A term without
+any word, such as '++', is joined on its first sign instead.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.functions.identity import FINGERPRINT
-from wagewright.functions.text import whole_term_pattern, words
+from wagewright.functions.text import WORD_CHARACTER, whole_term_pattern, words
 from wagewright.operators.cleaning import tidy_values
 from wagewright.operators.features import add_features, select_text_column
-from wagewright.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, lookup_join
+from wagewright.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 from wagewright.operators.kpis import best_paid_first, measures
 from wagewright.operators.processing import fingerprint_paid_rows
 from wagewright.operators.skills import RARE_SKILL_POSTINGS
 from wagewright.schema import MIDPOINT, quote
+from wagewright.sources.folders import stage
 
 
 def salary_by_listed_skill(
@@ -48,26 +50,26 @@ def match_terms(texts: DataFrame, terms: DataFrame, max_broadcast_bytes: int = M
     identity = [name for name in texts.columns if name != "text"]
     texts = texts.withColumn("text", F.lower("text"))
     index = _term_index(terms)
-    # The empty word is the anchor of terms without letters or digits, which any text may hold.
-    anchors = F.explode(F.array_distinct(F.array_append(words(F.col("text")), ""))).alias("anchor")
+    words_and_signs = F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+|[^ ]"), 0)
+    anchors = F.explode(F.array_distinct(words_and_signs)).alias("anchor")
 
     if fits_broadcast(index, max_broadcast_bytes):
         candidates = texts.select("*", anchors).join(F.broadcast(index), "anchor")
     else:
         # Words travel without their text, which rejoins them only once they have found a term.
-        texts = texts.distinct()
-        found = lookup_join(texts.select(*identity, anchors), index.distinct(), ["anchor"], max_broadcast_bytes)
-        candidates = found.join(texts, identity)
+        texts = stage(texts.distinct(), "searched-texts")
+        candidates = texts.select(*identity, anchors).join(index.distinct(), "anchor").join(texts, identity)
     return candidates.where(_term_occurs()).select(*identity, "skill").distinct()
 
 
 def _term_index(terms: DataFrame) -> DataFrame:
     usable = terms.where(F.trim("term") != "").select(F.lower("term").alias("term"), "skill")
     by_length = F.transform(words(F.col("term")), lambda word: F.struct(F.length(word), word.alias("word")))
-    anchor = F.coalesce(F.array_max(by_length)["word"], F.lit(""))
-    return usable.select(anchor.alias("anchor"), "term", whole_term_pattern(F.col("term")).alias("pattern"), "skill")
+    anchor = F.coalesce(F.array_max(by_length)["word"], F.trim("term").substr(1, 1))
+    pattern = F.when(words(F.col("term")) != F.array("term"), whole_term_pattern(F.col("term")))
+    return usable.select(anchor.alias("anchor"), "term", pattern.alias("pattern"), "skill")
 
 
 def _term_occurs() -> Column:
-    """A one-word term is settled by the join; the others need their pattern."""
-    return F.expr("term = anchor OR (contains(text, term) AND regexp_like(text, pattern))")
+    """A one-word term is settled by the join; only the others have a pattern."""
+    return F.expr("pattern IS NULL OR (contains(text, term) AND regexp_like(text, pattern))")

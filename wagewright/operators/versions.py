@@ -32,11 +32,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def newer_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``delivered`` versions that insert a posting or replace its one ``stored`` version."""
-    known = stored.select(*POSTING_KEY, _precedence().alias("_stored"))
-    candidates = latest_versions(delivered).join(known, list(POSTING_KEY), "left")
-    return candidates.where(F.col("_stored").isNull() | (_precedence() > F.col("_stored"))).select(*delivered.columns)
+def precedence() -> Column:
+    """A struct that is greater for the newer of two versions."""
+    return F.struct(*PRECEDENCE)
 
 
 def refresh_change_report(extract: DataFrame, feed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -66,7 +64,3 @@ def refresh_change_report(extract: DataFrame, feed: DataFrame, max_group_rows: i
     )
     rejected = f"received - {' - '.join(OUTCOMES)} AS rejected"
     return counts.selectExpr("delivery_date", "received AS row_count", rejected, *OUTCOMES)
-
-
-def _precedence() -> Column:
-    return F.struct(*PRECEDENCE)

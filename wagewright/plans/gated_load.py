@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagewright.functions.dates import delivery_date
@@ -13,21 +12,26 @@ from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators.cleaning import filter_valid_salary, tidy_values
 from wagewright.operators.deliveries import MAX_INVALID_PCT, judge_deliveries
 from wagewright.operators.features import add_features
-from wagewright.operators.joins import history_filter
 from wagewright.schema import posting_columns, quote
+from wagewright.sources.bucketed import default_buckets, read_bucketed, write_bucketed
 from wagewright.sources.exports import read_parquet, write_parquet
-from wagewright.sources.folders import checkpoint, finished_subfolders, join_path
+from wagewright.sources.folders import checkpoint, finished_subfolders, join_path, read_small_file, write_small_file
 from wagewright.together import run_together
 
-log = logging.getLogger(__name__)
+_VERDICT = ("delivery_date", "row_count", "invalid_rows", "accepted", "published_rows")
+# Every output row names its day and the load that judged it. Only a day's latest judgement counts.
+_JUDGEMENT = ["delivery_date", "load"]
 
 
 class GatedStore:
     """An append-only store of processed postings, its quarantine, and a ledger of each delivery's verdict.
 
-    A load takes all deliveries that have no verdict yet, together. It writes one numbered subfolder each
-    of ``published``, ``quarantine`` and, last, ``verdicts``. Only a load whose verdicts are written counts;
-    one that stops earlier is done again under the same number, so nothing is published twice.
+    A load writes one numbered subfolder each of ``received`` (its new raw rows), ``published``, their
+    ``fingerprints``, ``quarantine`` and, last, ``verdicts``. Only a load whose verdicts are written counts; one
+    that stops earlier is done again under the same number, so nothing is published twice.
+
+    A day that gains rows is judged again as a whole, and so are the days after it, whose rows it may now hold
+    first. Their new outputs supersede the old, so the store always equals one load of all rows received.
 
     Verdicts are broadcast freely: they have one row per calendar day.
     """
@@ -38,76 +42,97 @@ class GatedStore:
         self._max_invalid_pct = max_invalid_pct
 
     def load(self, feed: DataFrame, through: date | None = None) -> None:
-        """Judge the new deliveries of ``feed``, then publish or quarantine each.
+        """Judge the deliveries to which ``feed`` adds rows, up to ``through``, then publish or quarantine each.
 
-        A delivery is judged once, so while a day's rows are still arriving, load ``through`` the day before.
-        Rows that turn up after their day's verdict are not loaded, and a warning names the day.
+        ``feed`` may be the whole feed or any part of it. Rows are recognised by their ``record_id``.
         """
-        earlier_loads = self._loads()
-        verdicts = checkpoint(judge_deliveries(feed, self._max_invalid_pct))
-        if through:
-            verdicts = verdicts.where(F.col("delivery_date") <= through)
-        if earlier_loads:
-            verdicts = self._unrecorded(verdicts)
-            if verdicts.isEmpty():
-                return
-
-        judged = feed.select("*", delivery_date()).join(F.broadcast(verdicts), "delivery_date")
-        fresh = self._unpublished(filter_valid_salary(judged.where("accepted")), posting_columns(feed))
-        published = add_features(tidy_values(fresh))
+        load = len(self._loads())
+        rows = feed.select("*", delivery_date())
+        rows = self._unreceived(rows.where(F.col("delivery_date") <= through) if through else rows)
+        if load and rows.isEmpty():
+            return
+        rows = self._store(rows, "received", load)
+        reopened = F.col("delivery_date") >= (rows.selectExpr("min(delivery_date)").first()[0] if load else None)
+        if load:
+            rows = rows.unionByName(self._read("received").where(reopened))
+
+        verdicts = checkpoint(judge_deliveries(rows, self._max_invalid_pct).withColumn("load", F.lit(load)))
+        judged = rows.join(F.broadcast(verdicts), "delivery_date")
+        fresh = _first_deliveries(filter_valid_salary(judged.where("accepted")), posting_columns(feed))
+        if load:
+            fresh = fresh.join(self._fingerprints(fresh).where(~reopened), FINGERPRINT, "left_anti")
         reason = F.format_string("%d of %d rows have no positive salary bound", "invalid_rows", "row_count")
-        refused = judged.where("NOT accepted").withColumn("reason", reason).drop(*verdicts.columns[1:])
+        refused = judged.where("NOT accepted").select(*map(quote, rows.columns), "load", reason.alias("reason"))
 
-        load = f"load-{len(earlier_loads):08d}"
-        run_together(
+        published, _ = run_together(
             self._spark,
-            lambda: write_parquet(published, self._path("published", load)),
-            lambda: write_parquet(refused, self._path("quarantine", load)),
+            lambda: self._store(add_features(tidy_values(fresh)), "published", load),
+            lambda: self._store(refused, "quarantine", load),
         )
-        written = read_parquet(self._spark, self._path("published", load), published.schema)
-        write_parquet(_with_published_rows(verdicts, written), self._path("verdicts", load))
+        keys = published.select(FINGERPRINT, *_JUDGEMENT)
+        write_bucketed(keys, self._path("fingerprints", load), FINGERPRINT, self._buckets())
+        self._store(_with_published_rows(verdicts, published), "verdicts", load)
 
     def verdicts(self) -> DataFrame:
         """One row per delivery: its rows, invalid rows, whether it was accepted, and the rows it added."""
-        return self._read("verdicts")
+        return self._ledger().select(*_VERDICT)
 
     def published(self) -> DataFrame:
         """The processed postings, each with the ``delivery_date`` that first brought it."""
-        return self._read("published").drop(FINGERPRINT)
+        return self._in_force(self._read("published")).drop(FINGERPRINT)
 
     def quarantined(self) -> DataFrame:
         """Every raw row of the refused deliveries, with the ``reason``."""
-        return self._read("quarantine")
-
-    def _unrecorded(self, verdicts: DataFrame) -> DataFrame:
-        """The verdicts on days that the ledger lacks."""
-        recorded = self.verdicts().select("delivery_date", F.col("row_count").alias("recorded_rows"))
-        compared = verdicts.join(F.broadcast(recorded), "delivery_date", "left")
-        for day in compared.where("row_count > recorded_rows").collect():
-            log.warning("%d rows of %s came after its verdict", day.row_count - day.recorded_rows, day.delivery_date)
-        return compared.where("recorded_rows IS NULL").drop("recorded_rows")
-
-    def _unpublished(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        """Each distinct row that the store lacks, under the first day that delivered it."""
-        identity = fingerprint(rows, columns).alias(FINGERPRINT)
-        first_seen = rows.groupBy(*map(quote, columns)).agg(F.min("delivery_date").alias("delivery_date"))
-        first_seen = first_seen.select("*", identity)
+        return self._in_force(self._read("quarantine"))
+
+    def _unreceived(self, rows: DataFrame) -> DataFrame:
+        """The rows that no load has taken. Days that match the ledger's checksum are passed over without a join."""
         if not self._loads():
-            return first_seen
-        could_match = history_filter(rows.select(identity), FINGERPRINT)
-        return first_seen.join(could_match(self._read("published")), FINGERPRINT, "left_anti")
+            return rows
+        changed = judge_deliveries(rows).join(self._ledger(), ["delivery_date", "row_count", "checksum"], "left_anti")
+        on_changed_day = F.col("delivery_date").isin([day.delivery_date for day in changed.collect()])
+        return rows.where(on_changed_day).join(self._read("received").where(on_changed_day), "record_id", "left_anti")
+
+    def _fingerprints(self, like: DataFrame) -> DataFrame:
+        """Those of all published rows. They are bucketed, so a join with them shuffles only its other side."""
+        schema, folder = like.select(FINGERPRINT, *_JUDGEMENT).schema, join_path(self._folder, "fingerprints")
+        return self._in_force(read_bucketed(self._spark, folder, self._loads(), schema, FINGERPRINT, self._buckets()))
+
+    def _buckets(self) -> int:
+        """The number that the first load chose."""
+        note = join_path(self._folder, "buckets")
+        if not self._loads():
+            write_small_file(self._spark, note, str(default_buckets(self._spark)).encode())
+        return int(read_small_file(self._spark, note))
+
+    def _ledger(self) -> DataFrame:
+        latest = F.max("load").over(Window.partitionBy("delivery_date"))
+        return self._read("verdicts").withColumn("latest", latest).where("load = latest")
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._ledger().select(*_JUDGEMENT)), _JUDGEMENT, "left_semi").drop("load")
 
     def _loads(self) -> list[str]:
         return finished_subfolders(self._spark, join_path(self._folder, "verdicts"))
 
+    def _store(self, rows: DataFrame, output: str, load: int) -> DataFrame:
+        write_parquet(rows, self._path(output, load))
+        return read_parquet(self._spark, self._path(output, load), rows.schema)
+
     def _read(self, output: str) -> DataFrame:
-        loads = self._loads()
+        loads = range(len(self._loads()))
         if not loads:
             raise FileNotFoundError(f"No complete load in {self._folder}")
-        return self._spark.read.parquet(*[self._path(output, name) for name in loads])
+        return self._spark.read.parquet(*[self._path(output, load) for load in loads])
+
+    def _path(self, output: str, load: int) -> str:
+        return join_path(self._folder, output, f"load-{load:08d}")
+
 
-    def _path(self, output: str, load: str) -> str:
-        return join_path(self._folder, output, load)
+def _first_deliveries(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct row with its fingerprint, under the first day that delivered it."""
+    firsts = rows.groupBy(*map(quote, columns), "load").agg(F.min("delivery_date").alias("delivery_date"))
+    return firsts.withColumn(FINGERPRINT, fingerprint(rows, columns))
 
 
 def _with_published_rows(verdicts: DataFrame, published: DataFrame) -> DataFrame:

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewright.operators.features import add_features
-from wagewright.operators.joins import history_filter
-from wagewright.operators.kpis import measures
-from wagewright.operators.versions import PRECEDENCE, latest_versions, newer_versions, usable_versions
-from wagewright.schema import MIDPOINT, POSTING_KEY
+from wagewright.operators.versions import PRECEDENCE, latest_versions, precedence, usable_versions
+from wagewright.schema import POSTING_KEY, SALARY_FROM, SALARY_TO
 from wagewright.sources.exports import write_parquet
 from wagewright.sources.folders import join_path
 from wagewright.sources.versioned import VersionedTable
@@ -22,8 +19,8 @@ from wagewright.together import run_together
 class PostingStore:
     """The current version of every posting, with all its columns and features.
 
-    Merge the extract first and each delivery as it comes. A refresh reads only the keys and dates of the
-    store and writes only the rows that change it. Merging a delivery twice or out of order changes
+    Merge the extract first and each delivery as it comes. A refresh scans the store's keys and dates, shuffles
+    only the delivery and writes only the rows that change. Merging a delivery twice or out of order changes
     nothing, and a refresh that stops leaves the last complete version readable: just run it again.
     """
 
@@ -44,7 +41,7 @@ class PostingStore:
         run_together(
             self._spark,
             lambda: write_parquet(unidentified, join_path(self._quarantine, f"refresh={refresh}")),
-            lambda: _merge_versions(self._postings, versions),
+            lambda: self._postings.upsert(newer_versions(versions, self._postings).drop("replaced")),
         )
 
     def current(self) -> DataFrame:
@@ -59,31 +56,61 @@ class PostingStore:
 class CategoryPayStore:
     """Pay per job category over the current versions of all postings, kept up to date by refreshes.
 
-    A minimum or maximum cannot be corrected when the version that set it is replaced. So the few columns
-    that matter are stored for each posting, and every refresh aggregates those anew: replaced versions
-    leave no trace, and a repeated refresh counts nothing twice.
+    A sum, minimum or maximum cannot be corrected exactly when a version is replaced, but a count can. So the
+    store counts, per category, the postings at each amount of pay. A refresh moves the counts of the postings
+    that it changes and reads the KPI off them: replaced versions leave no trace, and a repeated refresh
+    counts nothing twice.
     """
 
-    _STORED: Sequence[str] = (*POSTING_KEY, *PRECEDENCE, MIDPOINT)
-
     def __init__(self, spark: SparkSession, folder: str):
         self._postings = VersionedTable(spark, join_path(folder, "posting_pay"), POSTING_KEY)
-        self._kpi = VersionedTable(spark, join_path(folder, "category_pay"), ["job_category"])
+        self._counts = VersionedTable(spark, join_path(folder, "pay_counts"), ["job_category", "amount"])
+        self._kpi = VersionedTable(spark, join_path(folder, "category_pay"), ["job_category"], bucketed=False)
 
     def merge(self, raw: DataFrame) -> None:
         """Take in the extract or a delivery, and store the KPI table that results."""
-        _merge_versions(self._postings, add_features(usable_versions(raw), [MIDPOINT]).select(*self._STORED))
-        by_category = self._postings.read().groupBy("job_category")
-        self._kpi.replace(by_category.agg(*measures("job_count", "avg_salary", "min_salary", "max_salary")))
+        self._postings.upsert(newer_versions(usable_versions(raw).select(*POSTING_KEY, *PRECEDENCE), self._postings))
+        # More than one version is due only after a refresh that stopped.
+        for version in range(self._counts.latest_version() + 1, self._postings.latest_version() + 1):
+            self._counts.upsert(self._counts_after(version), version)
+        by_category = self._counts.read().where("as_lower + as_upper > 0").groupBy("job_category")
+        figures = [
+            "sum(as_lower) AS job_count",
+            "sum(amount * (as_lower + as_upper)) / sum(as_lower + as_upper) AS avg_salary",
+            "min(amount) FILTER (WHERE as_lower > 0) AS min_salary",
+            "max(amount) FILTER (WHERE as_upper > 0) AS max_salary",
+        ]
+        self._kpi.replace(by_category.agg(*map(F.expr, figures)))
 
     def current(self) -> DataFrame:
         """The KPI table as of the last complete refresh."""
         return self._kpi.read()
 
+    def _counts_after(self, version: int) -> DataFrame:
+        """How often each amount that ``version`` of the postings touches is now a lower and an upper bound."""
+        moves = ", ".join(
+            f"{row}job_category, double({row}{bound}), {step * (bound == SALARY_FROM)}, {step * (bound == SALARY_TO)}"
+            for row, step in (("", 1), ("replaced.", -1))
+            for bound in (SALARY_FROM, SALARY_TO)
+        )
+        changes = (
+            self._postings.written_as(version)
+            .selectExpr(f"stack(4, {moves}) AS (job_category, amount, as_lower, as_upper)")
+            .where("amount IS NOT NULL")
+            .groupBy("job_category", "amount")
+            .agg(F.sum("as_lower").alias("as_lower"), F.sum("as_upper").alias("as_upper"))
+        )
+        if version == 0:
+            return changes
+        moved = self._counts.look_up(changes, F.struct("as_lower", "as_upper").alias("before"))
+        totals = [f"{name} + coalesce(before.{name}, 0) AS {name}" for name in ("as_lower", "as_upper")]
+        return moved.selectExpr("job_category", "amount", *totals)
+
 
-def _merge_versions(table: VersionedTable, versions: DataFrame) -> None:
+def newer_versions(delivered: DataFrame, table: VersionedTable) -> DataFrame:
+    """The ``delivered`` versions that insert a posting or outrank its stored one, whose precedence is ``replaced``."""
+    latest = latest_versions(delivered)
     if table.latest_version() < 0:
-        table.replace(latest_versions(versions))
-    else:
-        stored = table.read(key_filter=history_filter(versions, "job_id"))
-        table.upsert(newer_versions(versions, stored))
+        return latest.withColumn("replaced", F.when(F.lit(False), precedence()))
+    candidates = table.look_up(latest, precedence().alias("replaced"))
+    return candidates.where(F.col("replaced").isNull() | (precedence() > F.col("replaced")))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewright.queries.inputs import raw_feed
 from wagewright.queries.kpis import SELECT_CATEGORY_PAY, SELECT_TOP_JOBS
 from wagewright.queries.skills import SELECT_SKILL_PAY
 from wagewright.queries.sql_parts import COLUMNS, COUNT_AND_MEAN, DEFECTS, ISO_DATE, WITH_PROCESSED_FEED
@@ -71,9 +70,9 @@ GROUP BY 1"""
 
 
 def stream_dedup_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed in order of arrival, keeping one of each posting that comes in time."""
+    """Keep one of each posting that comes in time, remembering only those that could still be sent again."""
     deduplicator = BoundedDeduplicator(spark, new_work_folder(spark, "stream-dedup"))
-    deduplicator.replay(raw_feed(spark, data_dir))
+    deduplicator.catch_up(_feed(spark, data_dir))
     return deduplicator.kept()
 
 

@@ -30,7 +30,7 @@ _CSV_DIALECT = {
 }
 
 # Whatever the session prefers, a write replaces the whole folder and ends by marking it complete.
-_REPLACE_AND_MARK = {
+REPLACE_AND_MARK = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
@@ -42,7 +42,7 @@ def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
     Rows are not shuffled by those columns: that would hand a dominant value to a single task.
     """
     require_replaceable(df.sparkSession, folder)
-    df.write.options(**_REPLACE_AND_MARK).parquet(folder, "overwrite", list(partition_by) or None)
+    df.write.options(**REPLACE_AND_MARK).parquet(folder, "overwrite", list(partition_by) or None)
 
 
 def write_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:
@@ -62,7 +62,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     Files with quoted line breaks cannot be split by readers, so each holds at most a million rows.
     """
     require_replaceable(df.sparkSession, folder)
-    writer = df.write.options(**_CSV_DIALECT, **_REPLACE_AND_MARK, maxRecordsPerFile=1_000_000)
+    writer = df.write.options(**_CSV_DIALECT, **REPLACE_AND_MARK, maxRecordsPerFile=1_000_000)
     writer.csv(folder, "overwrite", nullValue="", emptyValue='""')
 
 

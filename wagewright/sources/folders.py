@@ -89,6 +89,30 @@ def write_small_file(spark: SparkSession, location: str, content: bytes) -> None
         stream.write(content)
 
 
+def read_small_file(spark: SparkSession, location: str) -> bytes | None:
+    """The content of one file, or None if there is none."""
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def set_aside(spark: SparkSession, folder: str) -> str:
+    """Free the name ``folder`` by giving the folder another beside it, which is returned. Its files stay."""
+    file_system, path = _hadoop_path(spark, folder)
+    renamed = path.suffix(f".replaced-{uuid.uuid4().hex}")
+    if not file_system.rename(path, renamed):
+        raise OSError(f"Could not rename {folder}")
+    return renamed.toString()
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders of ``folder`` that a Spark write has completed."""
     file_system, markers = _hadoop_path(spark, join_path(escape_glob(folder), "*", "_SUCCESS"))

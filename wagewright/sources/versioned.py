@@ -3,41 +3,59 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagewright.operators.joins import null_safe_join
+from wagewright.sources.bucketed import default_buckets, read_bucketed, write_bucketed
 from wagewright.sources.exports import write_parquet
 from wagewright.sources.folders import finished_subfolders, join_path
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# In the order in which they supersede each other within one version.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+# Stored with every row. As one struct, keys with nulls in them match in a plain join.
+_KEY, _VERSION = "_key", "_version"
+
+
+class _Layer(NamedTuple):
+    version: int
+    kind: str
+    buckets: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:010d}-{self.kind}-{self.buckets}"
 
 
 class VersionedTable:
     """One row per ``key``, stored as a snapshot plus the rows that later versions changed.
 
-    An update writes only the changed rows, to a new folder such as ``0000000007-changes``. A folder
+    An update writes only the changed rows, to a new folder such as ``0000000007-changes-200``. A folder
     counts once Spark has marked it complete, so readers see the last whole version whenever a writer
-    stops. After ``max_changes`` updates the table is written out as a new snapshot, which bounds the
-    work of a read. Folders before the last snapshot are left for a retention rule to remove.
+    stops. Every ``max_changes`` updates the changes are merged into one folder, and only when they have
+    reached half the snapshot's rows is that rewritten. The cost of writing thus follows the changes.
+    Superseded folders are left for a retention rule to remove.
 
-    A table takes one writer at a time.
+    All folders are bucketed alike by the key, so neither a read nor a lookup shuffles the stored rows.
+    A small table, such as a report, is quicker without ``bucketed``. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 16, bucketed: bool = True
+    ):
         self._spark = spark
         self._folder = folder
         self._key = list(key)
         self._max_changes = max_changes
+        self._bucketed = bucketed
         self._schema: StructType | None = None
 
     def latest_version(self) -> int:
         """The number of the last complete version; -1 before the first."""
-        return max((version for version, _ in self._layers()), default=-1)
+        return max((layer.version for layer in self._all_layers()), default=-1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace ``rows``, at most one per key, as ``version`` (by default the next one).
@@ -45,71 +63,118 @@ class VersionedTable:
         Repeating the latest version writes nothing and returns False. Rows with other columns or types
         than the stored ones raise ValueError, because the table could not be read after them.
         """
-        if stored := self._layers():
-            _require_same_columns(self._schema or self._read_layer(*stored[0]).schema, rows.schema)
-        written = self._write(rows, version, _CHANGES)
-        layers = self._layers()
-        if len(layers) > self._max_changes:
-            write_parquet(self.read(), self._path(layers[-1][0], _SNAPSHOT))
+        stored = self._layers()
+        if not stored:
+            return self.replace(rows, version)
+        _require_same_columns(self._stored_schema(stored[0]), rows.schema)
+        written = self._add_version(rows, version, _CHANGES, stored[0].buckets)
+        if len(layers := self._layers()) > self._max_changes:
+            self._compact(layers)
         return written
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Like ``upsert``, but ``rows`` become the whole table."""
-        return self._write(rows, version, _SNAPSHOT)
-
-    def read(
-        self, version: int | None = None, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The table as of ``version``, by default the latest. Raises FileNotFoundError if it has none.
+        return self._add_version(rows, version, _SNAPSHOT, self._wanted_buckets())
 
-        ``key_filter`` picks rows by their key from each folder, before the folders are merged.
-        """
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest. Raises FileNotFoundError if it has none."""
         layers = self._layers(version)
         if not layers:
             raise FileNotFoundError(f"No complete version of the table in {self._folder}")
-        base, *changes = [key_filter(self._read_layer(*layer)) for layer in layers]
-        if not changes:
-            return base
-
-        changed = reduce(DataFrame.unionByName, [df.withColumn("_layer", F.lit(n)) for n, df in enumerate(changes)])
-        unchanged = null_safe_join(base, changed.select(*self._key), self._key, "left_anti")
-        if len(changes) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_layer"))
-            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return unchanged.unionByName(changed.drop("_layer", "_age"))
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> bool:
+        return self._merge(layers).drop(_KEY, _VERSION)
+
+    def written_as(self, version: int) -> DataFrame:
+        """The rows that were given for ``version``."""
+        first = next(layer for layer in self._all_layers() if layer.version == version)
+        return self._scan([first]).drop(_KEY, _VERSION)
+
+    def look_up(self, rows: DataFrame, value: Column, version: int | None = None) -> DataFrame:
+        """Append the named ``value`` of each row's stored version, or null. ``rows`` has at most one per key."""
+        stored = self._scan(self._layers(version)).select(_KEY, _VERSION, value)
+        return _newest(self._keyed(rows).join(stored, _KEY, "left")).drop(_KEY, _VERSION)
+
+    def absent(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Those ``rows`` whose key the table does not hold as of ``version``."""
+        layers = self._layers(version)
+        return self._keyed(rows).join(self._scan(layers), _KEY, "left_anti").drop(_KEY) if layers else rows
+
+    def _merge(self, layers: list[_Layer]) -> DataFrame:
+        snapshot = self._scan(layers[:1])
+        if len(layers) == 1:
+            return snapshot
+        changed = self._scan(layers[1:])
+        unchanged = snapshot.join(changed.select(_KEY), _KEY, "left_anti")
+        return unchanged.unionByName(_newest(changed) if len(layers) > 2 else changed)
+
+    def _compact(self, layers: list[_Layer]) -> None:
+        snapshot, changed = layers[0], _newest(self._scan(layers[1:]))
+        if 2 * changed.count() < self._scan([snapshot]).count():
+            self._write(changed, _Layer(layers[-1].version, _MERGED, snapshot.buckets))
+        else:
+            buckets = max(snapshot.buckets, self._wanted_buckets())
+            self._write(self._merge(layers), _Layer(layers[-1].version, _SNAPSHOT, buckets))
+
+    def _add_version(self, rows: DataFrame, version: int | None, kind: str, buckets: int) -> bool:
         latest = self.latest_version()
         version = latest + 1 if version is None else version
         if version < latest:
             raise ValueError(f"The table in {self._folder} is already past version {version}")
         if version > latest:
-            write_parquet(rows, self._path(version, kind))
-            if kind == _SNAPSHOT or latest < 0:
-                self._schema = rows.schema
+            stamped = self._keyed(rows).withColumn(_VERSION, F.lit(version).cast("bigint"))
+            self._write(stamped, _Layer(version, kind, buckets))
+            if kind == _SNAPSHOT:
+                self._schema = stamped.schema
         return version > latest
 
-    def _layers(self, version: int | None = None) -> list[tuple[int, str]]:
-        """Version and kind of the folders that make up ``version``, from its last snapshot on."""
-        names = finished_subfolders(self._spark, self._folder)
-        matches = filter(None, (re.fullmatch(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})", name) for name in names))
-        layers = [(int(match[1]), match[2]) for match in matches if version is None or int(match[1]) <= version]
-        start = max((position for position, (_, kind) in enumerate(layers) if kind == _SNAPSHOT), default=0)
-        return layers[start:]
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        if layer.buckets:
+            write_bucketed(rows, self._path(layer), _KEY, layer.buckets)
+        else:
+            write_parquet(rows, self._path(layer))
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        schema, buckets = self._stored_schema(layers[0]), layers[0].buckets
+        if buckets:
+            return read_bucketed(self._spark, self._folder, [layer.name for layer in layers], schema, _KEY, buckets)
+        return self._spark.read.schema(schema).parquet(*map(self._path, layers))
+
+    def _all_layers(self) -> list[_Layer]:
+        pattern = re.compile(rf"(\d+)-({_CHANGES}|{_MERGED}|{_SNAPSHOT})-(\d+)")
+        matches = filter(None, map(pattern.fullmatch, finished_subfolders(self._spark, self._folder)))
+        return [_Layer(int(match[1]), match[2], int(match[3])) for match in matches]
+
+    def _layers(self, version: int | None = None) -> list[_Layer]:
+        """The folders that make up ``version``: its last snapshot, and the changes that nothing has superseded."""
+        layers = []
+        for layer in self._all_layers():
+            if version is None or layer.version <= version:
+                still_needed = {_CHANGES: layers, _MERGED: layers[:1], _SNAPSHOT: []}[layer.kind]
+                layers = [*still_needed, layer]
+        return layers
+
+    def _stored_schema(self, layer: _Layer) -> StructType:
+        self._schema = self._schema or self._spark.read.parquet(self._path(layer)).schema
+        return self._schema
+
+    def _wanted_buckets(self) -> int:
+        return default_buckets(self._spark) if self._bucketed else 0
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        # Typed as it will be read back: a cast inside a join would hide that both sides are bucketed alike.
+        return rows.withColumn(_KEY, F.struct(*self._key).cast(rows.select(*self._key).schema.toNullable()))
+
+    def _path(self, layer: _Layer) -> str:
+        return join_path(self._folder, layer.name)
 
-    def _read_layer(self, version: int, kind: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        layer = reader.parquet(self._path(version, kind))
-        self._schema = self._schema or layer.schema
-        return layer
 
-    def _path(self, version: int, kind: str) -> str:
-        return join_path(self._folder, f"{version:010d}-{kind}")
+def _newest(rows: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy(_KEY).orderBy(F.desc(_VERSION))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def _require_same_columns(stored: StructType, given: StructType) -> None:
     def columns(schema: StructType) -> set[str]:
-        return {field.simpleString().lower() for field in schema}
+        return {field.simpleString().lower() for field in schema if field.name not in (_KEY, _VERSION)}
 
     if differing := columns(stored) ^ columns(given):
         raise ValueError(f"The rows and the stored table differ in: {', '.join(sorted(differing))}")

@@ -50,5 +50,5 @@ def weekly_hiring(feed: DataFrame, folder: str) -> DataFrame:
 
 
 def _maintain(aggregate: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
-    table = VersionedTable(aggregate.sparkSession, join_path(folder, "result"), key)
+    table = VersionedTable(aggregate.sparkSession, join_path(folder, "result"), key, bucketed=False)
     return maintain_table(aggregate, table, join_path(folder, "checkpoint"))

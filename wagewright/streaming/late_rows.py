@@ -2,91 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wagewright.functions.identity import FINGERPRINT, fingerprint
-from wagewright.operators.deliveries import arrival_periods
-from wagewright.operators.processing import thin_out_copies
-from wagewright.schema import FEED_SCHEMA, POSTING_SCHEMA, posting_columns, quote
-from wagewright.sources.exports import read_parquet, write_parquet
-from wagewright.sources.folders import finished_subfolders, join_path
-from wagewright.streaming.runner import read_feed, start_appending, wait_for
+from wagewright.schema import FEED_SCHEMA, POSTING_SCHEMA
+from wagewright.sources.batches import BatchStore
+from wagewright.sources.folders import join_path, read_small_file, write_small_file
+from wagewright.sources.versioned import VersionedTable
+from wagewright.streaming.runner import for_each_batch, postings_of
+from wagewright.together import run_together
 
 MAX_DELAY_DAYS = 14
 
-
-class OutOfOrderFeed(RuntimeError):
-    """Rows that arrived in time were read too late to be compared with their copies, and were not kept."""
+_REMEMBERED = (FINGERPRINT, "process_date")
 
 
 class BoundedDeduplicator:
     """Keeps one of each posting that arrives in time, and sets late rows aside, copies included.
 
     A row is late if it has no ``process_date``, or arrives more than ``max_delay_days`` calendar days after
-    it. All copies of a posting share that deadline, so the posting is forgotten once arrivals have passed
-    it. The feed must come in order of arrival, give or take a day; a run that finds otherwise raises.
+    it. All copies of a posting share that deadline, so the posting is forgotten once arrivals have passed it.
+    Arrivals drive that horizon; a mistyped future ``process_date`` cannot advance it.
+
+    Files need not be read in order of arrival. A row that came in time, but is read after its day was
+    forgotten, is compared with the kept rows of that period instead. So order costs time, and never a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = MAX_DELAY_DAYS):
         self._spark = spark
         self._folder = folder
         self._max_delay_days = max_delay_days
+        self._kept = BatchStore(spark, join_path(folder, "kept"))
+        self._late = BatchStore(spark, join_path(folder, "late"))
+        self._memory = VersionedTable(spark, join_path(folder, "remembered"), [FINGERPRINT])
 
-    def catch_up(self, feed: DataFrame) -> StreamingQuery:
-        """Handle the new files of the streaming ``feed``. Returns the ended query, whose progress shows its state."""
-        in_time = F.coalesce(self._arrival() < self._deadline(), F.lit(False))
-        late = start_appending(feed.where(~in_time), self._path("late"), self._path("late_checkpoint"))
-        kept = start_appending(self._once_each(feed.where(in_time)), self._path("kept"), self._path("kept_checkpoint"))
-        wait_for(kept, late)
-        states = [state for batch in kept.recentProgress for state in batch.stateOperators]
-        if overtaken := sum(state.numRowsDroppedByWatermark for state in states):
-            raise OutOfOrderFeed(f"{overtaken} or more rows were read after later arrivals had passed their deadline")
-        return kept
-
-    def replay(self, backlog: DataFrame, periods: int = 2) -> None:
-        """Work off a stored, unordered feed: land it period by period in order of arrival, and stream each.
-
-        A period is landed only once, so a replay that stopped can be run again.
-        """
-        landed = finished_subfolders(self._spark, self._path("landing"))
-        for first_day, rows in (arrival_periods(backlog, periods) or {"none": backlog}).items():
-            name = f"{first_day}.parquet"
-            if name not in landed:
-                write_parquet(rows, self._path("landing", name))
-            # Rows within a period are in no order, so it must be a single batch.
-            self.catch_up(read_feed(self._spark, self._path("landing", name), backlog.schema, max_batch_bytes=None))
-
-    def kept(self) -> DataFrame:
+    def catch_up(self, feed: DataFrame) -> None:
+        """Handle the new files of the streaming ``feed``."""
+        for_each_batch(feed, self._handle_batch, join_path(self._folder, "checkpoint"))
+
+    def kept(self, schema: StructType = POSTING_SCHEMA) -> DataFrame:
         """One of each posting that arrived in time, unchanged."""
-        return read_parquet(self._spark, self._path("kept"), POSTING_SCHEMA)
+        return self._kept.read(schema)
 
-    def late(self) -> DataFrame:
+    def late(self, schema: StructType = FEED_SCHEMA) -> DataFrame:
         """The late rows with their arrival stamps."""
-        return read_parquet(self._spark, self._path("late"), FEED_SCHEMA)
-
-    def _once_each(self, rows: DataFrame) -> DataFrame:
-        columns = posting_columns(rows)
-        thinned = thin_out_copies(rows.withColumn(FINGERPRINT, fingerprint(rows, columns)))
-        clocked = thinned.withColumn("_clock", self._arrival()).withWatermark("_clock", "1 day")
-        # Arrivals drive the watermark, so a mistyped future process_date cannot advance it. Like a time
-        # window, the deadline inherits the clock's event-time mark, and state expires on the deadline.
-        deadline = self._deadline().alias("_deadline", metadata=clocked.schema["_clock"].metadata)
-        keyed = clocked.select(*map(quote, columns), FINGERPRINT, deadline)
-        return keyed.dropDuplicates([FINGERPRINT, "_deadline"]).drop(FINGERPRINT, "_deadline")
-
-    def _arrival(self) -> Column:
-        return _midnight("date(arrived_at)")
-
-    def _deadline(self) -> Column:
-        """The start of the first day on which the row would be late."""
-        return _midnight(f"process_date + {self._max_delay_days + 1}")
-
-    def _path(self, *names: str) -> str:
-        return join_path(self._folder, *names)
-
-
-def _midnight(day: str) -> Column:
-    """The day that the SQL ``day`` gives, as an instant that does not depend on the session's time zone."""
-    return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")
+        return self._late.read(schema)
+
+    def remembered(self) -> DataFrame:
+        """The state: the fingerprint and ``process_date`` of each posting of which a copy could still be in time."""
+        return self._memory.read()
+
+    def _handle_batch(self, rows: DataFrame, batch: int) -> None:
+        in_time = (F.datediff("arrived_at", "process_date") <= self._max_delay_days).eqNullSafe(True)
+        horizon = self._horizon_after(batch - 1)
+        kept, _, (last_arrival,) = run_together(
+            self._spark,
+            lambda: self._kept.append(self._unseen(postings_of(rows.where(in_time)), horizon, batch), batch),
+            lambda: self._late.append(rows.where(~in_time), batch),
+            rows.selectExpr("max(date(arrived_at))").first,
+        )
+        if last_arrival:
+            horizon = max(horizon, last_arrival - timedelta(self._max_delay_days))
+        known = kept.select(*_REMEMBERED)
+        if batch:
+            known = known.unionByName(self._memory.read(batch - 1))
+        self._memory.replace(known.where(f"process_date >= DATE '{horizon}'"), batch)
+        write_small_file(self._spark, self._horizon_file(batch), horizon.isoformat().encode())
+
+    def _unseen(self, postings: DataFrame, horizon: date, batch: int) -> DataFrame:
+        """One of each posting that no earlier batch kept. Copies collapse before the shuffle."""
+        unseen = self._memory.absent(postings.distinct().withColumn(FINGERPRINT, fingerprint(postings)), batch - 1)
+        overtaken = f"process_date < DATE '{horizon}'"
+        oldest = batch and postings.where(overtaken).selectExpr("min(process_date)").first()[0]
+        if not oldest:
+            return unseen
+        forgotten = self._kept.read(unseen.select(*_REMEMBERED).schema).where(overtaken)
+        return unseen.join(forgotten.where(f"process_date >= DATE '{oldest}'"), FINGERPRINT, "left_anti")
+
+    def _horizon_after(self, batch: int) -> date:
+        """The earliest ``process_date`` that is still remembered after ``batch``."""
+        if batch < 0:
+            return date.min
+        return date.fromisoformat(read_small_file(self._spark, self._horizon_file(batch)).decode())
+
+    def _horizon_file(self, batch: int) -> str:
+        return join_path(self._folder, "horizons", str(batch))

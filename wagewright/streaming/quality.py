@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wagewright.functions.dates import delivery_date
 from wagewright.functions.defects import ROW_DEFECTS, row_defects
 from wagewright.functions.identity import FINGERPRINT, fingerprint
-from wagewright.operators.joins import history_filter
 from wagewright.operators.processing import COPIES, count_copies
 from wagewright.schema import posting_columns
 from wagewright.sources.folders import join_path
@@ -28,14 +27,13 @@ def quality_metrics(feed: DataFrame, folder: str) -> DataFrame:
     in a table of its own. A batch reads both tables as the batch before left them, so it can be repeated.
     """
     spark = feed.sparkSession
-    metrics = VersionedTable(spark, join_path(folder, "result"), ["delivery_date"])
+    metrics = VersionedTable(spark, join_path(folder, "result"), ["delivery_date"], bucketed=False)
     first_seen = VersionedTable(spark, join_path(folder, "first_seen"), [FINGERPRINT])
 
     def update(rows: DataFrame, batch: int) -> None:
         arrivals = count_copies(rows).persist()
         try:
-            known = first_seen.read(batch - 1, history_filter(arrivals, FINGERPRINT)) if batch else None
-            firsts = _earlier_first_arrivals(arrivals, known)
+            firsts = _earlier_first_arrivals(arrivals, first_seen, batch)
             changes = _metric_changes(arrivals, firsts)
             if batch:
                 changes = changes.unionByName(metrics.read(batch - 1))
@@ -55,13 +53,13 @@ def quality_metrics(feed: DataFrame, folder: str) -> DataFrame:
     return metrics.read()
 
 
-def _earlier_first_arrivals(arrivals: DataFrame, known: DataFrame | None) -> DataFrame:
+def _earlier_first_arrivals(arrivals: DataFrame, first_seen: VersionedTable, batch: int) -> DataFrame:
     """The postings whose ``first_day`` this batch sets or moves forward from their ``former_day``."""
     firsts = arrivals.groupBy(FINGERPRINT).agg(F.min("delivery_date").alias("first_day"))
-    if known is None:
+    if not batch:
         return firsts.withColumn("former_day", F.lit(None).cast("date"))
-    former = known.withColumnRenamed("first_day", "former_day")
-    return firsts.join(former, FINGERPRINT, "left").where("former_day IS NULL OR first_day < former_day")
+    compared = first_seen.look_up(firsts, F.col("first_day").alias("former_day"), batch - 1)
+    return compared.where("former_day IS NULL OR first_day < former_day")
 
 
 def _metric_changes(arrivals: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -2,20 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wagewright.operators.processing import process_postings
-from wagewright.sources.exports import read_parquet
+from wagewright.functions.identity import FINGERPRINT
+from wagewright.operators.cleaning import standardize_names, tidy_values
+from wagewright.operators.features import add_features
+from wagewright.operators.processing import fingerprint_paid_rows
+from wagewright.sources.batches import BatchStore
 from wagewright.sources.folders import join_path
-from wagewright.streaming.runner import postings_of, start_appending, wait_for
+from wagewright.sources.tables import literal_table
+from wagewright.sources.versioned import VersionedTable
+from wagewright.streaming.runner import for_each_batch, postings_of
+
+
+class ProcessedStore:
+    """Processed postings under ``<folder>/postings``, to which batches add the raw rows not seen before.
+
+    A batch's own copies collapse before its shuffle, so a flood of one posting burdens no task. Earlier
+    ones are recognised, however old, by their fingerprints, which are bucketed and never shuffled again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._postings = BatchStore(spark, join_path(folder, "postings"))
+        self._seen = VersionedTable(spark, join_path(folder, "seen"), [FINGERPRINT])
+
+    def add(self, raw: DataFrame, batch: int) -> None:
+        """Take in one numbered batch. Repeating the latest, after a stop at any point, adds nothing twice."""
+        unseen = self._seen.absent(fingerprint_paid_rows(raw).distinct(), batch - 1)
+        stored = self._postings.append(add_features(tidy_values(unseen)), batch)
+        self._seen.upsert(stored.select(FINGERPRINT), batch)
+
+    def read(self, raw_schema: StructType) -> DataFrame:
+        """The stored rows, with the columns of ``raw_schema`` and their features."""
+        return self._postings.read(add_features(literal_table(self._spark, [], raw_schema)).schema)
 
 
 def incremental_refresh(feed: DataFrame, folder: str) -> DataFrame:
-    """Append the newly arrived postings, processed, to ``<folder>/postings``, and return that store.
+    """Append the newly arrived postings, processed and with standard names, to a store, and return its rows.
 
-    A copy is dropped however late it comes, at the price of one fingerprint of state per distinct
-    posting. For bounded state, see ``wagewright.streaming.late_rows``.
+    A copy is dropped however late it comes, at the price of one stored fingerprint per distinct posting.
+    For bounded state, see ``wagewright.streaming.late_rows``.
     """
-    processed, store = process_postings(postings_of(feed)), join_path(folder, "postings")
-    wait_for(start_appending(processed, store, join_path(folder, "checkpoint")))
-    return read_parquet(feed.sparkSession, store, processed.schema)
+    raw, store = postings_of(standardize_names(feed)), ProcessedStore(feed.sparkSession, folder)
+    for_each_batch(raw, store.add, join_path(folder, "checkpoint"))
+    return store.read(raw.schema)

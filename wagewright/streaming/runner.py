@@ -13,9 +13,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from wagewright.schema import ARRIVAL_COLUMNS, FEED_SCHEMA
+from wagewright.operators.cleaning import standardize_names
+from wagewright.schema import ARRIVAL_COLUMNS, FEED_SCHEMA, SALARY_FROM, SALARY_TO, literal, quote
 from wagewright.sources.folders import escape_glob
 from wagewright.sources.versioned import VersionedTable
 
@@ -30,20 +31,27 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
+# The reader gives a salary column this value where a file lacks it, which tells that apart from null pay.
+_NO_SUCH_COLUMN = -(2**31)
+
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType = FEED_SCHEMA, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType = FEED_SCHEMA, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream a folder of arriving Parquet files, or one such file, with a declared schema.
+    """Stream a folder of arriving Parquet files, or one such file, with a declared schema and standard names.
 
-    Files are taken oldest first, at least one per batch. With no ``max_batch_bytes``, a run is one batch.
+    A file may spell a column as ``schema`` does, with underscores, or with spaces, in any case. A column that it
+    lacks is null, but a file without a salary bound stops the run, since cleaning would drop its rows unseen.
+    Files are taken oldest first, at least one per batch.
     """
-    reader = spark.readStream.schema(schema)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    spellings = {field.name: _spellings(field) for field in schema}
+    reader = spark.readStream.schema(StructType([field for fields in spellings.values() for field in fields]))
     # Spark streams a single file only if a pattern names it, so the last name is put in braces.
     parent, slash, name = escape_glob(str(path).rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else str(path))
+    pattern = f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else str(path)
+    files = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    columns = [f"{_first_given(fields)} AS {quote(declared)}" for declared, fields in spellings.items()]
+    return standardize_names(files.selectExpr(*columns))
 
 
 def postings_of(feed: DataFrame) -> DataFrame:
@@ -51,24 +59,13 @@ def postings_of(feed: DataFrame) -> DataFrame:
     return feed.drop(*ARRIVAL_COLUMNS)
 
 
-def start_appending(rows: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
-    """Start appending a stream to a Parquet folder. Spark's sink log makes each row appear exactly once."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", store), checkpoint)
-
-
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Pass each batch of new or changed rows to ``handle``. After a stop, the last one comes again."""
-    wait_for(_start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint))
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have caught up. If one fails, stop the others and raise."""
+    query = _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def maintain_table(aggregate: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
@@ -83,6 +80,24 @@ def maintain_table(aggregate: DataFrame, table: VersionedTable, checkpoint: str)
     return table.read() if table.latest_version() >= 0 else aggregate.sparkSession.createDataFrame([], aggregate.schema)
 
 
+def _spellings(field: StructField) -> list[StructField]:
+    """The column under each name that a file may give it."""
+    standard = field.name.strip().replace(" ", "_").lower()
+    names = dict.fromkeys([standard, standard.replace("_", " "), field.name.lower()])
+    metadata = {"EXISTS_DEFAULT": str(_NO_SUCH_COLUMN)} if standard in (SALARY_FROM, SALARY_TO) else None
+    return [StructField(name, field.dataType, metadata=metadata) for name in names]
+
+
+def _first_given(spellings: list[StructField]) -> str:
+    """SQL for a column's value under whichever of its names the row's file has."""
+    names = [quote(field.name) for field in spellings]
+    if not spellings[0].metadata:
+        return f"coalesce({', '.join(names)})"
+    given = " ".join(f"WHEN NOT {name} <=> {_NO_SUCH_COLUMN} THEN {name}" for name in names)
+    complaint = literal(f" lacks the required column {spellings[0].name}")
+    return f"CASE {given} ELSE raise_error(_metadata.file_path || {complaint}) END"
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     # A query copies the session's settings when it starts.
     with _SETTINGS_LOCK, _defaults(spark, _STATE_SETTINGS):
