@@ -5,13 +5,16 @@ import io
 import random
 import re
 from collections import Counter
+from contextlib import suppress
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import made_up
 from tests.comparing import assert_same_rows
+from tests.stopping import forget_last_commit
 from wagewright.operators import csv_records
 from wagewright.operators.processing import process_postings
 from wagewright.plans import csv_load
@@ -19,6 +22,7 @@ from wagewright.queries import csv_files
 from wagewright.schema import POSTING_SCHEMA
 from wagewright.sources.landing import land_files, read_landed_files
 from wagewright.sources.tables import literal_table, read_table
+from wagewright.streaming.csv_files import CsvInbox
 
 SCHEMA_TEXT = "job_id int, the_note string, pay double, day date"
 HEADER = "Job ID,The Note,Pay,Day"
@@ -73,6 +77,18 @@ def audit_by_hand(files, schema):
         yield file_id, status, sum(figures), *figures
 
 
+def load_by_name_by_hand(files):
+    """The good records of the files whose columns can be matched, in the order of the posting columns."""
+    kinds = {column.name: column.dataType.simpleString() for column in POSTING_SCHEMA}
+    for _, text in files:
+        header, *records = split(text) or [[]]
+        names = [name.strip().replace(" ", "_").lower() for name in header]
+        if len(set(names)) == len(names) and {"salary_range_from", "salary_range_to"} <= set(names):
+            for given in (dict(zip(names, fields)) for fields in records if len(fields) == len(names)):
+                with suppress(ValueError):
+                    yield [convert(given.get(name, ""), kind) for name, kind in kinds.items()]
+
+
 def names_by_hand(files):
     for file_id, text in files:
         header = next(iter(split(text)), [])
@@ -104,10 +120,9 @@ def odd_files():
     return list(enumerate(texts, start=-2))
 
 
-@pytest.mark.parametrize("large_file_bytes", [100, 10**7])
-def test_odd_files_are_audited_record_by_record(spark, odd_files, large_file_bytes):
+def test_odd_files_are_audited_record_by_record(spark, odd_files):
     schema, files = StructType.fromDDL(SCHEMA_TEXT), literal_table(spark, odd_files, "file_id long, csv_text string")
-    audit = csv_records.load_audit(csv_records.check_records(files, schema, large_file_bytes))
+    audit = csv_records.load_audit(csv_records.check_records(files, schema))
     assert_same_rows(audit, audit_by_hand(odd_files, schema))
 
 
@@ -121,7 +136,7 @@ def test_odd_files_are_landed_read_and_quarantined(spark, odd_files, tmp_path):
     for _ in range(2):
         land_files(literal_table(spark, odd_files, "file_id long, csv_text string"), landing)
     landed = read_landed_files(spark, landing).select("file_id", "csv_text")
-    assert_same_rows(landed, [(file_id, text or "\n") for file_id, text in odd_files])
+    assert_same_rows(landed, odd_files)
 
     good, problems = load_by_hand(odd_files, schema)
     assert len(good) > 50
@@ -129,6 +144,61 @@ def test_odd_files_are_landed_read_and_quarantined(spark, odd_files, tmp_path):
     assert_same_rows(spark.read.parquet(quarantine).select("file_id", "record_number", "problem"), problems)
 
 
+def test_oversized_files_are_read_in_pieces(spark, odd_files, tmp_path):
+    schema, landing, quarantine = StructType.fromDDL(SCHEMA_TEXT), str(tmp_path / "länding 100%"), str(tmp_path / "bad")
+    texts = [text for _, text in odd_files[5:]]
+    files = [(at, "\ufeff\n" + HEADER + "\n" + "".join(texts[at::4])) for at in range(4)] + [(4, "x,y\n" * 2000)]
+    land_files(literal_table(spark, files, "file_id long, csv_text string"), landing)
+    assert read_landed_files(spark, landing, max_whole_bytes=4000).count() > 50
+    good, problems = load_by_hand(files, schema)
+    assert_same_rows(csv_load.read_csv_postings(spark, landing, quarantine, schema, max_whole_bytes=4000), good)
+    assert_same_rows(spark.read.parquet(quarantine).select("file_id", "record_number", "problem"), problems)
+
+
+def test_every_file_is_loaded_or_quarantined(spark, tmp_path):
+    files = {"1.csv": "", "3.CSV": f"{HEADER}\n3,,,", "notes.txt": "Hello", "4.csv": f'{HEADER}\n"{"x" * 500}",,,\n4,,,'}
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    folders = str(tmp_path / "in"), str(tmp_path / "bad")
+    loaded = csv_load.read_csv_postings(spark, *folders, StructType.fromDDL(SCHEMA_TEXT), max_whole_bytes=100)
+    assert_same_rows(loaded.select("file_id", "job_id"), [(3, 3), (4, 4)])
+    refused = [("1.csv", "empty"), ("notes.txt", "bad_header"), ("4.csv", "wrong_length")]
+    assert_same_rows(spark.read.parquet(folders[1]).select("file_name", "problem"), refused)
+
+
+def test_stream_matches_columns_by_name_across_runs_and_a_stop(spark, tmp_path):
+    deliveries = [
+        {1: "Salary Range To,Colour,Job ID,salary range from\n20,red,7,10\n20,blue,7,10\n1,2\n20,red,x,10", 2: ""},
+        {3: "job_id,salary_range_from,salary_range_to\n7,10,20\n8,,30", 4: "Job ID,Salary Range To\n9,9", 5: ""},
+        {6: "Salary Range From,Salary Range To,Agency, AGENCY\n1,2,a,b"},
+    ]
+    inbox, landing = CsvInbox(spark, str(tmp_path / "store")), tmp_path / "in"
+    landing.mkdir()
+    for batch, files in enumerate(deliveries):
+        for file_id, text in files.items():
+            (landing / f"{file_id}.csv").write_text(text)
+        inbox.catch_up(str(landing))
+        if batch == 0:
+            forget_last_commit(tmp_path / "store" / "checkpoint")
+
+    stored = inbox.postings().select("job_id", "agency", "salary_midpoint")
+    assert_same_rows(stored, [(7, "Unknown", 15.0), (8, "Unknown", 15.0)])
+    refused = [(2, "empty"), (4, "no_salary_bound"), (5, "empty"), (6, "colliding_names")]
+    assert_same_rows(inbox.quarantined().select("file_id", "problem"), [(1, "wrong_length"), (1, "bad_value"), *refused])
+    assert_same_rows(inbox.files().where("status = 'refused'").select("file_id", "problem"), refused)
+    loaded = inbox.files().where("status = 'loaded'").select("file_id", "unknown_columns", F.size("absent_columns"))
+    assert_same_rows(loaded, [(1, ["colour"], 27), (3, [], 27)])
+
+
+def test_stream_query_over_the_delivered_files(spark, medium_data):
+    files = read_table(spark, medium_data, "posting_files").select("file_id", "csv_text").collect()
+    expected = process_postings(literal_table(spark, load_by_name_by_hand(files), POSTING_SCHEMA))
+    found = csv_files.stream_load_by_column_name(spark, medium_data)
+    assert found.dtypes == expected.dtypes[:31]
+    assert_same_rows(found, expected.select(found.columns))
+
+
 def test_quarantine_shows_the_file_the_record_and_the_columns_at_fault(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "from-parks.csv").write_text(f'{HEADER}\n1,ok,2,\ntwo,"a,b",$3,\n')

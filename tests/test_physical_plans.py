@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.comparing import final_plan
 from wagewright.cli import named_queries
 from wagewright.operators import kpis, skills
 from wagewright.operators.processing import process_postings
@@ -29,21 +30,6 @@ ONE_PASS_REPORTS = [
 ]
 
 
-def final_plan(df) -> str:
-    """The plan as it was executed, without the initial plans that adaptive execution also prints."""
-    df.collect()
-    kept, skip_from = [], None
-    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
-        depth = len(line) - len(line.lstrip(" :"))
-        if skip_from is not None and depth <= skip_from:
-            skip_from = None
-        if skip_from is None and "== Initial Plan ==" in line:
-            skip_from = depth
-        if skip_from is None:
-            kept.append(line)
-    return "\n".join(kept)
-
-
 @pytest.fixture(scope="module")
 def verbose(spark):
     session = spark.newSession()
@@ -75,3 +61,8 @@ def test_cleaning_features_and_kpis_start_no_job(spark, small_data):
         report(postings)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert tracker.getJobIdsForGroup("building") == []
+
+
+@pytest.mark.parametrize("name", ["csv_load_audit", "csv_quarantine"])
+def test_delivered_files_are_scanned_once(verbose, small_data, name):
+    assert final_plan(QUERIES[name](verbose, small_data)).count("FileScan") == 1

@@ -7,6 +7,10 @@ such as '1e3' or '2024-1-5'. These expressions keep every character and judge ev
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType
@@ -20,6 +24,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BEFORE_RECORD = r"\G(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\z)"
 _RECORD = rf"{_BEFORE_RECORD}({_FIELD}(?:,{_FIELD})*+)"
+_ENDS_INSIDE_QUOTES = re.compile(rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'.encode())
 
 _SHAPES = (
     (IntegralType, r"[+-]?\d++"),
@@ -33,6 +38,27 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def read_records(file: BinaryIO, max_bytes: int) -> Iterator[bytes]:
+    """``records`` for a file too large to be one value, each with its line end.
+
+    A record of more than ``max_bytes``, such as an unclosed quote makes, is replaced by a one-field note of its size.
+    """
+    lines, size, quoted = [], 0, False
+    line = file.readline(max_bytes).removeprefix("\ufeff".encode())
+    while line:
+        following = file.readline(max_bytes)
+        quoted = bool(_ENDS_INSIDE_QUOTES.fullmatch(b'"' * quoted + line)) if b'"' in line else quoted
+        size += len(line)
+        if size <= max_bytes:
+            lines.append(line)
+        if not following or (line.endswith(b"\n") and not quoted):
+            record = b"".join(lines) if size <= max_bytes else b"A record of %d bytes is too long to load\n" % size
+            if record not in (b"\n", b"\r\n"):
+                yield record
+            lines, size = [], 0
+        line = following
+
+
 def first_record(text: Column) -> Column:
     """The raw header of a file; empty if the file has no record."""
     return F.regexp_extract(text, rf"\A{_RECORD}", 1)

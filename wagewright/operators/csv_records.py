@@ -8,14 +8,13 @@ from pyspark.sql.types import StringType, StructType
 
 from wagewright.functions import csv_text
 from wagewright.functions.text import standard_name
-from wagewright.schema import POSTING_SCHEMA, literal, quote
+from wagewright.schema import POSTING_SCHEMA, SALARY_FROM, SALARY_TO, literal, quote
 
 FILE_PROBLEMS = ("empty", "bad_header")
 RECORD_PROBLEMS = ("wrong_length", "bad_value")
 
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-
 _IS_GOOD_RECORD = "record_number > 0 AND problem IS NULL"
+_HEADER_FINDINGS = ("unknown_columns", "absent_columns")
 
 
 def header_names(files: DataFrame) -> DataFrame:
@@ -32,41 +31,44 @@ def header_names(files: DataFrame) -> DataFrame:
     return named.withColumn("collides", F.count("*").over(same_name) > 1)
 
 
-def check_records(
-    files: DataFrame, schema: StructType = POSTING_SCHEMA, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def check_records(files: DataFrame, schema: StructType = POSTING_SCHEMA, by_name: bool = False) -> DataFrame:
     """Split files into records and judge each against the declared ``schema``. Nothing here can fail a load.
 
-    Every file gives a row with ``record_number`` 0 for its header, whose ``problem`` is 'empty',
-    'bad_header' or null. A file with a right header also gives one row per record, whose ``problem`` is
-    'wrong_length', 'bad_value' (with the ``bad_columns``) or null. A row with a problem keeps its raw
-    ``record``, and a good record has its values in ``typed``.
+    Every file gives a row with ``record_number`` 0 for its header, with its ``unknown_columns``, its
+    ``absent_columns`` and a ``problem``: 'empty', 'bad_header' or null. A right header has the schema's names in
+    order. ``by_name`` it may have any in any order, and is refused only for 'colliding_names' or 'no_salary_bound'.
+
+    An accepted file also gives one row per record, whose ``problem`` is 'wrong_length', 'bad_value' (with the
+    ``bad_columns``) or null. A row with a problem keeps its raw ``record``, and a good record has its values
+    in ``typed``.
 
-    The other columns of ``files`` are carried along. Records of large files are spread over all tasks as
-    soon as they are found; those of the others need no shuffle.
+    A row with ``records_before`` is a later piece of its file. Other columns of ``files`` are carried along.
+    The files are scanned once and nothing is shuffled.
     """
-    carried = [quote(name) for name in files.columns if name not in ("csv_text", "file_size")]
-    # A folder's listing knows the sizes, and filtering on those opens no file twice.
-    is_large = (F.col("file_size") if "file_size" in files.columns else F.octet_length("csv_text")) > large_file_bytes
-    spread = _split_files(files.where(is_large), carried, schema).repartition(*carried, "record_number")
-    records = _split_files(files.where(~is_large), carried, schema).union(spread)
-    # Spark would inline a plain column into each filter on it and split the record again every time.
-    split = records.select("*", F.explode(F.array(csv_text.fields(F.col("record")))).alias("fields"))
+    carried = [quote(name) for name in files.columns if name not in ("csv_text", "records_before")]
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
+    records = _split_files(files, schema, by_name).where("position > 0 OR records_before = 0")
+    split = _with_fixed(records, "given", csv_text.fields(F.col("record")))
+    rearranged = F.expr("transform(places, place -> coalesce(get(given, int(place) - 1), ''))")
+    split = _with_fixed(split, "fields", rearranged) if by_name else split.withColumn("fields", F.col("given"))
+    split = split.withColumn("is_complete", F.size("given") == F.size("names"))
 
     problem = (
-        "CASE WHEN record_number = 0 THEN file_problem"
-        f" WHEN size(fields) != {len(schema)} THEN 'wrong_length'"
+        "CASE WHEN position = 0 THEN file_problem WHEN NOT is_complete THEN 'wrong_length'"
         " WHEN bad_columns != '' THEN 'bad_value' END AS problem"
     )
     values = ", ".join(f"{_typed_field(schema, at)} AS {quote(name)}" for at, name in enumerate(schema.names))
-    checked = split.withColumn("bad_columns", _bad_columns(schema)).selectExpr("*", problem)
-    return checked.selectExpr(
+    checked = split.withColumn("bad_columns", _bad_columns(schema))
+    return checked.selectExpr("*", "records_before + position AS record_number", problem).selectExpr(
         *carried,
         "record_number",
         "problem",
         "bad_columns",
         "if(problem IS NULL, NULL, record) AS record",
         f"if({_IS_GOOD_RECORD}, struct({values}), NULL) AS typed",
+        f"if(position = 0, array_except(names, {_expected_names(schema)}), NULL) AS unknown_columns",
+        f"if(position = 0, array_except({_expected_names(schema)}, names), NULL) AS absent_columns",
     )
 
 
@@ -77,7 +79,13 @@ def good_records(checked: DataFrame) -> DataFrame:
 
 def refused_records(checked: DataFrame) -> DataFrame:
     """The refused files, each by its header, and the bad records, with their raw text and ``problem``."""
-    return checked.where("problem IS NOT NULL").drop("typed")
+    return checked.where("problem IS NOT NULL").drop("typed", *_HEADER_FINDINGS)
+
+
+def file_verdicts(checked: DataFrame) -> DataFrame:
+    """Each landed file's ``status``, 'loaded' or 'refused', its ``problem``, and its unknown and absent columns."""
+    status = "if(problem IS NULL, 'loaded', 'refused') AS status"
+    return checked.where("record_number = 0").selectExpr("file_id", "file_name", status, "problem", *_HEADER_FINDINGS)
 
 
 def load_audit(checked: DataFrame) -> DataFrame:
@@ -91,19 +99,37 @@ def load_audit(checked: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame, carried: list[str], schema: StructType) -> DataFrame:
-    """One row per raw record of each accepted file, and one for the header of each refused file."""
-    text = F.col("csv_text")
-    judged = files.withColumn("header", csv_text.first_record(text)).withColumn("file_problem", _header_problem(schema))
-    wanted = F.when(F.col("file_problem").isNull(), csv_text.records(text)).otherwise(F.array("header"))
-    return judged.select(*carried, "file_problem", F.posexplode(wanted).alias("record_number", "record"))
-
+def _split_files(files: DataFrame, schema: StructType, by_name: bool) -> DataFrame:
+    """One row per raw record of each accepted file, and one for the header of each refused file.
 
-def _header_problem(schema: StructType) -> Column:
-    header = F.col("header")
+    Each has its ``position`` in the text, its header's ``names``, and the ``places`` of the schema's among those.
+    """
+    text, header = F.col("csv_text"), F.col("header")
     names = F.transform(csv_text.fields(header), lambda name: F.lower(standard_name(name)))
-    expected = F.expr(f"array({', '.join(literal(name.lower()) for name in schema.names)})")
-    return F.when(header == "", "empty").when(names != expected, "bad_header")
+    named = files.withColumn("header", csv_text.first_record(text))
+    named = _with_fixed(named, "names", F.when(header != "", names).otherwise(F.array()))
+    places = F.expr(f"transform({_expected_names(schema)}, name -> array_position(names, name))")
+    judged = named.withColumns({"file_problem": _header_problem(schema, by_name), "places": places})
+    wanted = F.when(F.col("file_problem").isNull(), csv_text.records(text)).otherwise(F.array(header))
+    return judged.select("*", F.posexplode(wanted).alias("position", "record"))
+
+
+def _header_problem(schema: StructType, by_name: bool) -> Column:
+    names = F.col("names")
+    problem = F.when(F.size(names) == 0, "empty")
+    if not by_name:
+        return problem.when(names != F.expr(_expected_names(schema)), "bad_header")
+    has_bounds = F.array_contains(names, SALARY_FROM) & F.array_contains(names, SALARY_TO)
+    return problem.when(F.array_distinct(names) != names, "colliding_names").when(~has_bounds, "no_salary_bound")
+
+
+def _expected_names(schema: StructType) -> str:
+    return f"array({', '.join(literal(name.lower()) for name in schema.names)})"
+
+
+def _with_fixed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Append a costly column. Spark would inline a plain one into each filter on it and compute it every time."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _bad_columns(schema: StructType) -> Column:
@@ -113,8 +139,7 @@ def _bad_columns(schema: StructType) -> Column:
         for at, column in enumerate(schema)
         if not isinstance(column.dataType, StringType)
     ]
-    is_full_record = f"record_number > 0 AND size(fields) = {len(schema)}"
-    return F.expr(f"if({is_full_record}, concat_ws(',', {', '.join(misfits) or 'NULL'}), '')")
+    return F.expr(f"if(position > 0 AND is_complete, concat_ws(',', {', '.join(misfits) or 'NULL'}), '')")
 
 
 def _typed_field(schema: StructType, at: int) -> str:

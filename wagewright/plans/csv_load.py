@@ -10,18 +10,23 @@ from wagewright.operators.processing import process_postings
 from wagewright.schema import POSTING_SCHEMA
 from wagewright.sources.exports import read_parquet, write_parquet
 from wagewright.sources.folders import stage
-from wagewright.sources.landing import read_landed_files
+from wagewright.sources.landing import MAX_WHOLE_BYTES, read_landed_files
 
 
 def read_csv_postings(
-    spark: SparkSession, landing: str, quarantine: str, schema: StructType = POSTING_SCHEMA
+    spark: SparkSession,
+    landing: str,
+    quarantine: str,
+    schema: StructType = POSTING_SCHEMA,
+    max_whole_bytes: int = MAX_WHOLE_BYTES,
 ) -> DataFrame:
     """The good records of the files in ``landing``, typed by the declared ``schema``, with their ``file_id``.
 
     Refused files and bad records replace the contents of ``quarantine``, each with its file and problem.
+    Every file is accounted for, also an empty one, and one above ``max_whole_bytes`` is read in pieces.
     The files are opened and parsed only once, into a table in the shared folder that feeds both outputs.
     """
-    checked = stage(check_records(read_landed_files(spark, landing), schema), "csv-records")
+    checked = stage(check_records(read_landed_files(spark, landing, max_whole_bytes), schema), "csv-records")
     write_parquet(refused_records(checked), quarantine)
     return good_records(checked)
 

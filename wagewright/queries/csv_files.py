@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import csv_records
 from wagewright.plans import csv_load
+from wagewright.schema import MIDPOINT, POSTING_SCHEMA
 from wagewright.sources.folders import join_path, new_work_folder
 from wagewright.sources.landing import land_files
 from wagewright.sources.tables import read_table
+from wagewright.streaming.csv_files import CsvInbox
 
 
 def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +44,14 @@ def csv_to_processed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_load.csv_to_processed_store(spark, landing, join_path(folder, "store"), join_path(folder, "quarantine"))
 
 
+def stream_load_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered files into a processed store, matching their columns by name, and return its rows."""
+    folder = new_work_folder(spark, "csv-stream")
+    landing, inbox = join_path(folder, "landing"), CsvInbox(spark, join_path(folder, "store"))
+    land_files(_files(spark, data_dir), landing)
+    inbox.catch_up(landing)
+    return inbox.postings().select(*POSTING_SCHEMA.names, MIDPOINT)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posting_files").select("file_id", "csv_text")

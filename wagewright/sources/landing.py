@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import io
 import re
+import string
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagewright.functions import csv_text
 from wagewright.sources.folders import create_folder
+from wagewright.sources.tables import literal_table
+
+# A larger file is cut into pieces, and no single record can be longer.
+MAX_WHOLE_BYTES = 128 * 1024 * 1024
+LANDED_SCHEMA = "file_id bigint, file_name string, records_before bigint, csv_text string"
+
+_PIECES_PER_WHOLE = 16
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -21,10 +32,10 @@ def land_files(files: DataFrame, folder: str) -> None:
     Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure). A file appears under its name only
     when complete, and a retried task or a second run writes the same file again.
     """
-    uri = re.sub(r"\As3[an]:", "s3:", create_folder(files.sparkSession, folder))
+    uri = create_folder(files.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(uri)
+        file_system, root = _open_location(uri)
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
@@ -33,18 +44,87 @@ def land_files(files: DataFrame, folder: str) -> None:
                 file_system.move(unfinished, f"{root}/{file_id}.csv")
             yield batch.select(["file_id"])
 
-    # Spark does not list files of zero bytes. As one empty line, an empty file is still accounted for.
-    texts = files.selectExpr("bigint(file_id) AS file_id", r"if(csv_text != '', csv_text, '\n') AS csv_text")
+    texts = files.selectExpr("bigint(file_id) AS file_id", "coalesce(csv_text, '') AS csv_text")
     texts.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.csv`` file: its ``file_id`` (if named by one), ``file_name``, ``file_size`` and ``csv_text``.
+def read_landed_files(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """Every file in ``folder``, whatever its size or extension, in the columns of ``LANDED_SCHEMA``.
 
-    Quoted line breaks make a CSV file unsplittable, so each is read whole and must stay under 2 GB.
+    ``file_id`` is null unless the file is named by one. Names that begin with '.' or '_' mark unfinished files.
+    A file of more than ``max_whole_bytes`` gives several rows, each with the header, a run of whole records, and
+    the number of ``records_before`` them.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv")
-    file_name = F.col("_metadata.file_name")
-    file_id = F.regexp_extract(file_name, r"\A(-?\d+)\.csv\z", 1).try_cast("bigint")
-    text = F.col("content").cast("string")
-    return files.select(file_id.alias("file_id"), file_name, "_metadata.file_size", text.alias("csv_text"))
+    files = spark.read.format("binaryFile").load(folder)
+    return _texts(files, files, max_whole_bytes).unionByName(_unread(files))
+
+
+def stream_landed_files(
+    spark: SparkSession, folder: str, max_batch_bytes: int, max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> DataFrame:
+    """``read_landed_files`` as a stream. It lacks the ``empty_files``."""
+    present = spark.read.format("binaryFile").load(folder)
+    files = spark.readStream.load(folder, "binaryFile", present.schema, maxBytesPerTrigger=max_batch_bytes)
+    return _texts(files, present, max_whole_bytes)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, in the columns of ``LANDED_SCHEMA``."""
+    return _unread(spark.read.format("binaryFile").load(folder))
+
+
+def _texts(files: DataFrame, present: DataFrame, max_whole_bytes: int) -> DataFrame:
+    """The text of ``files``: read whole in the JVM, except for oversized ones, if any are ``present``."""
+
+    def read_whole(small: DataFrame) -> DataFrame:
+        return _named(small.selectExpr("_metadata.file_path", "0L AS records_before", "content"))
+
+    def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+            for records_before, content in _pieces(uri, max_whole_bytes):
+                yield pa.record_batch({"file_path": [uri], "records_before": [records_before], "content": [content]})
+
+    is_oversized = F.col("length") > max_whole_bytes
+    if present.where(is_oversized).isEmpty():
+        return read_whole(files)
+    oversized = files.where(is_oversized).select("_metadata.file_path")
+    pieces = oversized.mapInArrow(cut_into_pieces, "file_path string, records_before bigint, content binary")
+    return read_whole(files.where(~is_oversized)).union(_named(pieces.repartition("file_path", "records_before")))
+
+
+def _pieces(uri: str, max_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Quoted line breaks leave no place to start but the beginning, so one task streams through the whole file."""
+    file_system, path = _open_location(uri)
+    with io.BufferedReader(file_system.open_input_file(path), 1024 * 1024) as file:
+        records = csv_text.read_records(file, max_bytes)
+        # The mark that the reader skipped is put back, so that no second one is skipped in its place.
+        header = "\ufeff".encode() + next(records, b"")
+        piece, size, records_before = [], 0, 0
+        for record in records:
+            if size > max_bytes / _PIECES_PER_WHOLE:
+                yield records_before, b"".join([header, *piece])
+                piece, size, records_before = [], 0, records_before + len(piece)
+            piece.append(record)
+            size += len(record)
+        yield records_before, b"".join([header, *piece])
+
+
+def _unread(files: DataFrame) -> DataFrame:
+    """The files that Spark lists but gives no row for, which are those of zero bytes."""
+    listed = literal_table(files.sparkSession, zip(files.inputFiles()), "file_path string")
+    as_empty = _named(listed.selectExpr("file_path", "0L AS records_before", "'' AS content"))
+    return as_empty.join(files.select(_file_name("_metadata.file_path")), "file_name", "left_anti")
+
+
+def _named(contents: DataFrame) -> DataFrame:
+    name = _file_name("file_path")
+    file_id = F.regexp_extract(name, r"(?i)\A(-?\d+)\.csv\z", 1).try_cast("bigint").alias("file_id")
+    return contents.select(file_id, name, "records_before", F.col("content").cast("string").alias("csv_text"))
+
+
+def _file_name(uri_column: str) -> Column:
+    return F.substring_index(uri_column, "/", -1).alias("file_name")
+
+
+def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe=string.punctuation)))
