@@ -76,7 +76,7 @@ def test_skills_can_be_matched_in_another_column(spark):
 
 
 def test_separate_kpis_agree_with_the_ranked_report(spark, small_data):
-    job = KpiJob(read_table(spark, small_data, "job_postings"))
+    job = KpiJob.from_raw(read_table(spark, small_data, "job_postings"))
     report = job.report().orderBy("kpi_rank").collect()
     for name, result in job.results().items():
         assert [row[0] for row in result.collect()] == [row.label for row in report if row.kpi == name] != []

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows
+from wagewright.operators.features import add_features
 from wagewright.plans.full_run import run_full_analysis
+from wagewright.plans.kpi_report import report_from_table
 from wagewright.plans.process import process_postings_table
+from wagewright.queries import cleaning
+from wagewright.queries.inputs import raw_postings
 from wagewright.sources import exports, folders
 from wagewright.sources.tables import catalog_view, literal_table, new_work_database, save_table
 from wagewright.sources.versioned import VersionedTable
@@ -62,13 +66,49 @@ def test_table_can_be_saved_again_after_a_stop_and_with_other_columns(spark):
     assert spark.catalog.getTable(name).tableType == "MANAGED"
 
 
-def test_table_is_saved_beside_a_folder_that_the_catalog_has_forgotten(spark):
-    folder = str(Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path, "forgotten"))
-    spark.range(9).write.parquet(folder)
-    for count in (2, 1):
-        save_table(spark.range(count), "forgotten")
-        assert spark.table("forgotten").count() == count
-    assert spark.read.parquet(folder).count() == 9
+def test_failed_rerun_keeps_the_old_rows_and_leaves_no_draft(spark):
+    database = new_work_database(spark)
+    save_table(spark.range(3), f"{database}.saved")
+    with pytest.raises(Exception, match="stopped"):
+        save_table(failing(spark.range(5)), f"{database}.saved")
+    assert spark.table(f"{database}.saved").count() == 3
+    assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == ["saved"]
+
+
+def test_table_that_the_catalog_has_forgotten_is_managed_again_but_foreign_files_are_refused(spark):
+    warehouse = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path)
+    save_table(spark.range(9), "forgotten")
+    # Without a metastore, a new session finds the folder but not the table.
+    spark.sql(f"ALTER TABLE forgotten SET LOCATION '{warehouse / 'elsewhere'}'")
+    spark.sql("DROP TABLE forgotten")
+    save_table(spark.range(2), "`Forgotten`")
+    assert (spark.table("forgotten").count(), spark.catalog.getTable("forgotten").tableType) == (2, "MANAGED")
+    assert len(list(warehouse.glob("forgotten.replaced-*"))) == 1
+
+    spark.range(9).write.parquet(str(warehouse / "taken"))
+    with pytest.raises(FileExistsError, match="did not write it"):
+        save_table(spark.range(2), "taken")
+    assert spark.read.parquet(str(warehouse / "taken")).count() == 9
+
+
+@pytest.mark.parametrize("query", [cleaning.drop_sparse_columns, cleaning.drop_redundant_columns])
+def test_pruning_queries_store_the_remaining_table(spark, small_data, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(cleaning, "new_work_folder", lambda *_: str(tmp_path))
+    decisions = [row.asDict() for row in query(spark, small_data).collect()]
+    kept = [row["column_name"] for row in decisions if not row.get("dropped") and row.get("verdict", "kept") == "kept"]
+    assert len(kept) < len(decisions)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), raw_postings(spark, small_data).select(kept))
+
+
+def test_report_counts_identical_saved_rows_and_names_a_missing_column(spark, tmp_path):
+    postings = add_features(made_up.table(spark, [made_up.posting(posting_date="2021-01-01")] * 2))
+    with catalog_view(postings) as table:
+        overview = report_from_table(spark, table, str(tmp_path), current_year=2022)
+    assert_same_rows(overview.where("kpi = 'salary_growth'"), [("salary_growth", "2021", 2, 15.0, None)])
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 8
+    for column in ("posting_year", "job_description", "salary_level"):
+        with catalog_view(postings.drop(column)) as table, pytest.raises(ValueError, match=column):
+            report_from_table(spark, table, str(tmp_path))
 
 
 @pytest.mark.parametrize("write", [exports.write_parquet, exports.write_csv])
@@ -119,7 +159,7 @@ def test_full_run_replaces_all_its_outputs(spark, tmp_path):
     category_counts = stored("kpis/category_pay").select("job_category", "job_count")
     assert_same_rows(category_counts, saved.groupBy("job_category").count())
     assert stored("profile/columns").first().row_count == 90
-    assert (len(list(tmp_path.glob("profile/*/_SUCCESS"))), len(list(tmp_path.glob("kpis/*/_SUCCESS")))) == (4, 5)
+    assert (len(list(tmp_path.glob("profile/*/_SUCCESS"))), len(list(tmp_path.glob("kpis/*/_SUCCESS")))) == (4, 8)
 
 
 def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
@@ -132,7 +172,7 @@ def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
         assert open_table().upsert(rows)
         states.append(states[-1] | changes)
         assert_same_rows(open_table().read(), states[-1].items())
-    assert list(tmp_path.glob("*-snapshot"))
+    assert len(list(tmp_path.glob("*-snapshot-*"))) > 1
     assert_same_rows(open_table().read(version=1), states[2].items())
 
     with pytest.raises(Exception, match="stopped"):
@@ -147,6 +187,15 @@ def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
     assert_same_rows(open_table().read(), [("a", 5)])
 
 
+def test_few_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
+    folder = tmp_path / "a störe 100%"
+    table = VersionedTable(spark, str(folder), ["id"], max_changes=2)
+    for version, ids in enumerate([20, 3, 2, 1]):
+        table.upsert(spark.range(ids).withColumn("set by", F.lit(version)))
+    assert_same_rows(table.read(), [(key, max(3 - key, 0)) for key in range(20)])
+    assert (len(list(folder.glob("*-snapshot-*"))), len(list(folder.glob("*-merged-*")))) == (1, 2)
+
+
 def test_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewright import queries
 from wagewright.operators.cleaning import standardize_names
+from wagewright.operators.trends import CURRENT_YEAR
 from wagewright.plans.csv_load import csv_to_processed_store
+from wagewright.plans.dashboard import publish_dashboard_table
 from wagewright.plans.explore import explore_table
 from wagewright.plans.full_run import run_full_analysis
 from wagewright.plans.gated_load import GatedStore
-from wagewright.plans.kpi_report import KpiJob
+from wagewright.plans.kpi_report import KpiJob, report_from_table
 from wagewright.plans.process import process_postings_table
+from wagewright.plans.prune import prune_processed_table
 from wagewright.plans.refresh import CategoryPayStore, PostingStore
 from wagewright.sources.exports import write_parquet, write_results
 from wagewright.sources.tables import catalog_view, scan_table
 from wagewright.streaming import kpis as streaming_kpis
+from wagewright.streaming.csv_files import CsvInbox
 from wagewright.streaming.late_rows import BoundedDeduplicator
 from wagewright.streaming.quality import quality_metrics
 from wagewright.streaming.refresh import incremental_refresh
@@ -48,6 +52,7 @@ STREAMS = {
 
 _ARGUMENT_HELP = {
     "source": "raw postings: a catalog table, or a Parquet path (anything with a '/')",
+    "processed": "processed postings: a catalog table, or a Parquet path",
     "target": "the managed table to create or overwrite",
     "output": "the folder to write results to",
     "store": "the folder that holds the job's stored data",
@@ -90,9 +95,26 @@ def process(spark: SparkSession, source: str, target: str) -> None:
 
 
 def kpis(spark: SparkSession, source: str, output: str | None) -> None:
-    """Compute the five KPIs and their ranked report."""
-    job = KpiJob(_read(spark, source))
-    _deliver(spark, {**job.results(), "report": job.report()}, output)
+    """Compute all KPIs of a raw table, their ranked report and a preview of the features."""
+    job = KpiJob.from_raw(_read(spark, source))
+    _deliver(spark, {**job.all_results(), "report": job.report()}, output)
+
+
+def report(spark: SparkSession, processed: str, output: str, year: int) -> None:
+    """Compute all KPIs from a saved processed table."""
+    with _as_table(spark, processed) as table:
+        report_from_table(spark, table, output, year).show(40, truncate=40)
+
+
+def prune(spark: SparkSession, source: str, target: str) -> None:
+    """Process a raw table and save it without sparse, constant and copied columns."""
+    with _as_table(spark, source) as table:
+        prune_processed_table(spark, table, target).show(100, truncate=False)
+
+
+def dashboard(spark: SparkSession, source: str, target: str) -> None:
+    """Publish postings and pay by year, agency, category and level, with all subtotals."""
+    print(f"{publish_dashboard_table(_read(spark, source), target).count()} rows published")
 
 
 def analyse(spark: SparkSession, source: str, target: str, output: str) -> None:
@@ -106,6 +128,13 @@ def load_csv(spark: SparkSession, landing: str, store: str, quarantine: str) ->
     print(f"{csv_to_processed_store(spark, landing, store, quarantine).count()} postings stored")
 
 
+def stream_csv(spark: SparkSession, landing: str, store: str) -> None:
+    """Load newly arrived CSV files, matching their columns by name, then end."""
+    inbox = CsvInbox(spark, store)
+    inbox.catch_up(landing)
+    inbox.files().groupBy("status", "problem").count().show()
+
+
 def refresh(spark: SparkSession, source: str, store: str, name: str) -> None:
     """Merge the extract or a delivery into the store of current postings."""
     PostingStore(spark, store).merge(_read(spark, source), name)
@@ -155,8 +184,13 @@ def _parser() -> argparse.ArgumentParser:
     add(explore, "source", "--output")
     add(process, "source", "target")
     add(kpis, "source", "--output")
+    reporting = add(report, "processed", "output")
+    reporting.add_argument("--year", type=int, default=CURRENT_YEAR, help="the year of analysis")
+    add(prune, "source", "target")
+    add(dashboard, "source", "target")
     add(analyse, "source", "target", "output")
     add(load_csv, "landing", "store", "quarantine")
+    add(stream_csv, "landing", "store")
     add(refresh, "source", "store", "name")
     add(refresh_kpi, "source", "store")
     gate = add(gated_load, "source", "store")

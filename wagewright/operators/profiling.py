@@ -126,19 +126,18 @@ def value_frequencies(df: DataFrame, columns: Sequence[str] = KEY_COLUMNS, n: in
     return ranked.select("column_name", "value_rank", "column_value", "row_count")
 
 
-def column_profile(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+def column_profile(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, counted: DataFrame | None = None) -> DataFrame:
     """One row per column with its type, nulls and, for key columns, number of distinct values.
 
     The table's row, column and duplicate counts repeat on every row. Nulls and duplicates share the
-    pass over all columns; a second one reads only the key columns.
+    pass over all columns; a second one reads only the key columns. A caller that has stored the distinct
+    rows with their ``COPIES`` can give them as ``counted``, which spares that pass its shuffle.
     """
     keys = key_columns(df, keys)
     null_pattern = ", ".join(f"if(isnull({quote(name)}), '1', '0')" for name in df.columns)
-    patterns = (
-        distinct_rows(df, F.expr(f"concat({null_pattern}) AS null_pattern"))
-        .groupBy("null_pattern")
-        .agg(F.sum(COPIES).alias("all_rows"), F.count("*").alias("distinct_rows"))
-    )
+    pattern = F.expr(f"concat({null_pattern}) AS null_pattern")
+    rows = distinct_rows(df, pattern) if counted is None else counted.select(pattern, COPIES)
+    patterns = rows.groupBy("null_pattern").agg(F.sum(COPIES).alias("all_rows"), F.count("*").alias("distinct_rows"))
     positions = range(1, len(df.columns) + 1)
     nulls = ", ".join(f"sum(int(substr(null_pattern, {position}, 1)) * all_rows)" for position in positions)
     totals = patterns.selectExpr(

@@ -32,10 +32,10 @@ def median_salary(postings: DataFrame, by: Sequence[str] = BY_CATEGORY) -> DataF
     return histogram_median(pay_histogram(postings, by), by)
 
 
-def histogram_median(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``median_salary`` for callers that already have the ``pay_histogram``."""
+def histogram_median(histogram: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """``median_salary``, and ``others`` aggregated beside it, for callers that already have the ``pay_histogram``."""
     middle = (_value_at("(group_total + 1) DIV 2") + _value_at("group_total DIV 2 + 1")) / 2
-    return _summarize(histogram, by, middle.alias("median_salary"))
+    return _summarize(histogram, by, middle.alias("median_salary"), *others)
 
 
 def trimmed_mean_salary(postings: DataFrame, by: Sequence[str] = BY_CATEGORY, fraction: float = 0.1) -> DataFrame:

@@ -19,11 +19,14 @@ class Exploration(NamedTuple):
     frequent_values: DataFrame
 
 
-def explore_table(spark: SparkSession, table: str) -> Exploration:
-    """Profile a catalog table: its shape, types, nulls, duplicates, statistics and key columns."""
+def explore_table(spark: SparkSession, table: str, counted: DataFrame | None = None) -> Exploration:
+    """Profile a catalog table: its shape, types, nulls, duplicates, statistics and key columns.
+
+    ``counted`` is the table's distinct rows, if the caller has them; see ``profiling.column_profile``.
+    """
     raw = scan_table(spark, table)
     return Exploration(
-        columns=profiling.column_profile(raw),
+        columns=profiling.column_profile(raw, counted=counted),
         preview=profiling.preview_rows(raw),
         statistics=profiling.describe_columns(raw),
         frequent_values=profiling.value_frequencies(raw),

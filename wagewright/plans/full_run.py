@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from wagewright.operators.cleaning import standardize_names
+from wagewright.operators.processing import COPIES, count_copies, processed_with_copies
+from wagewright.operators.pruning import without_columns
 from wagewright.plans.explore import explore_table
 from wagewright.plans.kpi_report import KpiJob
-from wagewright.plans.process import ProcessingReport, process_postings_table
+from wagewright.plans.process import ProcessingReport, measure_processing
 from wagewright.schema import require_salary_bounds
 from wagewright.sources.exports import write_csv, write_parquet, write_results
-from wagewright.sources.folders import join_path
-from wagewright.sources.tables import scan_table
+from wagewright.sources.folders import join_path, stage
+from wagewright.sources.tables import save_table, scan_table
 from wagewright.together import run_together
 
 
@@ -21,13 +23,22 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
     Under ``output`` it writes ``profile/<part>`` for the raw table, ``kpis/<name>`` for the processed rows
     before sparse columns are dropped, the final rows as ``postings_parquet`` and ``postings_csv``, and
     last the ``summary``. A rerun, also after a stop, replaces each of them.
+
+    The source is scanned in full twice: for its statistics, and to store its distinct rows with their
+    number of copies. Everything else is taken from those, so copies are removed only once.
     """
-    raw = standardize_names(scan_table(spark, source_table))
+    source = scan_table(spark, source_table)
+    raw = standardize_names(source)
     # A table that cannot be processed should fail before any earlier output is replaced.
     require_salary_bounds(raw)
+    counted = stage(count_copies(raw), "distinct-postings")
+    # None of the source's rows are added, but naming it keeps Spark from taking the source as the target.
+    distinct = counted.drop(COPIES).union(raw.where("false"))
+    processed = processed_with_copies(distinct)
 
     def save_and_export() -> ProcessingReport:
-        report = process_postings_table(spark, source_table, target_table)
+        measured = measure_processing(raw, counted=counted)
+        save_table(without_columns(processed, measured.dropped_columns), target_table)
         # Exporting from the saved table cleans only once, and gives all three the same rows.
         final = scan_table(spark, target_table)
         run_together(
@@ -35,13 +46,15 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
             lambda: write_parquet(final, join_path(output, "postings_parquet")),
             lambda: write_csv(final, join_path(output, "postings_csv")),
         )
-        return report
-
-    summary, *_ = run_together(
-        spark,
-        save_and_export,
-        lambda: write_results(spark, explore_table(spark, source_table)._asdict(), join_path(output, "profile")),
-        lambda: write_results(spark, KpiJob(raw).results(), join_path(output, "kpis")),
-    )
+        return measured
+
+    def profile() -> None:
+        parts = explore_table(spark, source_table, counted.toDF(*source.columns, COPIES))
+        write_results(spark, parts._asdict(), join_path(output, "profile"))
+
+    def report() -> None:
+        write_results(spark, KpiJob.from_processed(processed).all_results(), join_path(output, "kpis"))
+
+    summary, *_ = run_together(spark, save_and_export, profile, report)
     write_parquet(summary.as_table(spark), join_path(output, "summary"))
     return summary

@@ -1,4 +1,4 @@
-"""The KPI job: the category, pay, qualification, agency and skill questions, from one cleaning of the table."""
+"""The KPI jobs: the category, pay, qualification, agency, trend and skill questions, from one pass over a table."""
 
 from __future__ import annotations
 
@@ -11,33 +11,73 @@ from wagewright.functions.numbers import comparable
 from wagewright.operators import kpis, skills
 from wagewright.operators.features import MATCHED_SKILLS, matched_skills
 from wagewright.operators.processing import processed_columns
+from wagewright.operators.profiling import preview_rows
 from wagewright.operators.running import rank_rows, slices_needed
-from wagewright.schema import quote
+from wagewright.operators.trends import CURRENT_YEAR, recent_hiring, salary_growth
+from wagewright.schema import MIDPOINT, find_column, quote, require_columns
 from wagewright.sources.exports import write_results
 from wagewright.sources.folders import checkpoint, stage
+from wagewright.sources.tables import scan_table
 from wagewright.together import run_together
 
 
+FEATURE_PREVIEW = ("business_title", MIDPOINT, "salary_range_width", "salary_level", "is_high_salary")
+
+_NEEDED = tuple(dict.fromkeys(["agency", *kpis.TOP_JOB_COLUMNS, *FEATURE_PREVIEW]))
+
+
 def run_kpi_job(raw: DataFrame, output: str) -> DataFrame:
-    """Write each KPI to its own subfolder of ``output``, and return the ranked report of all five."""
-    spark, job = raw.sparkSession, KpiJob(raw)
+    """Write each of the five ranked KPIs to its own subfolder of ``output``, and return their report."""
+    spark, job = raw.sparkSession, KpiJob.from_raw(raw)
     report, _ = run_together(spark, job.report, lambda: write_results(spark, job.results(), output))
     return report
 
 
+def report_from_table(spark: SparkSession, table: str, output: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Answer all six KPIs from a saved processed ``table``, which is read once and left unchanged.
+
+    Each KPI and a preview of the features replace their own subfolder of ``output``. Returns the ``overview``.
+    Raises ValueError, naming the column, if the table lacks one that a KPI needs.
+    """
+    postings = scan_table(spark, table)
+    # The operators would fall back on other text columns, and answer another question than was asked.
+    require_columns(postings, "job_description", "minimum_qual_requirements", "posting_year")
+    job = KpiJob.from_processed(postings)
+    results = job.all_results(current_year)
+    overview, _ = run_together(spark, lambda: job.overview(current_year), lambda: write_results(spark, results, output))
+    return overview
+
+
 class KpiJob:
-    """The five KPIs of a raw table, as one ranked report or as separate results.
+    """The KPIs of a table, as one report or as separate results.
 
-    Creating the job cleans the table once and writes the few columns that the KPIs need to the shared
-    folder. All results come from those rows.
+    Creating the job writes the few columns that the KPIs need to the shared folder, with the descriptions
+    reduced to the skills they mention. All results come from those rows.
     """
 
-    def __init__(self, raw: DataFrame):
-        columns = ("agency", kpis.qualification_column(raw), *kpis.TOP_JOB_COLUMNS, matched_skills(raw))
-        self._postings = stage(processed_columns(raw, *columns), "kpi-postings")
+    def __init__(self, postings: DataFrame):
+        self._postings = stage(postings, "kpi-postings")
+
+    @classmethod
+    def from_raw(cls, raw: DataFrame) -> KpiJob:
+        """Clean ``raw`` once. Without a ``posting_date`` there are no results on recent years."""
+        year = ["posting_year"] if find_column(raw, "posting_date") else []
+        return cls(processed_columns(raw, *_NEEDED, *year, kpis.qualification_column(raw), matched_skills(raw)))
+
+    @classmethod
+    def from_processed(cls, postings: DataFrame) -> KpiJob:
+        """Take processed rows as they are, identical ones too. Raises ValueError naming any column they lack."""
+        year = ["posting_year"] if find_column(postings, "posting_year") else []
+        columns = require_columns(postings, *_NEEDED, *year)
+        return cls(postings.select(*columns, kpis.qualification_column(postings), matched_skills(postings)))
+
+    def all_results(self, current_year: int = CURRENT_YEAR) -> dict[str, DataFrame]:
+        """The ``results``, hiring and pay growth in the two years up to ``current_year``, and a feature preview."""
+        results = self.results() | {"feature_preview": preview_rows(self._postings, FEATURE_PREVIEW)}
+        return results | self._recent_trends(current_year) if find_column(self._postings, "posting_year") else results
 
     def results(self) -> dict[str, DataFrame]:
-        """Each KPI with all its figures, in its own order."""
+        """Each of the five ranked KPIs with all its figures, in its own order."""
         return {
             "category_count": kpis.top_categories(self._postings),
             "category_pay": kpis.salary_by_category(self._postings),
@@ -52,6 +92,28 @@ class KpiJob:
         The salary is the mean midpoint, but for agencies their greatest upper bound.
         """
         pay = checkpoint(self._pay_per_label())
+        ranked = rank_rows(self._all_entries(pay), ["kpi"], _best_first(), "kpi_rank", slices_needed(pay, ["subject"]))
+        return ranked.selectExpr("kpi", "label", "int(kpi_rank) AS kpi_rank", "job_count", "salary")
+
+    def overview(self, current_year: int = CURRENT_YEAR) -> DataFrame:
+        """The rows of ``report`` without ranks, and those on recent years. Only pay growth has a ``growth_pct``."""
+        hiring, growth = self._recent_trends(current_year).values()
+        figures = ("job_count", "avg_salary")
+        return (
+            self._all_entries(checkpoint(self._pay_per_label()))
+            .selectExpr("kpi", "label", "job_count", "salary", "double(NULL) AS growth_pct")
+            .union(hiring.selectExpr("'recent_hiring'", "agency", *figures, "NULL"))
+            .union(growth.selectExpr("'salary_growth'", "string(posting_year)", *figures, "growth_pct"))
+        )
+
+    def _recent_trends(self, current_year: int) -> dict[str, DataFrame]:
+        return {
+            "recent_hiring": recent_hiring(self._postings, current_year=current_year),
+            "salary_growth": salary_growth(self._postings, current_year),
+        }
+
+    @staticmethod
+    def _all_entries(pay: DataFrame) -> DataFrame:
         categories, qualifications, agencies, named_skills = (pay.where(f"subject = {at}") for at in range(4))
         mean, top = F.col("avg_salary"), F.col("max_salary")
         parts = [
@@ -61,9 +123,7 @@ class KpiJob:
             _entries("agency_top_pay", agencies, top, top),
             _entries("skill_pay", named_skills.where(skills.is_reportable()), mean, comparable(mean)),
         ]
-        entries = reduce(DataFrame.unionByName, parts)
-        ranked = rank_rows(entries, ["kpi"], _best_first(), "kpi_rank", slices_needed(pay, ["subject"]))
-        return ranked.selectExpr("kpi", "label", "int(kpi_rank) AS kpi_rank", "job_count", "salary")
+        return reduce(DataFrame.unionByName, parts)
 
     def _pay_per_label(self) -> DataFrame:
         """One aggregation for all subjects: 0 for categories, 1 qualifications, 2 agencies and 3 skills."""

@@ -61,13 +61,22 @@ def process_postings_table(
     return report
 
 
-def measure_processing(raw: DataFrame, max_null_pct: float = MAX_NULL_PCT) -> ProcessingReport:
-    """Count in one pass what cleaning removes, and which columns are sparse in the rows it keeps."""
-    rows = add_features(tidy_values(raw.withColumn(FINGERPRINT, fingerprint(raw))))
-    fields = [field for field in rows.schema if field.name != FINGERPRINT]
+def measure_processing(
+    raw: DataFrame, max_null_pct: float = MAX_NULL_PCT, counted: DataFrame | None = None
+) -> ProcessingReport:
+    """Count in one pass what cleaning removes, and which columns are sparse in the rows it keeps.
+
+    Given the distinct raw rows with their copies as ``counted``, it reads a few columns of those and shuffles nothing.
+    """
+    rows = add_features(tidy_values(raw.withColumn(FINGERPRINT, fingerprint(raw)) if counted is None else counted))
+    fields = [field for field in rows.schema if field.name not in (FINGERPRINT, COPIES)]
     nullable = [field.name for field in fields if field.nullable]
     null_flags = [f"isnull({quote(name)}) AS null_{at}" for at, name in enumerate(nullable)]
-    distinct = count_copies(rows.withColumn("_kept", has_pay()).selectExpr(FINGERPRINT, "_kept", *null_flags))
+    flagged = rows.withColumn("_kept", has_pay())
+    if counted is None:
+        distinct = count_copies(flagged.selectExpr(FINGERPRINT, "_kept", *null_flags))
+    else:
+        distinct = flagged.selectExpr(COPIES, "_kept", *null_flags)
 
     raw_rows, distinct_rows, kept_rows, *nulls = distinct.agg(
         F.expr(f"coalesce(sum({COPIES}), 0)"),

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import cleaning, pruning
+from wagewright.operators.features import FEATURES
+from wagewright.plans import prune
 from wagewright.queries.inputs import raw_postings
 from wagewright.queries.profiles import NULL_PROFILE_SQL
 from wagewright.queries.sql_parts import FILLED_BOUNDS, HAS_PAY, NAMES, TEXT_NAMES, WITH_PROCESSED, union_all
 from wagewright.schema import POSTING_SCHEMA
+from wagewright.sources.exports import write_parquet
+from wagewright.sources.folders import new_work_folder
+from wagewright.sources.tables import catalog_view, new_work_database, read_table
+
+log = logging.getLogger(__name__)
 
 
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +71,8 @@ TRIM_STRINGS_SQL = f"SELECT * REPLACE ({_TRIMMED_TEXTS}) FROM job_postings"
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw columns are dropped for being mostly null, judged before filling can hide it."""
-    return pruning.drop_sparse_columns(raw_postings(spark, data_dir)).decisions
+    """Store the raw table without its mostly null columns, judged before filling, and return each decision."""
+    return _stored(pruning.drop_sparse_columns(raw_postings(spark, data_dir)), "without-sparse-columns")
 
 
 DROP_SPARSE_COLUMNS_SQL = f"""
@@ -71,23 +80,52 @@ SELECT column_name, null_count, null_pct, 2 * null_count > row_count AS dropped
 
 
 def drop_redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw columns are dropped for being constant or a copy of an earlier one."""
-    return pruning.drop_redundant_columns(raw_postings(spark, data_dir)).decisions
+    """Store the raw table without its constant and copied columns, and return each decision."""
+    return _stored(pruning.drop_redundant_columns(raw_postings(spark, data_dir)), "without-redundant-columns")
+
+
+def _column_tests_sql(table: str, types: dict[str, str]) -> str:
+    """Per column: its position, its non-null cells, whether it is sparse or constant, and the first that it equals."""
+    selects = []
+    for position, name in enumerate(types):
+        earlier = [other for other in list(types)[:position] if types[other] == types[name]]
+        tests = [f"CASE WHEN bool_and({other} IS NOT DISTINCT FROM {name}) THEN '{other}' END" for other in earlier]
+        selects.append(
+            f"""SELECT '{name}' AS column_name, {position} AS position, count({name}) AS filled,
+                       2 * filled < count(*) AS sparse, count(DISTINCT [{name}]) = 1 AS constant,
+                       coalesce({', '.join([*tests, 'NULL::VARCHAR'])}) AS equals
+                FROM {table}"""
+        )
+    return union_all(selects)
+
+
+_RAW_TYPES = {field.name: field.dataType.simpleString() for field in POSTING_SCHEMA}
+DROP_REDUNDANT_COLUMNS_SQL = f"""
+SELECT column_name, CASE WHEN constant THEN 'constant' WHEN equals IS NULL THEN 'kept' ELSE 'copy' END AS verdict,
+       CASE WHEN NOT constant THEN equals END AS copy_of
+FROM ({_column_tests_sql("job_postings", _RAW_TYPES)})"""
 
 
-def _earliest_equal_sql(name: str) -> str:
-    own_type = POSTING_SCHEMA[name].dataType
-    earlier = [other for other in NAMES[: NAMES.index(name)] if POSTING_SCHEMA[other].dataType == own_type]
-    tests = [f"CASE WHEN bool_and({other} IS NOT DISTINCT FROM {name}) THEN '{other}' END" for other in earlier]
-    return f"coalesce({', '.join([*tests, 'NULL::VARCHAR'])})"
+def prune_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the processed postings without sparse, constant and copied columns, and account for every column."""
+    with catalog_view(read_table(spark, data_dir, "job_postings")) as source:
+        return prune.prune_processed_table(spark, source, f"{new_work_database(spark)}.pruned_postings")
 
 
-_REDUNDANCY_TESTS = union_all(
-    f"""SELECT '{name}' AS column_name, count(DISTINCT [{name}]) = 1 AS constant, {_earliest_equal_sql(name)} AS equals
-        FROM job_postings"""
-    for name in NAMES
-)
-DROP_REDUNDANT_COLUMNS_SQL = f"""
-SELECT column_name, CASE WHEN constant THEN 'constant' WHEN equals IS NULL THEN 'kept' ELSE 'copy' END AS verdict,
-       CASE WHEN NOT constant THEN equals END AS copy_of
-FROM ({_REDUNDANCY_TESTS})"""
+_FEATURE_TYPES = dict(zip(FEATURES, ["double", "double", "string", "int", "int", "int", "int"]))
+PRUNE_PROCESSED_TABLE_SQL = f"""{WITH_PROCESSED},
+judged AS (
+    SELECT *, CASE WHEN sparse THEN 'sparse' WHEN constant THEN 'constant' WHEN equals IS NULL THEN 'kept'
+                   ELSE 'copy' END AS verdict
+    FROM ({_column_tests_sql("processed", _RAW_TYPES | _FEATURE_TYPES)}))
+SELECT column_name, verdict, if(verdict = 'copy', equals, NULL) AS copy_of,
+       if(verdict = 'kept', row_number() OVER (PARTITION BY verdict ORDER BY position), NULL)::INT AS saved_position,
+       if(verdict = 'kept', filled, NULL) AS saved_count
+FROM judged"""
+
+
+def _stored(pruned: pruning.Pruned, label: str) -> DataFrame:
+    folder = new_work_folder(pruned.table.sparkSession, label)
+    write_parquet(pruned.table, folder)
+    log.info("Stored the remaining %d columns in %s", len(pruned.table.columns), folder)
+    return pruned.decisions

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import kpis
-from wagewright.operators.processing import processed_columns, processed_with_copies
-from wagewright.plans.kpi_report import run_kpi_job
+from wagewright.operators.processing import process_postings, processed_columns, processed_with_copies
+from wagewright.plans import dashboard
+from wagewright.plans.kpi_report import report_from_table, run_kpi_job
 from wagewright.queries.inputs import processed, raw_postings
 from wagewright.queries.sql_parts import COUNT_AND_MEAN, PAY_RANGE, SKILL_MENTIONS, WITH_PROCESSED
+from wagewright.queries.trends import RECENT_HIRING_SQL, SALARY_GROWTH_SQL
 from wagewright.schema import MIDPOINT
 from wagewright.sources.folders import new_work_folder
+from wagewright.sources.tables import new_work_database, save_table
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +109,34 @@ FROM entries
 QUALIFY CASE kpi WHEN 'category_count' THEN kpi_rank <= 10 WHEN 'qualification_pay' THEN kpi_rank <= 15 ELSE true END"""
 
 
+def report_from_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the processed postings as a table, then answer all six KPIs from that table alone."""
+    table = f"{new_work_database(spark)}.processed_postings"
+    save_table(process_postings(raw_postings(spark, data_dir)), table)
+    return report_from_table(spark, table, new_work_folder(spark, "report"))
+
+
+REPORT_FROM_PROCESSED_TABLE_SQL = f"""
+SELECT kpi, label, job_count, salary, NULL::DOUBLE AS growth_pct FROM ({KPI_REPORT_SQL})
+UNION ALL SELECT 'recent_hiring', agency, job_count, avg_salary, NULL FROM ({RECENT_HIRING_SQL})
+UNION ALL SELECT 'salary_growth', posting_year::VARCHAR, job_count, avg_salary, growth_pct FROM ({SALARY_GROWTH_SQL})"""
+
+
+def publish_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish postings and pay by year, agency, category and salary level, with all subtotals, as one table."""
+    return dashboard.publish_dashboard_table(raw_postings(spark, data_dir), f"{new_work_database(spark)}.dashboard")
+
+
+_GROUPED_NAMES = ", ".join(f"CASE WHEN grouping(p.{name}) = 0 THEN '{name}' END" for name in dashboard.DIMENSIONS)
+_VALUES_OR_ALL = ", ".join(f"coalesce(p.{name}, 'All') AS {name}" for name in dashboard.DIMENSIONS)
+PUBLISH_DASHBOARD_TABLE_SQL = f"""{WITH_PROCESSED}
+SELECT concat_ws(',', {_GROUPED_NAMES}) AS grouped_by, {_VALUES_OR_ALL}, count(*) AS job_count,
+       count(DISTINCT job_id) AS distinct_jobs, avg(salary_midpoint) AS avg_salary,
+       median(salary_midpoint) AS median_salary
+FROM (SELECT * REPLACE (coalesce(lpad(posting_year::VARCHAR, 4, '0'), 'Unknown') AS posting_year) FROM processed) p
+GROUP BY CUBE (p.posting_year, p.agency, p.job_category, p.salary_level) HAVING count(*) > 0"""
+
+
 def _qualifications_and_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_postings(spark, data_dir)
     return processed_columns(raw, kpis.qualification_column(raw), *kpis.PAY_COLUMNS)

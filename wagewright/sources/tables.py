@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wagewright.schema import literal
-from wagewright.sources.folders import join_path, new_work_folder, qualified_path
+from wagewright.schema import literal, quote
+from wagewright.sources.folders import (
+    join_path,
+    new_work_folder,
+    path_exists,
+    qualified_path,
+    read_small_file,
+    set_aside,
+    write_small_file,
+)
 
 log = logging.getLogger(__name__)
 
+_TABLE_MARKER = "_wagewright_table"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the Parquet file or folder of table ``name``."""
@@ -50,22 +60,30 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def save_table(df: DataFrame, name: str) -> None:
     """Create or overwrite the managed table ``name``, whatever columns it had before.
 
-    The table is registered empty and then filled. A run that stops while writing thus leaves a table
-    that the next run can overwrite, not a folder of stray files that blocks its creation.
+    The rows are written to a draft table, which takes the name only once it is complete. A run that fails
+    before then leaves the old rows in place. A table that ``df`` reads from is not overwritten.
     """
+    spark = df.sparkSession
+    database, short_name = re.fullmatch(r"(.*?)(`(?:[^`]|``)+`|[^.`]+)", name).groups()
+    plain_name = short_name.strip("`").lower()
+    draft = database + quote(f"{plain_name}_draft_{uuid.uuid4().hex}")
     definition = df.where("false").write.mode("overwrite")
+    definition.saveAsTable(draft)
     try:
-        definition.saveAsTable(name)
-    except PySparkException as error:
-        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-            raise
-        # A catalog without a metastore forgets its tables between sessions, while their folders stay.
-        # Files that the catalog does not vouch for are left alone, and the table gets a folder beside them.
-        occupied = error.getMessageParameters()["location"].strip("'")
-        folder = f"{occupied}-{uuid.uuid4().hex}"
-        log.warning("%s is not empty; saving %s as an external table in %s", occupied, name, folder)
-        definition.saveAsTable(name, path=folder)
-    df.write.insertInto(name, overwrite=True)
+        draft_folder = _table_folder(spark, draft)
+        folder = join_path(draft_folder.rpartition("/")[0], plain_name)
+        forgotten = _is_forgotten_table(spark, name, folder)
+        df.write.insertInto(draft, overwrite=True)
+        write_small_file(spark, join_path(draft_folder, _TABLE_MARKER), plain_name.encode())
+        if forgotten:
+            log.warning("The catalog has lost %s. Its old files are now in %s", name, set_aside(spark, folder))
+        elif spark.catalog.tableExists(name):
+            # Spark's own overwrite checks that the name is that of a table, and not one that the rows came from.
+            definition.saveAsTable(name)
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {short_name}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {draft}")
 
 
 @contextmanager
@@ -84,3 +102,20 @@ def new_work_database(spark: SparkSession) -> str:
     name = f"wagewright_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION {literal(new_work_folder(spark, 'database'))}")
     return name
+
+
+def _table_folder(spark: SparkSession, name: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return [row.data_type for row in details if row.col_name == "Location"][-1]
+
+
+def _is_forgotten_table(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether ``folder`` holds this table as an earlier session without a metastore saved it.
+
+    Raises FileExistsError if something else has taken the table's folder.
+    """
+    if spark.catalog.tableExists(name) or not path_exists(spark, folder):
+        return False
+    if read_small_file(spark, join_path(folder, _TABLE_MARKER)) != folder.rpartition("/")[2].encode():
+        raise FileExistsError(f"Cannot save {name}: {folder} exists, and this library did not write it for that table")
+    return True
