@@ -156,7 +156,8 @@ def test_oversized_files_are_read_in_pieces(spark, odd_files, tmp_path):
 
 
 def test_every_file_is_loaded_or_quarantined(spark, tmp_path):
-    files = {"1.csv": "", "3.CSV": f"{HEADER}\n3,,,", "notes.txt": "Hello", "4.csv": f'{HEADER}\n"{"x" * 500}",,,\n4,,,'}
+    files = {"1.csv": "", "3.CSV": f"{HEADER}\n3,,,", "notes.txt": "Hello"}
+    files["4.csv"] = f'{HEADER}\n"{"x" * 500}",,,\n4,,,'
     (tmp_path / "in").mkdir()
     for name, text in files.items():
         (tmp_path / "in" / name).write_text(text)
@@ -185,7 +186,8 @@ def test_stream_matches_columns_by_name_across_runs_and_a_stop(spark, tmp_path):
     stored = inbox.postings().select("job_id", "agency", "salary_midpoint")
     assert_same_rows(stored, [(7, "Unknown", 15.0), (8, "Unknown", 15.0)])
     refused = [(2, "empty"), (4, "no_salary_bound"), (5, "empty"), (6, "colliding_names")]
-    assert_same_rows(inbox.quarantined().select("file_id", "problem"), [(1, "wrong_length"), (1, "bad_value"), *refused])
+    bad_records = [(1, "wrong_length"), (1, "bad_value")]
+    assert_same_rows(inbox.quarantined().select("file_id", "problem"), bad_records + refused)
     assert_same_rows(inbox.files().where("status = 'refused'").select("file_id", "problem"), refused)
     loaded = inbox.files().where("status = 'loaded'").select("file_id", "unknown_columns", F.size("absent_columns"))
     assert_same_rows(loaded, [(1, ["colour"], 27), (3, [], 27)])

@@ -136,7 +136,8 @@ def test_stored_postings_are_not_shuffled_by_a_merge_or_a_read(spark, tmp_path):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     store = PostingStore(session, str(tmp_path))
     for day in range(3):
-        delivery = made_up.table(session, [made_up.arrival(job, day, job_id=job + day) for job in range(9)], FEED_SCHEMA)
+        arrivals = [made_up.arrival(job, day, job_id=job + day) for job in range(9)]
+        delivery = made_up.table(session, arrivals, FEED_SCHEMA)
         store.merge(delivery, f"day-{day}")
         session.conf.set("spark.sql.shuffle.partitions", 5)
     table = versioned.VersionedTable(session, str(tmp_path / "postings"), POSTING_KEY)

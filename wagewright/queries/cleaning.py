@@ -11,7 +11,7 @@ from wagewright.operators.features import FEATURES
 from wagewright.plans import prune
 from wagewright.queries.inputs import raw_postings
 from wagewright.queries.profiles import NULL_PROFILE_SQL
-from wagewright.queries.sql_parts import FILLED_BOUNDS, HAS_PAY, NAMES, TEXT_NAMES, WITH_PROCESSED, union_all
+from wagewright.queries.sql_parts import FILLED_BOUNDS, HAS_PAY, TEXT_NAMES, WITH_PROCESSED, union_all
 from wagewright.schema import POSTING_SCHEMA
 from wagewright.sources.exports import write_parquet
 from wagewright.sources.folders import new_work_folder
