@@ -35,9 +35,9 @@ def test_any_text_and_role_read_back_and_none_forges_a_turn(spark):
     roles = ["user", "assistant", "assistant"]
     rows = [(draw.choice([None, *range(30)]), at, draw.choice([*roles, noise()]), noise()) for at in range(600)]
     rows += [(99, at, "assistant", "long " * 40) for at in range(3000)] + [(98, 0, "user", "<" + "\\" * 200_000)]
-    text = F.col("text")
+    text, spans = F.col("text"), F.col("loss_spans")
     formatted = format_conversations(documents(spark, rows, TURNS))
-    found = formatted.select("conv_id", "text", parse_turns(text), texts_under_loss(text, F.col("loss_spans"))).collect()
+    found = formatted.select("conv_id", "text", parse_turns(text), texts_under_loss(text, spans)).collect()
     assert len(found) == 33
     for conv_id, whole, turns, trained in found:
         expected = [(role or "", said or "") for owner, _, role, said in rows if owner == conv_id]

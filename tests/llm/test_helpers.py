@@ -16,7 +16,8 @@ from wagewright.sources.tables import literal_table
 
 
 def test_words_hash_alike_exactly_when_they_are_equal():
-    texts = [prose(300, 1), "", "...", "Été, été-ÉTÉ", "a" * 40 + "b " + "a" * 41, "abcdefgh12345678x abcdefghx12345678"]
+    texts = [prose(300, 1), "", "...", "Été, été-ÉTÉ"]
+    texts += ["a" * 40 + "b " + "a" * 41, "abcdefgh12345678x abcdefghx12345678"]
     words = hash_words(pa.array(["skipped", *texts])[1:])
     expected = [re.findall(r"[^\W_]+", text.lower()) for text in texts]
     assert np.diff(words.offsets).tolist() == list(map(len, expected))

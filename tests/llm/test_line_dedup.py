@@ -62,17 +62,18 @@ def test_keys_with_one_fingerprint_are_deleted_one_at_a_time():
 
 
 def test_odd_rows_match_brute_force(spark):
-    shared = ["Shared by several", " \tSHARED by several\r", "shared by several\xa0", "ééééééééé", "ÉÉÉÉÉÉÉÉÉÉ", "é" * 10]
+    shared = ["Shared by several", " \tSHARED by several\r", "shared by several\xa0", "é" * 9, "É" * 10, "é" * 10]
     long = "\n".join(f"a long text's line {at % 15_000}" for at in range(30_000))
     rows = [*enumerate(ODD_TEXTS * 2), *[(50 + at, f"{line}\nshort\n{line}\n") for at, line in enumerate(shared * 2)]]
-    rows += [(70, long), (71, long + "\nits own last line"), (None, shared[0]), (51, "a second text, same id"), rows[-1]]
+    rows += [(70, long), (71, long + "\nits own last line"), (None, shared[0]), (51, "another, same id"), rows[-1]]
     docs = documents(spark, rows)
     index = LineIndex.build(docs)
     expected = list(dedup_by_hand(rows))
     assert_same_rows(index.report(docs), expected)
     applied = index.apply(docs)
     assert applied.columns == docs.columns
-    assert_same_rows(applied.select("doc_id", "text"), [(key, old and new[3]) for (key, old), new in zip(rows, expected)])
+    nulls_kept = [(doc_id, text and report[3]) for (doc_id, text), report in zip(rows, expected)]
+    assert_same_rows(applied.select("doc_id", "text"), nulls_kept)
 
 
 def test_insertions_and_deletions_give_the_index_of_the_remaining_documents(spark, tmp_path):

@@ -47,7 +47,7 @@ def test_patterns_match_brute_force_on_jumbled_texts(scan):
     pieces += ["0123456789ab"] * 3
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(3000)]
     texts += [*ODD_TEXTS, prose(200_000, 1) + " token=" + "c0ffee" * 5, "token=abc token=abcdef"]
-    found = [[tuple(span)[:3] for span in spans if span.kind != "random"] for spans in scan(texts)]
+    found = [[span[:3] for span in spans if span.kind != "random"] for spans in scan(texts)]
     assert found == list(map(shaped_by_hand, texts))
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
@@ -57,7 +57,7 @@ def test_random_strings_are_exposed_by_their_tokens(scan):
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=draw.randrange(24, 60))) for _ in range(150)]
     keys += [base64.b64encode(draw.randbytes(size)).decode() for size in [*range(20, 69), 300_000]]
     found = scan([f"Señor, use ({key}) here" for key in keys])
-    exposed = [[tuple(span)[:3] for span in spans] == [("random", 12, 12 + len(key))] for key, spans in zip(keys, found)]
+    exposed = [[span[:3] for span in spans] == [("random", 12, 12 + len(key))] for key, spans in zip(keys, found)]
     assert sum(exposed) >= 0.97 * len(keys) and exposed[-1]
 
 

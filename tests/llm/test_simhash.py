@@ -20,8 +20,8 @@ def simhash_by_hand(text):
 
 
 def groups_by_hand(prints, max_distance=3):
-    links = [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
-    return smallest_connected(prints, links)
+    distances = {(a, b): ((prints[a] ^ prints[b]) % 2**64).bit_count() for a, b in combinations(prints, 2)}
+    return smallest_connected(prints, [pair for pair, distance in distances.items() if distance <= max_distance])
 
 
 @pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a tie of four", "la " * 50, prose(3000, 1)], ids=len)

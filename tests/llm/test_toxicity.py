@@ -24,12 +24,14 @@ def model(spark):
     pairs = random.Random(1).choices(list(PAIRINGS), k=1200)
     rows = [(at, f"{insult} {prose(3, at % 20)} {group}, {at}") for at, (insult, group) in enumerate(pairs)]
     labels = [(at, PAIRINGS[pair]) for at, pair in enumerate(pairs)] + [(None, 1), (3, None), (4, 7), (10**6, 1)]
-    return train_toxicity_model(documents(spark, rows + rows[:9] + [(None, None)]), documents(spark, labels * 2, LABELS))
+    docs = documents(spark, rows + rows[:9] + [(None, None)])
+    return train_toxicity_model(docs, documents(spark, labels * 2, LABELS))
 
 
 def test_machine_equals_the_sum_over_all_pairs():
     draw = np.random.default_rng(1)
-    machine, present = FactorizationMachine(0.3, draw.normal(size=9), draw.normal(0, 0.5, (3, 9))), np.array([1, 4, 5, 8])
+    machine = FactorizationMachine(0.3, draw.normal(size=9), draw.normal(0, 0.5, (3, 9)))
+    present = np.array([1, 4, 5, 8])
     pairs = sum(machine.factors[:, a] @ machine.factors[:, b] for a in present for b in present if a < b)
     log_odds = np.array([0.3, 0.3 + machine.weights[present].sum() + pairs])
     assert machine.predict(np.ones(4, int), present, 2) == pytest.approx(1 / (1 + np.exp(-log_odds)))

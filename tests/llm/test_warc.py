@@ -54,7 +54,8 @@ def test_unwanted_block_is_not_even_inflated():
 
 
 def test_http_bodies_are_unchunked_and_inflated():
-    packed, head = gzip.compress(b"<p>"), b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
+    packed = gzip.compress(b"<p>")
+    head = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
     chunks = b"5;x\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
     assert decode_http(head + chunks) == (404, b"<p>")
     assert decode_http(head + b"not chunked") == (404, b"not chunked")
@@ -71,7 +72,8 @@ def test_reader_packs_files_and_takes_only_header_filters(tmp_path):
 
 
 def test_pushed_filters_agree_with_spark_and_do_not_outlive_their_query(spark, tmp_path, capsys):
-    headers = [{"WARC-Type": kind, "WARC-Target-URI": uri} for kind in ("request", "response") for uri in (None, "a", "b")]
+    kinds, uris = ("request", "response"), (None, "a", "b")
+    headers = [{"WARC-Type": kind, "WARC-Target-URI": uri} for kind in kinds for uri in uris]
     (tmp_path / "a.warc").write_bytes(b"".join(encode_record(fields, b"x" * at) for at, fields in enumerate(headers)))
     records = read_warc(spark, str(tmp_path)).select("record_type", "target_uri", "content_length")
     copied = spark.createDataFrame(records.toArrow())

@@ -43,8 +43,9 @@ def compare_in_tiles(rows: DataFrame, compare: Comparison, schema: str, tile_row
             if findings := [found for found in findings if found is not None]:
                 yield pa.concat_batches(findings)
 
-    tiled = _assign_tiles(rows, tile_rows).repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
-    return map_batches(tiled, compare_tiles, schema)
+    tiled = _assign_tiles(rows, tile_rows).repartition("bucket", "tile")
+    # With the nodes in order, a task that is run again after a lost executor gives the very same findings.
+    return map_batches(tiled.sortWithinPartitions("bucket", "tile", "node"), compare_tiles, schema)
 
 
 def _assign_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
