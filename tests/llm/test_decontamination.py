@@ -60,7 +60,7 @@ def test_common_subsequence_matches_the_recursive_definition():
 
 def test_quotations_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     draw = random.Random(4)
-    items = [prose(draw.randrange(16, 60), seed) for seed in range(60)] + [prose(500, 60)]
+    items = [prose(draw.randrange(16, 60), seed) for seed in range(60)] + [prose(500, 60), prose(120, 61)]
 
     def plant(passage, seed):
         return f"{prose(draw.randrange(80), 1000 + seed)} {passage} {prose(draw.randrange(80), 2000 + seed)}"
@@ -71,12 +71,13 @@ def test_quotations_and_paraphrases_are_found_and_clean_documents_are_not(spark)
     rows = [(at, plant(item, at)) for at, item in enumerate(items[:30])]
     rows += [(at, plant(paraphrase(items[at]), at)) for at in range(30, 60)]
     rows += [(60, prose(80_000, 99) + " " + " ".join(items[60].split()[120:260]))]
+    rows += [(61, plant(" ".join(items[61].split()[16:44]), 61))]
     rows += [(100 + at, prose(300, 3000 + at)) for at in range(150)] + list(enumerate(ODD_TEXTS, start=300))
     rows += [(400, plant(" ".join(sorted(items[0].split())), 400))]
     benchmark = documents(spark, [*enumerate(items), (0, items[0]), (70, None), (71, ""), (72, "ka lo")], ITEMS)
     leaks = find_leaks(documents(spark, rows), benchmark, LeakSearch(rank=32, block_passages=80)).collect()
-    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(at, at) for at in range(61)]
-    assert all((leak.lcs_share == 1) == (not 30 <= leak.doc_id < 60) for leak in leaks)
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(at, at) for at in range(62)]
+    assert all((leak.lcs_share == 1) == (leak.doc_id < 30 or leak.doc_id == 60) for leak in leaks)
 
 
 def test_answer_decides_a_loose_paraphrase_and_rows_are_judged_by_their_own_text(spark):

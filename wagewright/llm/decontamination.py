@@ -41,6 +41,7 @@ class LeakSearch:
     * ``min_share``: makes a leak, as the IDF-weighted share of the item that the common subsequence covers.
       ``min_share_with_answer`` is enough if the answer stands there too. Either way ``min_common_words``, or
       all words of a shorter item, must be found in order.
+    * ``min_run_words``: so many common words without a gap make a candidate a leak, however small their share.
     * ``min_item_words``: shorter items cannot be told from ordinary text and are not searched for.
     * ``excerpt_words``: a longer item is cut into equal excerpts, any of which is a leak.
     * ``closing_words``: how many of an item's last words stand for its answer if it is given none.
@@ -55,6 +56,7 @@ class LeakSearch:
     min_share: float = 0.6
     min_share_with_answer: float = 0.45
     min_common_words: int = 8
+    min_run_words: int = 13
     min_item_words: int = 4
     excerpt_words: int = 128
     closing_words: int = 4
@@ -127,6 +129,15 @@ def common_subsequence(matches: np.ndarray, weights: np.ndarray) -> tuple[np.nda
     return np.divmod(best[:, -1], base)
 
 
+def has_unbroken_run(matches: np.ndarray, length: int) -> np.ndarray:
+    """For ``matches`` as in ``common_subsequence``, whether each region has ``length`` of the words in a row."""
+    reached = 1
+    while step := min(reached, length - reached):
+        matches = matches[step:, :, step:] & matches[:-step, :, :-step]
+        reached += step
+    return matches.any(axis=(0, 2))
+
+
 class BenchmarkIndex:
     """A block of excerpts placed in a latent space, ready to be searched for inside a task."""
 
@@ -186,7 +197,8 @@ class BenchmarkIndex:
         matches = excerpt.words[:, None, None] == regions
         # A subsequence cannot weigh more than the words present in any order, which are quicker to find.
         present = weights @ matches.any(axis=2) / weights.sum()
-        positions = np.flatnonzero(present >= min(search.min_share, search.min_share_with_answer))
+        quoted = has_unbroken_run(matches, search.min_run_words)
+        positions = np.flatnonzero(quoted | (present >= min(search.min_share, search.min_share_with_answer)))
         if not len(positions):
             return
         common_weights, lengths = common_subsequence(matches[:, positions], weights)
@@ -194,7 +206,7 @@ class BenchmarkIndex:
         runs = sliding_window_view(regions[positions], len(excerpt.answer), axis=1)
         answered = (runs == excerpt.answer).all(axis=2).any(axis=1)
         leaks = (shares >= search.min_share) | (answered & (shares >= search.min_share_with_answer))
-        leaks &= lengths >= min(search.min_common_words, len(weights))
+        leaks = quoted[positions] | (leaks & (lengths >= min(search.min_common_words, len(weights))))
         yield from zip(positions[leaks], shares[leaks].tolist(), answered[leaks].tolist())
 
 
