@@ -77,9 +77,14 @@ def sum_over_tasks(df: DataFrame, summarise: Callable[[Batches], np.ndarray]) ->
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:
-    """Cut batches into runs of rows with about ``max_bytes`` of ``text``, to bound working memory."""
+    """Cut batches into runs of rows with about ``max_bytes`` of ``text``, to bound working memory.
+
+    After each batch the allocators hand back what is free, or a reused worker would keep its peak for good.
+    """
     for batch in batches:
         yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), max_bytes)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def slices_by_size(rows: Rows, sizes: np.ndarray, max_size: int) -> Iterator[Rows]:

@@ -44,7 +44,7 @@ _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
 _PAYLOAD_HEADER = struct.Struct("<q?B")
 _MASK_DELTA = 0xA282EAD8
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_RECORDS = 10_000
 _OPEN_FILES = 256
 

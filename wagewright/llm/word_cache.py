@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 
 from wagewright.llm.tasks import cut_bytes, slices_by_size, text_bytes
 
-CACHE_BYTES = 64 * 1024 * 1024
+CACHE_BYTES = 32 * 1024 * 1024
 
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
-_ENCODED_AT_ONCE = 256 * 1024
+_ENCODED_AT_ONCE = 64 * 1024
 _WORDS_PER_RUN = 40
 _SEPARATOR = "\x01"
 _SPACE = ord(" ")
