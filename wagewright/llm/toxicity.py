@@ -8,6 +8,7 @@ are then small enough to fit the machine in memory.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +28,11 @@ MAX_EXAMPLES = 200_000
 MAX_TERMS = 4096
 
 _STEM_BYTES = 6
-# The G statistic that chance exceeds once in a hundred times. The best few terms are kept even below it,
-# since a term may matter only beside another.
+# A term is telling if it doubles or halves the odds of toxicity, with a G statistic that chance exceeds once in
+# a hundred times. If few terms are, the next best make up the number: one may matter only beside another.
+_MIN_ODDS_RATIO = 2
 _SIGNIFICANT = 6.63
-_ALWAYS_KEPT = 256
+_MIN_TERMS = 256
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,8 @@ def train_toxicity_model(
     ``max_terms`` terms. Null ids and other labels are ignored, and a document marked both ways is toxic. Copies
     of a text count once per label. Without any example, every text scores one third.
     """
+    if max_terms > np.iinfo(np.int16).max:
+        raise ValueError("max_terms must be below 32,768")
     examples = stage(_examples(docs, labels, max_examples, id_column, text_column, label_column), "toxicity-examples")
     terms = _telling_terms(examples, max_terms)
 
@@ -72,9 +76,9 @@ def train_toxicity_model(
             features = positions_in(terms, batch["terms"].flatten().to_numpy().view(np.uint32))
             known, offsets = np.flatnonzero(features < len(terms)), batch["terms"].offsets.to_numpy()
             lists = pa.ListArray.from_arrays(np.searchsorted(known, offsets - offsets[0]), features[known])
-            yield batch.select(["text_hash", "label"]).append_column("features", lists)
+            yield batch.select(["text_hash", "label"]).append_column("features", lists.cast(pa.list_(pa.int16())))
 
-    reduced = map_batches(examples, keep_telling_terms, "text_hash bigint, label int, features array<int>")
+    reduced = map_batches(examples, keep_telling_terms, "text_hash bigint, label int, features array<smallint>")
     table = reduced.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
     lists = table["features"].combine_chunks()
     counts, features = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
@@ -143,11 +147,15 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         cells = [(toxic_rows, toxic / total), (rows - toxic_rows, 1 - toxic / total)]
         return sum(F.when(seen > 0, seen * F.log(seen / (rows * share))).otherwise(0) for seen, share in cells)
 
+    def log_odds(rows: Column, toxic_rows: Column) -> Column:
+        return F.log((toxic_rows + 0.5) / (rows - toxic_rows + 0.5))
+
     holders, toxic_holders = F.col("holders"), F.col("toxic")
     g = 2 * (evidence(holders, toxic_holders) + evidence(total - holders, toxic - toxic_holders))
-    best = counts.where(holders > 1).withColumn("g", g).orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
-    significant = np.count_nonzero(best["g"].to_numpy() >= _SIGNIFICANT)
-    return best["term"].to_numpy().view(np.uint32)[: max(significant, _ALWAYS_KEPT)]
+    effect = F.abs(log_odds(holders, toxic_holders) - log_odds(total - holders, toxic - toxic_holders))
+    rated = counts.where(holders > 1).withColumn("telling", (g >= _SIGNIFICANT) & (effect >= math.log(_MIN_ODDS_RATIO)))
+    best = rated.orderBy(F.desc("telling"), g.desc(), "term").limit(max_terms).toArrow()
+    return best["term"].to_numpy().view(np.uint32)[: max(best["telling"].to_numpy().sum(), _MIN_TERMS)]
 
 
 def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
