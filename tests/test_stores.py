@@ -162,6 +162,22 @@ def test_full_run_replaces_all_its_outputs(spark, tmp_path):
     assert (len(list(tmp_path.glob("profile/*/_SUCCESS"))), len(list(tmp_path.glob("kpis/*/_SUCCESS")))) == (4, 8)
 
 
+def test_full_run_reads_the_descriptions_twice_and_does_not_overwrite_its_source(spark, tmp_path):
+    source, reads = f"{new_work_database(spark)}.raw", spark.sparkContext.accumulator(0)
+    save_table(made_up.table(spark, made_up.awkward_postings(300, seed=6)).coalesce(1), source)
+
+    @F.udf
+    def counted(text):
+        reads.add(1)
+        return text
+
+    with catalog_view(spark.table(source).withColumn("job_description", counted("job_description"))) as view:
+        with pytest.raises(AnalysisException, match="also being read"):
+            run_full_analysis(spark, view, source, str(tmp_path))
+    assert reads.value <= 2 * 300 + 10
+    assert spark.table(source).count() == 300
+
+
 def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
     def open_table():
         return VersionedTable(spark, str(tmp_path), ["key"], max_changes=2)

@@ -63,6 +63,13 @@ def test_session_settings_are_left_as_they_were(spark, empty_data):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("query", [streams.incremental_refresh, streams.stream_dedup_with_late_rows])
+def test_flood_of_wide_rows_collapses_without_python(spark, tmp_path, monkeypatch, query):
+    made_up.write_rows(tmp_path / "posting_feed.parquet", [made_up.arrival(at, 0) for at in range(20_000)])
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    assert query(spark, str(tmp_path)).count() == 1
+
+
 def test_posting_is_remembered_until_its_deadline_and_then_forgotten(spark, tmp_path):
     far = date(2042, 1, 1)
     deliveries = [

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import io
-import re
-import string
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewright.functions import csv_text
 from wagewright.sources.folders import create_folder
 from wagewright.sources.tables import literal_table
+from wagewright.sources.task_files import open_location
 
 # A larger file is cut into pieces, and no single record can be longer.
 MAX_WHOLE_BYTES = 128 * 1024 * 1024
@@ -35,7 +32,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     uri = create_folder(files.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_location(uri)
+        file_system, root = open_location(uri)
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
@@ -94,7 +91,7 @@ def _texts(files: DataFrame, present: DataFrame, max_whole_bytes: int) -> DataFr
 
 def _pieces(uri: str, max_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Quoted line breaks leave no place to start but the beginning, so one task streams through the whole file."""
-    file_system, path = _open_location(uri)
+    file_system, path = open_location(uri)
     with io.BufferedReader(file_system.open_input_file(path), 1024 * 1024) as file:
         records = csv_text.read_records(file, max_bytes)
         # The mark that the reader skipped is put back, so that no second one is skipped in its place.
@@ -124,7 +121,3 @@ def _named(contents: DataFrame) -> DataFrame:
 
 def _file_name(uri_column: str) -> Column:
     return F.substring_index(uri_column, "/", -1).alias("file_name")
-
-
-def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe=string.punctuation)))
