@@ -10,7 +10,7 @@ from tests.llm.made_up import prose, smallest_connected
 from wagewright.llm.components import component_ids
 from wagewright.llm.tasks import sum_over_tasks, text_slices
 from wagewright.llm.tiles import compare_in_tiles
-from wagewright.llm.word_cache import WordCache, unpack_ids
+from wagewright.llm.word_cache import WordCache, encode_words, unpack_ids
 from wagewright.llm.words import hash_words
 from wagewright.sources.tables import literal_table
 
@@ -46,13 +46,16 @@ def test_sums_travel_up_a_tree(spark):
 def test_word_cache_is_right_when_it_overflows():
     calls = []
 
+    def spell(texts):
+        return [[ord(letter) for letter in text if letter != " "] for text in texts]
+
     def encode(words):
-        calls.extend(words)
-        return [[ord(letter) for letter in word if letter != " "] for word in words]
+        calls.extend(words.to_pylist())
+        return encode_words(spell, words)
 
     cache = WordCache(encode, max_bytes=4000)
     for seed in range(4):
-        texts = [prose(400, seed), "", " ", "  a  b ", "c"]
+        texts = [prose(400, seed), "", " ", "  a  b ", "c \x01 d"]
         ids, offsets = unpack_ids(cache(pa.array(texts)))
         assert ["".join(map(chr, part)) for part in np.split(ids, offsets[1:-1])] == [t.replace(" ", "") for t in texts]
     assert len(set(calls)) < len(calls) < 1200

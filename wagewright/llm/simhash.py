@@ -29,6 +29,8 @@ MAX_DISTANCE = 3
 SEGMENTS = 2
 SEED = 42
 
+_COUNTED_AT_ONCE = 16_384
+
 
 def simhash_groups(
     docs: DataFrame,
@@ -112,7 +114,8 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
         return 0
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    parts = (hashes[start : start + _COUNTED_AT_ONCE] for start in range(0, len(hashes), _COUNTED_AT_ONCE))
+    votes = sum(np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32) for part in parts)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little")
 
 
