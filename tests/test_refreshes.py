@@ -48,7 +48,7 @@ def test_merging_backwards_and_twice_changes_nothing(spark, awkward_data, tmp_pa
     expected = refreshes.upsert_refresh(spark, awkward_data)
     assert_same_rows(store.current().select(expected.columns), expected)
     assert set(store.current().columns) == {*FEED_SCHEMA.names, *FEATURES}
-    assert spark.read.parquet(str(max((tmp_path / "postings").iterdir()))).isEmpty()
+    assert versioned.VersionedTable(spark, str(tmp_path / "postings"), POSTING_KEY).written_as(3).isEmpty()
     assert store.quarantined().count() == sum(df.where("job_id IS NULL").count() for df in (extract, feed)) > 0
 
 

@@ -188,7 +188,7 @@ def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
         assert open_table().upsert(rows)
         states.append(states[-1] | changes)
         assert_same_rows(open_table().read(), states[-1].items())
-    assert len(list(tmp_path.glob("*-snapshot-*"))) > 1
+    assert len(list(tmp_path.glob("*-snapshot-*/"))) > 1
     assert_same_rows(open_table().read(version=1), states[2].items())
 
     with pytest.raises(Exception, match="stopped"):
@@ -203,13 +203,19 @@ def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
     assert_same_rows(open_table().read(), [("a", 5)])
 
 
+def test_versioned_table_that_starts_empty_can_be_opened_again(spark, tmp_path):
+    for ids in (0, 2):
+        VersionedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(ids))
+        assert VersionedTable(spark, str(tmp_path), ["id"]).read().count() == ids
+
+
 def test_few_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
     folder = tmp_path / "a störe 100%"
     table = VersionedTable(spark, str(folder), ["id"], max_changes=2)
     for version, ids in enumerate([20, 3, 2, 1]):
         table.upsert(spark.range(ids).withColumn("set by", F.lit(version)))
     assert_same_rows(table.read(), [(key, max(3 - key, 0)) for key in range(20)])
-    assert (len(list(folder.glob("*-snapshot-*"))), len(list(folder.glob("*-merged-*")))) == (1, 2)
+    assert (len(list(folder.glob("*-snapshot-*/"))), len(list(folder.glob("*-merged-*/")))) == (1, 2)
 
 
 def test_cluster_session_must_name_a_shared_folder():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wagewright.sources.bucketed import default_buckets, read_bucketed, write_bucketed
 from wagewright.sources.exports import write_parquet
-from wagewright.sources.folders import finished_subfolders, join_path
+from wagewright.sources.folders import finished_subfolders, join_path, read_small_file, write_small_file
 
 # In the order in which they supersede each other within one version.
 _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
@@ -51,7 +52,6 @@ class VersionedTable:
         self._key = list(key)
         self._max_changes = max_changes
         self._bucketed = bucketed
-        self._schema: StructType | None = None
 
     def latest_version(self) -> int:
         """The number of the last complete version; -1 before the first."""
@@ -122,11 +122,11 @@ class VersionedTable:
         if version > latest:
             stamped = self._keyed(rows).withColumn(_VERSION, F.lit(version).cast("bigint"))
             self._write(stamped, _Layer(version, kind, buckets))
-            if kind == _SNAPSHOT:
-                self._schema = stamped.schema
         return version > latest
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        # A bucketed folder without rows has no file to tell its columns.
+        write_small_file(self._spark, f"{self._path(layer)}.schema", rows.schema.json().encode())
         if layer.buckets:
             write_bucketed(rows, self._path(layer), _KEY, layer.buckets)
         else:
@@ -153,8 +153,7 @@ class VersionedTable:
         return layers
 
     def _stored_schema(self, layer: _Layer) -> StructType:
-        self._schema = self._schema or self._spark.read.parquet(self._path(layer)).schema
-        return self._schema
+        return StructType.fromJson(json.loads(read_small_file(self._spark, f"{self._path(layer)}.schema")))
 
     def _wanted_buckets(self) -> int:
         return default_buckets(self._spark) if self._bucketed else 0
