@@ -1,8 +1,12 @@
 import io
+import json
+import random
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,6 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from wagewright.llm import queries, token_records
 from wagewright.llm.token_records import CorruptRecord, frame_record, read_frame
+from wagewright.llm.tokenizer_files import load_encoder
 from wagewright.sources.tables import read_table
 
 
@@ -40,6 +45,17 @@ def test_every_damaged_or_missing_byte_is_noticed():
                 read_frame(io.BytesIO(damaged))
 
 
+@pytest.mark.parametrize("changes", [{}, {"normalizer": None}, {"pre_tokenizer": {"type": "Whitespace"}}], ids=str)
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(changes):
+    draw = random.Random(1)
+    pieces = [*"aJ.,'s1 \n\t\x01▁Σİ翻\xa0\u030c\u0301", " ", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(20_000)]
+    settings = json.loads(Path(queries.vocabulary_path(queries.WORD_TOKENIZER)).read_bytes())
+    definition = json.dumps(settings | changes)
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in load_encoder(definition)(pa.array(texts)).to_pylist()]
+    assert found == [encoding.ids for encoding in Tokenizer.from_str(definition).encode_batch(texts)]
+
+
 @pytest.mark.parametrize("vocabulary", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_documents_read_back_in_order_and_shuffled(spark, tmp_path, vocabulary):
     texts = [*ODD_TEXTS, prose(50_000, 1), *[prose(30, seed) for seed in range(60)]]

@@ -13,12 +13,11 @@ A folder holds three things:
 from __future__ import annotations
 
 import io
-import json
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from typing import BinaryIO
@@ -28,11 +27,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wagewright.llm.documents import keyed_texts
 from wagewright.llm.tasks import Batches, cut_bytes, map_batches, offsets_of, text_slices
-from wagewright.llm.word_cache import WordCache, encode_texts, encode_words, limit_threads, unpack_ids
+from wagewright.llm.tokenizer_files import load_encoder
+from wagewright.llm.word_cache import limit_threads, unpack_ids
 from wagewright.operators.joins import broadcast_if_small
 from wagewright.operators.running import running_total
 from wagewright.sources.folders import create_folder, folder_uri, join_path
@@ -51,21 +50,6 @@ _OPEN_FILES = 256
 _INDEX_SCHEMA = "doc_id bigint, file string, offset bigint, length bigint, start_in_file bigint, n_tokens bigint"
 _INDEX_TYPES = [pa.int64(), pa.string(), *[pa.int64()] * 4]
 
-# Steps of a tokenizer file known to treat the two sides of a space independently and to discard the space.
-_WORDWISE_NORMALIZERS = [
-    *[{"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")],
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-_WORDWISE_SPLITTERS = [
-    *[{"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")],
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
-
 Record = tuple[int | None, np.ndarray]
 
 
@@ -246,25 +230,4 @@ def _record_batch(rows: list[tuple], packed: bool) -> pa.RecordBatch:
 @lru_cache(maxsize=1)
 def _encoder(definition: str, run: uuid.UUID) -> Callable[[pa.Array], pa.Array]:
     """Texts to packed ids. A worker keeps it, with its word cache, for all its tasks of one ``run``."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    if _is_wordwise(json.loads(definition)):
-        return WordCache(partial(encode_words, encode))
-    return partial(encode_texts, encode)
-
-
-def _is_wordwise(definition: dict) -> bool:
-    """Whether the tokenizer is known to give a text the ids of its words. Others get whole texts."""
-    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and (splitter.get("pretokenizers") or [splitter])[0] in _WORDWISE_SPLITTERS
-        and all(step["type"] != "Metaspace" for step in splitter.get("pretokenizers", []))
-        and not any(" " in token["content"] for token in definition["added_tokens"])
-        and not definition["model"].get("dropout")
-    )
+    return load_encoder(definition)
