@@ -52,6 +52,14 @@ def test_tied_repeated_and_unnumbered_turns_have_a_fixed_order(spark):
     assert [turn.text for turn in turns] == ["c", "c", "a", "b", "last"]
 
 
+def test_dominant_conversation_continues_in_segments(spark):
+    rows = [(1, at, "assistant", f"é{at}") for at in range(250)] + [(2, 0, "assistant", "other")]
+    formatted = format_conversations(documents(spark, rows, TURNS), segment_turns=100, max_group_rows=20)
+    segments = sorted(formatted.collect())
+    assert [(*row[:2], len(row.loss_spans)) for row in segments] == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 1)]
+    assert [row.text[span.start : span.end] for row in segments for span in row.loss_spans] == [row[3] for row in rows]
+
+
 def test_typed_parts_become_ordered_placeholders_with_token_counts(spark):
     asked = [
         {"type": "text", "text": "See <"},

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wagewright.operators.running import MAX_GROUP_ROWS, rank_rows, slices_needed
 from wagewright.schema import quote
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+SEGMENT_TURNS = 10_000
 
 # The fields of a content part. Those that a table's parts lack are taken as null.
 PART_FIELDS = {
@@ -79,6 +81,8 @@ class PartVisitor:
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
+    segment_turns: int = SEGMENT_TURNS,
+    max_group_rows: int = MAX_GROUP_ROWS,
     id_column: str = "conv_id",
     turn_column: str = "turn",
     role_column: str = "role",
@@ -86,15 +90,16 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of turns, whose content is a string or an array of parts, into one row per conversation.
 
-    * ``conv_id`` and the formatted ``text``.
+    * ``conv_id``, ``segment`` and the formatted ``text``. A conversation of more than ``segment_turns`` continues in
+      further rows, numbered from 0, whose texts in order are the whole. Positions count within the segment.
     * ``loss_spans``: the content of each assistant turn, from ``start`` to the exclusive ``end`` in code points
       and from ``byte_start`` to ``byte_end`` in UTF-8.
     * ``attachments``: in the order of their placeholders, each with its ``turn`` and ``part`` (counted from 0),
       ``type``, ``uri`` and ``tokens``. ``attachment_tokens`` is their sum.
 
     Turns are ordered by number, null last, then by role and content; repeated rows are repeated turns. A null
-    role or content is empty. Rows without an id form one conversation. Turns are rendered before the only
-    shuffle; a conversation is one training example, and so has to fit in one row.
+    role or content is empty. Rows without an id form one conversation. One of more than ``max_group_rows``
+    turns is ordered by several tasks, and no task gathers more than a segment.
     """
     rendered = turns.select(
         turns[quote(id_column)].alias("conv_id"),
@@ -110,11 +115,16 @@ def format_conversations(
             "filter(transform(parts, (p, i) -> struct(i AS part, p.type, p.uri, p.tokens)), p -> p.type != 'text')"
         ).alias("attachments"),
     )
-    conversations = _place_turns(rendered).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    order = [F.asc_nulls_last("turn"), "role", "content", "attachments"]
+    ranked = rank_rows(rendered, ["conv_id"], order, "rank", slices_needed(rendered, ["conv_id"], max_group_rows))
+    places = [f"(rank - 1) div {segment_turns} AS segment", f"int((rank - 1) % {segment_turns}) AS position"]
+    placed = _place_turns(ranked.selectExpr("*", *places))
+    conversations = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(attachments["tokens"], F.lit(0).cast("bigint"), F.try_add)
     return conversations.select(
         "conv_id",
+        "segment",
         F.concat_ws("", "turns.text").alias("text"),
         F.array_compact("turns.loss_span").alias("loss_spans"),
         attachments.alias("attachments"),
@@ -190,14 +200,12 @@ def _content_parts(turns: DataFrame, content_column: str) -> Column:
 
 
 def _place_turns(rendered: DataFrame) -> DataFrame:
-    """``conv_id`` and a ``turn`` struct that knows its position and where its content lies in the whole text."""
-    order = [F.asc_nulls_last("turn"), "role", "content", "attachments"]
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    """Each ``turn`` as a struct that knows its position and where its content lies in its segment's text."""
+    so_far = Window.partitionBy("conv_id", "segment").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     # Percent-encoding leaves ordinary roles alone, and keeps line breaks and control strings out of the header.
     text = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "content", F.lit(TURN_END))
     placed = rendered.withColumns(
         {
-            "position": F.row_number().over(so_far) - 1,
             "end": F.sum(F.length(text)).over(so_far) - len(TURN_END),
             "byte_end": F.sum(F.octet_length(text)).over(so_far) - len(TURN_END),
         }
@@ -210,4 +218,4 @@ def _place_turns(rendered: DataFrame) -> DataFrame:
         F.when(F.col("role") == TRAINED_ROLE, F.expr(span)).alias("loss_span"),
         F.expr(attachments).alias("attachments"),
     )
-    return placed.select("conv_id", turn.alias("turn"))
+    return placed.select("conv_id", "segment", turn.alias("turn"))
