@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, final_plan
-from wagewright.functions.identity import FINGERPRINT, fingerprint
 from wagewright.operators import joins, running, versions
-from wagewright.operators.processing import thin_out_copies
 from wagewright.queries.inputs import raw_feed, raw_postings
 from wagewright.queries.refreshes import REFRESH_CHANGE_REPORT_SQL
+from wagewright.sources.batches import BatchStore
 from wagewright.sources.tables import literal_table
+from wagewright.streaming.refresh import ProcessedStore
 
 
 @pytest.fixture(scope="module")
@@ -72,9 +72,11 @@ def test_change_report_with_a_posting_split_across_tasks(spark, awkward_data):
     assert_matches_sql(report, REFRESH_CHANGE_REPORT_SQL, awkward_data)
 
 
-def test_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
-    values = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS value")
-    thinned = thin_out_copies(values.withColumn(FINGERPRINT, fingerprint(values)))
-    distinct, flood = thinned.selectExpr("count(DISTINCT value)", "count_if(value IS NULL)").first()
-    assert distinct == 40_000
-    assert 1 <= flood <= 10
+def test_flood_of_copies_collapses_before_a_batch_is_shuffled(spark, tmp_path, monkeypatch):
+    plans, append = [], BatchStore.append
+    monkeypatch.setattr(BatchStore, "append", lambda *given: plans.append(final_plan(given[1])) or append(*given))
+    flood = spark.range(60_000, numPartitions=2).selectExpr("id % 3 + 1 AS salary_range_from", "9 AS salary_range_to")
+    store = ProcessedStore(spark, str(tmp_path))
+    store.add(flood, batch=0)
+    assert store.read(flood.schema).count() == 3
+    assert "HashAggregate" in plans[0].rpartition("Exchange")[2]

@@ -7,10 +7,8 @@ the columns asked for, about a tenth of the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ from wagewright.schema import quote
 
 COPIES = "_copies"
 
-# An Arrow batch in which no row occurs more often than this is not worth thinning out.
-_HARMLESS_COPIES = 8
-
 
 def process_postings(raw: DataFrame) -> DataFrame:
     """The cleaned postings with all their columns and features."""
@@ -35,9 +30,14 @@ def processed_columns(raw: DataFrame, *columns: str | Column) -> DataFrame:
 
     Ask for features by name. Expressions see the cleaned values and are evaluated before the shuffle.
     """
+    # Spark groups on all columns in a hash table; carrying strings beside the key would make it sort.
+    return fingerprinted_columns(raw, *columns).distinct().drop(FINGERPRINT)
+
+
+def fingerprinted_columns(raw: DataFrame, *columns: str | Column) -> DataFrame:
+    """``processed_columns`` with the copies still in, and each row's fingerprint to find them by."""
     features = [column for column in columns if isinstance(column, str) and column in FEATURES]
-    rows = add_features(tidy_values(fingerprint_paid_rows(raw)), features)
-    return _once_each(rows.select(FINGERPRINT, *columns))
+    return add_features(tidy_values(fingerprint_paid_rows(raw)), features).select(FINGERPRINT, *columns)
 
 
 def processed_with_copies(raw: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -65,31 +65,3 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def fingerprint_paid_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that have pay, copies included, each with the fingerprint of its raw values."""
     return filter_valid_salary(raw).withColumn(FINGERPRINT, fingerprint(raw))
-
-
-def thin_out_copies(fingerprinted: DataFrame) -> DataFrame:
-    """Drop copies within those Arrow batches of a task that hold many, without a shuffle.
-
-    Unlike a batch query, a stream shuffles every row before it removes duplicates, so a flood of one
-    posting would land on a single task. This cuts it to at most a few rows per batch of ten thousand.
-    """
-
-    def keep_first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            high, low = batch[FINGERPRINT].flatten()
-            _, copies = np.unique(np.from_dlpack(high), return_counts=True)
-            if copies.max(initial=0) > _HARMLESS_COPIES:
-                numbered = pa.table({"high": high, "low": low, "row": np.arange(len(batch))})
-                firsts = numbered.group_by(["high", "low"], use_threads=False).aggregate([("row", "min")])
-                batch = batch.take(firsts["row_min"].combine_chunks())
-            yield batch
-
-    return fingerprinted.mapInArrow(keep_first_copies, fingerprinted.schema)
-
-
-def _once_each(rows: DataFrame) -> DataFrame:
-    if rows.isStreaming:
-        # The key is what a stream remembers for good, so it is the fingerprint alone.
-        return thin_out_copies(rows).dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
-    # Spark groups on all columns in a hash table; carrying strings beside the key would make it sort.
-    return rows.distinct().drop(FINGERPRINT)

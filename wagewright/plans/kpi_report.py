@@ -20,7 +20,6 @@ from wagewright.sources.folders import checkpoint, stage
 from wagewright.sources.tables import scan_table
 from wagewright.together import run_together
 
-
 FEATURE_PREVIEW = ("business_title", MIDPOINT, "salary_range_width", "salary_level", "is_high_salary")
 
 _NEEDED = tuple(dict.fromkeys(["agency", *kpis.TOP_JOB_COLUMNS, *FEATURE_PREVIEW]))

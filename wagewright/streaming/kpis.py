@@ -1,4 +1,4 @@
-"""KPIs kept current as postings arrive, computed by the same operators as in batch.
+"""KPIs kept current as postings arrive.
 
 Each job takes the streaming feed and a folder for its checkpoint and stored result, catches up, and
 returns the result. Copies are dropped however late they come; a revision counts as a new posting.
@@ -6,36 +6,51 @@ returns the result. Copies are dropped however late they come; a revision counts
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.functions.dates import iso_date
+from wagewright.functions.identity import FINGERPRINT
 from wagewright.operators import kpis, skills
-from wagewright.operators.features import matched_skills
-from wagewright.operators.processing import processed_columns, processed_with_copies
+from wagewright.operators.features import MATCHED_SKILLS, matched_skills
+from wagewright.operators.processing import fingerprinted_columns, processed_with_copies
 from wagewright.schema import MIDPOINT
 from wagewright.sources.folders import join_path
+from wagewright.sources.tables import literal_table
 from wagewright.sources.versioned import VersionedTable
-from wagewright.streaming.runner import maintain_table, postings_of
+from wagewright.streaming.runner import for_each_batch, maintain_table, postings_of
+
+# How each figure of a batch combines with the stored one. Squared deviations from the mean add up as in
+# Chan, Golub and LeVeque's pairwise formula, which does not cancel the way a sum of squares does.
+_COMBINED = {
+    "job_count": "job_count + stored.job_count",
+    "total_pay": "total_pay + stored.total_pay",
+    "min_salary": "least(min_salary, stored.min_salary)",
+    "max_salary": "greatest(max_salary, stored.max_salary)",
+    "deviations": """deviations + stored.deviations
+        + pow(total_pay / job_count - stored.total_pay / stored.job_count, 2)
+        / (1 / job_count + 1 / stored.job_count)""",
+}
 
 
 def salary_by_category(feed: DataFrame, folder: str) -> DataFrame:
     """Each job category's postings and salary distribution."""
-    postings = processed_columns(postings_of(feed), "job_category", *kpis.PAY_COLUMNS)
-    return _maintain(kpis.category_pay(postings), ["job_category"], folder)
+    pay = _maintain_pay(feed, folder, ["job_category"], {"job_category": F.col("job_category")})
+    spread = "sqrt(try_divide(deviations, job_count - 1)) AS salary_std_dev"
+    return pay.selectExpr("job_category", "avg_salary", "min_salary", "max_salary", spread, "job_count")
 
 
 def top_job_per_agency(feed: DataFrame, folder: str) -> DataFrame:
     """Each agency's best-paid posting so far. Copies cannot change it, so the state is one row per agency."""
-    return _maintain(kpis.agency_top_jobs(processed_with_copies(feed, [MIDPOINT])), ["agency"], folder)
+    best = kpis.agency_top_jobs(processed_with_copies(feed, [MIDPOINT]))
+    table = VersionedTable(feed.sparkSession, join_path(folder, "result"), ["agency"], bucketed=False)
+    return maintain_table(best, table, join_path(folder, "checkpoint"))
 
 
 def salary_by_skill(feed: DataFrame, folder: str) -> DataFrame:
     """Postings and pay per skill. Rare skills are stored too, and reported once they are common enough."""
-    postings = processed_columns(postings_of(feed), MIDPOINT, matched_skills(feed))
-    return skills.reportable_skills(_maintain(skills.skill_pay(postings), ["skill"], folder))
+    pay = _maintain_pay(feed, folder, [matched_skills(feed)], {"skill": F.explode(MATCHED_SKILLS)})
+    return skills.reportable_skills(pay.select("skill", "avg_salary", "job_count"))
 
 
 def weekly_hiring(feed: DataFrame, folder: str) -> DataFrame:
@@ -43,12 +58,34 @@ def weekly_hiring(feed: DataFrame, folder: str) -> DataFrame:
 
     A revision can arrive years after that week, so there is no watermark and no week is ever closed.
     """
-    week_start = F.trunc(iso_date(F.col("posting_date")), "week").alias("week_start")
-    postings = processed_columns(postings_of(feed), week_start, "agency", MIDPOINT)
-    weeks = postings.where(F.col("week_start").isNotNull()).groupBy("week_start", "agency")
-    return _maintain(weeks.agg(*kpis.measures("job_count", "avg_salary")), ["week_start", "agency"], folder)
+    groups = {"week_start": F.trunc(iso_date(F.col("posting_date")), "week"), "agency": F.col("agency")}
+    pay = _maintain_pay(feed, folder, ["posting_date", "agency"], groups)
+    return pay.where(F.col("week_start").isNotNull()).select(*groups, "job_count", "avg_salary")
 
 
-def _maintain(aggregate: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
-    table = VersionedTable(aggregate.sparkSession, join_path(folder, "result"), key, bucketed=False)
-    return maintain_table(aggregate, table, join_path(folder, "checkpoint"))
+def _maintain_pay(feed: DataFrame, folder: str, columns: list[str | Column], groups: dict[str, Column]) -> DataFrame:
+    """Keep the pay figures of ``groups``, which are derived from the processed ``columns``, up to date.
+
+    A batch's own copies collapse before its shuffle, and earlier ones are found among the bucketed postings
+    counted so far. It reads both tables as the batch before left them, so it can be repeated after a stop.
+    """
+    spark, postings = feed.sparkSession, fingerprinted_columns(postings_of(feed), *columns, *kpis.PAY_COLUMNS)
+    counted = VersionedTable(spark, join_path(folder, "counted"), [FINGERPRINT])
+    result = VersionedTable(spark, join_path(folder, "result"), list(groups), bucketed=False)
+
+    def figures_of(rows: DataFrame) -> DataFrame:
+        sums = [f"sum({MIDPOINT}) AS total_pay", f"var_pop({MIDPOINT}) * count(*) AS deviations"]
+        grouped = rows.withColumns(groups).groupBy(*groups)
+        return grouped.agg(*kpis.measures("job_count", "min_salary", "max_salary"), *map(F.expr, sums))
+
+    def update(rows: DataFrame, batch: int) -> None:
+        counted.upsert(counted.absent(rows.distinct(), batch - 1), batch)
+        figures = figures_of(counted.written_as(batch))
+        if batch:
+            both = result.look_up(figures, F.struct(*_COMBINED).alias("stored"), batch - 1)
+            figures = both.selectExpr(*groups, *[f"nvl2(stored, {sql}, {n}) AS {n}" for n, sql in _COMBINED.items()])
+        result.upsert(figures, batch)
+
+    for_each_batch(postings, update, join_path(folder, "checkpoint"))
+    stored = result.read() if result.latest_version() >= 0 else figures_of(literal_table(spark, [], postings.schema))
+    return stored.withColumn("avg_salary", F.col("total_pay") / F.col("job_count"))

@@ -7,12 +7,9 @@ the next.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from wagewright.operators.cleaning import standardize_names
@@ -22,15 +19,6 @@ from wagewright.sources.versioned import VersionedTable
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
-# Remembering every posting outgrows the heap, so state lives in RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_SETTINGS_LOCK = threading.Lock()
-
 # The reader gives a salary column this value where a file lacks it, which tells that apart from null pay.
 _NO_SUCH_COLUMN = -(2**31)
 
@@ -61,7 +49,8 @@ def postings_of(feed: DataFrame) -> DataFrame:
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Pass each batch of new or changed rows to ``handle``. After a stop, the last one comes again."""
-    query = _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -96,22 +85,3 @@ def _first_given(spellings: list[StructField]) -> str:
     given = " ".join(f"WHEN NOT {name} <=> {_NO_SUCH_COLUMN} THEN {name}" for name in names)
     complaint = literal(f" lacks the required column {spellings[0].name}")
     return f"CASE {given} ELSE raise_error(_metadata.file_path || {complaint}) END"
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    # A query copies the session's settings when it starts.
-    with _SETTINGS_LOCK, _defaults(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves unset, for the duration of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
