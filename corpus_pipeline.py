@@ -21,12 +21,18 @@ from wagewright.sources.tables import read_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every row that scores one half or more."""
+    """Learn toxicity from the labelled documents, and drop every row that scores one half or more.
+
+    Only the text decides, so repeated rows share their fate and ids may be null. Null labels teach nothing.
+    """
     return toxicity.drop_toxic(docs, queries.learn_toxicity(spark, docs, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in the document with the smallest id. All rows stay, with ``n_chars`` updated."""
+    """Leave each repeated line only in the document with the smallest id, and update ``n_chars``.
+
+    All rows stay, even if emptied, and null texts stay null. Rows that share an id are one document; null sorts last.
+    """
     shortened = LineIndex.build(docs).apply(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -35,18 +41,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Texts without words are one such group."""
+    """Keep one row, with the smallest id, of each group of near copies.
+
+    Repeated rows are copies, and all texts without words form one group. A null id loses to any other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that quotes or paraphrases a benchmark item."""
+    """Drop every row that quotes or paraphrases a benchmark item.
+
+    Rows are judged by their own text, whatever their id. Null and empty texts match nothing on either side.
+    """
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def encode_sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its ``doc_id`` and ``token_ids``, verified and decoded again."""
+    """Turn each row into its ``doc_id`` and ``token_ids``, verified and decoded again.
+
+    Every row gives one, also with a null or repeated id. Null and empty texts have no token ids.
+    """
     return sentence_pieces.encode_documents(docs, queries.vocabulary_path(queries.PIECE_MODEL))
 
 
