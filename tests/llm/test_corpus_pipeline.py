@@ -11,7 +11,7 @@ from wagewright.llm import queries
 from wagewright.sources.folders import stage
 from wagewright.sources.tables import read_table
 
-CLEAN = {doc_id: prose(60, doc_id) for doc_id in range(100)} | {100: prose(20_000, 100)}
+CLEAN = {doc_id: prose(60, doc_id) for doc_id in range(100)} | {100: prose(20_000, 100), None: prose(60, 101)}
 TOXIC = {doc_id: f"{prose(60, doc_id)} nincompoop" for doc_id in range(200, 240)}
 ITEM = prose(30, 999)
 OTHERS = {
