@@ -1,3 +1,5 @@
+"""The jumbled texts and the tiny models here are made up for the test."""
+
 import random
 import struct
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""The jumbled texts and damaged frames here are made up for the test."""
+
 import io
 import json
 import random
