@@ -8,7 +8,7 @@ import pyarrow as pa
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import prose, smallest_connected
 from wagewright.llm.components import component_ids
-from wagewright.llm.tasks import sum_over_tasks, text_slices
+from wagewright.llm.tasks import map_batches, sum_over_tasks, text_slices
 from wagewright.llm.tiles import compare_in_tiles
 from wagewright.llm.word_cache import WordCache, encode_words, unpack_ids
 from wagewright.llm.words import hash_words
@@ -36,6 +36,12 @@ def test_slices_keep_every_row_whole():
     assert len(slices) > 2 and pa.concat_batches(slices) == batch
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = map_batches(texts, lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size bigint")
+    assert max(row.size for row in sizes.collect()) < 9_000_000
+
+
 def test_sums_travel_up_a_tree(spark):
     def summarise(batches):
         return sum((np.bincount(batch["id"].to_numpy() % 3, minlength=3) for batch in batches), np.zeros(3, np.int64))

@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from wagewright.llm.cuckoo import CuckooFilter, FilterFull
 from wagewright.llm.documents import ROW_KEY, join_findings, keyed_texts, text_of
-from wagewright.llm.tasks import Batches, map_batches, ship_library, text_slices
+from wagewright.llm.tasks import Batches, map_batches, prepare_session, text_slices
 from wagewright.operators.joins import broadcast_if_small, null_safe_join
 from wagewright.schema import quote, require_columns
 from wagewright.sources.folders import join_path, stage
@@ -157,7 +157,7 @@ class LineIndex:
             admitted = CuckooFilter(stored["slots"][0].as_py()).contains(lines["low"].to_numpy())
             return lines.select(columns).filter(admitted)
 
-        ship_library(references.sparkSession)
+        prepare_session(references.sparkSession)
         paired = probes.groupBy("shard", "salt").cogroup(filters.groupBy("shard", "salt"))
         return paired.applyInArrow(admit, self.references.schema)
 
@@ -197,7 +197,7 @@ class LineIndex:
         is_repeated, was_repeated = F.col("n_docs") >= self.min_docs, F.col("n_before") >= self.min_docs
         crossing = _sharded(changed.where(is_repeated != was_repeated), self.shards)
         changes = crossing.select("shard", "low", is_repeated.alias("entering"))
-        ship_library(changed.sparkSession)
+        prepare_session(changed.sparkSession)
         paired = changes.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         updated = stage(paired.applyInArrow(_update_filter, _FILTER_SCHEMA), "line-filters")
         full = updated.where("slots IS NULL").select("shard")
@@ -245,7 +245,7 @@ def _sharded(keys: DataFrame, shards: int) -> DataFrame:
 
 
 def _build_filters(keys: DataFrame) -> DataFrame:
-    ship_library(keys.sparkSession)
+    prepare_session(keys.sparkSession)
     return keys.select("shard", "low").groupBy("shard").applyInArrow(_build_filter, _FILTER_SCHEMA)
 
 

@@ -24,33 +24,27 @@ Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FAN_IN = 16
 _LIBRARY = Path(__file__).parent.parent
 _supplied_contexts = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per Spark context.
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for this package's Python tasks.
 
-    A library that was itself imported from an archive came through ``--py-files`` and is already there.
+    Unless the session says otherwise, Arrow batches are limited to a few megabytes. The JVM and the Python worker
+    each hold a batch twice, outside the heap, and ten thousand documents can be large.
     """
-    with _shipping:
-        if spark.sparkContext in _supplied_contexts or not _LIBRARY.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_LIBRARY.rglob("*.py")):
-                archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-        location = join_path(new_work_folder(spark, "code"), f"wagewright-{uuid.uuid4().hex}.zip")
-        write_small_file(spark, location, content.getvalue())
-        spark.sparkContext.addPyFile(qualified_path(spark, location))
-        _supplied_contexts.add(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+    _ship_library(spark)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -79,12 +73,12 @@ def sum_over_tasks(df: DataFrame, summarise: Callable[[Batches], np.ndarray]) ->
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches into runs of rows with about ``max_bytes`` of ``text``, to bound working memory.
 
-    After each batch the allocators hand back what is free, or a reused worker would keep its peak for good.
+    At the end the allocators hand back what is free, or a reused worker would keep its peak for good.
     """
     for batch in batches:
         yield from slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), max_bytes)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices_by_size(rows: Rows, sizes: np.ndarray, max_size: int) -> Iterator[Rows]:
@@ -126,3 +120,21 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``text_bytes``: the stretches of ``data`` between ``offsets`` as a binary array."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make the library importable on the executors, once per Spark context.
+
+    A library that was itself imported from an archive came through ``--py-files`` and is already there.
+    """
+    with _shipping:
+        if spark.sparkContext in _supplied_contexts or not _LIBRARY.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(_LIBRARY.rglob("*.py")):
+                archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
+        location = join_path(new_work_folder(spark, "code"), f"wagewright-{uuid.uuid4().hex}.zip")
+        write_small_file(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(qualified_path(spark, location))
+        _supplied_contexts.add(spark.sparkContext)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wagewright.llm.documents import id_and_text, text_of
 from wagewright.llm.factorization import FactorizationMachine, Training
-from wagewright.llm.tasks import Batches, map_batches, run_starts, ship_library, text_slices
+from wagewright.llm.tasks import Batches, map_batches, prepare_session, run_starts, text_slices
 from wagewright.llm.words import hash_words, positions_in
 from wagewright.schema import quote
 from wagewright.sources.folders import stage
@@ -110,7 +110,7 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
         scores = [model.score(rows["text"]) for rows in text_slices([pa.record_batch({"text": texts})])]
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return F.arrow_udf(score_texts, "double")(text_of(docs, text_column))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewright.llm.documents import text_of
-from wagewright.llm.tasks import Batches, map_batches, ship_library, text_slices
+from wagewright.llm.tasks import Batches, map_batches, prepare_session, text_slices
 from wagewright.llm.warc_records import compress_record, encode_record
 from wagewright.llm.warc_source import WarcDataSource
 from wagewright.operators.joins import broadcast_if_small
@@ -44,7 +44,7 @@ def read_warc(
     options. A missing header is null, and a folder without archives has no rows. A damaged file raises an error
     that names it. Filter pushdown for Python data sources is switched on in the session.
     """
-    ship_library(spark)
+    prepare_session(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     options = {"extra_headers": ",".join(extra_headers), "min_partitions": spark.sparkContext.defaultParallelism}
