@@ -1,13 +1,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, smallest_connected
 from wagewright.llm import queries
+from wagewright.llm.cosine_links import screen_cell
 from wagewright.llm.embedding_dedup import embedding_groups
 from wagewright.llm.lattice import ROOTS, LatticeHash, nearest_point, reaches
+from wagewright.llm.vector_codes import decode, encode
 from wagewright.sources.tables import read_table
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -52,6 +55,30 @@ def test_tables_keep_their_recall_and_their_cell_size_as_the_input_grows(vectors
     assert np.mean(sharing) * vectors < 4 * 128
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 64, 768])
+def test_codes_bound_the_angle_between_any_two_vectors(length):
+    def angles(units):
+        return np.arccos(np.clip(units @ units.T, -1, 1))
+
+    draw = np.random.default_rng(length)
+    usual, lopsided = draw.normal(size=(100, length)), draw.standard_cauchy((100, length))
+    units = unit(np.vstack([usual, -usual, lopsided, np.eye(length)[:9], np.ones(length)]))
+    codes, blurs = encode(units)
+    assert {len(code) for code in codes.to_pylist()} == {(length + 1) // 2}
+    assert (np.abs(angles(unit(decode(codes)[0])) - angles(units)) <= blurs[:, None] + blurs).all()
+    assert np.median(blurs[200:300]) < 0.12
+
+
+def test_screen_passes_the_vectors_that_link_and_no_unrelated_ones():
+    draw = np.random.default_rng(5)
+    lone = unit(draw.normal(size=(400, 64)))
+    codes, blurs = encode(np.vstack([lone, turned(lone[:100], 0.9, draw)]))
+    rows = np.arange(500)
+    tile = pa.record_batch({"node": rows, "position": rows, "code": codes, "radius": blurs.astype(np.float32)})
+    assert screen_cell(0.9, tile, rows, rows[:400])["node"].to_pylist() == [*range(100), *range(400, 500)]
+    assert screen_cell(0.9, tile[:400], rows[:400], rows[:400]) is None
+
+
 @pytest.mark.parametrize("cell_rows", [8, 10_000], ids=["as crowds", "one by one"])
 def test_near_copies_are_counted_exactly_across_tiles(spark, cell_rows):
     def around(centre, count, cosine):

@@ -15,7 +15,9 @@ import pyarrow as pa
 
 from wagewright.llm.components import smallest_reachable
 from wagewright.llm.lattice import LatticeHash, reaches
+from wagewright.llm.vector_codes import ROUNDING_ANGLE, decode
 
+VISITS = "node bigint, position int"
 FINDINGS = "node bigint, root bigint, links bigint"
 CROWD_MEMBERS = "node bigint, copies bigint, leader bigint, angle double"
 
@@ -24,7 +26,16 @@ Pairs = tuple[np.ndarray, np.ndarray]
 _PROBES_AT_ONCE = 128
 _CROWD_ATTEMPTS = 16
 _SMALLEST_CROWD = 16
-_ROUNDING_ANGLE = 1e-6
+
+
+def screen_cell(
+    threshold: float, tile: pa.RecordBatch, probes: np.ndarray, entries: np.ndarray
+) -> pa.RecordBatch | None:
+    """The visits to one tile of a lattice cell whose ``code`` leaves a link with another row possible."""
+    _, possible = _compare(threshold, *decode(tile["code"]), tile["radius"].to_numpy(), probes, entries)
+    if not possible.any():
+        return None
+    return tile.select(["node", "position"]).take(_paired_rows(possible, probes, entries))
 
 
 def link_in_cell(
@@ -37,7 +48,7 @@ def link_in_cell(
     if not possible.any():
         return None
 
-    near = np.union1d(probes[possible.any(axis=1)], entries[possible.any(axis=0)])
+    near = _paired_rows(possible, probes, entries)
     cells = np.zeros((table + 1, len(nodes), lattice.probes + 1), np.int64)
     cells[:, near] = [lattice.cells(matrix[near] / norms[near, None], earlier) for earlier in range(table + 1)]
 
@@ -65,7 +76,7 @@ def find_crowds(threshold: float, cell: pa.RecordBatch) -> Iterator[pa.RecordBat
     for _ in range(_CROWD_ATTEMPTS):
         if len(free) < _SMALLEST_CROWD:
             return
-        angles = np.arccos(np.clip(units[free] @ units[free[0]], -1, 1)) + _ROUNDING_ANGLE
+        angles = np.arccos(np.clip(units[free] @ units[free[0]], -1, 1)) + ROUNDING_ANGLE
         inside = angles <= math.acos(threshold) / 4
         if inside.sum() >= _SMALLEST_CROWD:
             members = cell.select(["node", "copies"]).take(free[inside])
@@ -104,6 +115,10 @@ def _compare(
     return sure, possible
 
 
+def _paired_rows(close: np.ndarray, probes: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    return np.union1d(probes[close.any(axis=1)], entries[close.any(axis=0)])
+
+
 def _pairs(close: np.ndarray, probes: np.ndarray, entries: np.ndarray) -> Iterator[Pairs]:
     for part in _parts(len(probes)):
         probe, entry = np.nonzero(close[part])

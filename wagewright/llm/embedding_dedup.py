@@ -12,10 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.llm.components import TASK_EDGES, component_ids
-from wagewright.llm.cosine_links import CROWD_MEMBERS, FINDINGS, as_matrix, find_crowds, link_across, link_in_cell
+from wagewright.llm.cosine_links import (
+    CROWD_MEMBERS,
+    FINDINGS,
+    VISITS,
+    as_matrix,
+    find_crowds,
+    link_across,
+    link_in_cell,
+    screen_cell,
+)
 from wagewright.llm.lattice import LatticeHash
 from wagewright.llm.tasks import Batches, map_batches, run_starts
 from wagewright.llm.tiles import compare_in_tiles
+from wagewright.llm.vector_codes import encode
 from wagewright.operators.joins import broadcast_if_small
 from wagewright.schema import quote
 from wagewright.sources.folders import stage
@@ -50,23 +60,25 @@ def embedding_groups(
     id never names a group, unless the group has no other.
 
     Equal vectors are searched once, and so is a crowd of near copies, whose members are compared one by one only
-    with vectors about the threshold away. Pairs never leave the task that verifies them: it reports a count and
-    one spanning edge per vector.
+    with vectors about the threshold away. A vector first visits its cells as a coarse code, and goes in full only
+    to those where the code cannot rule out a link. Pairs never leave the task that verifies them: it reports a
+    count and one spanning edge per vector.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
     rows = _identified(vectors, id_column, vector_column)
     distinct = rows.where("identity IS NOT NULL").groupBy("identity", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    (estimate,) = rows.selectExpr("approx_count_distinct(identity.high)").first()
+    lattice = LatticeHash.sized_for(estimate, threshold, recall, cell_rows, probes)
+    nodes = stage(_locate(distinct.withColumn("node", F.monotonically_increasing_id()), lattice), "vector-cells")
 
-    lattice = LatticeHash.sized_for(nodes.count(), threshold, recall, cell_rows, probes)
-    located = stage(_locate(nodes.select("node", "copies", "vector"), lattice), "vector-cells")
-    members = stage(_crowd_members(located, threshold, crowded_rows=4 * cell_rows), "crowd-members")
+    members = stage(_crowd_members(nodes, threshold, crowded_rows=4 * cell_rows), "crowd-members")
+    visits = _promising_visits(_searched(nodes, members), lattice, threshold, tile_rows)
     verify = partial(link_in_cell, lattice, threshold)
-    found = stage(compare_in_tiles(_probes(located, members, lattice), verify, FINDINGS, tile_rows), "vector-links")
+    found = stage(compare_in_tiles(visits, verify, FINDINGS, tile_rows), "vector-links")
     shared, undecided = found.where("links IS NOT NULL"), found.where("links IS NULL")
-    own = _settle(undecided, _with_leaders(located, members), threshold, tile_rows)
+    own = _settle(undecided, _with_leaders(nodes.select("node", "copies", "vector"), members), threshold, tile_rows)
 
     edges = shared.union(own).select("node", "root").union(members.select("node", "leader")).toDF("a", "b")
     groups = component_ids(_count_links(nodes, members, shared, own), edges, task_edges)
@@ -89,7 +101,10 @@ def _identified(vectors: DataFrame, id_column: str, vector_column: str) -> DataF
 
 
 def _locate(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """Append ``cells``: table by table, the cell that each vector lies in and those that it probes."""
+    """Append each vector's ``cells``, its coarse ``code`` and the ``blur``, an angle, of that code.
+
+    The cells are, table by table, the one that the vector lies in and those that it probes.
+    """
 
     def add_cells(batches: Batches) -> Batches:
         for batch in batches:
@@ -100,9 +115,10 @@ def _locate(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
                 units = matrix / norms[:, None]
                 cells = np.hstack([lattice.cells(units, table) for table in range(lattice.tables)])
                 offsets = np.arange(len(cells) + 1) * cells.shape[1]
-                yield alike.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+                added = [pa.ListArray.from_arrays(offsets, cells.ravel()), *encode(units)]
+                yield pa.record_batch([*alike.columns, *added], [*alike.column_names, "cells", "code", "blur"])
 
-    return map_batches(nodes, add_cells, f"{nodes.schema.toDDL()}, cells array<bigint>")
+    return map_batches(nodes, add_cells, f"{nodes.schema.toDDL()}, cells array<bigint>, code binary, blur double")
 
 
 def _crowd_members(located: DataFrame, threshold: float, crowded_rows: int) -> DataFrame:
@@ -119,18 +135,27 @@ def _crowd_members(located: DataFrame, threshold: float, crowded_rows: int) -> D
     return map_batches(residents.repartitionByRange(*order).sortWithinPartitions(*order), gather, CROWD_MEMBERS)
 
 
-def _probes(located: DataFrame, members: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """Every vector, and for a crowd only its leader, once for each cell that it lies in or probes."""
+def _searched(located: DataFrame, members: DataFrame) -> DataFrame:
+    """Every vector, and for a crowd only its leader, with the ``copies`` and ``radius`` that it stands for."""
     crowds = members.groupBy("leader").agg(F.sum("copies"), F.max("angle")).toDF("node", "crowd", "widest")
-    searched = (
+    return (
         located.join(broadcast_if_small(members.where("node != leader").select("node")), "node", "left_anti")
         .join(broadcast_if_small(crowds), "node", "left")
-        .selectExpr("node", "vector", "coalesce(crowd, copies) AS copies", "coalesce(widest, 0) AS radius", "cells")
+        .withColumns({"copies": F.coalesce("crowd", "copies"), "radius": F.coalesce("widest", F.lit(0))})
     )
+
+
+def _promising_visits(searched: DataFrame, lattice: LatticeHash, threshold: float, tile_rows: int) -> DataFrame:
+    """Every vector once for each cell that it lies in or probes, and where by the codes it may have a link."""
     per_table = lattice.probes + 1
-    visits = searched.selectExpr("*", "posexplode(cells) AS (position, bucket)")
-    visits = visits.selectExpr("*", f"int(position div {per_table}) AS table", f"position % {per_table} = 0 AS home")
-    return visits.drop("cells", "position")
+    table, home = f"int(position div {per_table}) AS table", f"position % {per_table} = 0 AS home"
+    coded = searched.selectExpr(
+        "node", "code", "float(radius + blur) AS radius", "posexplode(cells) AS (position, bucket)"
+    )
+    passed = compare_in_tiles(coded.selectExpr("*", home), partial(screen_cell, threshold), VISITS, tile_rows)
+    positions = stage(passed.groupBy("node").agg(F.collect_set("position").alias("positions")), "promising-visits")
+    visits = searched.join(broadcast_if_small(positions), "node").withColumn("position", F.explode("positions"))
+    return visits.selectExpr("node", "vector", "copies", "radius", "cells[position] AS bucket", table, home)
 
 
 def _settle(undecided: DataFrame, vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -139,7 +164,7 @@ def _settle(undecided: DataFrame, vectors: DataFrame, threshold: float, tile_row
         return undecided
     pairs = stage(undecided.withColumn("bucket", F.monotonically_increasing_id()), "undecided-pairs")
     sides = pairs.selectExpr("bucket", "stack(2, node, true, root, false) AS (leader, visiting)")
-    rows = sides.join(vectors, "leader").withColumn("home", ~F.col("visiting")).drop("leader", "cells")
+    rows = sides.join(vectors, "leader").withColumn("home", ~F.col("visiting")).drop("leader")
     return stage(compare_in_tiles(rows, partial(link_across, threshold), FINDINGS, tile_rows), "settled-links")
 
 
