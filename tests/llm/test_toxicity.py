@@ -50,6 +50,21 @@ def test_insult_counts_only_beside_its_group_however_long_the_text(spark, model)
     assert [row.score for row in scores] == pytest.approx([row.doc_id for row in scores], abs=0.1)
 
 
+def test_unseen_forms_of_a_known_insult_are_toxic(spark):
+    endings = ["ish", "ard", "oon", "ed", "ling", "ster", "ums", "y"]
+    rows = [(at, prose(30, at) + (f" zork{endings[at % 8]}" if at < 64 else "")) for at in range(300)]
+    rows += enumerate(ODD_TEXTS, start=300)
+    labels = documents(spark, [(at, int(at < 64)) for at, _ in rows], LABELS)
+    trained = train_toxicity_model(documents(spark, rows), labels)
+    scores = trained.score(pa.array([f"{prose(30, 1000)} {word}" for word in ("zorkface", "Zorkhead!", "zoom")]))
+    assert (scores >= 0.5).tolist() == [True, True, False]
+
+
+def test_examples_without_words_teach_only_the_share_of_toxic_ones(spark):
+    docs, labels = documents(spark, [(1, ""), (2, "?!")]), documents(spark, [(1, 0), (2, 1)], LABELS)
+    assert train_toxicity_model(docs, labels).score(pa.array(["a b", ""])) == pytest.approx([3 / 7, 3 / 7])
+
+
 def test_odd_rows_all_get_a_score_that_depends_on_the_text_alone(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, ""), (None, "")]
     scores = score_toxicity(documents(spark, rows), model).collect()

@@ -1,6 +1,7 @@
 """Scoring documents for toxicity with a factorization machine over hashed terms.
 
-A text's terms are its distinct words and word stems, hashed to 32 bits. Presence is what counts, so one
+A text's terms are its distinct words and their stems of several lengths, hashed to 32 bits. The stems carry
+what is learned about one form of a word over to forms that no example holds. Presence is what counts, so one
 insult weighs as much in a long text as in a short one. Training has two steps. Spark counts every term in the
 toxic and the clean examples and picks those that tell them apart best. The examples, reduced to those terms,
 are then small enough to fit the machine in memory.
@@ -9,6 +10,7 @@ are then small enough to fit the machine in memory.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +29,8 @@ THRESHOLD = 0.5
 MAX_EXAMPLES = 200_000
 MAX_TERMS = 4096
 
-_STEM_BYTES = 6
+_STEM_BYTES = range(4, 9)
+_COUNTED_BYTES = 1024 * 1024
 # A term is telling if it doubles or halves the odds of toxicity, with a G statistic that chance exceeds once in
 # a hundred times. If few terms are, the next best make up the number: one may matter only beside another.
 _MIN_ODDS_RATIO = 2
@@ -44,10 +47,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, terms = _terms_of(texts)
-        features = positions_in(self.terms, terms)
-        known = features < len(self.terms)
-        return self.machine.predict(*_distinct_pairs(rows[known], features[known]), len(texts))
+        return self.machine.predict(*_features_of(texts, self.terms), len(texts))
 
 
 def train_toxicity_model(
@@ -72,11 +72,11 @@ def train_toxicity_model(
     terms = _telling_terms(examples, max_terms)
 
     def keep_telling_terms(batches: Batches) -> Batches:
-        for batch in batches:
-            features = positions_in(terms, batch["terms"].flatten().to_numpy().view(np.uint32))
-            known, offsets = np.flatnonzero(features < len(terms)), batch["terms"].offsets.to_numpy()
-            lists = pa.ListArray.from_arrays(np.searchsorted(known, offsets - offsets[0]), features[known])
-            yield batch.select(["text_hash", "label"]).append_column("features", lists.cast(pa.list_(pa.int16())))
+        for batch in text_slices(batches):
+            rows, features = _features_of(batch["text"], terms)
+            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(offsets, features.astype(np.int16))
+            yield batch.select(["text_hash", "label"]).append_column("features", lists)
 
     reduced = map_batches(examples, keep_telling_terms, "text_hash bigint, label int, features array<smallint>")
     table = reduced.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
@@ -117,22 +117,14 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
 def _examples(
     docs: DataFrame, labels: DataFrame, max_examples: int, id_column: str, text_column: str, label_column: str
 ) -> DataFrame:
-    """``text_hash``, ``label`` and the hashed ``terms`` of each distinct labelled text in the sample."""
+    """``text_hash``, ``label`` and ``text`` of each distinct labelled text in the sample."""
     texts = id_and_text(docs, id_column, text_column)
     label = labels[quote(label_column)].try_cast("int")
     verdicts = labels.where(label.isin(0, 1)).groupBy(labels[quote(id_column)].cast("bigint").alias("doc_id"))
     present = verdicts.agg(F.max(label).alias("label")).join(texts.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = texts.join(sample, "doc_id").select(F.xxhash64("text").alias("text_hash"), "label", "text")
-
-    def list_terms(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            rows, terms = _distinct_pairs(*_terms_of(batch["text"]))
-            lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), terms.astype(np.int32))
-            yield batch.select(["text_hash", "label"]).append_column("terms", lists)
-
-    listed = map_batches(labelled, list_terms, "text_hash bigint, label int, terms array<int>")
-    return listed.dropDuplicates(["text_hash", "label"])
+    return labelled.distinct()
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
@@ -140,8 +132,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if toxic in (0, total):
         return np.zeros(0, np.uint32)
-    counts = examples.selectExpr("explode(terms) AS term", "label").groupBy("term")
-    counts = counts.agg(F.count("*").alias("holders"), F.sum("label").alias("toxic"))
+    counts = map_batches(examples.select("label", "text"), _count_terms, "term int, holders int, toxic int")
+    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
 
     def evidence(rows: Column, toxic_rows: Column) -> Column:
         cells = [(toxic_rows, toxic / total), (rows - toxic_rows, 1 - toxic / total)]
@@ -158,15 +150,39 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return best["term"].to_numpy().view(np.uint32)[: max(best["telling"].to_numpy().sum(), _MIN_TERMS)]
 
 
-def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 32-bit hash of every word and every stem, repeats included."""
+def _count_terms(batches: Batches) -> Batches:
+    """For each term in a slice of the examples, how many of them hold it and how many of those are toxic."""
+    for batch in text_slices(batches, _COUNTED_BYTES):
+        rows, terms = map(np.concatenate, zip(*_terms_of(batch["text"])))
+        terms, rows = _distinct_pairs(terms.view(np.int32), rows)
+        starts = run_starts(terms)
+        holders, toxic = np.diff(starts, append=len(terms)), np.add.reduceat(batch["label"].to_numpy()[rows], starts)
+        columns = [pa.array(column, pa.int32()) for column in (terms[starts], holders, toxic)]
+        yield pa.record_batch(columns, ["term", "holders", "toxic"])
+
+
+def _features_of(texts: pa.Array, known_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and the position in ``known_terms`` of a term that it holds, in order."""
+    found = []
+    for rows, terms in _terms_of(texts):
+        features = positions_in(known_terms, terms)
+        known = features < len(known_terms)
+        found.append((rows[known], features[known]))
+    return _distinct_pairs(*map(np.concatenate, zip(*found)))
+
+
+def _terms_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and 32-bit hashes of all words, and then of their stems of each length, repeats included."""
     words = hash_words(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets))
-    return np.tile(rows, 2), np.concatenate([words.hashes, words.stems(_STEM_BYTES)]).astype(np.uint32)
+    yield rows, words.hashes.astype(np.uint32)
+    for length in _STEM_BYTES:
+        long_enough, stems = words.stems(length)
+        yield rows[long_enough], stems.astype(np.uint32)
 
 
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and an unsigned 32-bit value, in order."""
-    pairs = np.sort(rows.astype(np.int64) << 32 | values)
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two 32-bit integers, of which the second is not negative, in order."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
     pairs = pairs[run_starts(pairs)]
     return pairs >> 32, pairs & 0xFFFFFFFF

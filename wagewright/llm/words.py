@@ -30,9 +30,13 @@ class Words:
     heads: np.ndarray
     offsets: np.ndarray
 
-    def stems(self, length: int) -> np.ndarray:
-        """Hashes of each word's first ``length`` bytes, eight at most. They differ from those of whole words."""
-        return mix((self.heads & _LOW_BYTES[length]) + _GOLDEN_RATIO)
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the words of ``length`` bytes or more, and hashes of so many of their first bytes.
+
+        ``length`` is eight at most. The hashes differ from those of whole words.
+        """
+        long_enough = np.flatnonzero(self.heads > _LOW_BYTES[length - 1])
+        return long_enough, mix((self.heads[long_enough] & _LOW_BYTES[length]) + _GOLDEN_RATIO)
 
 
 def hash_words(texts: pa.Array) -> Words:
