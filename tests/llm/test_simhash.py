@@ -65,3 +65,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_no_documents_have_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
+
+
+def test_one_row_of_a_group_stays_when_different_texts_share_its_smallest_id(spark):
+    texts = [prose(40, seed) for seed in range(4)]
+    rows = [(doc_id, form) for doc_id, text in zip([1, 1, None, None], texts) for form in (text, text.upper())]
+    kept = drop_near_duplicates(documents(spark, [*rows, (7, texts[3].title())])).collect()
+    assert_same_rows([(row.doc_id, row.text.lower()) for row in kept], zip([1, 1, None, 7], texts))

@@ -46,16 +46,7 @@ def simhash_groups(
     reachable through links. Null, empty and blank texts have fingerprint 0 and link like any other. Repeated
     rows get repeated results. A null id never names a group, unless the group has no other.
     """
-
-    def fingerprint_texts(batches: Batches) -> Batches:
-        for batch in batches:
-            values = [simhash(text.as_buffer().to_pybytes(), shingle_words) for text in batch["text"]]
-            signed = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield batch.select(ROW_KEY).append_column("fingerprint", signed)
-
-    texts = keyed_texts(docs, id_column, text_column)
-    prints = stage(map_batches(texts, fingerprint_texts, "doc_id long, text_hash long, fingerprint long"), "simhashes")
-    return link_fingerprints(prints, max_distance, segments)
+    return link_fingerprints(_fingerprints(docs, shingle_words, id_column, text_column), max_distance, segments)
 
 
 def link_fingerprints(
@@ -65,7 +56,7 @@ def link_fingerprints(
     tile_rows: int = TILE_ROWS,
     task_edges: int = TASK_EDGES,
 ) -> DataFrame:
-    """Append ``component_id`` to a stored table with a ``doc_id`` and a 64-bit ``fingerprint``.
+    """Append ``component_id`` to a stored table with a ``doc_id`` of any ordered type and a 64-bit ``fingerprint``.
 
     Equal fingerprints are searched once, and each tile reports a spanning forest instead of its pairs.
     """
@@ -89,10 +80,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each group of ``simhash_groups``.
 
-    Of several rows with that id and the same text, the one whose other columns sort first stays.
+    Exactly one row of a group stays. Of several with that id it is the one whose text hashes lowest, and of several
+    with that text the one whose other columns sort first. A null id loses to any other.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance, segments, id_column, text_column)
-    verdicts = groups.groupBy(*ROW_KEY, F.expr("doc_id <=> component_id AS kept")).count()
+    prints = _fingerprints(docs, shingle_words, id_column, text_column)
+    ranked = prints.selectExpr("struct(isnull(doc_id) AS unnamed, doc_id, text_hash) AS doc_id", "fingerprint")
+    groups = link_fingerprints(ranked, max_distance, segments)
+    verdicts = groups.selectExpr("doc_id.*", "doc_id <=> component_id AS kept").groupBy(*ROW_KEY, "kept").count()
     surplus = stage(verdicts.where("NOT kept OR count > 1").drop("count"), "near-duplicates")
     unique = join_findings(docs, surplus, "left_anti", id_column, text_column)
 
@@ -119,6 +113,17 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little")
 
 
+def _fingerprints(docs: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+    def fingerprint_texts(batches: Batches) -> Batches:
+        for batch in batches:
+            values = [simhash(text.as_buffer().to_pybytes(), shingle_words) for text in batch["text"]]
+            signed = pa.array(np.array(values, np.uint64).view(np.int64))
+            yield batch.select(ROW_KEY).append_column("fingerprint", signed)
+
+    texts = keyed_texts(docs, id_column, text_column)
+    return stage(map_batches(texts, fingerprint_texts, "doc_id long, text_hash long, fingerprint long"), "simhashes")
+
+
 def _probes(nodes: DataFrame, width: int, radius: int) -> DataFrame:
     """For every fingerprint and segment, the buckets within ``radius`` bits of its own.
 
