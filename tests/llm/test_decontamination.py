@@ -16,7 +16,7 @@ from wagewright.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from wagewright.llm.latent import LatentSpace, Vocabulary, randomized_svd
+from wagewright.llm.latent import LatentSpace, Vocabulary, Weighting, randomized_svds
 from wagewright.sources.tables import read_table
 
 ITEMS = "item_id bigint, text string"
@@ -25,7 +25,8 @@ ITEMS = "item_id bigint, text string"
 def test_randomized_svd_finds_the_leading_singular_vectors():
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(400, 5)) * [9, 7, 5, 3, 2] @ draw.normal(size=(5, 60)) + draw.normal(0, 0.1, (400, 60))
-    directions, values = randomized_svd(lambda basis: matrix.T @ (matrix @ basis), draw.normal(size=(60, 12)), 1)
+    sketch = draw.normal(size=(60, 12))
+    [(directions, values)] = randomized_svds(lambda bases: [matrix.T @ (matrix @ bases[0])], [sketch], 1)
     _, exact_values, exact_directions = np.linalg.svd(matrix)
     assert values[:5] == pytest.approx(exact_values[:5], rel=1e-4)
     assert np.abs(exact_directions[:5] @ directions[:, :5]) == pytest.approx(np.eye(5), abs=1e-3)
@@ -34,12 +35,13 @@ def test_randomized_svd_finds_the_leading_singular_vectors():
 def test_products_agree_with_the_dense_tf_idf_matrix():
     draw = np.random.default_rng(2)
     idf, basis = np.append(draw.uniform(1, 5, 11), 0).astype(np.float32), draw.normal(size=(8, 3)).astype(np.float32)
-    space, passages = LatentSpace(Vocabulary(np.arange(8)), idf, basis), draw.integers(12, size=(300, 6))
+    terms, passages = np.array([0, 1, 3, 4, 5, 7, 8, 9]), draw.integers(12, size=(300, 6))
+    space, norms = LatentSpace(terms, idf[terms], basis), Weighting(Vocabulary(np.arange(10)), idf, 300).norms(passages)
     dense = np.array([np.bincount(row, minlength=12) for row in passages]) * idf
-    unit = (dense / np.linalg.norm(dense, axis=1, keepdims=True))[:, :8]
-    assert space.norms(passages) == pytest.approx(np.linalg.norm(dense, axis=1), rel=1e-5)
-    assert space.project(passages) == pytest.approx(dense[:, :8] @ basis, abs=1e-4)
-    assert space.gram_product(passages) == pytest.approx(unit.T @ unit @ basis, abs=1e-3)
+    unit = (dense / np.linalg.norm(dense, axis=1, keepdims=True))[:, terms]
+    assert norms == pytest.approx(np.linalg.norm(dense, axis=1), rel=1e-5)
+    assert space.project(passages) == pytest.approx(dense[:, terms] @ basis, abs=1e-4)
+    assert space.gram_product(passages, norms) == pytest.approx(unit.T @ unit @ basis, abs=1e-3)
 
 
 def test_common_subsequence_matches_the_recursive_definition():
@@ -58,7 +60,8 @@ def test_common_subsequence_matches_the_recursive_definition():
     assert list(zip(*found)) == [best(tuple(region)) for region in regions]
 
 
-def test_quotations_and_paraphrases_are_found_and_clean_documents_are_not(spark):
+@pytest.mark.parametrize("blocks_per_scan", [1, 8])
+def test_quotations_and_paraphrases_are_found_and_clean_documents_are_not(spark, blocks_per_scan):
     draw = random.Random(4)
     items = [prose(draw.randrange(16, 60), seed) for seed in range(60)] + [prose(500, 60), prose(120, 61)]
 
@@ -75,11 +78,28 @@ def test_quotations_and_paraphrases_are_found_and_clean_documents_are_not(spark)
     rows += [(100 + at, prose(300, 3000 + at)) for at in range(150)] + list(enumerate(ODD_TEXTS, start=300))
     rows += [(400, plant(" ".join(sorted(items[0].split())), 400))]
     benchmark = documents(spark, [*enumerate(items), (0, items[0]), (70, None), (71, ""), (72, "ka lo")], ITEMS)
-    leaks = find_leaks(documents(spark, rows), benchmark, LeakSearch(rank=32, block_passages=80)).collect()
+    search = LeakSearch(rank=32, block_passages=80, blocks_per_scan=blocks_per_scan)
+    leaks = find_leaks(documents(spark, rows), benchmark, search).collect()
     assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(at, at) for at in range(62)]
     assert all((leak.lcs_share == 1) == (leak.doc_id < 30 or leak.doc_id == 60) for leak in leaks)
 
 
+def test_blocks_of_a_benchmark_share_their_scans_of_the_corpus(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(at, prose(30, at)) for at in range(40)]
+    docs = documents(spark, items).select("doc_id", "text")
+    counted = docs.mapInArrow(counting, docs.schema)
+    leaks = find_leaks(counted, documents(spark, items, ITEMS), LeakSearch(block_passages=5))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(at, at) for at in range(40)])
+    assert rows_read.value == 3 * len(items)
+
+
 def test_answer_decides_a_loose_paraphrase_and_rows_are_judged_by_their_own_text(spark):
     question = "Which river rises in the northern hills, passes four old mills and reaches the sea beside our harbour?"
     loose = "Which stream starts in the northern hills, passes some old mills and meets the sea near town?"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.llm.documents import ROW_KEY, join_findings, keyed_texts, text_of
-from wagewright.llm.latent import LatentSpace, Vocabulary, overlapping
+from wagewright.llm.latent import Vocabulary, Weighting, learn_spaces, overlapping
 from wagewright.llm.tasks import Batches, map_batches, offsets_of, run_starts, text_slices
 from wagewright.llm.words import hash_words, positions_in
 from wagewright.schema import quote
@@ -45,8 +45,10 @@ class LeakSearch:
     * ``min_item_words``: shorter items cannot be told from ordinary text and are not searched for.
     * ``excerpt_words``: a longer item is cut into equal excerpts, any of which is a leak.
     * ``closing_words``: how many of an item's last words stand for its answer if it is given none.
-    * ``block_passages``: the benchmark passages that share a space. A larger benchmark is searched block by
-      block, so accuracy and memory do not depend on its size; time grows with it.
+    * ``block_passages``: the benchmark passages that share a space. A larger benchmark gets more spaces, so
+      accuracy does not depend on its size.
+    * ``blocks_per_scan``: the spaces that are learned and searched in the same three scans of the corpus. It bounds
+      memory; a still larger benchmark takes further scans.
     """
 
     passage_words: int = 32
@@ -61,6 +63,7 @@ class LeakSearch:
     excerpt_words: int = 128
     closing_words: int = 4
     block_passages: int = 512
+    blocks_per_scan: int = 8
 
 
 class Excerpt(NamedTuple):
@@ -86,7 +89,7 @@ def find_leaks(
     rows give one finding, and null ids are reported as they are.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    found = [_search_block(texts, block, search) for block in _blocks(benchmark, answer_column, search)]
+    found = [_search_for(texts, excerpts, search) for excerpts in _portions(benchmark, answer_column, search)]
     leaks = reduce(DataFrame.union, found, literal_table(docs.sparkSession, [], _LEAK_SCHEMA))
     best = [F.max("lcs_share").alias("lcs_share"), F.max("has_answer").alias("has_answer")]
     return leaks.groupBy(*ROW_KEY, "item_id").agg(*best)
@@ -139,7 +142,7 @@ def has_unbroken_run(matches: np.ndarray, length: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """A block of excerpts placed in a latent space, ready to be searched for inside a task."""
+    """Excerpts placed in latent spaces, ready to be searched for inside a task."""
 
     def __init__(self, excerpts: list[Excerpt], corpus: DataFrame, search: LeakSearch) -> None:
         self._search, self._stride = search, search.passage_words // 2
@@ -154,16 +157,21 @@ class BenchmarkIndex:
         self._rows_before = firsts - row_offsets[self._excerpt_of]
         passages = np.hstack([halves[firsts], halves[firsts + 1]])
 
-        self._space = LatentSpace.learn(corpus, vocabulary, passages, search.rank, search.power_iterations)
-        self._norms = self._space.norms(passages)
-        # The space keeps only part of a passage. Scaled like this, each still has cosine 1 with itself.
-        kept = self._space.project(passages) / self._norms[:, None]
-        self._directions = (kept / (kept**2).sum(axis=1, keepdims=True)).T
+        self._weighting = Weighting.learn(corpus, vocabulary, passages.shape[1])
+        self._norms = self._weighting.norms(passages)
+        blocks = np.array_split(np.arange(len(passages)), -(-len(passages) // search.block_passages))
+        sought = [passages[members] for members in blocks]
+        spaces = learn_spaces(corpus, self._weighting, sought, search.rank, search.power_iterations)
+        self._blocks = []
+        for members, space in zip(blocks, spaces):
+            # A space keeps only part of a passage. Scaled like this, each still has cosine 1 with itself.
+            kept = space.project(passages[members]) / self._norms[members, None]
+            self._blocks.append((members, space, (kept / (kept**2).sum(axis=1, keepdims=True)).T))
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float, bool]]:
         """The row, item id, share and answer check of the leaks in ``texts``, possibly more than once each."""
         words = hash_words(texts)
-        halves, row_offsets = self._space.vocabulary.lay_out(words.hashes, words.offsets, self._stride, min_rows=2)
+        halves, row_offsets = self._weighting.vocabulary.lay_out(words.hashes, words.offsets, self._stride, min_rows=2)
         candidates = self._candidates(halves, row_offsets)
         bounds = row_offsets[:, None] * self._stride
         cuts = np.union1d(run_starts(candidates[:, 0]), np.arange(0, len(candidates), _PASSAGES_AT_ONCE))
@@ -179,21 +187,22 @@ class BenchmarkIndex:
     def _candidates(self, halves: np.ndarray, row_offsets: np.ndarray) -> np.ndarray:
         """Sorted, distinct triples of an excerpt, a text, and the row of ``halves`` where the excerpt would begin."""
         texts, firsts = overlapping(row_offsets)
-        coordinates = self._space.project(halves)
-        norms = self._space.norms(np.hstack([halves[firsts], halves[firsts + 1]]))
+        norms = self._weighting.norms(np.hstack([halves[firsts], halves[firsts + 1]]))
         triples = []
-        for start in range(0, len(firsts), _PASSAGES_AT_ONCE):
-            rows = firsts[start : start + _PASSAGES_AT_ONCE]
-            products = (coordinates[rows] + coordinates[rows + 1]) / self._search.min_cosine @ self._directions
-            close = products > np.minimum(norms[start : start + len(rows), None], self._norms)
-            passage, sought = np.divmod(np.flatnonzero(close), len(self._norms))
-            begins = rows[passage] - self._rows_before[sought]
-            triples.append(np.column_stack([self._excerpt_of[sought], texts[start + passage], begins]))
+        for members, space, directions in self._blocks:
+            coordinates = space.project(halves)
+            for start in range(0, len(firsts), _PASSAGES_AT_ONCE):
+                rows = firsts[start : start + _PASSAGES_AT_ONCE]
+                products = (coordinates[rows] + coordinates[rows + 1]) / self._search.min_cosine @ directions
+                close = products > np.minimum(norms[start : start + len(rows), None], self._norms[members])
+                passage, member = np.divmod(np.flatnonzero(close), len(members))
+                begins = rows[passage] - self._rows_before[members[member]]
+                triples.append(np.column_stack([self._excerpt_of[members[member]], texts[start + passage], begins]))
         return np.unique(np.vstack(triples), axis=0)
 
     def _check(self, excerpt: Excerpt, regions: np.ndarray) -> Iterator[tuple[int, float, bool]]:
         """The position, share and answer check of the ``regions`` that leak the excerpt."""
-        search, weights = self._search, np.rint(1000 * (1 + self._space.idf[excerpt.words])).astype(np.int64)
+        search, weights = self._search, np.rint(1000 * (1 + self._weighting.idf[excerpt.words])).astype(np.int64)
         matches = excerpt.words[:, None, None] == regions
         # A subsequence cannot weigh more than the words present in any order, which are quicker to find.
         present = weights @ matches.any(axis=2) / weights.sum()
@@ -210,7 +219,7 @@ class BenchmarkIndex:
         yield from zip(positions[leaks], shares[leaks].tolist(), answered[leaks].tolist())
 
 
-def _search_block(texts: DataFrame, excerpts: list[Excerpt], search: LeakSearch) -> DataFrame:
+def _search_for(texts: DataFrame, excerpts: list[Excerpt], search: LeakSearch) -> DataFrame:
     index = texts.sparkSession.sparkContext.broadcast(BenchmarkIndex(excerpts, texts, search))
 
     def search_texts(batches: Batches) -> Batches:
@@ -224,21 +233,21 @@ def _search_block(texts: DataFrame, excerpts: list[Excerpt], search: LeakSearch)
     return stage(map_batches(texts, search_texts, _LEAK_SCHEMA), "leaks")
 
 
-def _blocks(benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> Iterator[list[Excerpt]]:
-    """The benchmark's excerpts in a fixed order, streamed in blocks of about ``block_passages`` passages."""
+def _portions(benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> Iterator[list[Excerpt]]:
+    """The benchmark's excerpts in a fixed order, streamed in portions of about ``blocks_per_scan`` blocks."""
     answer = text_of(benchmark, answer_column) if answer_column else F.lit("")
     items = benchmark.select(benchmark["item_id"].cast("bigint"), text_of(benchmark, "text"), answer)
     items = items.toDF("item_id", "text", "answer").distinct()
-    block, passages = [], 0
+    portion, passages = [], 0
     for item in items.orderBy(*items.columns).toLocalIterator():
         for excerpt in _excerpts(*item, search):
-            if passages >= search.block_passages:
-                yield block
-                block, passages = [], 0
-            block.append(excerpt)
+            if passages >= search.block_passages * search.blocks_per_scan:
+                yield portion
+                portion, passages = [], 0
+            portion.append(excerpt)
             passages += max((len(excerpt.words) - 1) // (search.passage_words // 2), 1)
-    if block:
-        yield block
+    if portion:
+        yield portion
 
 
 def _excerpts(item_id: int | None, text: str, answer: str, search: LeakSearch) -> Iterator[Excerpt]:

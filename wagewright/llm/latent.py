@@ -1,9 +1,9 @@
-"""A latent semantic space of TF-IDF passages, learned from a whole corpus by randomised SVD.
+"""Latent semantic spaces of TF-IDF passages, learned from a whole corpus by randomised SVD.
 
-The matrix has a row for every passage of the corpus and of the texts that will be searched for. Its columns
-are the words of those texts: no other word can bring a passage closer to them, so the others are hashed into
-buckets and count only towards a passage's norm. The matrix is never formed. Tasks multiply their own rows
-with a thin basis, and only the sums, whose size does not depend on the corpus, come back.
+A space's matrix has a row for every passage of the corpus and of the texts that will be searched for. Its columns
+are the words of those texts: no other word can bring a passage closer to them, so the others count only towards a
+passage's norm. The matrix is never formed. Tasks multiply their own rows with a thin basis, and only the sums,
+whose size does not depend on the corpus, come back. Several spaces are learned in the same scans.
 """
 
 from __future__ import annotations
@@ -53,52 +53,29 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class LatentSpace:
-    """The inverse passage frequency of every term, and a ``basis`` with one row for each of the vocabulary's words."""
+class Weighting:
+    """The smoothed ``idf`` of every term, 0 for padding, in a corpus of ``passage_count`` passages."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
-    basis: np.ndarray
+    passage_count: int
 
     @classmethod
-    def learn(
-        cls, corpus: DataFrame, vocabulary: Vocabulary, sought: np.ndarray, rank: int, power_iterations: int = 0
-    ) -> LatentSpace:
-        """Learn from all of the corpus's ``text`` and the ``sought`` passages, which together weigh as much.
-
-        The corpus is read once to count terms, once for the SVD and once more per power iteration.
-        """
-        width = sought.shape[1]
-        idf, passage_count = _inverse_frequencies(corpus, vocabulary, width)
-
-        def multiply_gram(basis: np.ndarray) -> np.ndarray:
-            shared = corpus.sparkSession.sparkContext.broadcast(cls(vocabulary, idf, basis.astype(np.float32)))
-
-            def multiply_passages(batches: Batches) -> np.ndarray:
-                space = shared.value
-                passages = (space.vocabulary.passages(rows["text"], width) for rows in text_slices(batches))
-                return sum(map(space.gram_product, passages), np.zeros(space.basis.shape)).astype(np.float32)
-
-            of_corpus = sum_over_tasks(corpus.select("text"), multiply_passages)
-            return of_corpus / max(passage_count, 1) + shared.value.gram_product(sought) / len(sought)
-
-        # Random mixtures of the sought passages start the search, so that none of them is left out of the space.
-        mixtures = np.random.default_rng(0).normal(size=(len(sought), min(rank, len(sought)))).astype(np.float32)
-        unlearned = cls(vocabulary, idf, np.zeros((len(vocabulary.words), 0), np.float32))
-        sketch = unlearned.combine(sought, mixtures / unlearned.norms(sought)[:, None])
-        basis, _ = randomized_svd(multiply_gram, sketch, power_iterations)
-        return cls(vocabulary, idf, basis.astype(np.float32))
-
-    def project(self, passages: np.ndarray) -> np.ndarray:
-        """The latent coordinates of the passages' TF-IDF vectors."""
-        size, rank = self.basis.shape
-        by_term = np.vstack([self.basis * self.idf[:size, None], np.zeros((1, rank), np.float32)])
-        coordinates = np.zeros((len(passages), rank), np.float32)
-        for start in range(0, len(passages), _ROWS_IN_CACHE):
-            rows = slice(start, start + _ROWS_IN_CACHE)
-            for terms in passages[rows].T:
-                coordinates[rows] += by_term.take(terms, axis=0, mode="clip")
-        return coordinates
+    def learn(cls, corpus: DataFrame, vocabulary: Vocabulary, width: int) -> Weighting:
+        """Count the terms of all the corpus's ``text``, cut into passages of ``width`` words, in one scan."""
+
+        def count_terms(batches: Batches) -> np.ndarray:
+            holders, total = np.zeros(vocabulary.padding + 1, np.int64), 0
+            for rows in text_slices(batches):
+                ordered = np.sort(vocabulary.passages(rows["text"], width), axis=1)
+                holders += np.bincount(ordered[_is_first_of_kind(ordered)], minlength=len(holders))
+                total += len(ordered)
+            return np.append(holders[:-1], total)
+
+        counts = sum_over_tasks(corpus.select("text"), count_terms)
+        holders, total = counts[:-1], int(counts[-1])
+        idf = np.append(np.log((total + _UNSEEN_PASSAGES) / (holders + 1)), 0)
+        return cls(vocabulary, idf.astype(np.float32), total)
 
     def norms(self, passages: np.ndarray) -> np.ndarray:
         """The lengths of the passages' TF-IDF vectors. A term's n-th occurrence adds 2n - 1 to its squared count."""
@@ -107,40 +84,90 @@ class LatentSpace:
         earlier_copies = columns - np.maximum.accumulate(_is_first_of_kind(ordered) * columns, axis=1)
         return np.sqrt((self.idf[ordered] ** 2 * (2 * earlier_copies + 1)).sum(axis=1))
 
+
+@dataclass(frozen=True)
+class LatentSpace:
+    """A ``basis`` with one row for each of the ascending ``terms``, and the ``idf`` of each."""
+
+    terms: np.ndarray
+    idf: np.ndarray
+    basis: np.ndarray
+
+    def project(self, passages: np.ndarray) -> np.ndarray:
+        """The latent coordinates of the passages' TF-IDF vectors."""
+        rank, places = self.basis.shape[1], self._places(passages)
+        by_place = np.vstack([self.basis * self.idf[:, None], np.zeros((1, rank), np.float32)])
+        coordinates = np.zeros((len(passages), rank), np.float32)
+        for start in range(0, len(passages), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            for column in places[rows].T:
+                coordinates[rows] += by_place.take(column, axis=0, mode="clip")
+        return coordinates
+
     def combine(self, passages: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """For each column of ``amounts``, the sum of the passages' TF-IDF vectors weighted by it."""
-        size = len(self.basis)
-        rows, columns = np.nonzero(passages < size)
-        occurrences = np.sort(passages[rows, columns].astype(np.int64) << 32 | rows)
-        terms, rows = occurrences >> 32, occurrences & 0xFFFFFFFF
-        starts = run_starts(terms)
-        sums = np.zeros((amounts.shape[1], size))
-        sums[:, terms[starts]] = [np.add.reduceat(column.take(rows), starts) for column in amounts.T.copy()]
-        return sums.T * self.idf[:size, None]
-
-    def gram_product(self, passages: np.ndarray) -> np.ndarray:
-        """``A.T @ A @ basis``, where the rows of ``A`` are the passages' TF-IDF vectors at unit length."""
-        return self.combine(passages, self.project(passages) / self.norms(passages)[:, None] ** 2)
-
-
-def randomized_svd(
-    multiply_gram: Callable[[np.ndarray], np.ndarray], sketch: np.ndarray, power_iterations: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading right singular vectors, as columns, and singular values of a matrix ``A`` too tall to hold.
-
-    ``multiply_gram(B)`` returns ``A.T @ A @ B``, and ``sketch`` is a random matrix with a column per vector
-    wanted. The last product is turned into a factorization by the Nystrom method, which saves a further pass
-    (Halko, Martinsson and Tropp, 2011).
+        places = self._places(passages)
+        rows, columns = np.nonzero(places < len(self.terms))
+        occurrences = np.sort(places[rows, columns].astype(np.int64) << 32 | rows)
+        places, rows = occurrences >> 32, occurrences & 0xFFFFFFFF
+        starts = run_starts(places)
+        sums = np.zeros((amounts.shape[1], len(self.terms)))
+        sums[:, places[starts]] = [np.add.reduceat(column.take(rows), starts) for column in amounts.T.copy()]
+        return sums.T * self.idf[:, None]
+
+    def gram_product(self, passages: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """``A.T @ A @ basis``, where the rows of ``A`` are the passages' TF-IDF vectors divided by their ``norms``."""
+        return self.combine(passages, self.project(passages) / norms[:, None] ** 2)
+
+    def _places(self, passages: np.ndarray) -> np.ndarray:
+        """Each term's row in the basis, or the one past the last if it has none."""
+        places = np.full(self.terms[-1] + 2, len(self.terms), np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        return places.take(passages, mode="clip")
+
+
+def learn_spaces(
+    corpus: DataFrame, weighting: Weighting, blocks: list[np.ndarray], rank: int, power_iterations: int = 0
+) -> list[LatentSpace]:
+    """A space for each block of sought passages, learned from it and all the corpus's ``text``, which weigh alike.
+
+    The corpus is read once, and once more per power iteration, however many blocks there are.
     """
-    basis, _ = np.linalg.qr(sketch)
-    for _ in range(power_iterations):
-        basis, _ = np.linalg.qr(multiply_gram(basis))
-    image = multiply_gram(basis)
-    values, vectors = np.linalg.eigh(basis.T @ image)
-    real = values > 1e-6 * values.max()
-    gram_root = image @ vectors[:, real] / np.sqrt(values[real])
-    directions, singular_values, _ = np.linalg.svd(gram_root, full_matrices=False)
-    return directions, singular_values
+    width = blocks[0].shape[1]
+    term_lists = [np.unique(block[block != weighting.vocabulary.padding]) for block in blocks]
+
+    def with_bases(bases: list[np.ndarray]) -> list[LatentSpace]:
+        return [LatentSpace(t, weighting.idf[t], basis.astype(np.float32)) for t, basis in zip(term_lists, bases)]
+
+    def multiply_grams(bases: list[np.ndarray]) -> list[np.ndarray]:
+        spaces = with_bases(bases)
+        of_corpus = _mean_gram_products(corpus, weighting, spaces, width)
+        of_blocks = (s.gram_product(block, weighting.norms(block)) / len(block) for s, block in zip(spaces, blocks))
+        return list(map(np.add, of_corpus, of_blocks))
+
+    # Random mixtures of the sought passages start the search, so that none of them is left out of its space.
+    def sketch(space: LatentSpace, block: np.ndarray) -> np.ndarray:
+        mixtures = np.random.default_rng(0).normal(size=(len(block), min(rank, len(block)))).astype(np.float32)
+        return space.combine(block, mixtures / weighting.norms(block)[:, None])
+
+    sketches = list(map(sketch, with_bases([np.zeros((len(terms), 0)) for terms in term_lists]), blocks))
+    return with_bases([basis for basis, _ in randomized_svds(multiply_grams, sketches, power_iterations)])
+
+
+def randomized_svds(
+    multiply_grams: Callable[[list[np.ndarray]], list[np.ndarray]], sketches: list[np.ndarray], power_iterations: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The leading right singular vectors, as columns, and singular values of several matrices too tall to hold.
+
+    Given a ``B`` for each matrix ``A``, ``multiply_grams`` returns each ``A.T @ A @ B``. A sketch is a random matrix
+    with a column per vector wanted. The last product is turned into a factorization by the Nystrom method, which
+    saves a further pass (Halko, Martinsson and Tropp, 2011).
+    """
+    images = sketches
+    for _ in range(power_iterations + 1):
+        bases = [np.linalg.qr(image).Q for image in images]
+        images = multiply_grams(bases)
+    return list(map(_factorize, bases, images))
 
 
 def overlapping(row_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,20 +176,33 @@ def overlapping(row_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return texts, row_offsets[texts] + positions
 
 
-def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary, width: int) -> tuple[np.ndarray, int]:
-    """The smoothed IDF of every term over all passages, 0 for padding, and the number of passages."""
+def _mean_gram_products(
+    corpus: DataFrame, weighting: Weighting, spaces: list[LatentSpace], width: int
+) -> list[np.ndarray]:
+    """Each space's ``gram_product`` over all passages of the corpus, divided by their number."""
+    shared = corpus.sparkSession.sparkContext.broadcast((weighting, spaces))
+    offsets = offsets_of([space.basis.size for space in spaces])
 
-    def count_terms(batches: Batches) -> np.ndarray:
-        holders, total = np.zeros(vocabulary.padding + 1, np.int64), 0
+    def multiply_passages(batches: Batches) -> np.ndarray:
+        task_weighting, task_spaces = shared.value
+        total = np.zeros(offsets[-1])
         for rows in text_slices(batches):
-            ordered = np.sort(vocabulary.passages(rows["text"], width), axis=1)
-            holders += np.bincount(ordered[_is_first_of_kind(ordered)], minlength=len(holders))
-            total += len(ordered)
-        return np.append(holders[:-1], total)
-
-    counts = sum_over_tasks(corpus.select("text"), count_terms)
-    holders, total = counts[:-1], int(counts[-1])
-    return np.append(np.log((total + _UNSEEN_PASSAGES) / (holders + 1)), 0).astype(np.float32), total
+            passages = task_weighting.vocabulary.passages(rows["text"], width)
+            norms = task_weighting.norms(passages)
+            for space, part in zip(task_spaces, np.split(total, offsets[1:-1])):
+                part += space.gram_product(passages, norms).ravel()
+        return total.astype(np.float32)
+
+    means = sum_over_tasks(corpus.select("text"), multiply_passages) / max(weighting.passage_count, 1)
+    return [part.reshape(space.basis.shape) for space, part in zip(spaces, np.split(means, offsets[1:-1]))]
+
+
+def _factorize(basis: np.ndarray, image: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh(basis.T @ image)
+    real = values > 1e-6 * values.max()
+    gram_root = image @ vectors[:, real] / np.sqrt(values[real])
+    directions, singular_values, _ = np.linalg.svd(gram_root, full_matrices=False)
+    return directions, singular_values
 
 
 def _is_first_of_kind(ordered: np.ndarray) -> np.ndarray:
