@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql.datasource import EqualTo, IsNull, Not
@@ -109,6 +110,15 @@ def test_odd_pages_are_archived_with_revisits(spark, tmp_path, min_revisit_bytes
     assert_same_rows(found, expected)
 
 
+def test_flood_of_identical_rows_is_archived_by_several_tasks(spark, tmp_path):
+    pages = spark.range(0, 600, 1, 6).selectExpr("7L AS page_id", "'http://a/' AS url", "'<p>again</p>' AS html")
+    write_warc(pages, str(tmp_path))
+    records = read_warc(spark, str(tmp_path), payloads=False).collect()
+    (response,) = [record for record in records if record.record_type == "response"]
+    assert Counter(record.refers_to for record in records) == {None: 1, response.record_id: 599}
+    assert max(Counter(record.file for record in records).values()) <= 400
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(documents(spark, [], PAGES), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []

@@ -103,23 +103,21 @@ def base32_of_hex(digest: Column) -> Column:
 
 
 def _revisits(captures: DataFrame) -> DataFrame:
-    """All captures but the first of each digest, with the id and URL of that first one."""
-    counted = stage(captures.groupBy(*captures.columns).agg(F.count("*").alias("copies")), "captures")
-    first = F.expr("min(struct(isnull(page_id), page_id, isnull(url), url, record_id)) AS first")
-    payloads = counted.groupBy("digest").agg(first, F.sum("copies").alias("captures")).where("captures > 1")
-    repeated = payloads.selectExpr("digest", "first.record_id AS refers_to", "first.url AS first_url")
-    later_copies = F.expr("copies - int(record_id = refers_to)")
-    return (
-        counted.join(stage(repeated, "repeated-payloads"), "digest")
-        .where(later_copies > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), later_copies)))
-        .drop("copies", "copy")
-    )
+    """All captures but the first of each digest, with the id and URL of that first one.
+
+    Stored with a serial number, identical rows can be told apart without bringing them together.
+    """
+    numbered = stage(captures.withColumn("serial", F.monotonically_increasing_id()), "captures")
+    first = F.expr("min(struct(isnull(page_id), page_id, isnull(url), url, record_id, serial)) AS first")
+    payloads = numbered.groupBy("digest").agg(first, F.count("*").alias("captures")).where("captures > 1")
+    of_first = ["first.record_id AS refers_to", "first.url AS first_url", "first.serial AS first_serial"]
+    repeated = stage(payloads.selectExpr("digest", *of_first), "repeated-payloads")
+    return numbered.join(repeated, "digest").where("serial != first_serial").drop("serial", "first_serial")
 
 
 def _responses(captures: DataFrame, revisits: DataFrame) -> DataFrame:
     """The captures that are no revisits, and one of each set of identical rows that revisit themselves."""
-    responses = captures.join(broadcast_if_small(revisits.select("record_id")), "record_id", "left_anti")
+    responses = captures.join(broadcast_if_small(revisits.select("record_id").distinct()), "record_id", "left_anti")
     repeated = revisits.where("record_id = refers_to").select("record_id")
     if repeated.isEmpty():
         return responses
