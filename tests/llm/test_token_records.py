@@ -74,6 +74,18 @@ def test_odd_documents_read_back_in_order_and_shuffled(spark, tmp_path, vocabula
     assert len(list(tmp_path.glob("*/records/0*.rec"))) > 2
 
 
+def test_flood_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = session.range(0, 600, 1, 6).selectExpr("bigint(NULL) AS doc_id", "'again' AS text")
+    token_records.write_token_records(docs, str(tmp_path), queries.vocabulary_path(queries.WORD_TOKENIZER), end_id=2)
+    files = token_records.read_index(session, str(tmp_path)).groupBy("file").count().collect()
+    assert max(file["count"] for file in files) <= 300
+    records = token_records.read_token_records(session, str(tmp_path)).collect()
+    assert sorted(record.start for record in records) == list(range(0, 1200, 2))
+
+
 def test_no_documents_give_no_records(spark, tmp_path):
     path = queries.vocabulary_path(queries.WORD_TOKENIZER)
     token_records.write_token_records(documents(spark, []), str(tmp_path), path, end_id=2)

@@ -83,8 +83,9 @@ def write_token_records(
             name = f"{TaskContext.get().partitionId():09d}-{number:06d}-{uuid.uuid4().hex}.rec"
             yield from _write_file(uri, name, chain([first], records), max_file_bytes)
 
-    texts = keyed_texts(docs, id_column, text_column)
-    ordered = texts.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
+    # Identical rows are ordered by where they were read, so that a flood of them spans several ranges.
+    texts, order = keyed_texts(docs, id_column, text_column), ["doc_id", "text_hash", "origin"]
+    ordered = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
     map_batches(ordered, write_partition, _INDEX_SCHEMA).write.parquet(join_path(folder, "index"))
 
     sizes = [F.count("*").alias("records"), F.sum("n_tokens").alias("tokens")]
