@@ -44,6 +44,16 @@ def test_products_agree_with_the_dense_tf_idf_matrix():
     assert space.gram_product(passages, norms) == pytest.approx(unit.T @ unit @ basis, abs=1e-3)
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_passages_combine_exactly_with_one_term_everywhere_and_one_nowhere(count):
+    draw = np.random.default_rng(5)
+    passages = np.column_stack([np.zeros(count, int), draw.integers(2, 6, size=(count, 3))])
+    amounts = draw.integers(-9, 9, size=(count, 3)).astype(np.float32)
+    space = LatentSpace(np.arange(5), np.ones(5, np.float32), np.zeros((5, 3), np.float32))
+    dense = (passages[:, :, None] == space.terms).sum(axis=1)
+    assert space.combine(passages, amounts).tolist() == (dense.T @ amounts).tolist()
+
+
 def test_common_subsequence_matches_the_recursive_definition():
     draw = np.random.default_rng(3)
     sought, weights, regions = draw.integers(5, size=9), draw.integers(1, 20, 9), draw.integers(7, size=(40, 12))

@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wagewright.llm.tasks import Batches, expand, offsets_of, run_starts, sum_over_tasks, text_slices
+from wagewright.llm.tasks import Batches, expand, offsets_of, sum_over_tasks, text_slices
 from wagewright.llm.words import hash_words, positions_in
 
 _OTHER_WORD_BUCKETS = 1 << 18
-_ROWS_IN_CACHE = 256
+_ROWS_IN_CACHE = 1024
+_ADDED_AT_ONCE = 16
 # Smooths the IDF: in a corpus of a few passages, one occurrence must not make a word look common.
 _UNSEEN_PASSAGES = 1000
 
@@ -40,11 +41,7 @@ class Vocabulary:
         """The hashed words of texts as terms in rows of ``width``, and the offsets of each text's own rows."""
         terms = positions_in(self.words, hashes)
         terms = terms + (terms == len(self.words)) * (hashes.astype(np.int32) & (_OTHER_WORD_BUCKETS - 1))
-        lengths = np.diff(offsets)
-        row_offsets = offsets_of(np.maximum(-(-lengths // width), min_rows))
-        grid = np.full(row_offsets[-1] * width, self.padding, np.int32)
-        grid[np.arange(len(terms)) + np.repeat(row_offsets[:-1] * width - offsets[:-1], lengths)] = terms
-        return grid.reshape(-1, width), row_offsets
+        return _in_rows(terms, offsets, width, self.padding, min_rows)
 
     def passages(self, texts: pa.Array, width: int) -> np.ndarray:
         """The texts cut into consecutive passages, as rows of terms."""
@@ -95,25 +92,20 @@ class LatentSpace:
 
     def project(self, passages: np.ndarray) -> np.ndarray:
         """The latent coordinates of the passages' TF-IDF vectors."""
-        rank, places = self.basis.shape[1], self._places(passages)
-        by_place = np.vstack([self.basis * self.idf[:, None], np.zeros((1, rank), np.float32)])
-        coordinates = np.zeros((len(passages), rank), np.float32)
-        for start in range(0, len(passages), _ROWS_IN_CACHE):
-            rows = slice(start, start + _ROWS_IN_CACHE)
-            for column in places[rows].T:
-                coordinates[rows] += by_place.take(column, axis=0, mode="clip")
-        return coordinates
+        return _sum_rows(self.basis * self.idf[:, None], self._places(passages))
 
     def combine(self, passages: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """For each column of ``amounts``, the sum of the passages' TF-IDF vectors weighted by it."""
-        places = self._places(passages)
-        rows, columns = np.nonzero(places < len(self.terms))
-        occurrences = np.sort(places[rows, columns].astype(np.int64) << 32 | rows)
-        places, rows = occurrences >> 32, occurrences & 0xFFFFFFFF
-        starts = run_starts(places)
-        sums = np.zeros((amounts.shape[1], len(self.terms)))
-        sums[:, places[starts]] = [np.add.reduceat(column.take(rows), starts) for column in amounts.T.copy()]
-        return sums.T * self.idf[:, None]
+        places = self._places(passages).ravel()
+        known = np.flatnonzero(places < len(self.terms))
+        occurrences = np.sort(places[known].astype(np.int64) << 32 | known // passages.shape[1])
+        rows, offsets = occurrences & 0xFFFFFFFF, np.searchsorted(occurrences, np.arange(len(self.terms) + 1) << 32)
+        # Each term's rows are added a few at a time, then those sums, until every term has one.
+        while True:
+            groups, offsets = _in_rows(rows, offsets, _ADDED_AT_ONCE, len(amounts), min_rows=1)
+            amounts, rows = _sum_rows(amounts, groups), np.arange(len(groups))
+            if len(amounts) == len(self.terms):
+                return amounts * self.idf[:, None].astype(np.float64)
 
     def gram_product(self, passages: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """``A.T @ A @ basis``, where the rows of ``A`` are the passages' TF-IDF vectors divided by their ``norms``."""
@@ -205,6 +197,28 @@ def _factorize(basis: np.ndarray, image: np.ndarray) -> tuple[np.ndarray, np.nda
     return directions, singular_values
 
 
+def _in_rows(
+    values: np.ndarray, offsets: np.ndarray, width: int, padding: int, min_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of ``values`` between ``offsets`` in padded rows of its own, and the offsets of those rows."""
+    lengths = np.diff(offsets)
+    row_offsets = offsets_of(np.maximum(-(-lengths // width), min_rows))
+    grid = np.full(row_offsets[-1] * width, padding, np.int32)
+    grid[np.arange(len(values)) + np.repeat(row_offsets[:-1] * width - offsets[:-1], lengths)] = values
+    return grid.reshape(-1, width), row_offsets
+
+
+def _sum_rows(table: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each row of ``groups``, the sum of the rows of ``table`` that it lists. The one past the last is zero."""
+    table = np.vstack([table, np.zeros((1, table.shape[1]))], dtype=np.float32)
+    sums, ones = np.empty((len(groups), table.shape[1]), np.float32), np.ones(groups.shape[1], np.float32)
+    step = max(_ROWS_IN_CACHE // len(ones), 1)
+    for start in range(0, len(groups), step):
+        gathered = table.take(groups[start : start + step].T, axis=0, mode="clip")
+        np.matmul(ones, gathered.reshape(len(ones), -1), out=sums[start : start + step].reshape(-1))
+    return sums
+
+
 def _is_first_of_kind(ordered: np.ndarray) -> np.ndarray:
     first = np.ones(ordered.shape, bool)
     first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
