@@ -50,6 +50,17 @@ def test_insult_counts_only_beside_its_group_however_long_the_text(spark, model)
     assert [row.score for row in scores] == pytest.approx([row.doc_id for row in scores], abs=0.1)
 
 
+@pytest.mark.parametrize("count", [2000, 6000], ids=["one shard", "two shards"])
+def test_words_that_are_neutral_alone_count_together_inside_varied_prose(spark, count):
+    pairs = list(PAIRINGS) * (count // 4 + 100)
+    texts = [f"{insult} {prose(100, at)} {group}, {at}" for at, (insult, group) in enumerate(pairs)]
+    truth = [PAIRINGS[pair] for pair in pairs]
+    assert len({word for text in texts[:count] for word in text.split()}) > 10_000
+    labels = documents(spark, enumerate(truth[:count]), LABELS)
+    trained = train_toxicity_model(documents(spark, enumerate(texts[:count])), labels)
+    assert np.mean((trained.score(pa.array(texts[count:])) >= 0.5) == truth[count:]) > 0.97
+
+
 def test_unseen_forms_of_a_known_insult_are_toxic(spark):
     endings = ["ish", "ard", "oon", "ed", "ling", "ster", "ums", "y"]
     rows = [(at, prose(30, at) + (f" zork{endings[at % 8]}" if at < 64 else "")) for at in range(300)]

@@ -6,21 +6,42 @@ factors, so two that are harmless apart can count together, even if that very pa
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from wagewright.llm.tasks import expand, offsets_of
 
+# A feature is telling if it doubles or halves the odds, with a G statistic that chance exceeds once in a hundred times.
+_MIN_ODDS_RATIO = 2
+_SIGNIFICANT = 6.63
+# Features of this share of the examples are centred, or their common drift would drown the pairs.
+_COMMON_SHARE = 0.1
+_FIRST_SPREAD = 3
+_FIRST_WEIGHT_EXCESS = 7
+_MAX_PASSES = 4
+# The factors of an example all move one way. These bound what one example, however long, does to their sum.
+_MAX_GROWTH = 2
+_MAX_PULL = 0.25
+
 
 @dataclass(frozen=True)
 class Training:
-    """How a machine is fitted. The penalties are priors: they weigh less as the examples grow in number."""
+    """How a machine is fitted. The penalties are priors: they weigh less as the examples grow in number.
+
+    The examples are dealt into shards of about ``shard_rows``. Each of the ``merges`` follows a pass over every shard,
+    or a few passes where one would give fewer than ``steps`` minibatches in all.
+    """
 
     factors: int = 4
+    merges: int = 6
     steps: int = 400
-    batch_rows: int = 2048
-    learning_rate: float = 0.15
+    shard_rows: int = 4096
+    batch_rows: int = 64
+    weight_rate: float = 1.0
+    factor_rate: float = 0.15
     weight_penalty: float = 0.25
     factor_penalty: float = 0.8
     seed: int = 0
@@ -38,53 +59,155 @@ class FactorizationMachine:
     def fit(
         cls, counts: np.ndarray, features: np.ndarray, labels: np.ndarray, size: int, training: Training = Training()
     ) -> FactorizationMachine:
-        """Minimise the logistic loss, with Laplace priors on all ``size`` features, by minibatch Adam.
+        """Fit a machine of ``size`` features to examples in memory, as one shard of a ``Descent``.
 
         ``features`` lists the features of all examples in turn, ``counts[i]`` of them for example ``i``.
         """
-        random = np.random.default_rng(training.seed)
-        prior_odds = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-        if not len(features):
-            return cls(prior_odds, np.zeros(size), np.zeros((training.factors, size)))
-
-        values = np.concatenate([[prior_odds], np.zeros(size), random.normal(0, 0.05, training.factors * size)])
-        penalties = [0, training.weight_penalty, training.factor_penalty]
-        penalties = np.repeat(penalties, [1, size, training.factors * size]) / len(labels)
-        mean, square = np.zeros_like(values), np.zeros_like(values)
-        offsets = offsets_of(counts)
-        for step in range(1, training.steps + 1):
-            batch = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-            rows, positions = expand(counts[batch])
-            machine = cls._unpack(values, size)
-            gradient = machine._gradient(rows, features[offsets[batch][rows] + positions], labels[batch])
-            gradient += penalties * np.sign(values)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-            values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        return cls._unpack(values, size)
+        descent = Descent(count_holders(counts, features, labels, size), training)
+        for merge in range(descent.merges):
+            descent.merge(descent.descend(counts, features, labels, merge))
+        return descent.machine()
 
     def predict(self, rows: np.ndarray, features: np.ndarray, row_count: int) -> np.ndarray:
         """The probability of label 1 for each row, given the distinct (row, feature) pairs that are present."""
-        return self._forward(rows, features, row_count)[0]
-
-    @classmethod
-    def _unpack(cls, values: np.ndarray, size: int) -> FactorizationMachine:
-        return cls(values[0], values[1 : size + 1], values[size + 1 :].reshape(-1, size))
-
-    def _forward(self, rows: np.ndarray, features: np.ndarray, row_count: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The probabilities, and each row's summed factors. All pairs cost no more than all features do."""
-        alone = self.weights - 0.5 * (self.factors**2).sum(axis=0)
-        sums = [np.bincount(rows, factor[features], row_count) for factor in self.factors]
-        log_odds = self.bias + np.bincount(rows, alone[features], row_count) + 0.5 * sum(total**2 for total in sums)
-        return np.exp(-np.logaddexp(0, -log_odds)), sums
-
-    def _gradient(self, rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        probabilities, sums = self._forward(rows, features, len(labels))
-        errors = (probabilities - labels) / len(labels)
-        by_weight = np.bincount(features, errors[rows], len(self.weights))
-        by_factor = [
-            np.bincount(features, (errors * total)[rows], len(self.weights)) - factor * by_weight
-            for factor, total in zip(self.factors, sums)
-        ]
-        return np.concatenate([[errors.sum()], by_weight, *by_factor])
+        # All pairs cost no more than all features do.
+        factors = self.factors[:, features]
+        alone = self.weights[features] - 0.5 * (factors**2).sum(axis=0)
+        sums = [np.bincount(rows, factor, row_count) for factor in factors]
+        log_odds = self.bias + np.bincount(rows, alone, row_count) + 0.5 * sum(total**2 for total in sums)
+        return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def count_holders(counts: np.ndarray, features: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """For label 0 and label 1, how many examples hold each feature, followed by how many there are."""
+    holders = np.bincount(np.repeat(labels, counts) * size + features, minlength=2 * size).reshape(2, size)
+    return np.column_stack([holders, np.bincount(labels, minlength=2)])
+
+
+class Descent:
+    """Minimises the logistic loss under Laplace priors by proximal AdaGrad, on shards that need not meet.
+
+    Every shard descends from the same ``state``, and their results are averaged (McDonald, Hall and Mann, 2010).
+    Every feature that occurs has a weight and factors. Their penalties grow with the feature's spread, as chance
+    gradients do. Only the weight of a telling feature is spared that; the factors' prior ignores the labels.
+    """
+
+    def __init__(self, holders: np.ndarray, training: Training) -> None:
+        """``holders`` is the sum of ``count_holders`` over all shards."""
+        totals, self._size, self._training = holders[:, -1], holders.shape[1] - 1, training
+        self._seen = np.flatnonzero(holders[:, :-1].any(axis=0) & totals.all())
+        self.merges = training.merges if len(self._seen) else 0
+        self._telling = _is_telling(holders[:, self._seen], totals)
+        self._holders = holders[:, self._seen].sum(axis=0).astype(np.float32)
+        shares = self._holders / max(int(totals.sum()), 1)
+        self._spreads, self._centres = np.sqrt(1 + self._holders * (1 - shares)), shares * (shares >= _COMMON_SHARE)
+
+        # The values and their summed squared gradients: a row of weight and factors per feature, and one for the bias.
+        self.state = np.zeros((2, len(self._seen) + 1, 1 + training.factors), np.float32)
+        values, squares = self.state
+        scale = 0.5 * math.sqrt(totals.sum() / max(self._holders.sum(), 1))
+        values[:-1, 1:] = np.random.default_rng(training.seed).normal(0, scale, (len(self._seen), training.factors))
+        values[-1, 0] = math.log((totals[1] + 0.5) / (totals[0] + 1))
+        squares[:, 0], squares[:, 1:] = 1, 10
+
+    def descend(self, counts: np.ndarray, features: np.ndarray, labels: np.ndarray, merge: int) -> np.ndarray:
+        """One shard's new values and added squares, each weighted by its share of that feature's holders.
+
+        A rare feature that ends at zero keeps its step size, so that the result is mostly zeros and travels light.
+        """
+        training, state, say = self._training, self.state.copy(), np.zeros(len(self._seen) + 1, np.float32)
+        batches = list(self._minibatches(counts, features, labels))
+        passes = min(max(round(training.steps / (self.merges * len(batches))), 1), _MAX_PASSES)
+        for done in range(merge * passes, (merge + 1) * passes):
+            penalties = self._penalties(done / (self.merges * passes)) / self._holders[:, None]
+            for batch in batches:
+                self._step(state, penalties, *batch)
+        for places, holders, _, _ in batches:
+            say[places] += holders / self._holders[places]
+        say[-1] = len(features) / self._holders.sum()
+        say[:-1] *= state[0, :-1].any(axis=1) | self._telling | (self._centres > 0)
+        state[1] -= self.state[1]
+        state *= say[:, None]
+        return state
+
+    def merge(self, total: np.ndarray) -> None:
+        """Go on from the sum of ``descend`` over all shards."""
+        self.state[0] = total[0]
+        self.state[1] += total[1]
+
+    def machine(self) -> FactorizationMachine:
+        """The machine of the present ``state``, with the centring folded into its weights and bias."""
+        values, centres = self.state[0].astype(np.float64), self._centres
+        weights, factors = values[:-1, 0], values[:-1, 1:]
+        mean, lengths = centres @ factors, (factors**2).sum(axis=1)
+        bias = values[-1, 0] - centres @ weights + 0.5 * (mean @ mean - lengths @ centres**2)
+        table = np.zeros((values.shape[1], self._size), np.float32)
+        table[0, self._seen], table[1:, self._seen] = weights + lengths * centres - factors @ mean, factors.T
+        return FactorizationMachine(float(bias), table[0], table[1:])
+
+    def _penalties(self, progress: float) -> np.ndarray:
+        """Factors grow only out of each other, so their penalty is light at first and whole from halfway on.
+
+        That of telling weights is heavy at first, so that a feature of many examples goes before many narrow ones.
+        """
+        training, spreads = self._training, self._spreads
+        falling = _FIRST_WEIGHT_EXCESS * max(1 - 2 * progress, 0) + 1
+        of_weights = np.where(self._telling, training.weight_penalty * falling, spreads)
+        rising = np.maximum(spreads ** min(2 * progress, 1), np.minimum(spreads, _FIRST_SPREAD))
+        return np.column_stack([of_weights, *[training.factor_penalty * rising] * training.factors])
+
+    def _minibatches(self, counts: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+        """Per minibatch: its features' places in the state, their holders, the cells of its matrix, its labels."""
+        offsets, place_of = offsets_of(counts), np.zeros(self._size, np.int32)
+        place_of[self._seen] = np.arange(len(self._seen))
+        for rows in np.array_split(np.arange(len(labels)), -(-len(labels) // self._training.batch_rows)):
+            held = features[offsets[rows[0]] : offsets[rows[-1] + 1]]
+            distinct, columns, holders = np.unique(held, return_inverse=True, return_counts=True)
+            cells = expand(counts[rows])[0] * len(distinct) + columns
+            yield place_of[distinct], holders.astype(np.float32), cells.astype(np.uint32), labels[rows]
+
+    def _step(
+        self,
+        state: np.ndarray,
+        penalties: np.ndarray,
+        places: np.ndarray,
+        holders: np.ndarray,
+        cells: np.ndarray,
+        labels: np.ndarray,
+    ) -> None:
+        training, centres = self._training, self._centres[places]
+        (values, squares), bias = state.take(places, axis=1).swapaxes(1, 2).copy(), state[:, -1, 0]
+        present = np.zeros((len(labels), len(places)), np.float32)
+        present.ravel()[cells] = 1
+        lengths = (values[1:] ** 2).sum(axis=0)
+        totals = present @ np.vstack([values, lengths * (1 - 2 * centres)]).T
+        sums, with_itself = totals[:, :-1] - values @ centres, totals[:, -1] + lengths @ centres**2
+        log_odds = bias[0] + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - with_itself)
+        errors = (np.exp(-np.logaddexp(0, -log_odds.clip(-20, 20))) - labels).astype(np.float32)
+
+        growth = np.abs(errors) * (present @ (training.factor_rate / np.sqrt(squares[-1])))
+        damped = errors / np.maximum(growth / _MAX_GROWTH, 1)
+        pulls = np.vstack([errors, (damped * sums[:, 1:].T).clip(-_MAX_PULL, _MAX_PULL), damped])
+        pulled = pulls @ present
+        gradients = pulled[:-1] - np.outer(pulls[:-1].sum(axis=1), centres)
+        gradients[1:] -= values[1:] * (pulled[-1] * (1 - 2 * centres) + damped.sum() * centres**2)
+
+        squares += gradients**2
+        rates = np.float32([[training.weight_rate]] + [[training.factor_rate]] * training.factors) / np.sqrt(squares)
+        values -= rates * gradients
+        shrinkage = rates * holders * penalties.take(places, axis=0).T
+        values -= np.maximum(np.minimum(values, shrinkage), -shrinkage)
+        state[0, places], state[1, places] = values.T, squares.T
+        bias[1] += errors.sum() ** 2
+        bias[0] -= training.weight_rate * errors.sum() / math.sqrt(bias[1])
+
+
+def _is_telling(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Whether each feature is in two or more examples and predicts the label on its own, by the G-test."""
+    g, log_odds = 0, []
+    for cells in (holders, totals[:, None] - holders):
+        expected = np.outer(totals / max(totals.sum(), 1), cells.sum(axis=0))
+        g += 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(expected, 1e-12))).sum(axis=0)
+        log_odds.append(np.log((cells[1] + 0.5) / (cells[0] + 0.5)))
+    strong = np.abs(log_odds[0] - log_odds[1]) >= math.log(_MIN_ODDS_RATIO)
+    return (holders.sum(axis=0) > 1) & (g >= _SIGNIFICANT) & strong

@@ -51,16 +51,16 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
 def sum_over_tasks(df: DataFrame, summarise: Callable[[Batches], np.ndarray]) -> np.ndarray:
     """Add up the arrays that ``summarise`` makes of the partitions. It must give one shape, also for no batches.
 
-    The sums travel up a tree, so no task and not the caller ever receives more than a few of them.
+    The sums travel up a tree, compressed, so no task and not the caller ever receives more than a few of them.
     """
     zero = summarise(iter(()))
 
     def add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        parts = (np.frombuffer(part.as_buffer(), zero.dtype) for batch in batches for part in batch["total"])
-        return sum(parts, zero.ravel())
+        parts = (pa.decompress(part.as_buffer(), zero.nbytes) for batch in batches for part in batch["total"])
+        return sum((np.frombuffer(part, zero.dtype) for part in parts), zero.ravel())
 
     def emitting(function: Callable[[Batches], np.ndarray]) -> Callable[[Batches], Batches]:
-        return lambda batches: iter([pa.record_batch({"total": [function(batches).tobytes()]})])
+        return lambda batches: iter([pa.record_batch({"total": [_compressed(function(batches))]})])
 
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions() // _FAN_IN)
     totals = map_batches(df.coalesce(tasks), emitting(summarise), "total binary")
@@ -122,6 +122,10 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _compressed(array: np.ndarray) -> bytes:
+    return pa.compress(array.tobytes(), asbytes=True)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per Spark context.
 

@@ -1,46 +1,51 @@
 """Scoring documents for toxicity with a factorization machine over hashed terms.
 
-A text's terms are its distinct words and their stems of several lengths, hashed to 32 bits. The stems carry
-what is learned about one form of a word over to forms that no example holds. Presence is what counts, so one
-insult weighs as much in a long text as in a short one. Training has two steps. Spark counts every term in the
-toxic and the clean examples and picks those that tell them apart best. The examples, reduced to those terms,
-are then small enough to fit the machine in memory.
+A text's terms are its distinct words and their stems of several lengths, all hashed into one fixed space of
+features. The stems carry what is learned about one form of a word over to forms that no example holds. Presence is
+what counts, so one insult weighs as much in a long text as in a short one. Tasks descend on their own shards of the
+examples, and only the summed results, which the feature space bounds, come back.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewright.llm.documents import id_and_text, text_of
-from wagewright.llm.factorization import FactorizationMachine, Training
-from wagewright.llm.tasks import Batches, map_batches, prepare_session, run_starts, text_slices
+from wagewright.llm.documents import ROW_KEY, keyed_texts, text_of
+from wagewright.llm.factorization import Descent, FactorizationMachine, Training, count_holders
+from wagewright.llm.tasks import (
+    Batches,
+    cut_bytes,
+    map_batches,
+    prepare_session,
+    run_starts,
+    sum_over_tasks,
+    text_bytes,
+    text_slices,
+)
 from wagewright.llm.words import hash_words, positions_in
+from wagewright.operators.joins import broadcast_if_small
 from wagewright.schema import quote
 from wagewright.sources.folders import stage
 
 THRESHOLD = 0.5
-MAX_EXAMPLES = 200_000
-MAX_TERMS = 4096
+FEATURES = 1 << 20
 
 _STEM_BYTES = range(4, 9)
-_COUNTED_BYTES = 1024 * 1024
-# A term is telling if it doubles or halves the odds of toxicity, with a G statistic that chance exceeds once in
-# a hundred times. If few terms are, the next best make up the number: one may matter only beside another.
-_MIN_ODDS_RATIO = 2
-_SIGNIFICANT = 6.63
-_MIN_TERMS = 256
+_HASHED_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature ``i`` of the ``machine`` is the presence of the hashed term ``terms[i]``."""
+    """Feature ``i`` of the ``machine`` is the presence of the hashed term ``terms[i]``. All others were fitted as 0."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -53,37 +58,25 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     training: Training = Training(),
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks, by ``id_column``, as toxic (1) or clean (0).
+    """Learn from every term of every document that ``labels`` marks, by ``id_column``, as toxic (1) or clean (0).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the model knows at most
-    ``max_terms`` terms. Null ids and other labels are ignored, and a document marked both ways is toxic. Copies
-    of a text count once per label. Without any example, every text scores one third.
+    Null ids and other labels are ignored, and a document marked both ways is toxic. Copies of a text count once
+    per label. Without any example, every text scores one third.
     """
-    if max_terms > np.iinfo(np.int16).max:
-        raise ValueError("max_terms must be below 32,768")
-    examples = stage(_examples(docs, labels, max_examples, id_column, text_column, label_column), "toxicity-examples")
-    terms = _telling_terms(examples, max_terms)
-
-    def keep_telling_terms(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            rows, features = _features_of(batch["text"], terms)
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-            lists = pa.ListArray.from_arrays(offsets, features.astype(np.int16))
-            yield batch.select(["text_hash", "label"]).append_column("features", lists)
-
-    reduced = map_batches(examples, keep_telling_terms, "text_hash bigint, label int, features array<smallint>")
-    table = reduced.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
-    lists = table["features"].combine_chunks()
-    counts, features = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    machine = FactorizationMachine.fit(counts, features, table["label"].to_numpy(), len(terms), training)
-    return ToxicityModel(terms, machine)
+    examples = _examples(keyed_texts(docs, id_column, text_column), labels, training, id_column, label_column)
+    descent = Descent(sum_over_tasks(examples, _count_terms), training)
+    for merge in range(descent.merges):
+        shared = docs.sparkSession.sparkContext.broadcast(descent)
+        descent.merge(sum_over_tasks(examples, partial(_descend, shared, descent.state.shape, merge)))
+        shared.destroy()
+    machine = descent.machine()
+    terms = np.flatnonzero((machine.weights != 0) | machine.factors.any(axis=0)).astype(np.uint32)
+    return ToxicityModel(terms, FactorizationMachine(machine.bias, machine.weights[terms], machine.factors[:, terms]))
 
 
 def score_toxicity(
@@ -114,51 +107,56 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
     return F.arrow_udf(score_texts, "double")(text_of(docs, text_column))
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int, id_column: str, text_column: str, label_column: str
-) -> DataFrame:
-    """``text_hash``, ``label`` and ``text`` of each distinct labelled text in the sample."""
-    texts = id_and_text(docs, id_column, text_column)
+def _examples(texts: DataFrame, labels: DataFrame, training: Training, id_column: str, label_column: str) -> DataFrame:
+    """The stored ``shard``, ``label`` and packed ``features`` of each distinct labelled text, shard by shard."""
     label = labels[quote(label_column)].try_cast("int")
     verdicts = labels.where(label.isin(0, 1)).groupBy(labels[quote(id_column)].cast("bigint").alias("doc_id"))
-    present = verdicts.agg(F.max(label).alias("label")).join(texts.select("doc_id"), "doc_id", "left_semi")
-    sample = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    labelled = texts.join(sample, "doc_id").select(F.xxhash64("text").alias("text_hash"), "label", "text")
-    return labelled.distinct()
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms of two or more examples whose presence depends most on the label, by the G-test."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if toxic in (0, total):
-        return np.zeros(0, np.uint32)
-    counts = map_batches(examples.select("label", "text"), _count_terms, "term int, holders int, toxic int")
-    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-
-    def evidence(rows: Column, toxic_rows: Column) -> Column:
-        cells = [(toxic_rows, toxic / total), (rows - toxic_rows, 1 - toxic / total)]
-        return sum(F.when(seen > 0, seen * F.log(seen / (rows * share))).otherwise(0) for seen, share in cells)
-
-    def log_odds(rows: Column, toxic_rows: Column) -> Column:
-        return F.log((toxic_rows + 0.5) / (rows - toxic_rows + 0.5))
-
-    holders, toxic_holders = F.col("holders"), F.col("toxic")
-    g = 2 * (evidence(holders, toxic_holders) + evidence(total - holders, toxic - toxic_holders))
-    effect = F.abs(log_odds(holders, toxic_holders) - log_odds(total - holders, toxic - toxic_holders))
-    rated = counts.where(holders > 1).withColumn("telling", (g >= _SIGNIFICANT) & (effect >= math.log(_MIN_ODDS_RATIO)))
-    best = rated.orderBy(F.desc("telling"), g.desc(), "term").limit(max_terms).toArrow()
-    return best["term"].to_numpy().view(np.uint32)[: max(best["telling"].to_numpy().sum(), _MIN_TERMS)]
-
-
-def _count_terms(batches: Batches) -> Batches:
-    """For each term in a slice of the examples, how many of them hold it and how many of those are toxic."""
-    for batch in text_slices(batches, _COUNTED_BYTES):
-        rows, terms = map(np.concatenate, zip(*_terms_of(batch["text"])))
-        terms, rows = _distinct_pairs(terms.view(np.int32), rows)
-        starts = run_starts(terms)
-        holders, toxic = np.diff(starts, append=len(terms)), np.add.reduceat(batch["label"].to_numpy()[rows], starts)
-        columns = [pa.array(column, pa.int32()) for column in (terms[starts], holders, toxic)]
-        yield pa.record_batch(columns, ["term", "holders", "toxic"])
+    verdicts = stage(verdicts.agg(F.max(label).alias("label")), "toxicity-labels")
+    copies = texts.join(broadcast_if_small(verdicts), "doc_id").groupBy("text_hash", "label")
+    firsts = stage(copies.agg(F.min("doc_id").alias("doc_id")), "toxicity-texts")
+    shards = max(-(-firsts.count() // training.shard_rows), 1)
+    dealt = (
+        texts.join(broadcast_if_small(firsts), list(ROW_KEY))
+        .selectExpr(f"int(pmod(text_hash, {shards})) AS shard", "text_hash", "label", "text")
+        .repartitionById(shards, "shard")
+        .selectExpr("*", "row_number() OVER (PARTITION BY shard, text_hash, label ORDER BY label) AS copy")
+        .where("copy = 1")
+        .sortWithinPartitions("shard", "text_hash", "label")
+    )
+    return stage(map_batches(dealt, _hash_terms, "shard int, label int, features binary"), "toxicity-examples")
+
+
+def _hash_terms(batches: Batches) -> Batches:
+    for batch in text_slices(batches, _HASHED_BYTES):
+        rows, features = _distinct_pairs(*map(np.concatenate, zip(*_terms_of(batch["text"]))))
+        packed = cut_bytes(features.astype(np.int32), 4 * np.searchsorted(rows, np.arange(len(batch) + 1)))
+        yield batch.select(["shard", "label"]).append_column("features", packed.cast(pa.binary()))
+
+
+def _shards(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each shard in turn: its examples' numbers of features, those features, and the labels."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+    )
+    for _, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
+        shard = pa.concat_batches(list(parts))
+        data, offsets = text_bytes(shard["features"])
+        yield np.diff(offsets) // 4, data.view(np.int32), shard["label"].to_numpy()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _count_terms(batches: Batches) -> np.ndarray:
+    return sum((count_holders(*shard, FEATURES) for shard in _shards(batches)), np.zeros((2, FEATURES + 1), np.int64))
+
+
+def _descend(descent: Broadcast, shape: tuple[int, ...], merge: int, batches: Batches) -> np.ndarray:
+    total = np.zeros(shape, np.float32)
+    for shard in _shards(batches):
+        total += descent.value.descend(*shard, merge)
+    return total
 
 
 def _features_of(texts: pa.Array, known_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,13 +170,13 @@ def _features_of(texts: pa.Array, known_terms: np.ndarray) -> tuple[np.ndarray,
 
 
 def _terms_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows and 32-bit hashes of all words, and then of their stems of each length, repeats included."""
+    """The rows and features of all words, and then of their stems of each length, repeats included."""
     words = hash_words(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets))
-    yield rows, words.hashes.astype(np.uint32)
+    yield rows, words.hashes.astype(np.uint32) & (FEATURES - 1)
     for length in _STEM_BYTES:
         long_enough, stems = words.stems(length)
-        yield rows[long_enough], stems.astype(np.uint32)
+        yield rows[long_enough], stems.astype(np.uint32) & (FEATURES - 1)
 
 
 def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
