@@ -1,6 +1,7 @@
 """The benchmark items here are made up for the test."""
 
 import random
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -94,6 +95,17 @@ def test_quotations_and_paraphrases_are_found_and_clean_documents_are_not(spark,
     assert all((leak.lcs_share == 1) == (leak.doc_id < 30 or leak.doc_id == 60) for leak in leaks)
 
 
+def test_short_quotations_are_found_at_every_offset_and_across_excerpts(spark):
+    item = prose(200, 1).split()
+    quotations = [(size, start, lead) for size in range(12, 21) for start in range(80, 104) for lead in range(16)]
+    rows = [
+        (at, f"{prose(30 + lead, 1000 + at)} quote {' '.join(item[start : start + size])} unquote {prose(30, -at - 2)}")
+        for at, (size, start, lead) in enumerate(quotations)
+    ]
+    leaks = find_leaks(documents(spark, rows), documents(spark, [(1, " ".join(item))], ITEMS)).collect()
+    assert Counter(quotations[leak.doc_id][0] for leak in leaks) == dict.fromkeys(range(13, 21), 24 * 16)
+
+
 def test_blocks_of_a_benchmark_share_their_scans_of_the_corpus(spark):
     rows_read = spark.sparkContext.accumulator(0)
 

@@ -1,8 +1,9 @@
 """Finding benchmark items, quoted or paraphrased, in a corpus.
 
 Documents and items are cut into overlapping passages and placed in a latent semantic space. Wherever a
-document's passage has a high cosine with an item's, the words around it are aligned with the item by their
-longest common subsequence, and searched for the item's answer. Nothing but the findings is shuffled.
+document's passage has a high cosine with an item's, or the two share a run of words, the words around it are aligned
+with the item by their longest common subsequence, and searched for the item's answer. Runs are looked up by their
+hashes, because a short quotation can have any cosine with the passage around it. No document is shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wagewright.llm.documents import ROW_KEY, join_findings, keyed_texts, text_of
 from wagewright.llm.latent import Vocabulary, Weighting, learn_spaces, overlapping
-from wagewright.llm.tasks import Batches, map_batches, offsets_of, run_starts, text_slices
+from wagewright.llm.tasks import Batches, expand, map_batches, offsets_of, run_starts, text_slices
 from wagewright.llm.words import hash_words, positions_in
 from wagewright.schema import quote
 from wagewright.sources.folders import stage
@@ -28,6 +29,7 @@ from wagewright.sources.tables import literal_table
 
 _LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, lcs_share double, has_answer boolean"
 _PASSAGES_AT_ONCE = 1024
+_RUN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class LeakSearch:
     * ``min_share``: makes a leak, as the IDF-weighted share of the item that the common subsequence covers.
       ``min_share_with_answer`` is enough if the answer stands there too. Either way ``min_common_words``, or
       all words of a shorter item, must be found in order.
-    * ``min_run_words``: so many common words without a gap make a candidate a leak, however small their share.
+    * ``min_run_words``: so many common words without a gap are always a leak, whatever their cosine and share.
     * ``min_item_words``: shorter items cannot be told from ordinary text and are not searched for.
     * ``excerpt_words``: a longer item is cut into equal excerpts, any of which is a leak.
     * ``closing_words``: how many of an item's last words stand for its answer if it is given none.
@@ -67,11 +69,15 @@ class LeakSearch:
 
 
 class Excerpt(NamedTuple):
-    """A benchmark item, or a stretch of a long one, and its answer, as hashed words or as terms."""
+    """A benchmark item, or a stretch of a long one, and its answer, as hashed words or as terms.
+
+    ``extended`` is the ``words`` and enough of the item's next ones to finish any run that begins among them.
+    """
 
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
+    extended: np.ndarray
 
 
 def find_leaks(
@@ -146,12 +152,17 @@ class BenchmarkIndex:
 
     def __init__(self, excerpts: list[Excerpt], corpus: DataFrame, search: LeakSearch) -> None:
         self._search, self._stride = search, search.passage_words // 2
-        hashes = [words for excerpt in excerpts for words in (excerpt.words, excerpt.answer)]
+        hashes = [words for excerpt in excerpts for words in (excerpt.words, excerpt.answer, excerpt.extended)]
         vocabulary = Vocabulary(np.unique(np.concatenate(hashes)))
         terms = np.split(positions_in(vocabulary.words, np.concatenate(hashes)), np.cumsum(list(map(len, hashes))))
-        self._excerpts = list(map(Excerpt, [excerpt.item_id for excerpt in excerpts], terms[::2], terms[1::2]))
+        self._excerpts = [Excerpt(excerpt.item_id, *terms[3 * at : 3 * at + 3]) for at, excerpt in enumerate(excerpts)]
+
+        runs = [_hash_runs(excerpt.extended, search.min_run_words) for excerpt in excerpts]
+        self._runs, counts = np.unique(np.concatenate(runs), return_counts=True)
+        self._run_offsets = offsets_of(counts)
+        self._run_sources = np.column_stack(expand(list(map(len, runs))))[np.argsort(np.concatenate(runs))]
 
-        words = np.concatenate(hashes[::2]), offsets_of(list(map(len, hashes[::2])))
+        words = np.concatenate(hashes[::3]), offsets_of(list(map(len, hashes[::3])))
         halves, row_offsets = vocabulary.lay_out(*words, self._stride, min_rows=2)
         self._excerpt_of, firsts = overlapping(row_offsets)
         self._rows_before = firsts - row_offsets[self._excerpt_of]
@@ -172,13 +183,14 @@ class BenchmarkIndex:
         """The row, item id, share and answer check of the leaks in ``texts``, possibly more than once each."""
         words = hash_words(texts)
         halves, row_offsets = self._weighting.vocabulary.lay_out(words.hashes, words.offsets, self._stride, min_rows=2)
-        candidates = self._candidates(halves, row_offsets)
+        quoting = self._quoting(words.hashes, words.offsets, row_offsets)
+        candidates = np.unique(np.vstack([self._candidates(halves, row_offsets), *quoting]), axis=0)
         bounds = row_offsets[:, None] * self._stride
         cuts = np.union1d(run_starts(candidates[:, 0]), np.arange(0, len(candidates), _PASSAGES_AT_ONCE))
         for group in np.split(candidates, cuts)[1:]:
             excerpt, rows, starts = self._excerpts[group[0, 0]], group[:, 1], group[:, 2] * self._stride
             margin = self._search.passage_words + len(excerpt.words) // 4
-            places = starts[:, None] + np.arange(-margin, len(excerpt.words) + margin + len(excerpt.answer))
+            places = starts[:, None] + np.arange(-margin, len(excerpt.extended) + margin + len(excerpt.answer))
             inside = (places >= bounds[rows]) & (places < bounds[rows + 1])
             regions = np.where(inside, halves.take(places, mode="clip"), -1)
             for position, share, has_answer in self._check(excerpt, regions):
@@ -200,13 +212,29 @@ class BenchmarkIndex:
                 triples.append(np.column_stack([self._excerpt_of[members[member]], texts[start + passage], begins]))
         return np.unique(np.vstack(triples), axis=0)
 
+    def _quoting(self, hashes: np.ndarray, offsets: np.ndarray, row_offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Triples as in ``_candidates`` for every run of ``min_run_words`` that a text shares with an excerpt."""
+        length = self._search.min_run_words
+        runs = positions_in(self._runs, _hash_runs(hashes, length))
+        places = np.flatnonzero(runs < len(self._runs))
+        texts = np.searchsorted(offsets, places, side="right") - 1
+        hits = np.flatnonzero(places + length <= offsets[texts + 1])
+        for start in range(0, len(hits), _PASSAGES_AT_ONCE):
+            part = hits[start : start + _PASSAGES_AT_ONCE]
+            shared = runs[places[part]]
+            hit, position = expand(self._run_offsets[shared + 1] - self._run_offsets[shared])
+            excerpts, words_before = self._run_sources[self._run_offsets[shared[hit]] + position].T
+            text, place = texts[part[hit]], places[part[hit]]
+            begins = row_offsets[text] + (place - offsets[text] - words_before) // self._stride
+            yield np.unique(np.column_stack([excerpts, text, begins]), axis=0)
+
     def _check(self, excerpt: Excerpt, regions: np.ndarray) -> Iterator[tuple[int, float, bool]]:
         """The position, share and answer check of the ``regions`` that leak the excerpt."""
         search, weights = self._search, np.rint(1000 * (1 + self._weighting.idf[excerpt.words])).astype(np.int64)
-        matches = excerpt.words[:, None, None] == regions
+        matches = excerpt.extended[:, None, None] == regions
+        quoted, matches = has_unbroken_run(matches, search.min_run_words), matches[: len(weights)]
         # A subsequence cannot weigh more than the words present in any order, which are quicker to find.
         present = weights @ matches.any(axis=2) / weights.sum()
-        quoted = has_unbroken_run(matches, search.min_run_words)
         positions = np.flatnonzero(quoted | (present >= min(search.min_share, search.min_share_with_answer)))
         if not len(positions):
             return
@@ -219,6 +247,15 @@ class BenchmarkIndex:
         yield from zip(positions[leaks], shares[leaks].tolist(), answered[leaks].tolist())
 
 
+def _hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` hashed words in succession."""
+    runs = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for start in range(length):
+        runs *= _RUN_MULTIPLIER
+        runs += hashes[start : start + len(runs)]
+    return runs
+
+
 def _search_for(texts: DataFrame, excerpts: list[Excerpt], search: LeakSearch) -> DataFrame:
     index = texts.sparkSession.sparkContext.broadcast(BenchmarkIndex(excerpts, texts, search))
 
@@ -254,5 +291,6 @@ def _excerpts(item_id: int | None, text: str, answer: str, search: LeakSearch) -
     words = hash_words(pa.array([text, answer]))
     question, stated = np.split(words.hashes, words.offsets[1:2])
     if len(question) >= max(search.min_item_words, 1):
-        for part in np.array_split(question, -(-len(question) // search.excerpt_words)):
-            yield Excerpt(item_id, part, stated if len(stated) else part[-search.closing_words :])
+        for places in np.array_split(np.arange(len(question)), -(-len(question) // search.excerpt_words)):
+            part, extended = question[places], question[places[0] : places[-1] + search.min_run_words]
+            yield Excerpt(item_id, part, stated if len(stated) else part[-search.closing_words :], extended)
