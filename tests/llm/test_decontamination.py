@@ -1,5 +1,6 @@
 """The benchmark items here are made up for the test."""
 
+import cProfile
 import random
 from collections import Counter
 from functools import cache
@@ -18,6 +19,7 @@ from wagewright.llm.decontamination import (
     find_leaks,
 )
 from wagewright.llm.latent import LatentSpace, Vocabulary, Weighting, randomized_svds
+from wagewright.llm.words import hash_words
 from wagewright.sources.tables import read_table
 
 ITEMS = "item_id bigint, text string"
@@ -122,6 +124,14 @@ def test_blocks_of_a_benchmark_share_their_scans_of_the_corpus(spark):
     assert rows_read.value == 3 * len(items)
 
 
+def test_benchmark_is_hashed_in_tasks(spark):
+    items = [(at, prose(30, at)) for at in range(8)] + [(None, prose(30, 8))]
+    with cProfile.Profile() as profile:
+        leaks = find_leaks(documents(spark, items), documents(spark, items, ITEMS))
+    assert hash_words.__code__ not in [call.code for call in profile.getstats()]
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(at, at) for at, _ in items])
+
+
 def test_answer_decides_a_loose_paraphrase_and_rows_are_judged_by_their_own_text(spark):
     question = "Which river rises in the northern hills, passes four old mills and reaches the sea beside our harbour?"
     loose = "Which stream starts in the northern hills, passes some old mills and meets the sea near town?"

@@ -28,6 +28,7 @@ from wagewright.sources.folders import stage
 from wagewright.sources.tables import literal_table
 
 _LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, lcs_share double, has_answer boolean"
+_EXCERPT_SCHEMA = "item_id bigint, words binary, answer binary, extended binary"
 _PASSAGES_AT_ONCE = 1024
 _RUN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -271,25 +272,31 @@ def _search_for(texts: DataFrame, excerpts: list[Excerpt], search: LeakSearch) -
 
 
 def _portions(benchmark: DataFrame, answer_column: str | None, search: LeakSearch) -> Iterator[list[Excerpt]]:
-    """The benchmark's excerpts in a fixed order, streamed in portions of about ``blocks_per_scan`` blocks."""
+    """The benchmark's excerpts, cut in tasks and fetched in fixed portions of about ``blocks_per_scan`` blocks."""
     answer = text_of(benchmark, answer_column) if answer_column else F.lit("")
     items = benchmark.select(benchmark["item_id"].cast("bigint"), text_of(benchmark, "text"), answer)
     items = items.toDF("item_id", "text", "answer").distinct()
-    portion, passages = [], 0
-    for item in items.orderBy(*items.columns).toLocalIterator():
-        for excerpt in _excerpts(*item, search):
-            if passages >= search.block_passages * search.blocks_per_scan:
-                yield portion
-                portion, passages = [], 0
-            portion.append(excerpt)
-            passages += max((len(excerpt.words) - 1) // (search.passage_words // 2), 1)
-    if portion:
-        yield portion
-
-
-def _excerpts(item_id: int | None, text: str, answer: str, search: LeakSearch) -> Iterator[Excerpt]:
-    words = hash_words(pa.array([text, answer]))
-    question, stated = np.split(words.hashes, words.offsets[1:2])
+
+    def cut_items(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            hashed = (hash_words(batch[name]) for name in ("text", "answer"))
+            rows = zip(batch["item_id"].to_pylist(), *(np.split(words.hashes, words.offsets[1:-1]) for words in hashed))
+            if excerpts := [excerpt for row in rows for excerpt in _excerpts(*row, search)]:
+                item_ids, *columns = zip(*excerpts)
+                packed = [pa.array([words.tobytes() for words in column], pa.binary()) for column in columns]
+                yield pa.record_batch([pa.array(item_ids, pa.int64()), *packed], list(Excerpt._fields))
+
+    stored = stage(map_batches(items, cut_items, _EXCERPT_SCHEMA), "benchmark-excerpts")
+    passages = f"greatest((length(words) div 8 - 1) div {search.passage_words // 2}, 1)"
+    (total,) = stored.selectExpr(f"coalesce(sum({passages}), 0)").first()
+    count = -(-total // (search.block_passages * search.blocks_per_scan))
+    for number in range(count):
+        portion = stored.where(F.pmod(F.xxhash64(*stored.columns), count) == number).toArrow()
+        if rows := portion.sort_by([(name, "ascending") for name in stored.columns]).to_pylist():
+            yield [Excerpt(row.pop("item_id"), *(np.frombuffer(b, np.uint64) for b in row.values())) for row in rows]
+
+
+def _excerpts(item_id: int | None, question: np.ndarray, stated: np.ndarray, search: LeakSearch) -> Iterator[Excerpt]:
     if len(question) >= max(search.min_item_words, 1):
         for places in np.array_split(np.arange(len(question)), -(-len(question) // search.excerpt_words)):
             part, extended = question[places], question[places[0] : places[-1] + search.min_run_words]
