@@ -61,6 +61,17 @@ def test_random_strings_are_exposed_by_their_tokens(scan):
     assert sum(exposed) >= 0.97 * len(keys) and exposed[-1]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase], ids=["lower", "upper"])
+@pytest.mark.parametrize("form", ["{}", "sk_live_{}", "{}42"])
+def test_keys_of_a_single_case_are_exposed_by_their_tokens(scan, letters, form):
+    # These keys are made up for the test.
+    draw = random.Random(3)
+    keys = [form.format("".join(draw.choices(letters, k=40))) for _ in range(200)]
+    found = scan([f"use ({key}) here" for key in keys])
+    exposed = sum([span[:3] for span in spans] == [("random", 5, 5 + len(key))] for key, spans in zip(keys, found))
+    assert exposed >= 0.95 * len(keys)
+
+
 def test_words_digests_and_identifiers_are_not_called_random(scan):
     digest = hashlib.sha256(b"made up")
     harmless = [

@@ -50,6 +50,8 @@ _KNOWN_FORMS = re.compile(
 )
 # A word, number or camelCase name: what identifiers, paths and dates have between their separators.
 _NAME_PART = re.compile(r"(?:[A-Z]+|[A-Z]?[a-z]+|[a-z]*(?:[A-Z]{1,5}[a-z]{2,})+)?[0-9]*|[0-9]+[A-Za-z]{1,2}[0-9]*")
+# Few words are so long, so only its tokens can tell such a run of letters from a key.
+_LONG_RUN = re.compile(r"[a-z]{16}|[A-Z]{16}")
 _SEPARATORS = re.compile(r"[+/_=-]")
 _CANDIDATE_CHARACTER = r"[A-Za-z0-9+/_-]"
 
@@ -129,11 +131,14 @@ def _rate_unknown_strings(text: str, pattern: str, found: list[Span], encoding:
 def _is_known_form(string: str) -> bool:
     """Whether the string is a digest or an identifier, or a path made of such."""
     return bool(_KNOWN_FORMS.fullmatch(string)) or all(
-        _KNOWN_FORMS.fullmatch(segment) or all(map(_NAME_PART.fullmatch, _SEPARATORS.split(segment)))
-        for segment in string.split("/")
+        _KNOWN_FORMS.fullmatch(segment) or _is_name(segment) for segment in string.split("/")
     )
 
 
+def _is_name(segment: str) -> bool:
+    return not _LONG_RUN.search(segment) and all(map(_NAME_PART.fullmatch, _SEPARATORS.split(segment)))
+
+
 def _count_tokens(string: str, encoding: tiktoken.Encoding) -> int:
     """Counted in stretches, because merging takes more than linear time in the length of a word."""
     starts = range(0, len(string), _ENCODED_AT_ONCE)
