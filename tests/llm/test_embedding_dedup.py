@@ -108,6 +108,18 @@ def test_recall_at_the_threshold_against_brute_force(spark):
     assert sum(row.n_links for row in found) >= 0.97 * sum(truth[1] for truth in exact)
 
 
+def test_recall_holds_at_the_rim_of_crowds(spark):
+    draw, linking = np.random.default_rng(6), math.acos(0.9)
+    centres = unit(draw.normal(size=(400, 64)))
+    sideways = turned(centres, 0, draw)
+    # On one great circle: an outsider at either end, and two tight halves of a crowd, each linking with only one.
+    angles = linking * np.concatenate([[-0.995, 1.235], np.linspace(0, 0.002, 10), np.linspace(0.238, 0.24, 10)])
+    vectors = np.vstack([math.cos(angle) * centres + math.sin(angle) * sideways for angle in angles])
+    found = embedding_groups(documents(spark, enumerate(vectors.tolist()), VECTORS), cell_rows=4)
+    links = [row.n_links for row in found.where("vec_id < 800").collect()]
+    assert max(links) == 10 and sum(links) >= 0.99 * 10 * len(links)
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_with_their_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, -0.0]), (21, [1e-300, 0.0])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -62,7 +63,8 @@ def embedding_groups(
     Equal vectors are searched once, and so is a crowd of near copies, whose members are compared one by one only
     with vectors about the threshold away. A vector first visits its cells as a coarse code, and goes in full only
     to those where the code cannot rule out a link. Pairs never leave the task that verifies them: it reports a
-    count and one spanning edge per vector.
+    count and one spanning edge per vector. Leaders lie further apart than their members may, so the tables are
+    sized for the linking angle plus the radii of the two widest crowds.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
@@ -74,7 +76,11 @@ def embedding_groups(
     nodes = stage(_locate(distinct.withColumn("node", F.monotonically_increasing_id()), lattice), "vector-cells")
 
     members = stage(_crowd_members(nodes, threshold, crowded_rows=4 * cell_rows), "crowd-members")
-    visits = _promising_visits(_searched(nodes, members), lattice, threshold, tile_rows)
+    searched = _searched(nodes, members)
+    widened = LatticeHash.sized_for(estimate, _leader_cosine(members, threshold), recall, cell_rows, probes)
+    if widened.tables > lattice.tables:
+        lattice, searched = widened, stage(_locate(searched.drop("cells", "code", "blur"), widened), "leader-cells")
+    visits = _promising_visits(searched, lattice, threshold, tile_rows)
     verify = partial(link_in_cell, lattice, threshold)
     found = stage(compare_in_tiles(visits, verify, FINDINGS, tile_rows), "vector-links")
     shared, undecided = found.where("links IS NOT NULL"), found.where("links IS NULL")
@@ -145,6 +151,12 @@ def _searched(located: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _leader_cosine(members: DataFrame, threshold: float) -> float:
+    """The lowest cosine between two searched vectors that stand for a linked pair."""
+    widest = members.groupBy("leader").agg(F.max("angle").alias("radius")).orderBy(F.desc("radius")).take(2)
+    return math.cos(math.acos(threshold) + sum(crowd.radius for crowd in widest))
+
+
 def _promising_visits(searched: DataFrame, lattice: LatticeHash, threshold: float, tile_rows: int) -> DataFrame:
     """Every vector once for each cell that it lies in or probes, and where by the codes it may have a link."""
     per_table = lattice.probes + 1
