@@ -22,9 +22,9 @@ SHAPES = [
 ]
 
 
-def shaped_by_hand(text):
+def shaped_by_hand(text, whole_match=False):
     spans = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -93,9 +93,26 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 def test_query_digests_the_spans(spark, medium_data):
     expected = []
     for row in read_table(spark, medium_data, "documents").collect():
-        spans = shaped_by_hand(row.text)
+        spans = shaped_by_hand(row.text, whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in SHAPES]
         expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
     assert any(row[5] for row in expected)
     assert_same_rows(queries.secret_spans(spark, medium_data), expected)
+
+
+def test_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ('é🌳 "Password" : "hunter22"', 1, 0, 0, "assign:4:25"),
+        ("token=" + "c0ffee" * 4, 1, 0, 1, "assign:0:30,hex:6:30"),
+        ("AKIA" + "X" * 11 + "TOKEN=abcdef", 1, 1, 0, "access:0:20,assign:15:27"),
+        ("password=short", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)

@@ -41,10 +41,17 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document, the secrets of each kind, a digest of those found by pattern, and all as ``kind:start:end``."""
+    """Per document, the secrets of each kind, a digest of those found by pattern, and all as ``kind:start:end``.
+
+    Each span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
     docs = read_table(spark, data_dir, "documents")
     found = secret_scan.find_secrets(docs, vocabulary_path(RANK_FILE, tokenizer_dir))
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*secret_scan.PATTERNS, secret_scan.RANDOM]), span["kind"]).alias("rank")
+        return F.struct(span["match_start"].alias("start"), rank, span["kind"].alias("kind"), span["end"].alias("end"))
+
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
@@ -52,7 +59,7 @@ def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
     by_pattern = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM)
-    return found.select(
+    return found.withColumn("spans", F.sort_array(F.transform("spans", whole_match))).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

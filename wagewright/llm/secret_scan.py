@@ -64,10 +64,12 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
-    chars_per_token: float | None = None
+    chars_per_token: float | None
+    match_start: int
 
 
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chars_per_token": pa.float64()})
+_SPAN_FIELDS = "kind: string, start: bigint, end: bigint, chars_per_token: double, match_start: bigint"
+_SPAN_TYPE = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]))
 
 
 def find_secrets(
@@ -85,6 +87,8 @@ def find_secrets(
     ``min_length`` characters or more, is no known digest or identifier, and takes fewer than
     ``max_chars_per_token`` under the tiktoken rank file at ``vocabulary_path``. It carries that ratio.
 
+    ``match_start`` is where the whole match begins: at the name of an assignment, and otherwise at ``start``.
+
     Null and empty texts have no spans. Ids are passed through, null and repeated ones too. Nothing is shuffled.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
@@ -103,7 +107,7 @@ def find_secrets(
                 spans[row] = sorted([*spans[row], *random], key=_start)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN_TYPE))})
 
-    schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, chars_per_token: double>>"
+    schema = f"doc_id bigint, spans array<struct<{_SPAN_FIELDS}>>"
     return map_batches(id_and_text(docs, id_column, text_column), scan, schema)
 
 
@@ -116,7 +120,7 @@ def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 def _shaped_spans(text: str, kind: str) -> Iterator[Span]:
     for match in re.finditer(PATTERNS[kind], text, re.ASCII):
         if len(match[1]) >= MIN_ASSIGNED_LENGTH:
-            yield Span(kind, *match.span(1))
+            yield Span(kind, *match.span(1), None, match.start())
 
 
 def _rate_unknown_strings(text: str, pattern: str, found: list[Span], encoding: tiktoken.Encoding) -> Iterator[Span]:
@@ -125,7 +129,7 @@ def _rate_unknown_strings(text: str, pattern: str, found: list[Span], encoding:
     for match in re.finditer(pattern, text):
         overlaps = reach[bisect_left(found, match.end(), key=_start)] > match.start()
         if not overlaps and not _is_known_form(match[0]):
-            yield Span(RANDOM, *match.span(), len(match[0]) / _count_tokens(match[0], encoding))
+            yield Span(RANDOM, *match.span(), len(match[0]) / _count_tokens(match[0], encoding), match.start())
 
 
 def _is_known_form(string: str) -> bool:
