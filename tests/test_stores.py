@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.comparing import assert_same_rows
 from wagewright.operators.features import add_features
+from wagewright.operators.processing import count_copies, process_postings
+from wagewright.plans import full_run
 from wagewright.plans.full_run import run_full_analysis
 from wagewright.plans.kpi_report import report_from_table
 from wagewright.plans.process import process_postings_table
@@ -178,6 +180,20 @@ def test_full_run_reads_the_descriptions_twice_and_does_not_overwrite_its_source
     assert spark.table(source).count() == 300
 
 
+def test_full_run_groups_only_the_rows_that_have_copies(spark, tmp_path, monkeypatch):
+    grouped = []
+    monkeypatch.setattr(full_run, "count_copies", lambda rows: grouped.append(rows) or count_copies(rows))
+    raw = made_up.table(spark, [made_up.posting(job_id=job_id) for job_id in [*range(200), 7, 7, None, None]])
+    target = f"{new_work_database(spark)}.processed"
+    with catalog_view(raw) as source:
+        summary = run_full_analysis(spark, source, target, str(tmp_path))
+    assert [rows.count() for rows in grouped] == [5]
+    assert (summary.raw_rows, summary.duplicates_removed, summary.final_rows) == (204, 3, 201)
+    assert_same_rows(spark.table(target), process_postings(raw).drop(*summary.dropped_columns))
+    for stored in (spark.table(target), spark.read.parquet(str(tmp_path / "postings_parquet"))):
+        assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
 def test_versioned_table_through_updates_snapshots_and_a_stop(spark, tmp_path):
     def open_table():
         return VersionedTable(spark, str(tmp_path), ["key"], max_changes=2)

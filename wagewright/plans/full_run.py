@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewright.operators.cleaning import standardize_names
+from wagewright.operators.copies import repeated_hashes, split_off_suspects, with_row_hash
 from wagewright.operators.processing import COPIES, count_copies, processed_with_copies
 from wagewright.operators.pruning import without_columns
 from wagewright.plans.explore import explore_table
@@ -16,6 +18,9 @@ from wagewright.sources.folders import join_path, stage
 from wagewright.sources.tables import save_table, scan_table
 from wagewright.together import run_together
 
+# The run writes the postings as Parquet three times, so a dense codec pays.
+_CODEC = "zstd"
+
 
 def run_full_analysis(spark: SparkSession, source_table: str, target_table: str, output: str) -> ProcessingReport:
     """Analyse ``source_table``, overwrite the managed ``target_table``, and return the closing summary.
@@ -24,26 +29,26 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
     before sparse columns are dropped, the final rows as ``postings_parquet`` and ``postings_csv``, and
     last the ``summary``. A rerun, also after a stop, replaces each of them.
 
-    The source is scanned in full twice: for its statistics, and to store its distinct rows with their
-    number of copies. Everything else is taken from those, so copies are removed only once.
+    The source is scanned in full twice: for its statistics, and to store its rows and count their
+    copies. Everything else is taken from those, so copies are compared only once.
     """
     source = scan_table(spark, source_table)
     raw = standardize_names(source)
     # A table that cannot be processed should fail before any earlier output is replaced.
     require_salary_bounds(raw)
-    counted = stage(count_copies(raw), "distinct-postings")
+    counted = _stage_counted(raw)
     # None of the source's rows are added, but naming it keeps Spark from taking the source as the target.
     distinct = counted.drop(COPIES).union(raw.where("false"))
     processed = processed_with_copies(distinct)
 
     def save_and_export() -> ProcessingReport:
         measured = measure_processing(raw, counted=counted)
-        save_table(without_columns(processed, measured.dropped_columns), target_table)
+        save_table(without_columns(processed, measured.dropped_columns), target_table, _CODEC)
         # Exporting from the saved table cleans only once, and gives all three the same rows.
         final = scan_table(spark, target_table)
         run_together(
             spark,
-            lambda: write_parquet(final, join_path(output, "postings_parquet")),
+            lambda: write_parquet(final, join_path(output, "postings_parquet"), compression=_CODEC),
             lambda: write_csv(final, join_path(output, "postings_csv")),
         )
         return measured
@@ -58,3 +63,11 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
     summary, *_ = run_together(spark, save_and_export, profile, report)
     write_parquet(summary.as_table(spark), join_path(output, "summary"))
     return summary
+
+
+def _stage_counted(raw: DataFrame) -> DataFrame:
+    """The rows of ``count_copies(raw)`` for several readers, from one scan and a shuffle of the likely copies alone."""
+    hashed = stage(with_row_hash(raw), "hashed-postings", _CODEC)
+    single, suspects = split_off_suspects(hashed, stage(repeated_hashes(hashed), "repeated-hashes"))
+    counted = stage(count_copies(suspects), "repeated-postings", _CODEC)
+    return single.withColumn(COPIES, F.lit(1).cast("bigint")).union(counted)

@@ -36,13 +36,14 @@ REPLACE_AND_MARK = {
 }
 
 
-def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
     """Replace ``folder`` with the rows of ``df``, in one subfolder per value of ``partition_by``.
 
     Rows are not shuffled by those columns: that would hand a dominant value to a single task.
+    ``compression`` names a codec to use instead of the session's.
     """
     require_replaceable(df.sparkSession, folder)
-    df.write.options(**REPLACE_AND_MARK).parquet(folder, "overwrite", list(partition_by) or None)
+    df.write.options(**REPLACE_AND_MARK).parquet(folder, "overwrite", list(partition_by) or None, compression)
 
 
 def write_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:

@@ -53,13 +53,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a work folder as Parquet and read it back.
 
     Meant for row-level data with several readers: it is compressed, and each reads only its columns.
+    ``compression`` names a codec to use instead of the session's.
     """
     folder = new_work_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -57,17 +57,20 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(table, schema)
 
 
-def save_table(df: DataFrame, name: str) -> None:
+def save_table(df: DataFrame, name: str, compression: str | None = None) -> None:
     """Create or overwrite the managed table ``name``, whatever columns it had before.
 
     The rows are written to a draft table, which takes the name only once it is complete. A run that fails
     before then leaves the old rows in place. A table that ``df`` reads from is not overwritten.
+    ``compression`` names a codec to use instead of the session's.
     """
     spark = df.sparkSession
     database, short_name = re.fullmatch(r"(.*?)(`(?:[^`]|``)+`|[^.`]+)", name).groups()
     plain_name = short_name.strip("`").lower()
     draft = database + quote(f"{plain_name}_draft_{uuid.uuid4().hex}")
     definition = df.where("false").write.mode("overwrite")
+    if compression:
+        definition = definition.option("compression", compression)
     definition.saveAsTable(draft)
     try:
         draft_folder = _table_folder(spark, draft)
