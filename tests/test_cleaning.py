@@ -1,4 +1,5 @@
 import math
+import re
 from decimal import Decimal
 from itertools import product
 
@@ -6,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from wagewright.functions.identity import fingerprint
-from wagewright.operators import audits, cleaning
+from wagewright.operators import audits, cleaning, copies
 from wagewright.operators.processing import process_postings, processed_columns
 from wagewright.sources.tables import literal_table
 
@@ -93,6 +94,40 @@ def test_fingerprints_tell_rows_apart_exactly_as_grouping_does(spark, schema, ro
     assert df.select(fingerprint(df)).distinct().count() == df.distinct().count()
 
 
+def test_tasks_that_read_the_table_group_only_hashes(spark):
+    raw = spark.range(3000, numPartitions=3).selectExpr("repeat(string(id % 2900), 200) AS text")
+    distinct = cleaning.drop_duplicate_rows(raw)
+    stages = re.split("Exchange|Union", final_plan(distinct))
+    reading = [stage.partition("Range (")[0] for stage in stages if "Range (" in stage]
+    assert 1 <= len(reading) <= 3 and not any(re.search(r"Aggregate\(keys?=\[text", stage) for stage in reading)
+    assert distinct.count() == 2900
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows"),
+    [
+        ("a string, `b.c` string", list(product([None, "", "x", "X", "x ", "\xe9", "e\u0301"], repeat=2))),
+        ("a double, b int", [(0.0, 0), (-0.0, 0), (math.nan, None), (-math.nan, None), (None, 0), (0.0, None)]),
+        ("a array<double>", [([0.0],), ([-0.0],), ([1.0, None],), ([None, 1.0],), (None,)]),
+        ("a int", []),
+    ],
+    ids=["texts", "numbers", "nested", "empty"],
+)
+def test_duplicates_are_dropped_by_value_whatever_their_hashes(spark, schema, rows):
+    raw = literal_table(spark, rows + rows[-1:] * 50, schema)
+    assert_same_rows(cleaning.drop_duplicate_rows(raw), raw.distinct())
+
+
+def test_duplicates_follow_the_collation_of_their_column(spark):
+    raw = literal_table(spark, [("a",), ("A",), ("b",)], "text string")
+    assert cleaning.drop_duplicate_rows(raw.select(F.collate("text", "UTF8_LCASE"))).count() == 2
+
+
+def test_full_filter_of_repeated_hashes_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(copies, "_FILTER_WORDS", 1)
+    assert_same_rows(cleaning.drop_duplicate_rows(spark.range(900).union(spark.range(500))), spark.range(900))
+
+
 def test_audit_of_the_whole_table_adds_up(spark):
     raw = made_up.table(spark, made_up.awkward_postings(150, seed=5))
     audit = audits.cleaning_audit(raw, by=()).first()

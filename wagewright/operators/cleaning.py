@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wagewright.functions.salary import has_pay
+from wagewright.operators.copies import repeated_hashes, split_off_suspects, with_row_hash
 from wagewright.schema import SALARY_FROM, SALARY_TO, find_column, literal, quote, require_salary_bounds, string_columns
 
 # What a missing text becomes.
@@ -30,8 +31,16 @@ def standardize_names(df: DataFrame) -> DataFrame:
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows equal in every column. Copies collapse before the shuffle."""
-    return df.distinct()
+    """Keep one of each set of rows equal in every column.
+
+    Only rows whose hash may repeat are shuffled and compared, so no task holds all the rows that it reads.
+    For that a batch is read three times, and must give the same rows each time: store a random or costly one first.
+    """
+    if df.isStreaming:
+        return df.distinct()
+    hashed = with_row_hash(df)
+    single, suspects = split_off_suspects(hashed, repeated_hashes(hashed))
+    return single.union(suspects.distinct())
 
 
 def fill_salaries(df: DataFrame, value: float = 0) -> DataFrame:

@@ -51,8 +51,8 @@ def process_postings_table(
     """Create or overwrite the managed ``target_table`` with the processed rows of ``source_table``.
 
     Raises ValueError, before anything is written, if a salary column is absent or two names collide.
-    The source is read twice and cached never: once to find the sparse columns, shuffling fingerprints
-    only, and once to write.
+    The source is never cached. It is read once to find the sparse columns, shuffling fingerprints
+    only, and then by ``drop_duplicate_rows`` to write.
     """
     raw = standardize_names(scan_table(spark, source_table))
     report = measure_processing(raw, max_null_pct)
