publish_dashboard_table: hold fewer subtotal rows in each task

Symptom: Task memory grew with the table, so the dashboard job spills on large inputs.
Evidence: Spark sized tasks before their rows were repeated for all 16 subtotals, and each task then kept the repeated, fully labelled rows in a hash table. On 800,000 postings the histogram and the job count shuffled 5.0 and 7.0 million such rows, and one task peaked at 269 MB.
Fix: Size tasks by the repeated rows and add the labels last. Repeat histogram rows 8 times, since a midpoint has one level, repeat job ids only for jobs that lie in several cells, and slice only the cells that are too large for a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1885 -> 1067 s, shuffle 7.02 -> 2.67 GB, spill 0.65 -> 0.00 GB, read 1.53 -> 1.40 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 889 -> 235 MB; at 6 GB of input CPU 10552 -> 3155 s, shuffle 25.61 -> 13.06 GB, spill 7.00 -> 0.00 GB, read 7.18 -> 7.64 GB, longest task 164 -> 13 s, peak JVM execution memory of a task 2047 -> 772 MB; with hot keys, at 1 GB of input CPU 2118 -> 910 s, shuffle 7.03 -> 2.68 GB, spill 0.65 -> 0.00 GB, read 1.53 -> 1.40 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 889 -> 235 MB.

@@ -32,10 +32,13 @@ def median_salary(postings: DataFrame, by: Sequence[str] = BY_CATEGORY) -> DataF
     return histogram_median(pay_histogram(postings, by), by)
 
 
-def histogram_median(histogram: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
-    """``median_salary``, and ``others`` aggregated beside it, for callers that already have the ``pay_histogram``."""
+def histogram_median(histogram: DataFrame, by: Sequence[str], *others: Column, slices: int | None = None) -> DataFrame:
+    """``median_salary``, and ``others`` aggregated beside it, for callers that already have the ``pay_histogram``.
+
+    One that has also measured its groups can give the ``slices`` for ``running_total``.
+    """
     middle = (_value_at("(group_total + 1) DIV 2") + _value_at("group_total DIV 2 + 1")) / 2
-    return _summarize(histogram, by, middle.alias("median_salary"), *others)
+    return _summarize(histogram, by, middle.alias("median_salary"), *others, slices=slices)
 
 
 def trimmed_mean_salary(postings: DataFrame, by: Sequence[str] = BY_CATEGORY, fraction: float = 0.1) -> DataFrame:
@@ -84,9 +87,9 @@ def approx_salary_quantiles(
     return sketched.selectExpr(*keys, "job_count", *percentiles)
 
 
-def _summarize(histogram: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+def _summarize(histogram: DataFrame, by: Sequence[str], *aggregates: Column, slices: int | None = None) -> DataFrame:
     """Aggregate a histogram whose rows know the positions they take in their sorted group."""
-    positioned = running_total(histogram, by, [MIDPOINT], F.col(FREQUENCY))
+    positioned = running_total(histogram, by, [MIDPOINT], F.col(FREQUENCY), slices)
     job_count = F.expr(f"coalesce(sum({FREQUENCY}), 0) AS job_count")
     return positioned.groupBy(*map(quote, by)).agg(job_count, *aggregates)
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import compress, product
+import math
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.operators.cleaning import UNKNOWN
+from wagewright.operators.joins import broadcast_if_small, null_safe_join
 from wagewright.operators.processing import processed_columns
 from wagewright.operators.robust import FREQUENCY, histogram_median
+from wagewright.operators.running import MAX_GROUP_ROWS
 from wagewright.schema import MIDPOINT
 from wagewright.sources.folders import stage
 from wagewright.sources.tables import save_table, scan_table
@@ -19,6 +23,10 @@ DIMENSIONS = ("posting_year", "agency", "job_category", "salary_level")
 ALL = "All"
 
 _CELL = ["grouped_by", *DIMENSIONS]
+_LEVEL = "salary_level"
+_BESIDE_LEVEL = [name for name in DIMENSIONS if name != _LEVEL]
+# About how many rows a task groups or sorts, counted after they are repeated for the subtotals.
+_TASK_ROWS = MAX_GROUP_ROWS
 
 
 def publish_dashboard_table(raw: DataFrame, target_table: str) -> DataFrame:
@@ -37,21 +45,72 @@ def dashboard_table(raw: DataFrame) -> DataFrame:
     year = F.coalesce(F.lpad(F.col("posting_year").cast("string"), 4, "0"), F.lit(UNKNOWN))
     postings = stage(postings.withColumn("posting_year", year), "dashboard-postings")
 
-    finest = postings.groupBy(*DIMENSIONS, MIDPOINT).agg(F.count("*").alias(FREQUENCY))
-    histogram = _in_every_subtotal(finest).groupBy(*_CELL, MIDPOINT).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+    # Spark's size estimate leaves out the subtotals, and would have it broadcast a row for every cell.
+    cells = _pay_per_cell(postings).join(_jobs_per_cell(postings).hint("merge"), _CELL, "left")
+    jobs = F.expr("coalesce(distinct_jobs, 0) AS distinct_jobs")
+    return cells.select(*_CELL, "job_count", jobs, "avg_salary", "median_salary")
+
+
+def _pay_per_cell(postings: DataFrame) -> DataFrame:
+    """Each cell's postings with their mean and median pay."""
+    # A midpoint has one level, so summing over the levels merges no histogram rows and can wait until the sort.
+    midpoints = postings.select(*DIMENSIONS, MIDPOINT, F.lit(1).alias(FREQUENCY))
+    histogram = stage(_subtotal_frequencies(midpoints, MIDPOINT, _BESIDE_LEVEL), "dashboard-histogram")
+
+    # The few cells that are too large for one task are sliced apart from all the others.
+    sizes = histogram.groupBy(*_BESIDE_LEVEL).count()
+    crowded = broadcast_if_small(stage(sizes.where(F.col("count") > MAX_GROUP_ROWS), "dashboard-crowded-cells"))
+    small, large = (null_safe_join(histogram, crowded, _BESIDE_LEVEL, how) for how in ("left_anti", "left_semi"))
+    small = small.repartition(_tasks_needed(histogram, [_LEVEL]), *_BESIDE_LEVEL)
+
     mean = F.expr(f"sum({MIDPOINT} * {FREQUENCY}) / sum({FREQUENCY}) AS avg_salary")
-    pay = histogram_median(stage(histogram, "dashboard-histogram"), _CELL, mean)
+    pay = histogram_median(_in_every_subtotal(small, [_LEVEL]), DIMENSIONS, mean, slices=1)
+    return _labelled(pay.union(histogram_median(_in_every_subtotal(large, [_LEVEL]), DIMENSIONS, mean)))
+
+
+def _jobs_per_cell(postings: DataFrame) -> DataFrame:
+    """The ``distinct_jobs`` of each cell that has any.
+
+    A job whose postings agree in all dimensions cannot be counted twice in a subtotal, so such jobs are
+    simply added up. Only the others keep their id, as ``spread_job``, to count once in each cell.
+    """
+    places = _in_ranges(postings.drop(MIDPOINT).where(F.col("job_id").isNotNull()), "job_id").distinct()
+    spread = places.groupBy(F.col("job_id").alias("spread_job")).count().where("count > 1")
+    marked = places.join(spread, F.col("job_id") == F.col("spread_job"), "left")
+    finest = stage(marked.groupBy(*DIMENSIONS, "spread_job").agg(F.count("*").alias(FREQUENCY)), "dashboard-jobs")
+
+    jobs = F.expr(f"sum(if(spread_job IS NULL, {FREQUENCY}, 1)) AS distinct_jobs")
+    return _labelled(_subtotal_frequencies(finest, "spread_job", DIMENSIONS)).groupBy(*_CELL).agg(jobs)
+
+
+def _subtotal_frequencies(stored: DataFrame, value: str, dimensions: Sequence[str]) -> DataFrame:
+    """The summed frequency of each ``value`` in every subtotal over ``dimensions``."""
+    repeated = _in_every_subtotal(_in_ranges(stored, value, dimensions), dimensions)
+    return repeated.groupBy(*DIMENSIONS, value).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+
+
+def _in_ranges(stored: DataFrame, value: str, dimensions: Sequence[str] = ()) -> DataFrame:
+    """The rows in small ranges of ``value``, so that those which merge when grouped meet in one task."""
+    # The origin spreads a flood of equal rows over several ranges.
+    rows = stored.withColumn("_origin", F.spark_partition_id())
+    return rows.repartitionByRange(_tasks_needed(stored, dimensions), value, *DIMENSIONS, "_origin").drop("_origin")
+
+
+def _tasks_needed(stored: DataFrame, dimensions: Sequence[str]) -> int:
+    """Enough tasks for the rows in every subtotal. Spark would size them by the rows before they are repeated."""
+    repeated_rows = stored.count() * 2 ** len(dimensions)
+    return max(math.ceil(repeated_rows / _TASK_ROWS), stored.sparkSession.sparkContext.defaultParallelism)
+
 
-    jobs = _in_every_subtotal(postings.drop(MIDPOINT).distinct())
-    counts = jobs.groupBy(*_CELL).agg(F.count_distinct("job_id").alias("distinct_jobs"))
-    return pay.join(counts, _CELL).select(*_CELL, "job_count", "distinct_jobs", "avg_salary", "median_salary")
+def _in_every_subtotal(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once for every subset of ``dimensions``, with the others null, which no cleaned value is."""
+    cells = [", ".join(values) for values in product(*[(name, "NULL") for name in dimensions])]
+    others = rows.drop(*dimensions).columns
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(dimensions)})", *others)
 
 
-def _in_every_subtotal(rows: DataFrame) -> DataFrame:
-    """Each row once for every subset of the dimensions, with the others shown as ``ALL``."""
-    cells = []
-    for chosen in product((True, False), repeat=len(DIMENSIONS)):
-        values = [name if is_chosen else f"'{ALL}'" for name, is_chosen in zip(DIMENSIONS, chosen)]
-        cells.append(", ".join([f"'{','.join(compress(DIMENSIONS, chosen))}'", *values]))
-    others = [name for name in rows.columns if name not in DIMENSIONS]
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(_CELL)})", *others)
+def _labelled(subtotals: DataFrame) -> DataFrame:
+    """Add ``grouped_by``, and show the dimensions that are summed over as ``ALL``."""
+    chosen = [F.when(F.col(name).isNotNull(), name) for name in DIMENSIONS]
+    shown = {name: F.coalesce(name, F.lit(ALL)) for name in DIMENSIONS}
+    return subtotals.withColumns({"grouped_by": F.concat_ws(",", *chosen), **shown})
