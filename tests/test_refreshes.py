@@ -144,3 +144,36 @@ def test_stored_postings_are_not_shuffled_by_a_merge_or_a_read(spark, tmp_path):
     for rows in (store.current(), newer_versions(usable_versions(delivery), table)):
         nodes = list(nodes_above_scans(final_plan(rows)))
         assert nodes and not any("Exchange" in node for node in nodes), "\n".join(nodes)
+
+
+def test_a_merge_shuffles_once_and_leaves_the_session_settings_as_they_were(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = PostingStore(session, str(tmp_path))
+    for day in range(3):
+        delivery = made_up.table(session, [made_up.arrival(at, day, job_id=at % 9) for at in range(30)], FEED_SCHEMA)
+        context.setJobGroup(f"merging-{day}", "merging a delivery")
+        store.merge(delivery, f"day-{day}")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        # One job writes the quarantine and one the store. Every shuffle is another.
+        assert len(context.statusTracker().getJobIdsForGroup(f"merging-{day}")) == 3
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_flood_of_versions_collapses_before_the_shuffle(spark, tmp_path):
+    flood = made_up.table(spark, [made_up.arrival(at, 0) for at in range(50)], FEED_SCHEMA)
+    newest = newer_versions(usable_versions(flood), versioned.VersionedTable(spark, str(tmp_path), POSTING_KEY))
+    assert "WindowGroupLimit" in final_plan(newest).partition("Exchange")[2]
+    assert_same_rows(newest.select("record_id"), [(49,)])
+
+
+def test_null_keys_repeated_rows_and_an_empty_delivery(spark, tmp_path):
+    store = PostingStore(spark, str(tmp_path))
+    extract = [made_up.posting(), made_up.posting(posting_type=None), made_up.posting(job_id=None)] * 2
+    store.merge(made_up.table(spark, extract), "extract")
+    store.merge(made_up.table(spark, [], FEED_SCHEMA), "sunday")
+    store.merge(made_up.table(spark, [made_up.arrival(7, 0, posting_type=" Unknown")] * 2, FEED_SCHEMA), "monday")
+    current = store.current().select(*POSTING_KEY, "record_id", "salary_midpoint")
+    assert_same_rows(current, [(1, "External", None, 15.0), (1, "Unknown", 7, 15.0)])
+    assert store.quarantined().count() == 2

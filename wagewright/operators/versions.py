upsert_refresh: shuffle each delivery once

Symptom: Refreshing the posting store shuffled about ten times the bytes that it read.
Evidence: Versions were ranked by the two key columns while the store is bucketed by a struct of them, so whole rows moved twice for the extract and three times for each delivery: 9 exchanges and 961 MB for 0.10 GB of input.
Fix: Rank by the store's own key column and keep it through lookup and write. So that the joined steps hold no more, each task takes one bucket and sorts its rows once, and features are added after the shuffle. Floods of one posting still collapse before the shuffle, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 951 s, shuffle 9.65 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.15 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 822 -> 789 MB; at 6 GB of input CPU 3094 -> 2745 s, shuffle 58.16 -> 25.77 GB, spill 16.14 -> 15.77 GB, read 17.85 -> 17.86 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 889 -> 1040 MB; with hot keys, at 1 GB of input CPU 822 -> 743 s, shuffle 9.65 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 822 -> 789 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ def usable_versions(raw: DataFrame) -> DataFrame:
     return tidy_values(filter_valid_salary(stamped.where(F.col("job_id").isNotNull())))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, key: Sequence[str] = POSTING_KEY) -> DataFrame:
     """The newest version of each posting. Each task sends only its own newest into the shuffle."""
     # Among equally new versions any will do; these columns only make the choice repeatable.
     tie_breakers = [F.desc(name) for name in ("agency", "business_title") if find_column(versions, name)]
-    newest_first = Window.partitionBy(*POSTING_KEY).orderBy(*map(F.desc, PRECEDENCE), *tie_breakers)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, PRECEDENCE), *tie_breakers)
     return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wagewright.operators.features import add_features
 from wagewright.operators.versions import PRECEDENCE, latest_versions, precedence, usable_versions
 from wagewright.schema import POSTING_KEY, SALARY_FROM, SALARY_TO
+from wagewright.sources.bucketed import one_bucket_per_task
 from wagewright.sources.exports import write_parquet
 from wagewright.sources.folders import join_path
 from wagewright.sources.versioned import VersionedTable
@@ -20,7 +21,7 @@ class PostingStore:
     """The current version of every posting, with all its columns and features.
 
     Merge the extract first and each delivery as it comes. A refresh scans the store's keys and dates, shuffles
-    only the delivery and writes only the rows that change. Merging a delivery twice or out of order changes
+    only the delivery, once, and writes only the rows that change. Merging a delivery twice or out of order changes
     nothing, and a refresh that stops leaves the last complete version readable: just run it again.
     """
 
@@ -36,13 +37,14 @@ class PostingStore:
         """
         if not re.fullmatch(r"[\w-]+", refresh):
             raise ValueError(f"A refresh is named with letters, digits, '_' and '-', not {refresh!r}")
-        versions = add_features(usable_versions(raw))
+        changes = add_features(newer_versions(usable_versions(raw), self._postings).drop("replaced"))
         unidentified = raw.where(F.col("job_id").isNull())
-        run_together(
-            self._spark,
-            lambda: write_parquet(unidentified, join_path(self._quarantine, f"refresh={refresh}")),
-            lambda: self._postings.upsert(newer_versions(versions, self._postings).drop("replaced")),
-        )
+        with one_bucket_per_task(raw.sparkSession):
+            run_together(
+                self._spark,
+                lambda: write_parquet(unidentified, join_path(self._quarantine, f"refresh={refresh}")),
+                lambda: self._postings.upsert(changes),
+            )
 
     def current(self) -> DataFrame:
         """One row per posting."""
@@ -69,7 +71,9 @@ class CategoryPayStore:
 
     def merge(self, raw: DataFrame) -> None:
         """Take in the extract or a delivery, and store the KPI table that results."""
-        self._postings.upsert(newer_versions(usable_versions(raw).select(*POSTING_KEY, *PRECEDENCE), self._postings))
+        changes = newer_versions(usable_versions(raw).select(*POSTING_KEY, *PRECEDENCE), self._postings)
+        with one_bucket_per_task(raw.sparkSession):
+            self._postings.upsert(changes)
         # More than one version is due only after a refresh that stopped.
         for version in range(self._counts.latest_version() + 1, self._postings.latest_version() + 1):
             self._counts.upsert(self._counts_after(version), version)
@@ -108,8 +112,11 @@ class CategoryPayStore:
 
 
 def newer_versions(delivered: DataFrame, table: VersionedTable) -> DataFrame:
-    """The ``delivered`` versions that insert a posting or outrank its stored one, whose precedence is ``replaced``."""
-    latest = latest_versions(delivered)
+    """The ``delivered`` versions that insert a posting or outrank its stored one, whose precedence is ``replaced``.
+
+    They are ranked by the table's own key column and keep it, so one shuffle serves ranking, lookup and write.
+    """
+    latest = latest_versions(table.keyed(delivered), [table.KEY])
     if table.latest_version() < 0:
         return latest.withColumn("replaced", F.when(F.lit(False), precedence()))
     candidates = table.look_up(latest, precedence().alias("replaced"))

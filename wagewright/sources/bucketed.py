@@ -17,6 +17,12 @@ from wagewright.schema import literal
 from wagewright.sources.exports import REPLACE_AND_MARK
 from wagewright.sources.folders import join_path, qualified_path, require_replaceable
 
+_ONE_BUCKET_PER_TASK = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    # A task sorts its rows by bucket only once it has this many files open.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 
 def default_buckets(spark: SparkSession) -> int:
     """As many buckets as the session has shuffle partitions, since both are sized for the same data."""
@@ -32,6 +38,23 @@ def write_bucketed(df: DataFrame, folder: str, column: str, buckets: int) -> Non
         writer.saveAsTable(name, "parquet", "overwrite", path=qualified_path(spark, folder))
 
 
+@contextmanager
+def one_bucket_per_task(spark: SparkSession) -> Iterator[None]:
+    """Settings for writing rows that their plan has already shuffled by the bucket column; restored afterwards.
+
+    Spark then drops the shuffle of ``write_bucketed``. Left alone, it would merge buckets into larger tasks
+    and have each sort its rows a second time, holding both copies at once.
+    """
+    before = {name: spark.conf.get(name) for name in _ONE_BUCKET_PER_TASK}
+    try:
+        for name, value in _ONE_BUCKET_PER_TASK.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def read_bucketed(
     spark: SparkSession, parent: str, subfolders: Sequence[str], schema: StructType, column: str, buckets: int
 ) -> DataFrame:

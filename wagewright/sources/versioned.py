@@ -44,6 +44,9 @@ class VersionedTable:
     A small table, such as a report, is quicker without ``bucketed``. A table takes one writer at a time.
     """
 
+    # Reserved for the column that ``keyed`` adds.
+    KEY = _KEY
+
     def __init__(
         self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 16, bucketed: bool = True
     ):
@@ -88,10 +91,20 @@ class VersionedTable:
         first = next(layer for layer in self._all_layers() if layer.version == version)
         return self._scan([first]).drop(_KEY, _VERSION)
 
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Add ``KEY``, the column that the table is bucketed by.
+
+        ``look_up`` and ``upsert`` keep it, so rows that were shuffled by it once need not be shuffled again.
+        """
+        # Typed as it will be read back: a cast inside a join would hide that both sides are bucketed alike.
+        return rows.withColumn(_KEY, F.struct(*self._key).cast(rows.select(*self._key).schema.toNullable()))
+
     def look_up(self, rows: DataFrame, value: Column, version: int | None = None) -> DataFrame:
         """Append the named ``value`` of each row's stored version, or null. ``rows`` has at most one per key."""
-        stored = self._scan(self._layers(version)).select(_KEY, _VERSION, value)
-        return _newest(self._keyed(rows).join(stored, _KEY, "left")).drop(_KEY, _VERSION)
+        layers = self._layers(version)
+        stored = self._scan(layers).select(_KEY, _VERSION, value)
+        found = self._keyed(rows).join(_newest(stored) if len(layers) > 1 else stored, _KEY, "left").drop(_VERSION)
+        return found if _KEY in rows.columns else found.drop(_KEY)
 
     def absent(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Those ``rows`` whose key the table does not hold as of ``version``."""
@@ -159,8 +172,7 @@ class VersionedTable:
         return default_buckets(self._spark) if self._bucketed else 0
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        # Typed as it will be read back: a cast inside a join would hide that both sides are bucketed alike.
-        return rows.withColumn(_KEY, F.struct(*self._key).cast(rows.select(*self._key).schema.toNullable()))
+        return rows if _KEY in rows.columns else self.keyed(rows)
 
     def _path(self, layer: _Layer) -> str:
         return join_path(self._folder, layer.name)
