@@ -6,11 +6,14 @@ agency sends one row per task. Ties are broken by name, so no result depends on
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewright.functions.numbers import comparable
 from wagewright.schema import MIDPOINT, SALARY_FROM, SALARY_TO, find_column
+from wagewright.sources.folders import checkpoint
 
 PAY_COLUMNS = (SALARY_FROM, SALARY_TO, MIDPOINT)
 TOP_JOB_COLUMNS = ("business_title", "job_category", *PAY_COLUMNS)
@@ -31,10 +34,38 @@ _MEASURES = {
     "salary_std_dev": f"stddev_samp({MIDPOINT})",
 }
 
+# Marks the rows of ``pay_subtotals``, from which the same measures follow like this.
+_SUBTOTAL = "_subtotal"
+_MEASURES_OF_SUBTOTALS = {
+    "job_count": "coalesce(sum(job_count), 0)",
+    "avg_salary": "try_divide(sum(pay), sum(paid))",
+    "min_salary": "min(min_salary)",
+    "max_salary": "max(max_salary)",
+    "salary_std_dev": "if(count(*) = 1, max(salary_std_dev), raise_error('Deviations of subtotals do not add up'))",
+}
+
+
+def measures(*names: str, of: DataFrame | None = None) -> list[Column]:
+    """The aggregates that reports share, by the name of their column.
+
+    A report that says which table they are ``of`` can be given ``pay_subtotals`` in place of the postings.
+    """
+    formulas = _MEASURES_OF_SUBTOTALS if of is not None and _SUBTOTAL in of.columns else _MEASURES
+    return [F.expr(f"{formulas[name]} AS {name}") for name in names]
+
 
-def measures(*names: str) -> list[Column]:
-    """The aggregates that reports share, by the name of their column."""
-    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
+def pay_subtotals(postings: DataFrame, groupings: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """Stored subtotals for each of the named ``groupings``, which share no column, all from one pass."""
+    keys = [key for grouping in groupings.values() for key in grouping]
+    which = F.coalesce(*[F.when(F.grouping(grouping[0]) == 0, name) for name, grouping in groupings.items()])
+    subtotals = postings.groupingSets(list(groupings.values()), *keys).agg(
+        which.alias(_SUBTOTAL),
+        F.sum(MIDPOINT).alias("pay"),
+        F.count(MIDPOINT).alias("paid"),
+        *measures("job_count", "min_salary", "max_salary", "salary_std_dev"),
+    )
+    stored = checkpoint(subtotals)
+    return {name: stored.where(F.col(_SUBTOTAL) == name) for name in groupings}
 
 
 def best_paid_first(label: str) -> list[Column]:
@@ -44,13 +75,14 @@ def best_paid_first(label: str) -> list[Column]:
 
 def top_categories(postings: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
     """The ``n`` job categories with the most postings."""
-    counts = postings.groupBy("job_category").agg(F.count("*").alias("number_of_postings"))
+    counts = postings.groupBy("job_category").agg(*measures("job_count", of=postings))
+    counts = counts.withColumnRenamed("job_count", "number_of_postings")
     return counts.orderBy(F.desc("number_of_postings"), F.asc_nulls_last("job_category")).limit(n)
 
 
 def category_pay(postings: DataFrame) -> DataFrame:
     """``salary_by_category`` without the sort, so that a stream can maintain it."""
-    distribution = measures("avg_salary", "min_salary", "max_salary", "salary_std_dev", "job_count")
+    distribution = measures("avg_salary", "min_salary", "max_salary", "salary_std_dev", "job_count", of=postings)
     return postings.groupBy("job_category").agg(*distribution)
 
 

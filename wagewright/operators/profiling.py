@@ -93,14 +93,22 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
-def describe_columns(df: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation and extremes of numeric columns; count and extremes of text columns."""
-    fields = [field for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
-    if not fields:
+def column_totals(df: DataFrame) -> DataFrame:
+    """One row from one pass: ``row_count``, each column's ``nulls``, and the ``summaries`` of numbers and texts."""
+    nulls = ", ".join(f"count(*) - count({quote(name)})" for name in df.columns)
+    summaries = ", ".join(map(_summary, _describable(df)))
+    return df.selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls", f"array({summaries}) AS summaries")
+
+
+def describe_columns(df: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample deviation and extremes of numeric columns; count and extremes of text columns.
+
+    Given the table's stored ``column_totals``, it reads only those.
+    """
+    if not _describable(df):
         # No rows, but the usual columns.
         return describe_columns(df.select(F.lit(0))).where("false")
-    summaries = ", ".join(_summary(field) for field in fields)
-    return df.selectExpr(f"array({summaries}) AS summaries").select(F.inline_outer("summaries"))
+    return (column_totals(df) if totals is None else totals).select(F.inline_outer("summaries"))
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -114,37 +122,47 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return counts.selectExpr("column_name", "coalesce(unique_counts[column_name], 0) AS unique_count")
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[str] = KEY_COLUMNS, n: int = 10) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """The ``row_count`` of every value, as text and null included, of each of ``columns`` that the table has."""
+    values = stack_columns(df, key_columns(df, columns))
+    return values.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
+
+
+def value_frequencies(
+    df: DataFrame, columns: Sequence[str] = KEY_COLUMNS, n: int = 10, values: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` most frequent values, null included, of each of ``columns`` that the table has.
 
     Spark keeps only each task's best ``n`` before the ranking shuffle, so many values are no burden.
+    Given the stored ``value_counts`` of the same columns as ``values``, it reads only those.
     """
-    values = stack_columns(df, key_columns(df, columns))
-    counts = values.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
+    counts = value_counts(df, columns) if values is None else values
     most_frequent = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc_nulls_last("column_value"))
     ranked = counts.withColumn("value_rank", F.row_number().over(most_frequent)).where(F.col("value_rank") <= n)
     return ranked.select("column_name", "value_rank", "column_value", "row_count")
 
 
-def column_profile(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, counted: DataFrame | None = None) -> DataFrame:
+def column_profile(
+    df: DataFrame,
+    keys: Sequence[str] = KEY_COLUMNS,
+    counted: DataFrame | None = None,
+    totals: DataFrame | None = None,
+    values: DataFrame | None = None,
+) -> DataFrame:
     """One row per column with its type, nulls and, for key columns, number of distinct values.
 
     The table's row, column and duplicate counts repeat on every row. Nulls and duplicates share the
     pass over all columns; a second one reads only the key columns. A caller that has stored the distinct
-    rows with their ``COPIES`` can give them as ``counted``, which spares that pass its shuffle.
+    rows with their ``COPIES`` can give them as ``counted``, which spares that pass its shuffle. Adding
+    the stored ``column_totals`` spares the pass itself, and the ``value_counts`` of ``keys`` the second one.
     """
     keys = key_columns(df, keys)
-    null_pattern = ", ".join(f"if(isnull({quote(name)}), '1', '0')" for name in df.columns)
-    pattern = F.expr(f"concat({null_pattern}) AS null_pattern")
-    rows = distinct_rows(df, pattern) if counted is None else counted.select(pattern, COPIES)
-    patterns = rows.groupBy("null_pattern").agg(F.sum(COPIES).alias("all_rows"), F.count("*").alias("distinct_rows"))
-    positions = range(1, len(df.columns) + 1)
-    nulls = ", ".join(f"sum(int(substr(null_pattern, {position}, 1)) * all_rows)" for position in positions)
-    totals = patterns.selectExpr(
-        f"array({nulls}) AS nulls",
-        "coalesce(sum(all_rows), 0) AS row_count",
-        "coalesce(sum(all_rows - distinct_rows), 0) AS duplicate_rows",
-    ).withColumn("unique_counts", _unique_counts(df, keys).scalar())
+    if counted is None:
+        figures = _nulls_and_duplicates(df)
+    else:
+        surplus = counted.where(f"{COPIES} > 1").selectExpr(f"coalesce(sum({COPIES} - 1), 0)")
+        figures = (column_totals(df) if totals is None else totals).withColumn("duplicate_rows", surplus.scalar())
+    figures = figures.withColumn("unique_counts", _unique_counts(df, keys, values).scalar())
 
     per_column = _rows_from(
         {
@@ -155,9 +173,9 @@ def column_profile(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS, counted: Da
             "null_count": f"coalesce(element_at(nulls, {position}), 0)",
             "is_key": field.name in keys,
         }
-        for position, field in zip(positions, df.schema)
+        for position, field in enumerate(df.schema, start=1)
     )
-    return totals.select(per_column, "*").select(
+    return figures.select(per_column, "*").select(
         "column_name",
         "column_position",
         "data_type",
@@ -185,12 +203,30 @@ def _rows_from(records: Iterable[Mapping[str, object]]) -> Column:
     return F.expr(f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))")
 
 
-def _unique_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def _nulls_and_duplicates(df: DataFrame) -> DataFrame:
+    """One row with each column's ``nulls``, the ``row_count`` and the ``duplicate_rows``."""
+    null_pattern = ", ".join(f"if(isnull({quote(name)}), '1', '0')" for name in df.columns)
+    rows = distinct_rows(df, F.expr(f"concat({null_pattern}) AS null_pattern"))
+    patterns = rows.groupBy("null_pattern").agg(F.sum(COPIES).alias("all_rows"), F.count("*").alias("distinct_rows"))
+    positions = range(1, len(df.columns) + 1)
+    nulls = ", ".join(f"sum(int(substr(null_pattern, {position}, 1)) * all_rows)" for position in positions)
+    return patterns.selectExpr(
+        f"array({nulls}) AS nulls",
+        "coalesce(sum(all_rows), 0) AS row_count",
+        "coalesce(sum(all_rows - distinct_rows), 0) AS duplicate_rows",
+    )
+
+
+def _unique_counts(df: DataFrame, names: Sequence[str], values: DataFrame | None = None) -> DataFrame:
     """One row with a map from column name to number of distinct values; empty for an empty table."""
     if not names:
         return df.sparkSession.range(1).selectExpr("CAST(map() AS MAP<STRING, BIGINT>) AS unique_counts")
-    # All columns are stacked into one shuffle, with a slot per type so that no value has to be converted.
     types = list(dict.fromkeys(df.schema[name].dataType for name in names))
+    # Stored values are text, in which equal values of other types can differ, such as 0.0 and -0.0.
+    if values is not None and types == [StringType()]:
+        counts = values.groupBy("column_name").count()
+        return counts.selectExpr("map_from_entries(collect_list(struct(column_name, count))) AS unique_counts")
+    # All columns are stacked into one shuffle, with a slot per type so that no value has to be converted.
     cells = [
         ", ".join([str(at), *[quote(name) if df.schema[name].dataType == slot else "NULL" for slot in types]])
         for at, name in enumerate(names)
@@ -200,6 +236,10 @@ def _unique_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return counts.selectExpr(f"map_from_entries(collect_list({entry})) AS unique_counts")
 
 
+def _describable(df: DataFrame) -> list[StructField]:
+    return [field for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
+
+
 def _summary(field: StructField) -> str:
     name = quote(field.name)
     numbers = [f"double({function}({name}))" for function in ("avg", "stddev_samp", "min", "max")]

@@ -87,8 +87,8 @@ def skill_match_audit(raw: DataFrame, skills: Sequence[str] = SKILLS) -> DataFra
 def _pay_per_skill(postings: DataFrame, keys: list[str], skills: Sequence[str], whole_words: bool) -> DataFrame:
     """Pay per group and skill. The row with a null skill covers all postings of the group."""
     mentions = F.concat(F.array(F.lit(None)), matched_skills(postings, skills, whole_words=whole_words))
-    exploded = postings.select(*keys, F.explode(mentions).alias("skill"), MIDPOINT)
-    return exploded.groupBy(*keys, "skill").agg(*measures("avg_salary", "job_count"))
+    exploded = postings.withColumn("skill", F.explode(mentions))
+    return exploded.groupBy(*keys, "skill").agg(*measures("avg_salary", "job_count", of=postings))
 
 
 def _skills_beside_totals(postings: DataFrame, keys: list[str], skills: Sequence[str], whole_words: bool) -> DataFrame:

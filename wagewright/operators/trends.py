@@ -24,7 +24,7 @@ def salary_growth(postings: DataFrame, current_year: int = CURRENT_YEAR, years:
     """Mean pay in each of the last ``years``, and its growth over the calendar year before."""
     base_year = current_year - years
     recent = postings.where(F.col("posting_year").between(base_year, current_year))
-    yearly = recent.groupBy("posting_year").agg(*measures("job_count", "avg_salary"))
+    yearly = recent.groupBy("posting_year").agg(*measures("job_count", "avg_salary", of=postings))
     year_before = F.first("avg_salary").over(Window.orderBy("posting_year").rangeBetween(-1, -1))
     compared = yearly.withColumn("growth_pct", percent_above("avg_salary", year_before))
     return compared.where(F.col("posting_year") > base_year).orderBy("posting_year")
@@ -35,7 +35,7 @@ def recent_hiring(
 ) -> DataFrame:
     """Who posted most in the last ``years``, and what they offered."""
     recent = postings.where(F.col("posting_year").between(current_year - years + 1, current_year))
-    hiring = recent.groupBy(by).agg(*measures("job_count", "avg_salary"))
+    hiring = recent.groupBy(by).agg(*measures("job_count", "avg_salary", of=postings))
     return hiring.orderBy(F.desc("job_count"), F.asc_nulls_last(by))
 
 

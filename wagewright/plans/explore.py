@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewright.operators import profiling
+from wagewright.sources.folders import checkpoint
 from wagewright.sources.tables import scan_table
 
 
@@ -19,15 +20,21 @@ class Exploration(NamedTuple):
     frequent_values: DataFrame
 
 
-def explore_table(spark: SparkSession, table: str, counted: DataFrame | None = None) -> Exploration:
+def explore_table(
+    spark: SparkSession, table: str, counted: DataFrame | None = None, share_passes: bool = False
+) -> Exploration:
     """Profile a catalog table: its shape, types, nulls, duplicates, statistics and key columns.
 
     ``counted`` is the table's distinct rows, if the caller has them; see ``profiling.column_profile``.
+    One that also uses every part should ``share_passes``: the table is then aggregated right away, in two
+    passes instead of four.
     """
     raw = scan_table(spark, table)
+    totals = checkpoint(profiling.column_totals(raw)) if share_passes else None
+    values = checkpoint(profiling.value_counts(raw)) if share_passes else None
     return Exploration(
-        columns=profiling.column_profile(raw, counted=counted),
+        columns=profiling.column_profile(raw, counted=counted, totals=totals, values=values),
         preview=profiling.preview_rows(raw),
-        statistics=profiling.describe_columns(raw),
-        frequent_values=profiling.value_frequencies(raw),
+        statistics=profiling.describe_columns(raw, totals),
+        frequent_values=profiling.value_frequencies(raw, values=values),
     )

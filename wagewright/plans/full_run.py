@@ -12,10 +12,10 @@ from wagewright.operators.pruning import without_columns
 from wagewright.plans.explore import explore_table
 from wagewright.plans.kpi_report import KpiJob
 from wagewright.plans.process import ProcessingReport, measure_processing
-from wagewright.schema import require_salary_bounds
+from wagewright.schema import quote, require_salary_bounds
 from wagewright.sources.exports import write_csv, write_parquet, write_results
 from wagewright.sources.folders import join_path, stage
-from wagewright.sources.tables import save_table, scan_table
+from wagewright.sources.tables import catalog_view, save_table, scan_table
 from wagewright.together import run_together
 
 # The run writes the postings as Parquet three times, so a dense codec pays.
@@ -29,14 +29,15 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
     before sparse columns are dropped, the final rows as ``postings_parquet`` and ``postings_csv``, and
     last the ``summary``. A rerun, also after a stop, replaces each of them.
 
-    The source is scanned in full twice: for its statistics, and to store its rows and count their
-    copies. Everything else is taken from those, so copies are compared only once.
+    The source is scanned once, to store its rows and count their copies. Everything else is taken from
+    those, so copies are compared only once.
     """
     source = scan_table(spark, source_table)
     raw = standardize_names(source)
     # A table that cannot be processed should fail before any earlier output is replaced.
     require_salary_bounds(raw)
-    counted = _stage_counted(raw)
+    hashed = stage(with_row_hash(raw), "hashed-postings", _CODEC)
+    counted = _stage_counted(hashed)
     # None of the source's rows are added, but naming it keeps Spark from taking the source as the target.
     distinct = counted.drop(COPIES).union(raw.where("false"))
     processed = processed_with_copies(distinct)
@@ -54,7 +55,8 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
         return measured
 
     def profile() -> None:
-        parts = explore_table(spark, source_table, counted.toDF(*source.columns, COPIES))
+        with catalog_view(hashed.select(*map(quote, raw.columns)).toDF(*source.columns)) as stored:
+            parts = explore_table(spark, stored, counted.toDF(*source.columns, COPIES), share_passes=True)
         write_results(spark, parts._asdict(), join_path(output, "profile"))
 
     def report() -> None:
@@ -65,9 +67,8 @@ def run_full_analysis(spark: SparkSession, source_table: str, target_table: str,
     return summary
 
 
-def _stage_counted(raw: DataFrame) -> DataFrame:
-    """The rows of ``count_copies(raw)`` for several readers, from one scan and a shuffle of the likely copies alone."""
-    hashed = stage(with_row_hash(raw), "hashed-postings", _CODEC)
+def _stage_counted(hashed: DataFrame) -> DataFrame:
+    """``count_copies`` of the stored rows for several readers, from a shuffle of the likely copies alone."""
     single, suspects = split_off_suspects(hashed, stage(repeated_hashes(hashed), "repeated-hashes"))
     counted = stage(count_copies(suspects), "repeated-postings", _CODEC)
     return single.withColumn(COPIES, F.lit(1).cast("bigint")).union(counted)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +78,11 @@ class KpiJob:
     def results(self) -> dict[str, DataFrame]:
         """Each of the five ranked KPIs with all its figures, in its own order."""
         return {
-            "category_count": kpis.top_categories(self._postings),
-            "category_pay": kpis.salary_by_category(self._postings),
+            "category_count": kpis.top_categories(self._subtotals["categories"]),
+            "category_pay": kpis.salary_by_category(self._subtotals["categories"]),
             "qualification_pay": kpis.salary_by_qualification(self._postings),
             "agency_top_pay": kpis.top_job_per_agency(self._postings),
-            "skill_pay": skills.salary_by_skill(self._postings),
+            "skill_pay": skills.salary_by_skill(self._subtotals["skills"]),
         }
 
     def report(self) -> DataFrame:
@@ -105,10 +105,16 @@ class KpiJob:
             .union(growth.selectExpr("'salary_growth'", "string(posting_year)", *figures, "growth_pct"))
         )
 
+    @cached_property
+    def _subtotals(self) -> dict[str, DataFrame]:
+        """One pass for the KPIs with few groups. Qualifications are free text, and may be as many as the postings."""
+        years = {"years": ["posting_year", "agency"]} if find_column(self._postings, "posting_year") else {}
+        return kpis.pay_subtotals(self._postings, {"categories": ["job_category"], "skills": [MATCHED_SKILLS], **years})
+
     def _recent_trends(self, current_year: int) -> dict[str, DataFrame]:
         return {
-            "recent_hiring": recent_hiring(self._postings, current_year=current_year),
-            "salary_growth": salary_growth(self._postings, current_year),
+            "recent_hiring": recent_hiring(self._subtotals["years"], current_year=current_year),
+            "salary_growth": salary_growth(self._subtotals["years"], current_year),
         }
 
     @staticmethod
